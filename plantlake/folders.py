@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -13,47 +17,62 @@ class Folders:
         self._jvm = spark._jvm
         self._configuration = spark._jsc.hadoopConfiguration()
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._made: set[str] = set()
 
-    def _locate(self, location: str):
+    def _locate(self, location: str) -> tuple[JavaObject, JavaObject]:
         path = self._path(location)
         return path.getFileSystem(self._configuration), path
 
     def exists(self, location: str) -> bool:
+        """Whether there is a file or folder."""
         system, path = self._locate(location)
         return system.exists(path)
 
     def is_folder(self, location: str) -> bool:
+        """Whether there is a folder."""
         system, path = self._locate(location)
         return system.isDirectory(path)
 
     def glob(self, pattern: str) -> list[str]:
+        """The paths that match a pattern."""
         system, path = self._locate(pattern)
         return [found.getPath().toString() for found in system.globStatus(path) or ()]
 
     def touch(self, location: str) -> None:
+        """Make a new, empty file."""
         system, path = self._locate(location)
         system.create(path, False).close()
 
-    def make_temporary(self, location: str) -> None:
-        """Make a new folder that is removed when the application ends, if it is still there."""
+    def make_temporary(self, parent: str, prefix: str) -> str:
+        """Make a folder with a new name. Unless published, it is gone when the application ends."""
+        location = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
         system, path = self._locate(location)
-        if system.exists(path):
-            raise FileExistsError(location)
         system.mkdirs(path)
         system.deleteOnExit(path)
+        self._made.add(location)
+        return location
+
+    def discard(self, temporary: str) -> None:
+        """Remove a temporary folder early. Only one that this object has made is accepted."""
+        self._made.remove(temporary)
+        system, path = self._locate(temporary)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
 
-    def publish(self, location: str, destination: str) -> bool:
+    def publish(self, temporary: str, destination: str) -> bool:
         """Rename a folder in one step. False, with nothing moved, if the destination is taken."""
-        system, path = self._locate(location)
+        system, path = self._locate(temporary)
         context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
             system.getUri(), self._configuration
         )
         option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
-        no_overwrite = self._jvm.java.lang.reflect.Array.newInstance(option._java_lang_class, 0)
+        no_overwrite = SparkContext._gateway.new_array(option, 0)
         try:
             context.rename(path, self._path(destination), no_overwrite)
         except Py4JJavaError:
             if not self.exists(destination):
                 raise
             return False
+        self._made.remove(temporary)
+        system.cancelDeleteOnExit(path)
         return True

@@ -21,6 +21,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 _MARK = "|"
 _CONTENT = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
@@ -29,7 +30,12 @@ _NUMBER = r"(?>-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"
 _NEXT_SCALAR = rf'\G((?:[^"\d-]+|(?<!:)"{_CONTENT}"\s*:)*+)(?:"({_CONTENT})"|({_NUMBER})(?!\s*:))'
 _NEXT_MARKED = rf'\G((?:[^"]+|(?<!:)"{_CONTENT}":)*+)(?:(")\|({_CONTENT}")|"([^"|]+)\|")'
 _ESCAPE_OR_RUN = r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FIELDS = "map<string, string>"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt",
+}
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -64,11 +70,30 @@ def is_well_formed(text: Column) -> Column:
 def parse_fields(text: Column) -> Column:
     """The fields of JSON text; null unless it is a well-formed object."""
     return once(
-        _parse_whole(text, "map<string, string>"),
+        _parse_whole(text, _FIELDS),
         lambda pair: F.when(F.size(pair) == 2, _last_of_each_name(pair[0])),
     )
 
 
+def parse_strings(text: Column, names: Sequence[str]) -> Column:
+    """A list with the content of each named field, or null where that is absent or no string.
+
+    Several times faster than ``parse_fields``: all else is skipped, and strings need no marks.
+    """
+    wanted = StructType([StructField(name, VariantType()) for name in dict.fromkeys(names)])
+    schema = StructType().add("pair", ArrayType(wanted)).add("_corrupt", "string")
+    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+
+    def content(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+
+    def contents(parsed: Column) -> Column:
+        is_whole = parsed["_corrupt"].isNull() & (F.size(parsed["pair"]) == 2)
+        return F.when(is_whole, F.array(*(content(parsed["pair"][0][name]) for name in names)))
+
+    return once(F.from_json(wrapped, schema, _STRICT), contents)
+
+
 def is_string(value: Column) -> Column:
     """Whether the value is a string; null for a null value."""
     return value.startswith(_MARK)
@@ -108,8 +133,7 @@ def number(value: Column) -> Column:
 
 def members(value: Column) -> Column:
     """The fields of an object; null for every other kind."""
-    parsed = F.from_json(value, "map<string, string>")
-    return F.when(is_object(value), once(parsed, _last_of_each_name))
+    return F.when(is_object(value), once(F.from_json(value, _FIELDS), _last_of_each_name))
 
 
 def elements(value: Column) -> Column:
@@ -126,7 +150,16 @@ def value_at(fields: Column, path: Sequence[str]) -> Column:
 
 def results(value: Column) -> Column:
     """The fields of each entry of ``{"results": [...]}``, with null for entries of other kinds."""
-    return F.transform(elements(members(value)["results"]), members)
+    all_objects = F.from_json(value, f"results array<{_FIELDS}>, _corrupt string", _STRICT)
+
+    def entries(parsed: Column) -> Column:
+        one_by_one = F.transform(
+            F.from_json(value, "results array<string>")["results"],
+            lambda entry: F.when(is_object(entry), F.from_json(entry, _FIELDS)),
+        )
+        return F.when(parsed["_corrupt"].isNull(), parsed["results"]).otherwise(one_by_one)
+
+    return F.when(is_object(value), F.transform(once(all_objects, entries), _last_of_each_name))
 
 
 def scalar_text(value: Column) -> Column:

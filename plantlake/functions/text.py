@@ -15,14 +15,19 @@ WHITE_SPACE = (
 _TOKEN = r"[\p{L}\p{Nd}_-]+"
 
 
-def strip(text: Column) -> Column:
+def strip(text: Column | str) -> Column:
     """The text without surrounding white space."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def has_content(text: Column | str) -> Column:
+    """Whether the text is more than white space."""
+    return strip(text) != ""
+
+
 def non_blank(text: Column) -> Column:
     """The text unchanged, or null if it is empty or only white space."""
-    return F.when(strip(text) != "", text)
+    return F.when(has_content(text), text)
 
 
 def or_empty(text: Column | str) -> Column:

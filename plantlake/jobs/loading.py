@@ -33,7 +33,10 @@ class EventBatch:
             events_total=F.count_if(accepted),
             events_linked=F.count_if(accepted & (F.size("asset_ids") > 0)),
             high=F.max(F.when(accepted, F.col("source_version.last_updated_time"))),
+            first_id=F.min("external_id"),
+            last_id=F.max("external_id"),
         )
+        self._id_range = self.counts.pop("first_id"), self.counts.pop("last_id")
         self.high: int | None = self.counts.pop("high")
         del self.counts["rows"]
 
@@ -55,9 +58,10 @@ class EventBatch:
         """
         incoming = self.events.select("external_id", *EVENT_VALUES)
         newer_by = "source_version" if newer_only else None
+        in_range = F.col("external_id").between(*self._id_range)
         changes, _ = together(
             lake.spark,
-            lambda: upsert(lake.table(target), incoming, mode, newer_by),
+            lambda: upsert(lake.table(target), incoming, mode, newer_by, within=in_range),
             lambda: self.counts["errors"] and quarantine_records(lake, self.records),
         )
         written = {"events_inserted": changes["inserted"], "events_updated": changes["updated"]}

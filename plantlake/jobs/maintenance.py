@@ -129,21 +129,17 @@ def _sample_text(sample: Sample) -> Column:
 def _write_result_event(
     lake: Lake, events: DataFrame, samples: Sequence[Sample], run_time: datetime, seconds: float
 ) -> None:
-    chosen = (
-        events.where(F.col("external_id").startswith(sample.id_prefix))
-        .select("external_id", _sample_text(sample).alias("detail"))
-        .orderBy("external_id")
-        .limit(sample.size)
-        for sample in samples
-    )
-    store = lake.table(CLEAN_EVENTS)
+    store, external_id = lake.table(CLEAN_EVENTS), F.col("external_id")
+
+    def chosen(sample: Sample) -> DataFrame:
+        has_prefix = external_id.startswith(sample.id_prefix)
+        details = events.where(has_prefix).select(external_id, _sample_text(sample).alias("detail"))
+        ids = store.read().where(has_prefix).select("external_id", "event_id")
+        return details.orderBy("external_id").limit(sample.size).join(ids, "external_id")
+
     text = F.format_string("Upserted event with id [%d], %s", "event_id", "detail")
-    entries = (
-        reduce(DataFrame.union, chosen)
-        .join(store.read().select("external_id", "event_id"), "external_id")
-        .groupBy("external_id")
-        .agg(F.min(text).alias("text"))
-    )
+    shown = reduce(DataFrame.union, map(chosen, samples))
+    entries = shown.groupBy("external_id").agg(F.min(text).alias("text"))
     start_time = round(run_time.timestamp() * 1000)
     result = entries.select(
         F.lit(result_event_id(run_time)).alias("external_id"),
@@ -153,4 +149,5 @@ def _write_result_event(
         F.map_from_entries(F.collect_list(F.struct("external_id", "text"))).alias("metadata"),
     )
     # A rerun takes another while, which alone is no reason to write the event again.
-    upsert(store, stage(result).rows, not_compared=["end_time"])
+    same_run = external_id == result_event_id(run_time)
+    upsert(store, stage(result).rows, not_compared=["end_time"], within=same_run)

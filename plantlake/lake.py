@@ -12,7 +12,6 @@ Structured Streaming checkpoint, a lake needs a file system that renames atomica
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 from typing import Any, NamedTuple
 
@@ -151,11 +150,12 @@ class Table:
         return self._commit(_SNAPSHOT, self._conform(rows))["rows"]
 
     def compact(self) -> int:
-        """Fold all writes into one, so that reads need no merging.
+        """Fold all writes into one in key order, so that reads need no merging and can skip files.
 
         Files that land afterwards are not read, so this is for tables that only jobs write to.
         """
-        return self.replace(self.read())
+        key = self.spec.key
+        return self.replace(self.read().repartitionByRange(*key).sortWithinPartitions(*key))
 
     def _unmerged(self) -> tuple[DataFrame, list[str]]:
         """The landed or compacted rows with all appends, and the folders of the changes by key."""
@@ -207,11 +207,11 @@ class Table:
         self, kind: str, rows: DataFrame, tag: str = "", **measures: Column
     ) -> dict[str, Any]:
         folders, parent = self._lake.folders, self._commit_folders()[-1]
-        pending = f"{parent}/_pending-{uuid.uuid4().hex}"
-        folders.make_temporary(pending)
+        pending = folders.make_temporary(parent, "_pending-")
         partition_by = self.spec.partition_by if kind == _SNAPSHOT else ()
         measured = write_measured(rows, pending, partition_by, **measures)
         if not measured["rows"] and kind != _SNAPSHOT:
+            folders.discard(pending)
             return measured
 
         folders.touch(f"{pending}/_commit.{kind}" + (f".{tag}" if tag else ""))

@@ -14,9 +14,9 @@ from plantlake import mappings
 from plantlake.functions.text import ascii_upper, or_empty, tokens
 from plantlake.lake import Lake
 from plantlake.learning.split import TRAIN_BEFORE, is_training
-from plantlake.operators.columns import string_field
+from plantlake.operators.columns import with_strings
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.sources.raw import RawTable, read_fields
+from plantlake.sources.raw import RawTable, read_current
 from plantlake.staging import stage
 
 # The priorities, most urgent first, and the answer while there is nothing to learn from.
@@ -34,7 +34,7 @@ def predict_priorities(
     with JobRun(lake, "notification-priority") as run:
         known, training = F.col("known_priority"), F.col("training")
         examples, counts = stage(
-            _examples(read_fields(lake, source), train_before),
+            _examples(read_current(lake, source), train_before),
             **{label: F.count_if(training & (known == int(label))) for label in PRIORITIES},
         )
         labels = [int(label) for label in PRIORITIES if counts[label]]
@@ -61,13 +61,15 @@ def predict_priorities(
 
 
 def _examples(notifications: DataFrame, train_before: datetime) -> DataFrame:
-    priority = string_field("MaintPriority")
-    known = F.when(priority.isin(*PRIORITIES), priority.try_cast("int"))
-    pairs = F.transform("words", lambda word, at: F.concat(word, F.lit(" "), F.get("words", at + 1)))
-    kind = F.concat(F.lit("type:"), ascii_upper(or_empty(string_field("NotificationType"))))
+    rows = with_strings(
+        notifications, text="NotificationText", kind="NotificationType", priority="MaintPriority"
+    )
+    known = F.when(F.col("priority").isin(*PRIORITIES), F.col("priority").try_cast("int"))
+    pairs = F.expr("transform(words, (word, at) -> concat(word, ' ', get(words, at + 1)))")
+    kind = F.concat(F.lit("type:"), ascii_upper(or_empty("kind")))
     return (
-        notifications.where(string_field("NotificationText").isNotNull())
-        .withColumn("words", tokens(ascii_upper(string_field("NotificationText"))))
+        rows.dropna(subset="text")
+        .withColumn("words", tokens(ascii_upper(F.col("text"))))
         .select(
             "row_key",
             known.alias("known_priority"),

@@ -22,6 +22,13 @@ def with_fields(rows: DataFrame) -> DataFrame:
     return with_parsed(rows, "fields", payload.parse_fields(F.col("payload")))
 
 
+def with_strings(rows: DataFrame, **fields: str) -> DataFrame:
+    """Raw rows with, for each ``column=field``, the field's content if it is a string."""
+    strings = payload.parse_strings(F.col("payload"), list(fields.values()))
+    columns = {name: F.col("_strings")[index] for index, name in enumerate(fields)}
+    return with_parsed(rows, "_strings", strings).withColumns(columns).drop("_strings")
+
+
 def field_value(name: str) -> Column:
     """A value in the ``fields`` column."""
     return F.col("fields")[name]

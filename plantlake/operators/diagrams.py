@@ -37,6 +37,12 @@ PROVENANCE = {
 DEFAULT_SOURCE = "interactive-pnid-pipeline"
 
 
+def page_verdict(count: Column, max_pages: int = MAX_PAGES) -> Column:
+    """The verdict on a PDF of acceptable size that has this many pages."""
+    verdict = F.when(count.isNull(), "unreadable").when(count > max_pages, "too_many_pages")
+    return verdict.otherwise("valid")
+
+
 def with_verdict(
     files: DataFrame, max_bytes: int = MAX_BYTES, max_pages: int = MAX_PAGES
 ) -> DataFrame:
@@ -45,9 +51,7 @@ def with_verdict(
     verdict = (
         F.when(F.col("byte_count") > max_bytes, "too_large")
         .when(~signed, "not_pdf")
-        .when(F.col("page_count").isNull(), "unreadable")
-        .when(F.col("page_count") > max_pages, "too_many_pages")
-        .otherwise("valid")
+        .otherwise(page_verdict(F.col("page_count"), max_pages))
     )
     sized = files.withColumn("byte_count", F.length("file_bytes").cast("bigint"))
     return sized.withColumn("verdict", verdict)

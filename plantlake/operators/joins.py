@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_TILE_ROWS = 256
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str | Sequence[str], how: str = "left"
@@ -22,3 +24,22 @@ def lookup_join(
     key_hash = F.xxhash64(*names)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, [*names, "_key_hash"], how).drop("_key_hash")
+
+
+def tiled_join(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join for keys that repeat on both sides, where few bytes can make many pairs.
+
+    Spark sizes tasks by their input, which says little here. So each key's partners are dealt
+    into tiles of a few hundred, a row is copied once per tile of its key, and both sides are
+    spread evenly, whichever of them Spark may go on to broadcast.
+    """
+    tiles = partners.groupBy(*key).agg(F.ceil(F.count(F.lit(1)) / _TILE_ROWS).alias("_tiles"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def dealt(side: DataFrame, tile: Column) -> DataFrame:
+        numbered = lookup_join(side, tiles, key, "inner").withColumn("_tile", tile)
+        return numbered.drop("_tiles").repartition(tasks)
+
+    copies = dealt(rows, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    tiled = dealt(partners, F.pmod(F.xxhash64(*partners.columns), "_tiles"))
+    return lookup_join(copies, tiled, [*key, "_tile"], "inner").drop("_tile")

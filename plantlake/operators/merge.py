@@ -43,7 +43,7 @@ def same_value(column: StructField, one: Column, other: Column) -> Column:
 
 def _updated(column: StructField, stored: Column, incoming: Column) -> Column:
     if isinstance(column.dataType, MapType):
-        return metadata.overlay(stored, incoming)
+        return F.when(stored.isNull(), incoming).otherwise(metadata.overlay(stored, incoming))
     if column.name in _SET_COLUMNS:
         return F.coalesce(F.array_union(stored, incoming), incoming, stored)
     if isinstance(column.dataType, ArrayType):

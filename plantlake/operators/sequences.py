@@ -1,8 +1,8 @@
 """Window functions over each key's history that do not put the whole history in one task.
 
-A history is cut into time buckets. Rows are handled within their bucket, and only one summary row
-per bucket goes through the window that spans the key. A task thus sees at most ten minutes of one
-key's rows, or one row for each ten minutes in which the key was active.
+The rows are cut into *slices*: consecutive ranges of about equal size in the order of key and time,
+however either is distributed. Rows are handled within their slice, and only one row per slice goes
+through the window that spans the key.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantlake.functions.times import MINUTE_MS, period_no
+from plantlake.functions.times import period_no
+from plantlake.staging import stage
 
-BUCKET_MS = 10 * MINUTE_MS
 
-
-def _bucketed(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    return rows.withColumn("_bucket", period_no(F.col(order[0]), BUCKET_MS))
+def _sliced(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # The ranges come from a sample, so the slice numbers are written down before they are used.
+    ranged = rows.repartitionByRange(*key, *order)
+    return stage(ranged.withColumn("_slice", F.spark_partition_id())).rows
 
 
 def with_previous(
@@ -26,23 +27,23 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's preceding row, or null.
 
-    ``order`` starts with a time column and tells the rows of a key apart.
+    ``order`` must tell the rows of a key apart.
     """
     value = F.struct(*columns)
-    in_bucket = Window.partitionBy(*key, "_bucket").orderBy(*order)
-    whole_bucket = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opens_bucket = F.col("previous").isNull()
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+    whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    opens_slice = F.col("previous").isNull()
     inside = (
-        _bucketed(rows, order)
+        _sliced(rows, key, order)
         .withColumns(
-            {"previous": F.lag(value).over(in_bucket), "_last": F.last(value).over(whole_bucket)}
+            {"previous": F.lag(value).over(in_slice), "_last": F.last(value).over(whole_slice)}
         )
-        .withColumn("_last", F.when(opens_bucket, F.col("_last")))
+        .withColumn("_last", F.when(opens_slice, F.col("_last")))
     )
-    # The opening rows of a key's buckets meet in one partition; all others stay with their bucket.
-    openers = Window.partitionBy(*key, F.when(~opens_bucket, F.col("_bucket"))).orderBy("_bucket")
+    # The opening rows of a key's slices meet in one partition; all others stay with their slice.
+    openers = Window.partitionBy(*key, F.when(~opens_slice, F.col("_slice"))).orderBy("_slice")
     previous = F.coalesce("previous", F.lag("_last").over(openers))
-    return inside.withColumn("previous", previous).drop("_bucket", "_last")
+    return inside.withColumn("previous", previous).drop("_slice", "_last")
 
 
 def with_running_totals(
@@ -50,19 +51,19 @@ def with_running_totals(
 ) -> DataFrame:
     """Add, for each ``name=column``, the sum of the column over the key's rows up to this one.
 
-    ``order`` starts with a time column and tells the rows of a key apart.
+    ``order`` must tell the rows of a key apart.
     """
-    bucketed = _bucketed(rows, order)
-    earlier = Window.partitionBy(*key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = bucketed.groupBy(*key, "_bucket").agg(
+    sliced = _sliced(rows, key, order)
+    earlier = Window.partitionBy(*key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(*key, "_slice").agg(
         *(
             F.coalesce(F.sum(F.sum(column)).over(earlier), F.lit(0)).alias(name)
             for name, column in totals.items()
         )
     )
-    in_bucket = Window.partitionBy(*key, "_bucket").orderBy(*order)
-    running = {name: F.col(name) + F.sum(column).over(in_bucket) for name, column in totals.items()}
-    return bucketed.join(carried, [*key, "_bucket"]).withColumns(running).drop("_bucket")
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(*order)
+    running = {name: F.col(name) + F.sum(column).over(in_slice) for name, column in totals.items()}
+    return sliced.join(carried, [*key, "_slice"]).withColumns(running).drop("_slice")
 
 
 def merge_intervals(

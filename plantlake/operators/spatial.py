@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions.geometry import contains
-from plantlake.operators.joins import lookup_join
+from plantlake.operators.joins import tiled_join
 
 _AXES = ("latitude", "longitude")
 _CELLS_ACROSS = 4
@@ -48,6 +48,8 @@ def points_in_polygons(points: DataFrame, polygons: DataFrame) -> DataFrame:
         covering = covering.withColumn(f"_cell_{axis}", F.explode(cells))
         located = located.withColumn(f"_cell_{axis}", _cell(_on_grid(F.col(axis))))
 
-    near = lookup_join(located, covering, ["_level", *(f"_cell_{axis}" for axis in _AXES)], "inner")
+    near = tiled_join(covering, located, ["_level", *(f"_cell_{axis}" for axis in _AXES)])
+    for axis in _AXES:
+        near = near.where(_on_grid(F.col(axis)).between(low[axis], high[axis]))
     inside = near.where(contains(F.col("ring"), F.col("latitude"), F.col("longitude")))
     return inside.select(*points.columns, *polygons.columns)

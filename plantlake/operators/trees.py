@@ -17,6 +17,8 @@ from plantlake.staging import stage
 
 ROOT, DANGLING, CYCLE = "root", "dangling", "cycle"
 _GROWTH_PER_PASS = 4
+# Trails compress so well that their file size is no guide; longer ones are never broadcast.
+_MAX_BROADCAST_STEPS = 1_000_000
 
 
 def climb(nodes: DataFrame, trail: Column | None = None) -> DataFrame:
@@ -42,18 +44,22 @@ def climb(nodes: DataFrame, trail: Column | None = None) -> DataFrame:
     extended = _extended_walk(with_trail=trail is not None)
 
     finished: list[DataFrame] = []
+    steps_taken = 0
     while True:
         onward = reduce(DataFrame.union, finished, pending).select(
             F.col("node").alias("via"), F.struct(*pending.columns[1:]).alias("onward")
         )
+        if trail is not None and steps_taken > _MAX_BROADCAST_STEPS:
+            onward = onward.hint("merge")
         for _ in range(_GROWTH_PER_PASS - 1):
             pending = lookup_join(pending.withColumn("via", continue_at), onward, "via")
             pending = pending.select(*extended)
-        walks, measures = stage(pending, open_walks=F.count_if(is_open))
+        walks, measures = stage(pending, open_walks=F.count_if(is_open), steps=F.sum("steps"))
         if not measures["open_walks"]:
             return reduce(DataFrame.union, finished, walks).drop("ahead", "least")
         finished.append(walks.where(~is_open))
         pending = walks.where(is_open)
+        steps_taken += measures["steps"]
 
 
 def _extended_walk(with_trail: bool) -> list[Column]:

@@ -12,6 +12,7 @@ from plantlake.lake import Lake
 from plantlake.operators import diagrams
 from plantlake.operators.components import connected_components
 from plantlake.operators.joins import lookup_join
+from plantlake.operators.pdf import count_pages
 from plantlake.operators.phrases import as_phrase, count_phrases
 from plantlake.plans.flat import flat
 from plantlake.sources.catalog import read_data_set
@@ -38,6 +39,22 @@ def diagram_candidate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select("file_id", "external_id", "byte_count", "page_count", "verdict")
 
 
+def diagram_pdf_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidates judged by the pages in their bytes instead of the scanner's ``page_count``."""
+    candidates = read_candidates(Lake(spark, data_dir))
+    opened = ~F.col("verdict").isin("too_large", "not_pdf")
+    verdict = F.when(opened, diagrams.page_verdict(F.col("parsed_pages")))
+    return candidates.join(count_pages(candidates.where(opened)), "file_id", "left").select(
+        "file_id",
+        "external_id",
+        "byte_count",
+        "page_count",
+        "parsed_pages",
+        F.col("parsed_pages").isNotNull().alias("readable"),
+        verdict.otherwise(F.col("verdict")).alias("verdict"),
+    )
+
+
 def diagram_tag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets named on each page of the valid diagrams."""
     lake = Lake(spark, data_dir)

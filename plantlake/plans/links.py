@@ -4,21 +4,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake import mappings
-from plantlake.functions.text import non_blank
+from plantlake.functions.text import has_content, non_blank
 from plantlake.functions.times import utc_month
 from plantlake.jobs.event_store import relink_events
 from plantlake.lake import Lake
-from plantlake.operators.columns import string_field, with_fields
+from plantlake.operators.columns import with_strings
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import current_rows
 from plantlake.operators.linking import has_any_label, link_normalized, name_lookup
 from plantlake.operators.spelling import one_edit_neighbours
 from plantlake.plans.flat import flat
-from plantlake.sources.raw import read_fields
+from plantlake.sources.raw import read_strings
 from plantlake.staging import stage
 from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS, STORED_FILES
 
@@ -116,11 +116,9 @@ def unmatched_references(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_normalized_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Notifications linked by exact name or, failing that, ignoring case, spaces and zeros."""
     lake = Lake(spark, data_dir)
-    references = read_fields(lake, mappings.NOTIFICATIONS).select(
-        "row_key", _reference(mappings.MAINTENANCE_REFERENCE).alias("asset_ref")
-    )
+    rows = read_strings(lake, mappings.NOTIFICATIONS, asset_ref=mappings.MAINTENANCE_REFERENCE)
     lookup = name_lookup(lake.read(ASSETS), mappings.MAINTENANCE_LABELS)
-    linked = link_normalized(references.dropna(), lookup, F.col("asset_ref"))
+    linked = link_normalized(rows.where(has_content("asset_ref")), lookup, F.col("asset_ref"))
     return linked.select("row_key", "asset_ref", "match_kind", "asset_id")
 
 
@@ -129,10 +127,10 @@ def link_suggestions_one_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lake(spark, data_dir)
     lookup = name_lookup(lake.read(ASSETS))
     unknown = stage(
-        read_fields(lake, mappings.LOG_ENTRIES)
-        .groupBy(_reference(mappings.LOG_REFERENCE).alias("text"))
+        read_strings(lake, mappings.LOG_ENTRIES, text=mappings.LOG_REFERENCE)
+        .where(has_content("text"))
+        .groupBy("text")
         .agg(F.count(F.lit(1)).alias("row_count"))
-        .dropna()
         .join(lookup.selectExpr("asset_name AS text"), "text", "left_anti")
     ).rows
     neighbours = one_edit_neighbours(unknown.select("text"), lookup)
@@ -145,22 +143,17 @@ def link_suggestions_one_edit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _reference(field_name: str) -> Column:
-    return non_blank(string_field(field_name))
-
-
 def _references(lake: Lake) -> DataFrame:
     """The ``asset_ref`` of each current log entry, notification and work order, or null."""
     in_log = mappings.LOG_ENTRIES.holds_row()
     writes = lake.read(RAW_ROWS).where(
         in_log | mappings.NOTIFICATIONS.holds_row() | mappings.WORKORDERS.holds_row()
     )
-    reference = F.when(in_log, _reference(mappings.LOG_REFERENCE)).otherwise(
-        _reference(mappings.MAINTENANCE_REFERENCE)
-    )
-    return with_fields(current_rows(writes)).select(
-        "raw_table", "row_key", "last_updated_time", reference.alias("asset_ref")
+    rows = with_strings(
+        current_rows(writes), logged=mappings.LOG_REFERENCE, labelled=mappings.MAINTENANCE_REFERENCE
     )
+    reference = non_blank(F.when(in_log, F.col("logged")).otherwise(F.col("labelled")))
+    return rows.select("raw_table", "row_key", "last_updated_time", reference.alias("asset_ref"))
 
 
 def _with_eligible_assets(lake: Lake, references: DataFrame) -> DataFrame:

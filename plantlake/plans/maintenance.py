@@ -12,7 +12,7 @@ from plantlake.functions.text import joined, or_empty
 from plantlake.functions.times import odata_date, utc_month
 from plantlake.jobs import chains, maintenance
 from plantlake.lake import Lake
-from plantlake.operators.columns import string_field, with_fields
+from plantlake.operators.columns import with_fields
 from plantlake.operators.events import EventMapping, build_events
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import current_rows, newest, write_order
@@ -20,7 +20,7 @@ from plantlake.operators.linking import name_lookup
 from plantlake.operators.records import is_accepted, read_records
 from plantlake.plans.flat import EVENT_COLUMNS, flat
 from plantlake.sources.operations import read_operations
-from plantlake.sources.raw import RawTable, read_current, read_fields
+from plantlake.sources.raw import RawTable, read_current, read_strings
 from plantlake.staging import stage
 from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS
 
@@ -141,11 +141,9 @@ def notification_to_order_lead_time(spark: SparkSession, data_dir: str) -> DataF
     lake = Lake(spark, data_dir)
 
     def numbered(source: RawTable, number_field: str, date_field: str) -> DataFrame:
-        rows = read_fields(lake, source).select(
-            string_field(number_field).alias("number"),
-            string_field("MaintenanceNotification").alias("notification_number"),
-            odata_date(string_field(date_field)).alias("time"),
-            write_order().alias("written"),
+        fields = {"number": number_field, "notification_number": "MaintenanceNotification"}
+        rows = read_strings(lake, source, date=date_field, **fields).select(
+            *fields, odata_date(F.col("date")).alias("time"), write_order().alias("written")
         )
         return newest(rows.dropna(subset="number"), ["number"], F.col("written"))
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from plantlake import mappings
 from plantlake.functions import payload
 from plantlake.functions.metadata import or_no_entries
-from plantlake.functions.text import non_blank
+from plantlake.functions.text import has_content
 from plantlake.jobs import raw_store
 from plantlake.lake import Lake
-from plantlake.operators.columns import string_field, with_fields
+from plantlake.operators.columns import with_fields, with_strings
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import current_rows
 from plantlake.operators.sequences import with_previous
@@ -86,14 +86,18 @@ def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scalar fields that each write added, removed or changed against the write before it."""
-    order = ["last_updated_time", "write_id"]
-    writes = Lake(spark, data_dir).read(RAW_ROWS).select(*RAW_KEY, *order, "payload").distinct()
-    before, after = F.col("previous.payload"), F.col("payload")
-    changes = F.explode(_field_changes(before, after)).alias("field_name", "change")
+    writes, order = Lake(spark, data_dir).read(RAW_ROWS), ["last_updated_time", "write_id"]
+    # Writes are put in order without their payloads, which only those with a predecessor need.
+    steps = with_previous(writes.select(*RAW_KEY, *order).distinct(), RAW_KEY, order, ["write_id"])
+    payloads = writes.select(*RAW_KEY, "write_id", "payload").dropDuplicates([*RAW_KEY, "write_id"])
+    earlier = payloads.toDF(*RAW_KEY, "previous_write_id", "previous_payload")
+    before, after = F.col("previous_payload"), F.col("payload")
     return (
-        with_previous(writes, RAW_KEY, order, ["write_id", "payload"])
+        steps.select(*RAW_KEY, "write_id", F.col("previous.write_id").alias("previous_write_id"))
+        .join(payloads, [*RAW_KEY, "write_id"])
+        .join(earlier, [*RAW_KEY, "previous_write_id"])
         .where(before != after)
-        .select("*", F.col("previous.write_id").alias("previous_write_id"), changes)
+        .select("*", F.explode(_field_changes(before, after)).alias("field_name", "change"))
         .select("write_id", "field_name", *RAW_KEY, "previous_write_id", "change.*")
     )
 
@@ -118,11 +122,11 @@ def approx_hot_references(
 
     Only sketches of a fixed size are shuffled, and they are merged in two steps.
     """
-    writes = with_fields(read_writes(Lake(spark, data_dir), mappings.LOG_ENTRIES))
-    references = writes.select(non_blank(string_field(mappings.LOG_REFERENCE)).alias("asset_ref"))
+    writes = read_writes(Lake(spark, data_dir), mappings.LOG_ENTRIES)
     size = _TRACKED_REFERENCES
     return (
-        references.dropna()
+        with_strings(writes, asset_ref=mappings.LOG_REFERENCE)
+        .where(has_content("asset_ref"))
         .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
         .agg(

@@ -10,14 +10,14 @@ from plantlake.functions.geometry import parse_ring
 from plantlake.functions.text import decimal
 from plantlake.jobs import chains, weather
 from plantlake.lake import Lake
-from plantlake.operators.columns import string_field, with_parsed
+from plantlake.operators.columns import with_parsed
 from plantlake.operators.components import connected_components
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.linking import has_any_label
 from plantlake.operators.spatial import points_in_polygons
 from plantlake.plans.flat import EVENT_BASICS, EVENT_COLUMNS, flat, with_upsert_action
 from plantlake.sources import cap
-from plantlake.sources.raw import read_fields
+from plantlake.sources.raw import read_strings
 from plantlake.staging import stage
 from plantlake.tables import ASSETS, CAP_FETCHES
 
@@ -32,12 +32,10 @@ def weather_alerts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert events after the whole weather chain; ``origin`` tells which it has extracted."""
     lake = Lake(spark, data_dir).sandbox()
     chain = chains.run_weather(lake)
-    links = read_fields(lake, mappings.ALERTS).select(
-        "row_key", string_field(cap.SOURCE_URI).alias("source_uri")
-    )
+    links = read_strings(lake, mappings.ALERTS, source_uri=cap.SOURCE_URI)
     extracted = chain.raw_alerts.rows.selectExpr("row_key", "'extracted' AS origin")
     return (
-        chain.events.rows.join(links, "row_key")
+        chain.events.rows.join(links.select("row_key", "source_uri"), "row_key")
         .join(extracted, "row_key", "left")
         .fillna({"origin": "stored"})
         .select(*EVENT_BASICS, "event_subtype", "source_uri", "origin")

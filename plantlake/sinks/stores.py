@@ -47,13 +47,16 @@ def upsert(
     mode: UpsertMode = UpsertMode.REPLACE,
     newer_by: str | None = None,
     not_compared: Collection[str] = (),
+    within: Column | None = None,
 ) -> dict[str, int]:
     """Insert or change records, writing only those that differ; see ``plan_upsert``.
 
-    Clean stores match on ``external_id``, other tables on their key.
+    Clean stores match on ``external_id``, other tables on their key. ``within`` is a condition
+    that all incoming keys meet; the rest of the table is then not searched.
     """
     key = ("external_id",) if table.spec.id_column else table.spec.key
-    return apply_plan(table, plan_upsert(table.read(), incoming, key, mode, newer_by, not_compared))
+    stored = table.read() if within is None else table.read().where(within)
+    return apply_plan(table, plan_upsert(stored, incoming, key, mode, newer_by, not_compared))
 
 
 def replace_part(table: Table, old: DataFrame, new: DataFrame, tag: str = "") -> dict[str, int]:

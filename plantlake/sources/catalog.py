@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.lake import Lake
-from plantlake.operators.joins import lookup_join
 from plantlake.tables import DATA_SETS, STATE_MARKS, TableSpec
 
 # The high mark of a job that has never run.
@@ -17,24 +16,27 @@ class DataSetError(LookupError):
     """A configured data set does not exist exactly once."""
 
 
-def _data_set(lake: Lake, external_id: str) -> DataFrame:
-    return lake.read(DATA_SETS).where(F.col("external_id") == external_id).select("data_set_id")
+def _data_set_ids(lake: Lake, external_id: str) -> list[int]:
+    """The id of a data set, or no id if it does not exist."""
+    found = lake.read(DATA_SETS).where(F.col("external_id") == external_id).head(2)
+    if len(found) > 1:
+        raise DataSetError(f"Several data sets are called {external_id}.")
+    return [row.data_set_id for row in found]
 
 
 def resolve_data_set(lake: Lake, external_id: str | None) -> int | None:
     """The id of the data set that a job writes to; None if none is configured."""
     if external_id is None:
         return None
-    found = _data_set(lake, external_id).head(2)
-    if len(found) != 1:
-        state = "is ambiguous" if found else "does not exist"
-        raise DataSetError(f"The data set {external_id} {state}.")
-    return found[0].data_set_id
+    ids = _data_set_ids(lake, external_id)
+    if not ids:
+        raise DataSetError(f"The data set {external_id} does not exist.")
+    return ids[0]
 
 
 def read_data_set(lake: Lake, store: TableSpec, external_id: str) -> DataFrame:
-    """The records of a clean store that belong to a data set."""
-    return lookup_join(lake.read(store), _data_set(lake, external_id), "data_set_id", "left_semi")
+    """The records of a clean store that belong to a data set, filtered in the scan."""
+    return lake.read(store).where(F.col("data_set_id").isin(_data_set_ids(lake, external_id)))
 
 
 def read_mark(lake: Lake, state_key: str) -> int:

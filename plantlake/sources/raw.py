@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.lake import Lake
-from plantlake.operators.columns import with_fields
+from plantlake.operators.columns import with_fields, with_strings
 from plantlake.operators.latest import current_rows
 from plantlake.tables import RAW_ROWS
 
@@ -40,6 +40,11 @@ def read_current(lake: Lake, source: RawTable, newer_than: int | None = None) ->
     return current_rows(writes)
 
 
-def read_fields(lake: Lake, source: RawTable, newer_than: int | None = None) -> DataFrame:
-    """The current rows with their payload parsed into ``fields``."""
-    return with_fields(read_current(lake, source, newer_than))
+def read_fields(lake: Lake, source: RawTable) -> DataFrame:
+    """The current rows with their whole payload parsed into ``fields``."""
+    return with_fields(read_current(lake, source))
+
+
+def read_strings(lake: Lake, source: RawTable, **fields: str) -> DataFrame:
+    """The current rows with some string fields as columns, given as ``column=field``."""
+    return with_strings(read_current(lake, source), **fields)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 
 from plantlake.folders import Folders
 
+_scope_cleanup: ContextVar[ExitStack | None] = ContextVar("scope_cleanup", default=None)
+
 
 class Staged(NamedTuple):
     """A written result, and the aggregates measured while it was written."""
@@ -27,7 +30,7 @@ class Staged(NamedTuple):
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
@@ -35,11 +38,21 @@ def scratch_folder(spark: SparkSession) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="plantlake-"))
         root = context.getCheckpointDir()
-    folder = f"{root.rstrip('/')}/plantlake-{uuid.uuid4().hex}"
-    Folders(spark).make_temporary(folder)
+    folders = Folders(spark)
+    folder = folders.make_temporary(root, "plantlake-")
+    if cleanup := _scope_cleanup.get():
+        cleanup.callback(folders.discard, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, as a stream must per batch."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope_cleanup.reset, _scope_cleanup.set(cleanup))
+        yield
+
+
 def write_measured(
     rows: DataFrame, folder: str, partition_by: Sequence[str] = (), **measures: Column
 ) -> dict[str, Any]:
@@ -69,7 +82,8 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        in_job_group = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, in_job_group(step)) for step in steps]
         return [step.result() for step in running]
 
 

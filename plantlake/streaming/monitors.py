@@ -13,10 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plantlake import mappings
 from plantlake.functions import payload
-from plantlake.functions.text import non_blank
+from plantlake.functions.text import has_content
 from plantlake.functions.times import HOUR_MS, MINUTE_MS, period_no
 from plantlake.lake import Lake, Table
-from plantlake.operators.columns import field_value, string_field, with_fields, with_parsed
+from plantlake.operators.columns import field_value, with_fields, with_parsed, with_strings
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import newest
 from plantlake.operators.sequences import merge_intervals, with_previous
@@ -168,13 +168,13 @@ def start_bursts(
         merged = merge_intervals(near.union(fresh), ["asset_ref"], "writes", max_gap_ms)
         replace_part(bursts, near, stage(merged).rows, tag=str(ledger.version))
 
-    writes = with_fields(read_stream(lake, RAW_ROWS, pace).where(source.holds_row())).select(
-        "row_key",
-        "write_id",
-        non_blank(string_field(reference_field)).alias("asset_ref"),
-        F.col("last_updated_time").alias("write_time"),
+    writes = read_stream(lake, RAW_ROWS, pace).where(source.holds_row())
+    activity = (
+        with_strings(writes, asset_ref=reference_field)
+        .where(has_content("asset_ref"))
+        .selectExpr("row_key", "write_id", "asset_ref", "last_updated_time AS write_time")
     )
-    return start_batches(lake, ASSET_BURSTS.name, writes.dropna(), store, pace)
+    return start_batches(lake, ASSET_BURSTS.name, activity, store, pace)
 
 
 def start_job_health(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plantlake.lake import Lake
+from plantlake.staging import scratch_scope
 from plantlake.tables import TableSpec
 
 
@@ -38,7 +39,12 @@ def start_batches(
 
     Spark records a batch as done only after ``store`` has returned.
     """
-    return _start(lake, name, rows.writeStream.foreachBatch(lambda batch, _: store(batch)), pace)
+
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope():
+            store(batch)
+
+    return _start(lake, name, rows.writeStream.foreachBatch(handle), pace)
 
 
 def start_appending(lake: Lake, rows: DataFrame, target: TableSpec, pace: Pace) -> StreamingQuery:
