@@ -6,6 +6,7 @@ hierarchy. Only unpacking the objects that newer files compress is done in Pytho
 
 from __future__ import annotations
 
+import re
 import zlib
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,8 @@ from plantlake.staging import stage
 
 # One character per byte.
 _CHARSET = "ISO-8859-1"
-_OBJECT = r"(?s)(?<!\d)\d++\s++\d++\s++obj\b.*?(?:\bstream\r?\n.*?(?:endstream|\z)|endobj|\z)"
+_STREAM_START = r"\bstream\r?\n"
+_OBJECT = rf"(?s)(?<!\d)\d++\s++\d++\s++obj\b.*?(?:{_STREAM_START}.*?(?:endstream|\z)|endobj|\z)"
 _REFERENCE = r"(\d+)\s+\d+\s+R\b"
 # A stream that unpacks to more than this is treated as damaged.
 _MAX_UNPACKED_BYTES = 256 * 1024 * 1024
@@ -71,7 +73,7 @@ def _links(files: DataFrame) -> DataFrame:
         F.regexp_extract_all(text, F.lit(_OBJECT), 0).alias("objects"),
     ).select("file_id", "catalog", F.posexplode_outer("objects").alias("position", "object"))
 
-    head = F.substring_index("object", "stream", 1)
+    head = F.split("object", _STREAM_START, 2)[0]
     packed = F.when(head.rlike(r"/Type\s*/ObjStm\b"), F.col("object"))
     objects = stored.withColumn("object", F.explode(F.coalesce(_unpack(packed), F.array(head))))
 
@@ -100,14 +102,13 @@ def _unpack(object_stream: Column) -> Column:
     def unpack(text: str | None) -> list[str] | None:
         if text is None:
             return None
-        head, _, data = text.partition("stream")
         try:
-            content = data.lstrip("\r\n")
+            head, content = re.split(_STREAM_START, text, maxsplit=1)
             if "/FlateDecode" in head:
                 inflater = zlib.decompressobj()
                 content = inflater.decompress(content.encode(_CHARSET), _MAX_UNPACKED_BYTES)
                 content = content.decode(_CHARSET) if inflater.eof else ""
-            first = int(head.split("/First")[1].replace(">", "/").split("/")[0])
+            first = int(re.findall(r"/First\s+(\d+)", head)[0])
             index = [int(number) for number in content[:first].split()]
         except (zlib.error, ValueError, IndexError):
             return []

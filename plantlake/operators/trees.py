@@ -99,7 +99,7 @@ def ring_members(nodes: DataFrame, longest_approach: int) -> DataFrame:
 
 
 def structural_problems(nodes: DataFrame) -> DataFrame:
-    """The nodes that reach no root, with ``parent``, ``problem`` and ``cause``.
+    """The nodes that reach no root, with ``problem``, ``parent`` and ``cause``.
 
     The problem is ``self_parent``, ``dangling_parent``, ``cycle``, or ``stranded`` for a node
     beneath one of those; ``cause`` is then the first such node above it.
@@ -125,5 +125,5 @@ def structural_problems(nodes: DataFrame) -> DataFrame:
         .otherwise("cycle")
     )
     return faults.select(
-        "node", "parent", problem.alias("problem"), F.when(stranded, F.col("top")).alias("cause")
+        "node", problem.alias("problem"), "parent", F.when(stranded, F.col("top")).alias("cause")
     )

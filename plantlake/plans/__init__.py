@@ -3,3 +3,24 @@
 None of them changes the lake in ``data_dir``. Reports only read it; a query that shows what a job
 produces runs that job, with all its writes, in a sandbox on top of the lake.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def queries() -> dict[str, Callable[..., DataFrame]]:
+    """All ready-made queries by name."""
+    found = {}
+    for listed in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{listed.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if parameters[:2] == ["spark", "data_dir"] and not name.startswith("_"):
+                found[name] = function
+    return found

@@ -39,8 +39,7 @@ def hierarchy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = nodes.where(F.col("records") > 1).withColumn("problem", F.lit("duplicate_id"))
     return (
         structural_problems(nodes.drop("records"))
-        .unionByName(repeated, allowMissingColumns=True)
-        .select("node", "problem", "parent", "cause")
+        .unionByName(repeated.drop("records"), allowMissingColumns=True)
         .toDF("external_id", "problem", "parent_external_id", "cause_external_id")
     )
 

@@ -1,23 +1,8 @@
-"""Finding the ready-made queries and comparing their results."""
+"""Comparing results with what is expected."""
 
 import importlib
-import inspect
+import importlib.util
 import math
-import pkgutil
-
-from plantlake import plans
-
-
-def all_queries():
-    """Every function of ``(spark, data_dir)`` in the plans package, by name."""
-    found = {}
-    for listed in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            takes_lake = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if takes_lake and not name.startswith("_"):
-                found[name] = function
-    return found
 
 
 def expectation(query):
