@@ -32,9 +32,9 @@ from plantlake.learning import asset_matching, notification_priority, operation_
 from plantlake.operators.merge import UpsertMode
 from plantlake.session import build_session
 from plantlake.sinks.runs import JobResult
-from plantlake.sources.raw import RawTable
 from plantlake.streaming import feed, loads, monitors
 from plantlake.streaming.runner import Pace
+from plantlake.tables import RawTable
 
 JOBS = (
     extract.extract_rest,

@@ -62,17 +62,23 @@ class Folders:
     def publish(self, temporary: str, destination: str) -> bool:
         """Rename a folder in one step. False, with nothing moved, if the destination is taken."""
         system, path = self._locate(temporary)
-        context = getattr(self._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
-            system.getUri(), self._configuration
-        )
-        option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
-        no_overwrite = SparkContext._gateway.new_array(option, 0)
         try:
-            context.rename(path, self._path(destination), no_overwrite)
-        except Py4JJavaError:
+            self._rename(system, path, self._path(destination))
+        except (Py4JJavaError, OSError):
             if not self.exists(destination):
                 raise
             return False
         self._made.remove(temporary)
         system.cancelDeleteOnExit(path)
         return True
+
+    def _rename(self, system: JavaObject, source: JavaObject, target: JavaObject) -> None:
+        # Only a file context refuses a taken name in the same step. Some connectors have none.
+        uri = system.getUri()
+        if self._configuration.get(f"fs.AbstractFileSystem.{uri.getScheme()}.impl"):
+            contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            option = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            no_overwrite = SparkContext._gateway.new_array(option, 0)
+            contexts.getFileContext(uri, self._configuration).rename(source, target, no_overwrite)
+        elif system.exists(target) or not system.rename(source, target):
+            raise OSError(f"Could not rename {source} to {target}.")

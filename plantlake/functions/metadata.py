@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from plantlake.functions import payload, times
 from plantlake.functions.text import or_empty
 
+_NO_ENTRIES = "cast(map() as map<string, string>)"
+
 
 def or_no_entries(metadata: Column) -> Column:
     """The map, or an empty one for null."""
-    return F.coalesce(metadata, F.expr("cast(map() as map<string, string>)"))
+    return F.coalesce(metadata, F.expr(_NO_ENTRIES))
 
 
 def without(metadata: Column, names: Sequence[str] = (), prefixes: Sequence[str] = ()) -> Column:
@@ -41,16 +43,14 @@ def with_readable_dates(metadata: Column) -> Column:
 
 
 def of(entries: Mapping[str, Column]) -> Column:
-    """A map of those entries whose value is not null."""
+    """A map of these entries."""
     pairs = [part for name, value in entries.items() for part in (F.lit(name), value)]
-    return F.map_filter(F.create_map(*pairs), lambda _, value: value.isNotNull())
+    return F.create_map(*pairs) if pairs else F.expr(_NO_ENTRIES)
 
 
-def with_entries(metadata: Column, entries: Mapping[str, Column]) -> Column:
-    """The map with each entry set, unless its value is null."""
-    return F.map_zip_with(
-        or_no_entries(metadata), of(entries), lambda _, old, new: F.coalesce(new, old)
-    )
+def without_nulls(metadata: Column) -> Column:
+    """The map without the entries whose value is null."""
+    return F.map_filter(metadata, lambda _, value: value.isNotNull())
 
 
 def overlay(stored: Column, incoming: Column) -> Column:

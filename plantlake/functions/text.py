@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -35,6 +36,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def text_list(texts: Sequence[str]) -> Column:
+    """A constant list of texts, which may be empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def words(text: Column) -> Column:
     """The parts of a text between white space."""
     return F.regexp_extract_all(text, F.lit(r"(?U)\S+"), 0)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +9,18 @@ from plantlake import mappings
 from plantlake.functions.metadata import or_no_entries
 from plantlake.functions.text import or_empty
 from plantlake.lake import Lake
-from plantlake.operators.assets import REJECTED, AssetMapping, plan_sync, with_label_check
+from plantlake.operators.assets import REJECTED, plan_sync, with_label_check
 from plantlake.operators.columns import string_field
 from plantlake.operators.latest import write_order
-from plantlake.operators.records import is_accepted, newest_records, read_records
+from plantlake.operators.records import is_accepted, map_records, newest_records
 from plantlake.sinks.quarantine import RepeatedKeyError, quarantine_records
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sinks.stores import apply_plan
-from plantlake.sources.raw import RawTable, read_current, read_fields
+from plantlake.sources.raw import read_current, read_fields
 from plantlake.staging import literal_rows, stage
-from plantlake.tables import ASSETS, LABEL_DEFS
+from plantlake.tables import ASSETS, LABEL_DEFS, RawTable
+
+_ASSET_KINDS = (mappings.LOCATION_ASSET, mappings.EQUIPMENT_ASSET, mappings.WORK_CENTER_ASSET)
 
 
 class InvalidHierarchyError(ValueError):
@@ -37,27 +37,21 @@ def read_asset_records(
 
     A label that is not defined is left out, since the store would not accept it.
     """
-    sources = (
-        (locations, mappings.LOCATION_ASSET),
-        (equipment, mappings.EQUIPMENT_ASSET),
-        (work_centers, mappings.WORK_CENTER_ASSET),
-    )
-    records = (
-        read_records(read_current(lake, source), [mapping], AssetMapping.describe)
-        for source, mapping in sources
-    )
+    sources = (locations, equipment, work_centers)
+    tables = {each.kind: source for each, source in zip(_ASSET_KINDS, sources, strict=True)}
+    records = newest_records(map_records(read_current(lake, *sources), _ASSET_KINDS, tables))
     roots = literal_rows(
         lake.spark,
         [(*root, mappings.SYNTHETIC_SOURCE) for root in mappings.SYNTHETIC_ROOTS],
         "external_id string, asset_name string, description string, source_system string",
     )
-    assets = with_label_check(newest_records(reduce(DataFrame.union, records)), lake.read(LABEL_DEFS))
-    return assets.unionByName(roots, allowMissingColumns=True).withColumns(
-        {
-            "label_refs": F.when(F.col("label_known"), F.array("label")).otherwise(F.array()),
-            "metadata": or_no_entries(F.col("metadata")),
-        }
-    ).drop("label", "label_known", "rejected_at")
+    label_refs = F.when(F.col("label_known"), F.array("label")).otherwise(F.array())
+    return (
+        with_label_check(records, lake.read(LABEL_DEFS))
+        .unionByName(roots, allowMissingColumns=True)
+        .withColumns({"label_refs": label_refs, "metadata": or_no_entries(F.col("metadata"))})
+        .drop("label", "label_known", "rejected_at")
+    )
 
 
 def map_assets(
@@ -68,7 +62,8 @@ def map_assets(
 ) -> JobResult:
     """Build and count the incoming assets and quarantine bad rows, leaving the store alone."""
     with JobRun(lake, "asset-mapping") as run:
-        assets = _accept(lake, run, read_asset_records(lake, locations, equipment, work_centers))
+        records = read_asset_records(lake, locations, equipment, work_centers)
+        assets, _ = _accept(lake, run, records)
         total = run.metrics["output_assets_total"]
         return run.finish(assets, total, f"Mapped {total} assets.")
 
@@ -84,18 +79,24 @@ def sync_hierarchy(
 
     Assets under a missing parent or on a cycle are left as they are stored, and of a repeated id
     the newest write counts. If ``strict``, either fails the run before anything is changed.
+
+    A sync can move a foreign subtree under one of its roots. So that repeating it does not then
+    delete that subtree, the store remembers which input its latest write came from.
     """
     with JobRun(lake, "hierarchy-sync") as run:
-        incoming = _accept(lake, run, read_asset_records(lake, locations, equipment, work_centers))
+        records = read_asset_records(lake, locations, equipment, work_centers)
+        incoming, fingerprint = _accept(lake, run, records)
         store = lake.table(ASSETS)
+        is_repeat = store.tag == f"{store.version}_{fingerprint}"
         plan, measures = stage(
-            plan_sync(store.read(), incoming), unsound=F.count_if(F.col("action") == REJECTED)
+            plan_sync(store.read(), incoming, delete=not is_repeat),
+            unsound=F.count_if(F.col("action") == REJECTED),
         )
         unsound, repeated = measures["unsound"], run.metrics["repeated_ids"]
         run.count(assets_rejected=unsound)
         if strict and (unsound or repeated):
-            raise InvalidHierarchyError(f"{repeated} ids repeat and {unsound} assets reach no root.")
-        changes = apply_plan(store, plan)
+            raise InvalidHierarchyError(f"{repeated} ids repeat; {unsound} assets reach no root.")
+        changes = apply_plan(store, plan, tag=f"{store.version + 1}_{fingerprint}")
         run.count(**changes)
         message = "Inserted {inserted}, updated {updated} and deleted {deleted} assets."
         return run.finish(plan, sum(changes.values()), message.format(**changes))
@@ -124,12 +125,11 @@ def location_lookup(
     return lookup
 
 
-def _accept(lake: Lake, run: JobRun, records: DataFrame) -> DataFrame:
-    """Compute and count asset records, quarantine the rejected ones and return the others."""
-    kinds = (mappings.LOCATION_ASSET, mappings.EQUIPMENT_ASSET, mappings.WORK_CENTER_ASSET)
+def _accept(lake: Lake, run: JobRun, records: DataFrame) -> tuple[DataFrame, int | None]:
+    """Count asset records and quarantine the rejected; return the others and a hash of them."""
     inputs = {
         f"input_{each.kind}_total": F.sum(F.when(F.col("kind") == each.kind, F.col("records")))
-        for each in kinds
+        for each in _ASSET_KINDS
     }
     records, counts = stage(
         records,
@@ -137,9 +137,11 @@ def _accept(lake: Lake, run: JobRun, records: DataFrame) -> DataFrame:
         output_assets_total=F.count_if(is_accepted()),
         repeated_ids=F.count_if(F.col("records") > 1),
         errors=F.count_if(~is_accepted()),
+        fingerprint=F.bit_xor(F.xxhash64("external_id", "source_version", "label_refs")),
     )
+    fingerprint = counts.pop("fingerprint")
     del counts["rows"]
     run.count(**counts)
     if counts["errors"]:
         quarantine_records(lake, records)
-    return records.where(is_accepted())
+    return records.where(is_accepted()), fingerprint

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,9 +17,9 @@ from plantlake.operators.merge import UpsertMode
 from plantlake.operators.records import read_records, record_counts
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sinks.stores import upsert
-from plantlake.sources.raw import RawTable, read_current
-from plantlake.staging import literal_rows, stage
-from plantlake.tables import CLEAN_EVENTS
+from plantlake.sources.raw import read_current
+from plantlake.staging import literal_rows
+from plantlake.tables import CLEAN_EVENTS, RawTable
 
 
 class Sample(NamedTuple):
@@ -129,25 +128,22 @@ def _sample_text(sample: Sample) -> Column:
 def _write_result_event(
     lake: Lake, events: DataFrame, samples: Sequence[Sample], run_time: datetime, seconds: float
 ) -> None:
+    """Upsert the monitoring event. Only the few sampled events leave the cluster."""
     store, external_id = lake.table(CLEAN_EVENTS), F.col("external_id")
-
-    def chosen(sample: Sample) -> DataFrame:
-        has_prefix = external_id.startswith(sample.id_prefix)
-        details = events.where(has_prefix).select(external_id, _sample_text(sample).alias("detail"))
-        ids = store.read().where(has_prefix).select("external_id", "event_id")
-        return details.orderBy("external_id").limit(sample.size).join(ids, "external_id")
-
-    text = F.format_string("Upserted event with id [%d], %s", "event_id", "detail")
-    shown = reduce(DataFrame.union, map(chosen, samples))
-    entries = shown.groupBy("external_id").agg(F.min(text).alias("text"))
-    start_time = round(run_time.timestamp() * 1000)
-    result = entries.select(
-        F.lit(result_event_id(run_time)).alias("external_id"),
-        *(F.lit(value).alias(name) for name, value in RESULT_VALUES.items()),
-        F.lit(start_time).alias("start_time"),
-        F.lit(start_time + round(seconds * 1000)).alias("end_time"),
-        F.map_from_entries(F.collect_list(F.struct("external_id", "text"))).alias("metadata"),
-    )
+    details = {}
+    for sample in samples:
+        matching = events.where(external_id.startswith(sample.id_prefix))
+        texts = matching.select(external_id, _sample_text(sample))
+        details.update(texts.orderBy(external_id).head(sample.size))
+    sampled = store.read().where(external_id.isin(list(details)))
+    ids = sampled.groupBy(external_id).agg(F.min("event_id")).head(len(details))
+    entries = {name: f"Upserted event with id [{number}], {details[name]}" for name, number in ids}
+
+    own_id, start_time = result_event_id(run_time), round(run_time.timestamp() * 1000)
+    result = literal_rows(
+        lake.spark,
+        [(own_id, start_time, start_time + round(seconds * 1000), dict(sorted(entries.items())))],
+        "external_id string, start_time bigint, end_time bigint, metadata map<string, string>",
+    ).withColumns({name: F.lit(value) for name, value in RESULT_VALUES.items()})
     # A rerun takes another while, which alone is no reason to write the event again.
-    same_run = external_id == result_event_id(run_time)
-    upsert(store, stage(result).rows, not_compared=["end_time"], within=same_run)
+    upsert(store, result, not_compared=["end_time"], within=external_id == own_id)

@@ -19,9 +19,9 @@ from plantlake.operators.records import is_accepted
 from plantlake.sinks.marks import raise_mark
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sources.catalog import read_mark, resolve_data_set
-from plantlake.sources.raw import RawTable, read_current
+from plantlake.sources.raw import read_current
 from plantlake.staging import stage
-from plantlake.tables import ASSETS
+from plantlake.tables import ASSETS, RawTable
 
 
 class BadRowError(ValueError):

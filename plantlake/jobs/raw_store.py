@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +17,9 @@ from plantlake.sinks.raw import upsert_raw
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sinks.stores import upsert
 from plantlake.sources.catalog import INITIAL_MARK
-from plantlake.sources.raw import RawTable, read_current
+from plantlake.sources.raw import read_current
 from plantlake.staging import stage
-from plantlake.tables import RAW_KEY, RAW_ROWS, RAW_SNAPSHOT, STATE_MARKS
+from plantlake.tables import RAW_KEY, RAW_ROWS, RAW_SNAPSHOT, STATE_MARKS, RawTable
 
 # The records that the loads expect in each raw table.
 EXPECTED_RECORDS = {
@@ -73,8 +72,12 @@ def collect_dead_letters(
 ) -> JobResult:
     """Check the mandatory fields of all current raw records and keep the failures for replay."""
     with JobRun(lake, "dead-letter-scan") as run:
-        records = (read_records(read_current(lake, raw), types) for raw, types in expected.items())
-        rejected, measures = stage(reduce(DataFrame.union, records).where(~is_accepted()))
+        types = [each for in_table in expected.values() for each in in_table]
+        tables = {each.kind: raw for raw, in_table in expected.items() for each in in_table}
+        if len(tables) < len(types):
+            raise ValueError("The records of each raw table need a kind of their own.")
+        records = read_records(read_current(lake, *expected), types, tables)
+        rejected, measures = stage(records.where(~is_accepted()).drop("fields", "lists"))
         run.count(errors=measures["rows"], new_dead_letters=quarantine_records(lake, rejected))
         message = f"{measures['rows']} records lack a mandatory field."
         return run.finish(dead_letters(rejected), measures["rows"], message)

@@ -12,15 +12,15 @@ from plantlake.lake import Lake
 from plantlake.operators.events import build_events
 from plantlake.operators.linking import link_one, name_lookup
 from plantlake.operators.merge import UpsertMode
-from plantlake.operators.records import RecordType, is_accepted, read_records, record_counts
+from plantlake.operators.records import is_accepted, read_records, record_counts
 from plantlake.sinks.marks import raise_mark
 from plantlake.sinks.quarantine import quarantine_records
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sinks.stores import upsert
 from plantlake.sources.catalog import resolve_data_set
-from plantlake.sources.raw import RawTable, read_current, read_fields
+from plantlake.sources.raw import read_current, read_fields
 from plantlake.staging import stage, together
-from plantlake.tables import ASSETS
+from plantlake.tables import ASSETS, RawTable
 
 
 def load_alerts(
@@ -48,9 +48,10 @@ def load_places(
     """Upsert a labelled asset for each named place, with its coordinates as metadata."""
     with JobRun(lake, "place-load") as run:
         data_set_id = F.lit(resolve_data_set(lake, data_set)).cast("bigint")
-        described = read_records(read_current(lake, source), [mappings.PLACE], _describe_place)
+        found = read_records(read_current(lake, source), [mappings.PLACE])
+        columns = _describe_place(F.col("fields")) | {"data_set_id": data_set_id}
         records, counts = stage(
-            described.withColumn("data_set_id", data_set_id),
+            found.withColumns(columns).drop("fields", "lists"),
             **record_counts([mappings.PLACE], F.lit(1)),
         )
         places = records.where(is_accepted())
@@ -85,18 +86,18 @@ def alert_areas(lake: Lake, source: RawTable = mappings.ALERTS) -> DataFrame:
     """The event's ``external_id``, ``severity``, ``area_desc`` and ``polygon`` of raw alerts."""
     alerts = read_fields(lake, source).withColumn("area", payload.members(F.col("fields.area")))
     return alerts.select(
-        mappings.ALERT.external_id(F.col("fields")).alias("external_id"),
+        F.concat(F.lit(mappings.ALERT.id_prefix), "row_key").alias("external_id"),
         payload.string(F.col("fields.severity")).alias("severity"),
         payload.string(F.col("area.areaDesc")).alias("area_desc"),
         payload.string(F.col("area.polygon")).alias("polygon"),
     )
 
 
-def _describe_place(_: RecordType, fields: Column) -> dict[str, Column]:
+def _describe_place(fields: Column) -> dict[str, Column]:
     def as_metadata(numbers: Column) -> Column:
         is_pair = (F.size(numbers) == 2) & F.forall(numbers, lambda number: number.isNotNull())
         pair = F.when(is_pair, numbers)
-        return metadata.of({"longitude": pair[0], "latitude": pair[1]})
+        return metadata.without_nulls(metadata.of({"longitude": pair[0], "latitude": pair[1]}))
 
     coordinates = payload.elements(payload.value_at(fields, ["geometry", "coordinates"]))
     return {

@@ -12,8 +12,9 @@ Structured Streaming checkpoint, a lake needs a file system that renames atomica
 
 from __future__ import annotations
 
-from functools import reduce
-from typing import Any, NamedTuple
+from collections.abc import Callable
+from functools import cache, reduce
+from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from plantlake.staging import scratch_folder, write_measured
 from plantlake.tables import TableSpec
 
 _APPEND, _MERGE, _SNAPSHOT = "append", "merge", "snapshot"
+_WRITE_ATTEMPTS = 5
+_parse_columns = cache(StructType.fromDDL)
+T = TypeVar("T")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -78,7 +82,7 @@ class Table:
         self.spec = spec
         self._lake = lake
         self._columns = spec.columns + (", load_no bigint" if spec.mutable else "")
-        self._schema = StructType.fromDDL(self._columns)
+        self._schema = _parse_columns(self._columns)
         landings = (f"{layer}/{spec.name}.parquet" for layer in lake.layers)
         self._landed = [path for path in landings if lake.folders.exists(path)]
         self._commits = self._list_commits()
@@ -140,8 +144,8 @@ class Table:
         """
         if not self.spec.mutable:
             raise ValueError(f"{self.spec.name} only grows; use append.")
-        deleted = F.col("deleted") if "deleted" in changes.columns else F.lit(False)
-        extras = [deleted.alias("deleted"), *({"action"} & set(changes.columns))]
+        deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
+        extras = [deleted, *({"action"} & set(changes.columns))]
         stamped = changes.withColumn("load_no", F.lit(self.version + 1))
         return self._commit(_MERGE, self._conform(stamped, *extras), tag, **measures)
 
@@ -157,6 +161,15 @@ class Table:
         key = self.spec.key
         return self.replace(self.read().repartitionByRange(*key).sortWithinPartitions(*key))
 
+    def retrying(self, change: Callable[[], T]) -> T:
+        """Run a change that reads and writes this table, anew whenever another run came first."""
+        for _ in range(_WRITE_ATTEMPTS - 1):
+            try:
+                return change()
+            except ConcurrentWriteError:
+                self._commits = self._list_commits()
+        return change()
+
     def _unmerged(self) -> tuple[DataFrame, list[str]]:
         """The landed or compacted rows with all appends, and the folders of the changes by key."""
         snapshots = [commit for commit in self._commits if commit.kind == _SNAPSHOT]
@@ -180,16 +193,14 @@ class Table:
         rows = self._lake.spark.read.schema(self._columns).parquet(*paths)
         return rows.selectExpr(*self._schema.names) if self.spec.partition_by else rows
 
-    def _conform(self, rows: DataFrame, *extras: Column | str) -> DataFrame:
+    def _conform(self, rows: DataFrame, *extras: str) -> DataFrame:
         given = set(rows.columns)
-        columns = [
-            F.expr(
-                f"cast({field.name if field.name in given else 'null'} "
-                f"as {field.dataType.simpleString()}) as {field.name}"
-            )
+        columns = (
+            f"cast({field.name if field.name in given else 'null'} "
+            f"AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self._schema
-        ]
-        return rows.select(*columns, *extras)
+        )
+        return rows.selectExpr(*columns, *extras)
 
     def _commit_folders(self) -> list[str]:
         return [f"{layer}/{self.spec.name}.commits" for layer in self._lake.layers]

@@ -16,8 +16,9 @@ from plantlake.lake import Lake
 from plantlake.learning.split import TRAIN_BEFORE, is_training
 from plantlake.operators.columns import with_strings
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.sources.raw import RawTable, read_current
+from plantlake.sources.raw import read_current
 from plantlake.staging import stage
+from plantlake.tables import RawTable
 
 # The priorities, most urgent first, and the answer while there is nothing to learn from.
 PRIORITIES = ("1", "2", "3", "4")

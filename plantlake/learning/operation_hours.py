@@ -21,8 +21,8 @@ from plantlake.lake import Lake
 from plantlake.learning.split import TRAIN_BEFORE, is_training
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sources.operations import read_operations
-from plantlake.sources.raw import RawTable
 from plantlake.staging import stage
+from plantlake.tables import RawTable
 
 # Few enough weights for Spark to solve the regression exactly in one pass over the examples.
 _VOCABULARY_SIZE = 2000

@@ -11,8 +11,8 @@ from datetime import UTC, datetime
 from plantlake.operators.assets import AssetMapping
 from plantlake.operators.events import EventMapping, TimeFormat
 from plantlake.operators.records import ListField, MetadataRule, RecordType
-from plantlake.sources.raw import RawTable
 from plantlake.sources.rest import RestSource
+from plantlake.tables import RawTable
 
 # Metadata entries that trace an event back to its raw row.
 ORIGIN_KEY = "source:upstreamDataSource"

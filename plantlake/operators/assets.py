@@ -13,7 +13,7 @@ from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import newest
 from plantlake.operators.linking import asset_order
 from plantlake.operators.merge import DELETE, plan_upsert
-from plantlake.operators.records import MetadataRule, RecordType
+from plantlake.operators.records import RecordMapping
 from plantlake.operators.trees import ROOT, climb
 from plantlake.staging import together
 
@@ -30,7 +30,7 @@ ASSET_VALUES = (
 
 
 @dataclass(frozen=True, kw_only=True)
-class AssetMapping(RecordType):
+class AssetMapping(RecordMapping):
     """How a raw row becomes an asset.
 
     The parent is ``parent_prefix`` and the string in ``parent_field``, or ``default_parent`` if
@@ -41,18 +41,15 @@ class AssetMapping(RecordType):
     description_field: str
     source_system: str
     label: str
-    metadata: MetadataRule
     parent_field: str | None = None
     parent_prefix: str = ""
     default_parent: str | None = None
     needs_parent: bool = False
 
-    def checks(self, fields: Column) -> dict[str, Column]:
-        reasons = super().checks(fields)
-        if self.needs_parent:
-            name = self.parent_field or "parent"
-            reasons[name] = F.when(self._parent(fields).isNull(), "no_parent")
-        return reasons
+    def further_checks(self, fields: Column) -> dict[str, Column]:
+        if self.default_parent or not self.needs_parent:
+            return {}
+        return {self.parent_field or "parent": F.when(self._parent(fields).isNull(), "no_parent")}
 
     def describe(self, fields: Column) -> dict[str, Column]:
         """The asset columns of a record, with its single ``label``."""
@@ -62,7 +59,6 @@ class AssetMapping(RecordType):
             "description": payload.string(fields[self.description_field]),
             "source_system": F.lit(self.source_system),
             "label": F.lit(self.label),
-            "metadata": self.metadata.apply(fields),
         }
 
     def _parent(self, fields: Column) -> Column:
@@ -92,12 +88,13 @@ def stored_nodes(assets: DataFrame, *columns: Column | str) -> DataFrame:
     return newest(nodes, ["node"], F.col("_age")).drop("_age")
 
 
-def plan_sync(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+def plan_sync(stored: DataFrame, incoming: DataFrame, delete: bool = True) -> DataFrame:
     """Every incoming or stored asset with the ``action`` that brings the store in line.
 
     Incoming assets that reach a root get ``insert``, ``update`` or ``unchanged``, the others
     ``rejected``. An asset that is only stored gets ``delete`` if its stored root is also an
-    incoming root, and otherwise ``keep``, which leaves other hierarchies alone.
+    incoming root, and otherwise ``keep``, which leaves other hierarchies alone. Without ``delete``
+    all of them are kept.
     """
 
     def rooted(nodes: DataFrame) -> DataFrame:
@@ -114,10 +111,9 @@ def plan_sync(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .join(sound, "external_id", "left")
         .withColumn("action", F.when(F.col("top").isNull(), REJECTED).otherwise(F.col("action")))
     )
-    incoming_roots = incoming.where(F.col("parent_external_id").isNull()).select(
-        F.col("external_id").alias("top")
-    )
-    managed = lookup_join(stored_roots, incoming_roots, "top", "left_semi")
+    is_root = F.col("parent_external_id").isNull()
+    managed_roots = incoming.where(is_root & delete).selectExpr("external_id AS top")
+    managed = lookup_join(stored_roots, managed_roots, "top", "left_semi")
     leftovers = (
         stored.join(incoming.select("external_id"), "external_id", "left_anti")
         .join(managed, "external_id", "left")

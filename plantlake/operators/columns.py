@@ -7,6 +7,21 @@ from pyspark.sql import functions as F
 
 from plantlake.functions import payload
 
+# Payloads compress about tenfold and parsing is most of the work, so this much is worth a task.
+_TASK_BYTES = 256 * 1024
+# From this much input on, Spark's own splits keep the cores busy.
+_AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before it is parsed. A large one is not shuffled."""
+    if rows.isStreaming:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    tasks = min(cores, size // _TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
+
 
 def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters use the column instead of computing it again.
@@ -19,7 +34,7 @@ def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(rows: DataFrame) -> DataFrame:
     """Raw rows with ``fields``, their parsed payload; null where the payload is malformed."""
-    return with_parsed(rows, "fields", payload.parse_fields(F.col("payload")))
+    return with_parsed(spread(rows), "fields", payload.parse_fields(F.col("payload")))
 
 
 def with_strings(rows: DataFrame, **fields: str) -> DataFrame:

@@ -127,7 +127,7 @@ def derived_files(sources: DataFrame, conversions: DataFrame, data_set_id: int)
         "folder",
         F.coalesce("source_system", F.lit(DEFAULT_SOURCE)).alias("source_system"),
         "asset_ids",
-        metadata.with_entries(passed_on, origin).alias("metadata"),
+        metadata.overlay(passed_on, metadata.of(origin)).alias("metadata"),
     )
     return images.join(inherited, "file_id").select(
         F.col("file_id").alias("source_file_id"),

@@ -15,10 +15,9 @@ from plantlake.operators.linking import link_many, link_one
 from plantlake.operators.records import (
     RECORD_KEY,
     ListField,
-    MetadataRule,
-    RecordType,
+    RecordMapping,
+    map_records,
     newest_records,
-    read_records,
 )
 
 # The columns of an event that a load supplies, after its external id.
@@ -53,7 +52,7 @@ class TimeFormat(Enum):
 
 
 @dataclass(frozen=True, kw_only=True)
-class EventMapping(RecordType):
+class EventMapping(RecordMapping):
     """How one kind of record becomes an event.
 
     Several ``description_fields`` are joined by `` - ``, a missing one counting as empty. With
@@ -71,21 +70,20 @@ class EventMapping(RecordType):
     end_field: str | None = None
     time_format: TimeFormat = TimeFormat.EPOCH_NUMBER
     strict_times: bool = False
-    metadata: MetadataRule
     reference_fields: tuple[str, ...] = ()
     nested_references: tuple[ListField, ...] = ()
 
     def lists_used(self) -> set[str]:
-        nested = (*self.metadata.list_entries.values(), *self.nested_references)
-        return super().lists_used() | {field.list_name for field in nested}
+        return super().lists_used() | {field.list_name for field in self.nested_references}
 
-    def checks(self, fields: Column) -> dict[str, Column]:
-        reasons = super().checks(fields)
-        if self.strict_times:
-            for name in filter(None, (self.start_field, self.end_field)):
-                unreadable = payload.is_string(fields[name]) & self._time(fields, name).isNull()
-                reasons[name] = F.when(unreadable, "bad_time").otherwise(reasons.get(name))
-        return reasons
+    def further_checks(self, fields: Column) -> dict[str, Column]:
+        names = filter(None, (self.start_field, self.end_field)) if self.strict_times else ()
+        return {
+            name: F.when(
+                payload.is_string(fields[name]) & self._time(fields, name).isNull(), "bad_time"
+            )
+            for name in names
+        }
 
     def describe(self, fields: Column) -> dict[str, Column]:
         """The event columns of a record, with the names to link in ``asset_refs``."""
@@ -101,7 +99,6 @@ class EventMapping(RecordType):
             "event_type": F.lit(self.event_type),
             "event_subtype": subtype,
             "source_system": F.lit(self.source_system),
-            "metadata": self.metadata.apply(fields),
             "asset_refs": self._references(fields),
         }
 
@@ -127,7 +124,7 @@ def build_events(
 
     ``lookup`` is a ``name_lookup``; without one, no assets are linked.
     """
-    events = newest_records(read_records(rows, mappings, EventMapping.describe))
+    events = newest_records(map_records(rows, mappings))
     events = events.withColumn("data_set_id", F.lit(data_set_id).cast("bigint"))
     if lookup is None:
         return events.withColumn("asset_ids", F.array().cast("array<bigint>")).drop("asset_refs")

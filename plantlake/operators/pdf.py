@@ -74,10 +74,16 @@ def _links(files: DataFrame) -> DataFrame:
     ).select("file_id", "catalog", F.posexplode_outer("objects").alias("position", "object"))
 
     head = F.split("object", _STREAM_START, 2)[0]
-    packed = F.when(head.rlike(r"/Type\s*/ObjStm\b"), F.col("object"))
-    objects = stored.withColumn("object", F.explode(F.coalesce(_unpack(packed), F.array(head))))
+    body, is_packed = F.col("object"), head.rlike(r"/Type\s*/ObjStm\b")
+    # Drawings and fonts are most of a file, and are left behind here.
+    objects, measures = stage(
+        stored.withColumn("object", F.when(is_packed, body).otherwise(head)),
+        packed=F.count_if(is_packed),
+    )
+    if measures["packed"]:
+        unpacked = objects.where(is_packed).withColumn("object", F.explode(_unpack(body)))
+        objects = objects.where(~is_packed).union(unpacked)
 
-    body = F.col("object")
     # A catalog points to its tree, and a branch lists its children or points to such a list.
     pointers = F.regexp_substr(
         body, F.lit(rf"/(?:Pages|Kids)\s*(?:{_REFERENCE}|\[[^\]]*\])|\A[\d\s]+obj\s*\[[^\]]*\]")

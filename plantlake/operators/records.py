@@ -7,22 +7,26 @@ over the raw data serves both the clean store and the dead letters.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
+from operator import attrgetter
 from typing import NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions import metadata, payload
-from plantlake.functions.text import or_empty
+from plantlake.functions.text import or_empty, text_list
 from plantlake.operators.columns import field_value, with_fields
 from plantlake.operators.latest import newest, write_order
-from plantlake.tables import RAW_KEY
+from plantlake.tables import RAW_KEY, RawTable
 
 ORIGIN_PREFIX = "Raw: "
 # What tells records apart: an accepted one has the first column, a rejected one the second.
 RECORD_KEY = ("external_id", "rejected_at")
+# The position of the record that is the raw row itself.
+_WHOLE_ROW = -1
 
 
 class ListField(NamedTuple):
@@ -32,7 +36,7 @@ class ListField(NamedTuple):
     field_name: str
 
     def strings(self) -> Column:
-        """The field in each entry, or null where it is no string; for use in ``read_records``."""
+        """The field in each entry of a record's ``lists``, or null where it is no string."""
         entries = F.col("lists")[self.list_name]
         return F.transform(entries, lambda entry: payload.string(entry[self.field_name]))
 
@@ -54,22 +58,34 @@ class MetadataRule:
     constants: Mapping[str, str] = field(default_factory=dict)
     list_entries: Mapping[str, ListField] = field(default_factory=dict)
 
-    def apply(self, fields: Column) -> Column:
-        """The metadata of a record with these fields."""
-        bag = metadata.as_text(metadata.without(fields, self.skip_names, self.skip_prefixes))
-        if self.readable_dates:
-            bag = metadata.with_readable_dates(bag)
-        added = {name: F.lit(value) for name, value in self.constants.items()}
+    @property
+    def copy_settings(self) -> Hashable:
+        """All that ``copied`` depends on."""
+        return self.skip_names, self.skip_prefixes, self.readable_dates
+
+    def copied(self) -> Column:
+        """The entries that are taken from a record's ``fields``."""
+        kept = metadata.without(F.col("fields"), self.skip_names, self.skip_prefixes)
+        entries = metadata.as_text(kept)
+        return metadata.with_readable_dates(entries) if self.readable_dates else entries
+
+    def added(self) -> Column:
+        """The entries that are set besides, in place of any fields of those names."""
+        fixed = {name: F.lit(value) for name, value in self.constants.items()}
         if self.origin_key:
-            added[self.origin_key] = F.concat(F.lit(ORIGIN_PREFIX), F.concat_ws(".", *RAW_KEY))
+            fixed[self.origin_key] = F.concat(F.lit(ORIGIN_PREFIX), F.concat_ws(".", *RAW_KEY))
         if self.source_time_key:
-            added[self.source_time_key] = F.col("last_updated_time").cast("string")
+            fixed[self.source_time_key] = F.col("source_version.last_updated_time").cast("string")
         if self.table_key:
-            added[self.table_key] = F.col("raw_table")
-        for name, nested in self.list_entries.items():
-            has_list = payload.is_object(field_value(nested.list_name))
-            added[name] = F.when(has_list, F.concat_ws(";", nested.strings()))
-        return metadata.with_entries(bag, added) if added else bag
+            fixed[self.table_key] = F.col("raw_table")
+        listed = {
+            name: F.when(
+                payload.is_object(field_value(nested.list_name)), F.concat_ws(";", nested.strings())
+            )
+            for name, nested in self.list_entries.items()
+        }
+        entries = metadata.of(fixed | listed)
+        return metadata.without_nulls(entries) if listed else entries
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -88,32 +104,52 @@ class RecordType:
     any_kind: tuple[str, ...] = ()
     list_name: str | None = None
 
+    @property
+    def mandatory(self) -> tuple[str, ...]:
+        """The fields that a record must have, in the order in which they are checked."""
+        return *self.id_fields, *self.other_mandatory
+
     def lists_used(self) -> set[str]:
         """The nested lists that have to be parsed for these records."""
         return {self.list_name} if self.list_name else set()
 
+    def further_checks(self, fields: Column) -> dict[str, Column]:
+        """For each field with a rule of its own, why it rejects the record, or null."""
+        return {}
+
     def external_id(self, fields: Column) -> Column:
-        """The id of an accepted record."""
+        """The id of a record with these fields; null if the record is rejected."""
+        accepted = F.lit(True)
+        for name in self.mandatory:
+            if name in self.any_kind:
+                accepted &= F.map_contains_key(fields, name)
+            else:
+                accepted &= payload.is_string(fields[name])
+        for reason in self.further_checks(fields).values():
+            accepted &= reason.isNull()
         parts = [
             or_empty(payload.text(fields[name]))
             if name in self.any_kind
             else payload.string(fields[name])
             for name in self.id_fields
         ]
-        return F.concat(F.lit(self.id_prefix), F.concat_ws(":", *parts or ["row_key"]))
-
-    def checks(self, fields: Column) -> dict[str, Column]:
-        """For each checked field, why it rejects the record, or null."""
-        reasons = {}
-        for name in (*self.id_fields, *self.other_mandatory):
-            value = fields[name]
-            reason = F.when(fields.isNull(), "malformed")
-            reason = reason.when(~F.map_contains_key(fields, name), "absent")
-            if name not in self.any_kind:
-                reason = reason.when(value.isNull(), "null").otherwise("not_string")
-                reason = F.when(payload.is_string(value), None).otherwise(reason)
-            reasons[name] = reason
-        return reasons
+        own_id = F.concat_ws(":", *parts or ["row_key"])
+        return F.when(accepted, F.concat(F.lit(self.id_prefix), own_id))
+
+
+@dataclass(frozen=True, kw_only=True)
+class RecordMapping(RecordType, ABC):
+    """A type of record, and the clean record that is made of it."""
+
+    metadata: MetadataRule
+
+    def lists_used(self) -> set[str]:
+        listed = {nested.list_name for nested in self.metadata.list_entries.values()}
+        return super().lists_used() | listed
+
+    @abstractmethod
+    def describe(self, fields: Column) -> dict[str, Column]:
+        """The columns of the clean record, other than its id and metadata."""
 
 
 T = TypeVar("T", bound=RecordType)
@@ -125,57 +161,49 @@ def is_accepted() -> Column:
 
 
 def read_records(
-    rows: DataFrame,
-    types: Sequence[T],
-    describe: Callable[[T, Column], Mapping[str, Column]] = lambda _type, _fields: {},
+    rows: DataFrame, types: Sequence[RecordType], tables: Mapping[str, RawTable] | None = None
 ) -> DataFrame:
-    """One row per record in the raw rows, with the columns that ``describe`` makes of its fields.
+    """One row per record in the raw rows, with its ``kind``, ``fields`` and ``external_id``.
 
-    Each payload is parsed once, however many types there are. ``record_path`` is empty for the row
-    itself and ``<list>:<position>`` otherwise. Only rejected records carry their row's ``payload``.
+    Each payload is parsed once, however many types there are. If the rows are from several raw
+    tables, ``tables`` names the one of each kind. ``record_path`` is empty for the row itself,
+    which alone has the parsed ``lists``, and ``<list>:<position>`` otherwise. Only rejected records
+    carry their row's ``payload``.
     """
+    parsed = with_fields(rows).select(
+        *RAW_KEY, write_order().alias("source_version"), "payload", "fields", _lists(types)
+    )
+    if len(types) == 1 and types[0].list_name is None:
+        found = _record(types[0], F.col("fields"), F.lit(_WHOLE_ROW))
+    else:
+        groups = [_records(each, tables[each.kind] if tables else None) for each in types]
+        found = [F.inline(F.array_compact(F.flatten(F.array_compact(F.array(*groups)))))]
+
+    list_name = _per_kind(types, lambda each: F.lit(each.list_name), attrgetter("list_name"))
+    path = or_empty(F.concat(list_name, F.lit(":"), F.col("position").cast("string")))
+    return parsed.select(*RAW_KEY, "source_version", *found).withColumns(
+        {"record_path": path, "problems": F.when(~is_accepted(), _problems(types))}
+    )
 
-    def record(record_type: T, fields: Column, position: Column, path: Column) -> Column:
-        checks = [
-            F.struct(F.lit(name).alias("field_name"), reason.alias("reason"))
-            for name, reason in record_type.checks(fields).items()
-        ]
-        found = F.array(*checks).cast("array<struct<field_name: string, reason: string>>")
-        described = [value.alias(name) for name, value in describe(record_type, fields).items()]
-
-        def assemble(problems: Column) -> Column:
-            accepted = F.size(problems) == 0
-            return F.struct(
-                F.lit(record_type.kind).alias("kind"),
-                position.alias("position"),
-                path.alias("record_path"),
-                problems.alias("problems"),
-                F.when(~accepted, F.col("payload")).alias("payload"),
-                F.when(accepted, record_type.external_id(fields)).alias("external_id"),
-                *described,
-            )
-
-        return payload.once(F.filter(found, lambda check: check["reason"].isNotNull()), assemble)
-
-    def records(record_type: T) -> Column:
-        name = record_type.list_name
-        if name is None:
-            return F.array(record(record_type, F.col("fields"), F.lit(-1), F.lit("")))
 
-        def from_entry(fields: Column, position: Column) -> Column:
-            path = F.concat(F.lit(f"{name}:"), position.cast("string"))
-            return F.when(fields.isNotNull(), record(record_type, fields, position, path))
+def map_records(
+    rows: DataFrame, mappings: Sequence[RecordMapping], tables: Mapping[str, RawTable] | None = None
+) -> DataFrame:
+    """Like ``read_records``, with the clean columns and ``metadata`` in place of the fields."""
 
-        found = F.array_compact(F.transform(F.col("lists")[name], from_entry))
-        return F.coalesce(found, F.array())
+    def clean_columns(mapping: RecordMapping) -> Column:
+        columns = mapping.describe(F.col("fields")) | {"metadata": mapping.metadata.added()}
+        return F.struct(*(value.alias(name) for name, value in columns.items()))
 
-    parsed = with_fields(rows)
-    list_names = sorted(set().union(*(record_type.lists_used() for record_type in types)))
-    if list_names:
-        lists = [payload.results(field_value(name)).alias(name) for name in list_names]
-        parsed = parsed.withColumn("lists", F.struct(*lists))
-    return parsed.select(
-        *RAW_KEY, write_order().alias("source_version"), F.inline(F.concat(*map(records, types)))
+    copied = _per_kind(
+        mappings, lambda each: each.metadata.copied(), attrgetter("metadata.copy_settings")
+    )
+    return (
+        read_records(rows, mappings, tables)
+        .withColumn("_clean", _per_kind(mappings, clean_columns))
+        .select("*", "_clean.*")
+        .withColumn("metadata", metadata.overlay(copied, F.col("metadata")))
+        .drop("fields", "lists", "_clean")
     )
 
 
@@ -192,16 +220,14 @@ def newest_records(records: DataFrame) -> DataFrame:
 
 def record_counts(types: Sequence[RecordType], weight: Column) -> dict[str, Column]:
     """Aggregates that count raw rows, accepted records of each kind, and rejected records."""
+    accepted, kind = is_accepted(), F.col("kind")
 
     def total(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, weight)), F.lit(0))
 
-    outputs = {
-        f"output_{each.kind}_total": total(is_accepted() & (F.col("kind") == each.kind))
-        for each in types
-    }
-    rows = total(F.col("record_path") == "")
-    return {"input_rows_total": rows, **outputs, "errors": total(~is_accepted())}
+    outputs = {f"output_{each.kind}_total": total(accepted & (kind == each.kind)) for each in types}
+    rows = total(F.col("position") == _WHOLE_ROW)
+    return {"input_rows_total": rows, **outputs, "errors": total(~accepted)}
 
 
 def dead_letters(records: DataFrame) -> DataFrame:
@@ -214,3 +240,83 @@ def dead_letters(records: DataFrame) -> DataFrame:
         F.inline("problems"),
         "payload",
     )
+
+
+def _per_kind(
+    types: Sequence[T],
+    build: Callable[[T], Column],
+    settings: Callable[[T], Hashable] = attrgetter("kind"),
+) -> Column:
+    """What ``build`` makes for each record's type. Types with equal ``settings`` share a branch."""
+    groups: dict[Hashable, list[T]] = {}
+    for each in types:
+        groups.setdefault(settings(each), []).append(each)
+    first, *others = groups.values()
+    column = build(first[0])
+    for group in others:
+        in_group = F.col("kind").isin([each.kind for each in group])
+        column = F.when(in_group, build(group[0])).otherwise(column)
+    return column
+
+
+def _lists(types: Sequence[RecordType]) -> Column:
+    """A map from the name of each nested list in use to the fields of its entries."""
+    names = sorted(set().union(*(each.lists_used() for each in types)))
+    if not names:
+        return F.lit(None).alias("lists")
+    nested = F.map_filter("fields", lambda name, _: name.isin(names))
+    return F.transform_values(nested, lambda _, value: payload.results(value)).alias("lists")
+
+
+def _record(record_type: RecordType, fields: Column, position: Column) -> list[Column]:
+    # What is large in a row must not be copied to each of its hundreds of children.
+    external_id = record_type.external_id(fields)
+    return [
+        F.lit(record_type.kind).alias("kind"),
+        position.alias("position"),
+        fields.alias("fields"),
+        external_id.alias("external_id"),
+        F.when(external_id.isNull(), F.col("payload")).alias("payload"),
+        (F.lit(None) if record_type.list_name else F.col("lists")).alias("lists"),
+    ]
+
+
+def _records(record_type: RecordType, table: RawTable | None) -> Column:
+    """A row's records of one type as a list, with null for list entries that are no objects."""
+
+    def child(fields: Column, position: Column) -> Column:
+        return F.when(fields.isNotNull(), F.struct(*_record(record_type, fields, position)))
+
+    if record_type.list_name:
+        found = F.transform(F.col("lists")[record_type.list_name], child)
+    else:
+        found = F.array(F.struct(*_record(record_type, F.col("fields"), F.lit(_WHOLE_ROW))))
+    return F.when(table.holds_row(), found) if table else found
+
+
+def _problems(types: Sequence[RecordType]) -> Column:
+    """The ``field_name`` and ``reason`` of every check that a record fails."""
+    fields = F.col("fields")
+    any_kind = _per_kind(types, lambda each: text_list(each.any_kind), attrgetter("any_kind"))
+
+    def problem(name: Column, reason: Column) -> Column:
+        return F.struct(name.alias("field_name"), reason.alias("reason"))
+
+    def check(name: Column) -> Column:
+        reason = (
+            F.when(fields.isNull(), "malformed")
+            .when(~F.map_contains_key(fields, name), "absent")
+            .when(payload.is_string(fields[name]) | F.array_contains(any_kind, name), None)
+            .when(fields[name].isNull(), "null")
+        )
+        return problem(name, reason.otherwise("not_string"))
+
+    checks = F.transform(_per_kind(types, lambda each: text_list(each.mandatory)), check)
+    further = [
+        problem(F.lit(name), F.when(F.col("kind") == each.kind, reason))
+        for each in types
+        for name, reason in each.further_checks(fields).items()
+    ]
+    if further:
+        checks = F.concat(checks, F.array(*further))
+    return F.filter(checks, lambda checked: checked["reason"].isNotNull())

@@ -7,8 +7,6 @@ the depth, and finished walks are not written again.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +15,8 @@ from plantlake.staging import stage
 
 ROOT, DANGLING, CYCLE = "root", "dangling", "cycle"
 _GROWTH_PER_PASS = 4
+# Beyond this many finished walks, it pays to pick out those at which open walks continue.
+_FEW_WALKS = 50_000
 # Trails compress so well that their file size is no guide; longer ones are never broadcast.
 _MAX_BROADCAST_STEPS = 1_000_000
 
@@ -43,10 +43,9 @@ def climb(nodes: DataFrame, trail: Column | None = None) -> DataFrame:
     continue_at = F.when(is_open, F.col("ahead")).otherwise(F.col("node"))
     extended = _extended_walk(with_trail=trail is not None)
 
-    finished: list[DataFrame] = []
-    steps_taken = 0
+    known, finished, finished_count, steps_taken = pending, None, 0, 0
     while True:
-        onward = reduce(DataFrame.union, finished, pending).select(
+        onward = known.select(
             F.col("node").alias("via"), F.struct(*pending.columns[1:]).alias("onward")
         )
         if trail is not None and steps_taken > _MAX_BROADCAST_STEPS:
@@ -55,11 +54,18 @@ def climb(nodes: DataFrame, trail: Column | None = None) -> DataFrame:
             pending = lookup_join(pending.withColumn("via", continue_at), onward, "via")
             pending = pending.select(*extended)
         walks, measures = stage(pending, open_walks=F.count_if(is_open), steps=F.sum("steps"))
+        done, pending = walks.where(~is_open), walks.where(is_open)
+        finished = done if finished is None else finished.union(done)
         if not measures["open_walks"]:
-            return reduce(DataFrame.union, finished, walks).drop("ahead", "least")
-        finished.append(walks.where(~is_open))
-        pending = walks.where(is_open)
+            return finished.drop("ahead", "least")
+
+        finished_count += measures["rows"] - measures["open_walks"]
         steps_taken += measures["steps"]
+        needed = finished
+        if finished_count > max(_FEW_WALKS, measures["open_walks"]):
+            ahead = pending.selectExpr("ahead AS node").distinct()
+            needed = finished.join(ahead, "node", "left_semi")
+        known = pending.union(needed)
 
 
 def _extended_walk(with_trail: bool) -> list[Column]:

@@ -14,13 +14,12 @@ from plantlake.jobs.event_store import relink_events
 from plantlake.lake import Lake
 from plantlake.operators.columns import with_strings
 from plantlake.operators.joins import lookup_join
-from plantlake.operators.latest import current_rows
 from plantlake.operators.linking import has_any_label, link_normalized, name_lookup
 from plantlake.operators.spelling import one_edit_neighbours
 from plantlake.plans.flat import flat
-from plantlake.sources.raw import read_strings
+from plantlake.sources.raw import read_current, read_strings
 from plantlake.staging import stage
-from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS, STORED_FILES
+from plantlake.tables import ASSETS, CLEAN_EVENTS, STORED_FILES
 
 
 def asset_lookup_newest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,11 +145,10 @@ def link_suggestions_one_edit(spark: SparkSession, data_dir: str) -> DataFrame:
 def _references(lake: Lake) -> DataFrame:
     """The ``asset_ref`` of each current log entry, notification and work order, or null."""
     in_log = mappings.LOG_ENTRIES.holds_row()
-    writes = lake.read(RAW_ROWS).where(
-        in_log | mappings.NOTIFICATIONS.holds_row() | mappings.WORKORDERS.holds_row()
-    )
     rows = with_strings(
-        current_rows(writes), logged=mappings.LOG_REFERENCE, labelled=mappings.MAINTENANCE_REFERENCE
+        read_current(lake, mappings.LOG_ENTRIES, mappings.NOTIFICATIONS, mappings.WORKORDERS),
+        logged=mappings.LOG_REFERENCE,
+        labelled=mappings.MAINTENANCE_REFERENCE,
     )
     reference = non_blank(F.when(in_log, F.col("logged")).otherwise(F.col("labelled")))
     return rows.select("raw_table", "row_key", "last_updated_time", reference.alias("asset_ref"))

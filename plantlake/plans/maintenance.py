@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake import mappings
+from plantlake.functions.metadata import overlay
 from plantlake.functions.text import joined, or_empty
 from plantlake.functions.times import odata_date, utc_month
 from plantlake.jobs import chains, maintenance
@@ -20,9 +21,9 @@ from plantlake.operators.linking import name_lookup
 from plantlake.operators.records import is_accepted, read_records
 from plantlake.plans.flat import EVENT_COLUMNS, flat
 from plantlake.sources.operations import read_operations
-from plantlake.sources.raw import RawTable, read_current, read_strings
+from plantlake.sources.raw import read_current, read_strings
 from plantlake.staging import stage
-from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS
+from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS, RawTable
 
 # Work order events note the time of their run; a fixed one makes the results repeatable.
 RUN_TIME = datetime(2024, 7, 1, tzinfo=UTC)
@@ -90,7 +91,8 @@ def workorder_job_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def maintenance_metadata_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metadata entries of every current maintenance row, with readable dates."""
     writes = Lake(spark, data_dir).read(RAW_ROWS).where(F.col("raw_db") == mappings.MAINTENANCE_DB)
-    entries = F.explode(mappings.MAINTENANCE_METADATA.apply(F.col("fields")))
+    rule = mappings.MAINTENANCE_METADATA
+    entries = F.explode(overlay(rule.copied(), rule.added()))
     return with_fields(current_rows(writes)).select(
         "raw_table", "row_key", entries.alias("meta_key", "meta_value")
     )

@@ -13,9 +13,9 @@ from plantlake.lake import Lake
 from plantlake.operators.latest import current_rows
 from plantlake.operators.records import ORIGIN_PREFIX
 from plantlake.plans.flat import EVENT_BASICS, EVENT_COLUMNS, flat, with_upsert_action
-from plantlake.sources.raw import RawTable, read_writes
+from plantlake.sources.raw import read_writes
 from plantlake.staging import literal_rows, together
-from plantlake.tables import CLEAN_EVENTS
+from plantlake.tables import CLEAN_EVENTS, RawTable
 
 
 def raw_to_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from plantlake.operators.columns import with_fields, with_strings
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import current_rows
 from plantlake.operators.sequences import with_previous
-from plantlake.sources.raw import RawTable, read_current, read_writes
-from plantlake.tables import RAW_KEY, RAW_ROWS
+from plantlake.sources.raw import read_current, read_writes
+from plantlake.tables import RAW_KEY, RAW_ROWS, RawTable
 
 # 2**14 registers give a standard error of 0.8%.
 _CARDINALITY_PRECISION = 14

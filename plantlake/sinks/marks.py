@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from plantlake.lake import Lake
-from plantlake.sinks.stores import upsert
-from plantlake.sources.raw import RawTable
+from plantlake.sources.catalog import find_mark
 from plantlake.staging import literal_rows
-from plantlake.tables import STATE_MARKS
+from plantlake.tables import STATE_MARKS, RawTable
 
 
 def raise_mark(lake: Lake, state_key: str, source: RawTable, time: int | None) -> None:
     """Move a mark up to ``time``, never back. Call it once the rows up to there are stored."""
-    if time is not None:
-        mark = literal_rows(lake.spark, [(state_key, *source, time)], STATE_MARKS.columns)
-        upsert(lake.table(STATE_MARKS), mark, newer_by="high_mark")
+    marks = lake.table(STATE_MARKS)
+
+    def write() -> None:
+        if time is not None and time > find_mark(marks.read(), state_key):
+            marks.merge(literal_rows(lake.spark, [(state_key, *source, time)], STATE_MARKS.columns))
+
+    marks.retrying(write)

@@ -9,14 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.lake import Table
-from plantlake.operators.merge import (
-    DELETE,
-    INSERT,
-    UPDATE,
-    UpsertMode,
-    plan_upsert,
-    with_new_ids,
-)
+from plantlake.operators.merge import DELETE, INSERT, UPDATE, UpsertMode, plan_upsert, with_new_ids
 
 
 def now_ms() -> int:
@@ -55,8 +48,12 @@ def upsert(
     that all incoming keys meet; the rest of the table is then not searched.
     """
     key = ("external_id",) if table.spec.id_column else table.spec.key
-    stored = table.read() if within is None else table.read().where(within)
-    return apply_plan(table, plan_upsert(stored, incoming, key, mode, newer_by, not_compared))
+
+    def write() -> dict[str, int]:
+        stored = table.read() if within is None else table.read().where(within)
+        return apply_plan(table, plan_upsert(stored, incoming, key, mode, newer_by, not_compared))
+
+    return table.retrying(write)
 
 
 def replace_part(table: Table, old: DataFrame, new: DataFrame, tag: str = "") -> dict[str, int]:

@@ -11,7 +11,6 @@ from plantlake.functions.xml import parse_document
 from plantlake.operators.columns import with_parsed
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import newest
-from plantlake.sources.raw import RawTable
 from plantlake.sources.responses import (
     RESPONSE_COLUMNS,
     as_landed,
@@ -21,7 +20,7 @@ from plantlake.sources.responses import (
     successful_body,
     verdict,
 )
-from plantlake.tables import CAP_FETCHES
+from plantlake.tables import CAP_FETCHES, RawTable
 
 # The fields in which a raw alert names the feed item that led to it.
 SOURCE_URI = "source:uri"

@@ -41,6 +41,10 @@ def read_data_set(lake: Lake, store: TableSpec, external_id: str) -> DataFrame:
 
 def read_mark(lake: Lake, state_key: str) -> int:
     """The time up to which an incremental job has handled its source."""
-    marks = lake.read(STATE_MARKS).where(F.col("state_key") == state_key)
-    found = marks.select("high_mark").dropna().head(1)
+    return find_mark(lake.read(STATE_MARKS), state_key)
+
+
+def find_mark(marks: DataFrame, state_key: str) -> int:
+    """The high mark of one key among the stored ones."""
+    found = marks.where(F.col("state_key") == state_key).select("high_mark").dropna().head(1)
     return found[0].high_mark if found else INITIAL_MARK

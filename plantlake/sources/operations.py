@@ -2,32 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from plantlake import mappings
-from plantlake.functions import payload, times
 from plantlake.functions.text import decimal
+from plantlake.functions.times import odata_date
 from plantlake.lake import Lake
-from plantlake.operators.events import EventMapping
+from plantlake.operators.columns import string_field
 from plantlake.operators.records import is_accepted, newest_records, read_records
-from plantlake.sources.raw import RawTable, read_current
+from plantlake.sources.raw import read_current
+from plantlake.tables import RawTable
 
 
 def read_operations(lake: Lake, source: RawTable = mappings.WORKORDERS) -> DataFrame:
     """One row per operation event. Hours and the start are null unless they are well written."""
-    records = read_records(read_current(lake, source), [mappings.OPERATION], _describe)
-    return newest_records(records.where(is_accepted()))
-
-
-def _describe(mapping: EventMapping, fields: Column) -> dict[str, Column]:
-    def string(name: str) -> Column:
-        return payload.string(fields[name])
-
-    return {
-        "order_number": string("MaintenanceOrder"),
-        "description": string("OperationDescription"),
-        "work_center": string("WorkCenter"),
-        "start_time": times.odata_date(string(mapping.start_field)),
-        "planned_hours": decimal(string("ForecastedWorkQty"), signed=False),
-        "confirmed_hours": decimal(string("ConfirmationTotalQuantity"), signed=False),
+    records = read_records(read_current(lake, source), [mappings.OPERATION]).where(is_accepted())
+    columns = {
+        "order_number": string_field("MaintenanceOrder"),
+        "description": string_field("OperationDescription"),
+        "work_center": string_field("WorkCenter"),
+        "start_time": odata_date(string_field(mappings.OPERATION.start_field)),
+        "planned_hours": decimal(string_field("ForecastedWorkQty"), signed=False),
+        "confirmed_hours": decimal(string_field("ConfirmationTotalQuantity"), signed=False),
     }
+    return newest_records(records.withColumns(columns).drop("fields", "lists"))

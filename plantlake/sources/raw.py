@@ -2,39 +2,29 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.lake import Lake
 from plantlake.operators.columns import with_fields, with_strings
 from plantlake.operators.latest import current_rows
-from plantlake.tables import RAW_ROWS
+from plantlake.tables import RAW_ROWS, RawTable
 
 
-class RawTable(NamedTuple):
-    """The address of a raw table."""
+def read_writes(lake: Lake, *sources: RawTable) -> DataFrame:
+    """Every write to some raw tables as delivered, with repeats and older versions."""
+    return lake.read(RAW_ROWS).where(reduce(or_, (source.holds_row() for source in sources)))
 
-    db: str
-    table: str
 
-    def holds_row(self) -> Column:
-        """Whether a raw row belongs to this table."""
-        return (F.col("raw_db") == self.db) & (F.col("raw_table") == self.table)
-
-
-def read_writes(lake: Lake, source: RawTable) -> DataFrame:
-    """Every write to a raw table as delivered, with repeats and older versions."""
-    return lake.read(RAW_ROWS).where(source.holds_row())
-
-
-def read_current(lake: Lake, source: RawTable, newer_than: int | None = None) -> DataFrame:
+def read_current(lake: Lake, *sources: RawTable, newer_than: int | None = None) -> DataFrame:
     """The current row of each key, optionally only of keys written after a high mark.
 
     A key's newest write is past the mark if any is, so the time filter goes into the scan.
     """
-    writes = read_writes(lake, source)
+    writes = read_writes(lake, *sources)
     if newer_than is not None:
         writes = writes.where(F.col("last_updated_time") > newer_than)
     return current_rows(writes)

@@ -21,9 +21,8 @@ from plantlake.operators.linking import name_lookup
 from plantlake.operators.merge import UpsertMode
 from plantlake.sources import rest
 from plantlake.sources.catalog import resolve_data_set
-from plantlake.sources.raw import RawTable
 from plantlake.streaming.runner import CATCH_UP, Pace, read_stream, start_batches
-from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS, REST_RESPONSES, TableSpec
+from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS, REST_RESPONSES, RawTable, TableSpec
 
 
 def start_rest_extract(

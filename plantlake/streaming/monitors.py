@@ -22,10 +22,9 @@ from plantlake.operators.latest import newest
 from plantlake.operators.sequences import merge_intervals, with_previous
 from plantlake.sinks.runs import FAILURE, SUCCESS
 from plantlake.sinks.stores import append_new, replace_part, upsert
-from plantlake.sources.raw import RawTable
 from plantlake.staging import stage
 from plantlake.streaming.runner import CATCH_UP, Pace, read_stream, start_batches
-from plantlake.tables import JOB_RUNS, RAW_KEY, RAW_ROWS, TableSpec
+from plantlake.tables import JOB_RUNS, RAW_KEY, RAW_ROWS, RawTable, TableSpec
 
 WRITE_LEDGER = TableSpec(
     "raw_write_ledger",

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -27,6 +31,17 @@ class TableSpec:
         return replace(self, name=name)
 
 
+class RawTable(NamedTuple):
+    """The address of one of the schemaless tables within ``raw_rows``."""
+
+    db: str
+    table: str
+
+    def holds_row(self) -> Column:
+        """Whether a raw row belongs to this table."""
+        return (F.col("raw_db") == self.db) & (F.col("raw_table") == self.table)
+
+
 RAW_KEY = ("raw_db", "raw_table", "row_key")
 _RESPONSE = "url string, fetched_time bigint, http_status int, body string"
 

@@ -9,7 +9,15 @@ import pytest
 
 from plantlake.plans.event_store import approx_event_duration_quantiles
 from plantlake.plans.raw_store import approx_field_cardinality, approx_hot_references
-from tests.expected.common import LOG, LOG_REFERENCE, as_text, load_tables, non_blank, string, writes
+from tests.expected.common import (
+    LOG,
+    LOG_REFERENCE,
+    as_text,
+    load_tables,
+    non_blank,
+    string,
+    writes,
+)
 from tests.lakes import build_lake, event, raw_row
 
 

@@ -21,8 +21,9 @@ from plantlake.jobs import (
 from plantlake.sinks.quarantine import RepeatedKeyError
 from plantlake.sinks.raw import MissingRawTableError
 from plantlake.sources.catalog import DataSetError, read_mark
-from plantlake.sources.raw import RawTable, read_current
+from plantlake.sources.raw import read_current
 from plantlake.sources.rest import RestSource
+from plantlake.tables import RawTable
 from tests import lakes
 from tests.compare import assert_same_rows
 from tests.expected import diagrams as expected_diagrams

@@ -69,7 +69,7 @@ def test_a_hot_reference_is_split_when_assets_cannot_be_broadcast(
     spark, awkward_lake, plan, settings
 ):
     rows = spark.range(300_000, numPartitions=8).withColumn(
-        "reference", F.expr("if(id % 3 = 0, 'P-1', string(id % 1000))")
+        "reference", F.expr("if(id % 3 = 0, 'P-1', concat('unknown-', id % 1000))")
     )
     with settings(AS_IF_LARGE):
         linked = link_one(rows, name_lookup(awkward_lake.read(ASSETS)), F.col("reference"))

@@ -30,9 +30,8 @@ def results(request, spark, folders):
 
     items = (item for item in request.session.items if "results" in item.fixturenames)
     cases = {(item.callspec.params["name"], item.callspec.params["lake"]): None for item in items}
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(rows, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(rows, *case) for case in cases}
 
 
 @pytest.mark.parametrize("lake", ["generated", "awkward", "empty"])
