@@ -1,7 +1,7 @@
 """The command line: run a job or a stream on a lake, show a query, or compact a table.
 
-The options of a command are the plain keyword arguments of the function behind it, and a failed
-job ends with exit status 1, so any scheduler can call these.
+The options of a command are the keyword arguments of the function behind it; a mapping is given as
+``module:NAME``. A failed job ends with exit status 1, so any scheduler can call these.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from functools import partial
+from pkgutil import resolve_name
 from types import NoneType, UnionType
 from typing import Any, get_args, get_type_hints
 
@@ -29,17 +30,21 @@ from plantlake.jobs import (
 )
 from plantlake.lake import Lake
 from plantlake.learning import asset_matching, notification_priority, operation_hours
+from plantlake.operators.events import EventMapping
 from plantlake.operators.merge import UpsertMode
 from plantlake.session import build_session
 from plantlake.sinks.runs import JobResult
+from plantlake.sources.rest import RestSource
 from plantlake.streaming import feed, loads, monitors
 from plantlake.streaming.runner import Pace
 from plantlake.tables import RawTable
 
 JOBS = (
+    extract.land_files,
     extract.extract_rest,
     extract.extract_feed,
     extract.extract_alerts,
+    extract.recover_alerts,
     extract.screen_responses,
     raw_store.copy_table,
     raw_store.write_snapshot,
@@ -54,6 +59,7 @@ JOBS = (
     maintenance.load_notifications,
     maintenance.load_workorders,
     maintenance.count_workorders,
+    maintenance.delete_stale_children,
     weather.load_alerts,
     weather.load_places,
     weather.link_alerts_by_area,
@@ -105,6 +111,8 @@ _READERS = {
     RawTable: raw_table,
     datetime: instant,
     UpsertMode: UpsertMode,
+    EventMapping: resolve_name,
+    RestSource: resolve_name,
 }
 
 

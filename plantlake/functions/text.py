@@ -66,6 +66,11 @@ def file_stem(file_name: Column) -> Column:
     return F.regexp_replace(file_name, r"\.\w{1,5}\z", "")
 
 
+def percent_decoded(text: Column) -> Column:
+    """The text with ``%xx`` escapes resolved; unchanged if one is broken. A plus stays a plus."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+
+
 def decimal(text: Column, signed: bool = True) -> Column:
     """Plain decimal notation as a double; null for any other text."""
     sign = "-?" if signed else ""

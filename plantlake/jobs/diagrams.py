@@ -12,7 +12,7 @@ from plantlake.operators.latest import newest
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sinks.stores import replace_part, upsert
 from plantlake.sources.catalog import resolve_data_set
-from plantlake.sources.files import read_candidates, read_diagrams, read_entities
+from plantlake.sources.files import read_candidates, read_diagrams, read_entities, select_files
 from plantlake.staging import Staged, stage, together
 from plantlake.tables import (
     DIAGRAM_ANNOTATIONS,
@@ -28,18 +28,22 @@ def publish_diagrams(
     source_data_set: str = mappings.DOCUMENT_DATA_SET,
     asset_data_set: str = mappings.TAG_DATA_SET,
     target_data_set: str = mappings.INTERACTIVE_DATA_SET,
+    content_folder: str | None = None,
+    only: DataFrame | None = None,
 ) -> JobResult:
     """Upsert an SVG and a PNG file for each converted page of the valid diagrams.
 
     The assets found on each page go to ``diagram_annotations``, and the candidates that cannot be
-    processed to ``dropped_diagrams``.
+    processed to ``dropped_diagrams``. Bytes that the store lacks are taken from ``content_folder``.
+    ``only`` limits the run to the files that it names by ``file_id`` or else ``external_id``.
     """
     with JobRun(lake, "diagram-publish") as run:
         data_set_id = resolve_data_set(lake, target_data_set)
         is_valid = F.col("verdict") == "valid"
-        candidates, counts = stage(
-            read_candidates(lake, source_data_set).drop("file_bytes"), dropped=F.count_if(~is_valid)
-        )
+        judged = read_candidates(lake, source_data_set, content_folder=content_folder)
+        if only is not None:
+            judged = select_files(judged, only)
+        candidates, counts = stage(judged.drop("file_bytes"), dropped=F.count_if(~is_valid))
         valid = candidates.where(is_valid)
 
         def refresh(spec: TableSpec, rows: DataFrame) -> None:

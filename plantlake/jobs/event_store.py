@@ -51,4 +51,5 @@ def relink_events(lake: Lake, reference_entry: str = mappings.LOG_REFERENCE) ->
         changed = events.where(F.col("outcome") == "added")
         added = store.merge(changed.withColumn("last_updated_time", F.lit(now_ms())))["rows"]
         run.count(events_total=counts["rows"], events_matched=counts["matched"], links_added=added)
-        return run.finish(events, added, f"Matched {counts['matched']} events; {added} links are new.")
+        message = f"Matched {counts['matched']} events; {added} links are new."
+        return run.finish(events, added, message)

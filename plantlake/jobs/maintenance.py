@@ -13,12 +13,13 @@ from plantlake import mappings
 from plantlake.functions.text import or_empty
 from plantlake.jobs.loading import finish_load, linked_batch
 from plantlake.lake import Lake
+from plantlake.operators.joins import lookup_join
 from plantlake.operators.merge import UpsertMode
 from plantlake.operators.records import read_records, record_counts
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sinks.stores import upsert
 from plantlake.sources.raw import read_current
-from plantlake.staging import literal_rows
+from plantlake.staging import literal_rows, stage
 from plantlake.tables import CLEAN_EVENTS, RawTable
 
 
@@ -48,6 +49,11 @@ RESULT_SAMPLES = (
         },
     ),
 )
+_CHILD_PREFIXES = {
+    "operation": mappings.OPERATION.id_prefix,
+    "confirmation": mappings.CONFIRMATION.id_prefix,
+    "object": mappings.ORDER_OBJECT.id_prefix,
+}
 
 
 def load_notifications(
@@ -110,6 +116,39 @@ def count_workorders(lake: Lake, source: RawTable = mappings.WORKORDERS) -> JobR
         return run.finish(metrics, rows, f"Counted the records of {rows} work orders.")
 
 
+def stale_children(
+    lake: Lake, events: DataFrame, source: RawTable = mappings.WORKORDERS
+) -> DataFrame:
+    """The child events whose work order is in the raw table but no longer has them."""
+    records = read_records(read_current(lake, source), mappings.WORKORDER_PARTS)
+    produced = stage(records.select("external_id").dropna().distinct()).rows
+    child_id = F.col("external_id")
+    kinds = (F.when(child_id.startswith(prefix), kind) for kind, prefix in _CHILD_PREFIXES.items())
+    children = events.select(
+        "external_id",
+        "event_id",
+        F.coalesce(*kinds).alias("child_kind"),
+        F.split_part(child_id, F.lit(":"), F.lit(2)).alias("order_number"),
+    )
+    gone = (
+        children.where(F.col("child_kind").isNotNull())
+        .join(produced, "external_id", "left_anti")
+        .withColumn("order_id", F.concat(F.lit(mappings.ORDER.id_prefix), "order_number"))
+    )
+    orders = produced.where(child_id.startswith(mappings.ORDER.id_prefix)).toDF("order_id")
+    return lookup_join(gone, orders, "order_id", "left_semi").select(*children.columns)
+
+
+def delete_stale_children(lake: Lake, source: RawTable = mappings.WORKORDERS) -> JobResult:
+    """Delete the events of operations, confirmations and objects that left their work order."""
+    with JobRun(lake, "stale-child-delete") as run:
+        store = lake.table(CLEAN_EVENTS)
+        stale = stage(stale_children(lake, store.read(), source)).rows
+        deleted = store.merge(stale.withColumn("deleted", F.lit(True)))["rows"]
+        run.count(deleted=deleted)
+        return run.finish(stale, deleted, f"Deleted {deleted} events.")
+
+
 def result_event_id(run_time: datetime) -> str:
     """The external id of the monitoring event of a work order run."""
     return RESULT_ID_PREFIX + mappings.instant_text(run_time)

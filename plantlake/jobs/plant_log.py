@@ -15,7 +15,7 @@ from plantlake.operators.events import EventMapping, build_events
 from plantlake.operators.latest import newest
 from plantlake.operators.linking import link_from_metadata, name_lookup
 from plantlake.operators.merge import UpsertMode
-from plantlake.operators.records import is_accepted
+from plantlake.operators.records import is_accepted, read_records
 from plantlake.sinks.marks import raise_mark
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sources.catalog import read_mark, resolve_data_set
@@ -80,13 +80,12 @@ def load_events_or_fail(
 ) -> JobResult:
     """Load all rows or none: one bad row fails the run before any event is written."""
     with JobRun(lake, "fail-fast-log-load") as run:
-        lookup = name_lookup(lake.read(ASSETS))
         rows, data_set_id = read_current(lake, source), resolve_data_set(lake, data_set)
-        batch = EventBatch(build_events(rows, [mapping], lookup, data_set_id), [mapping])
-        if batch.counts["errors"]:
-            bad_rows = batch.records.where(~is_accepted()).select("row_key", "problems")
-            row_key, problems = bad_rows.orderBy("row_key").first()
-            raise BadRowError(run, row_key, *problems[0])
+        rejected = read_records(rows, [mapping]).where(~is_accepted())
+        if bad := rejected.select("row_key", "problems").orderBy("row_key").first():
+            raise BadRowError(run, bad.row_key, *bad.problems[0])
+        events = build_events(rows, [mapping], name_lookup(lake.read(ASSETS)), data_set_id)
+        batch = EventBatch(events, [mapping])
         run.count(**batch.store(lake, UpsertMode.UPDATE))
         return finish_load(run, batch.events)
 

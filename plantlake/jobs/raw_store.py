@@ -41,12 +41,12 @@ def copy_table(
     create: bool = True,
 ) -> JobResult:
     """Upsert the current rows of one raw table into another, even over newer rows."""
-    if not all(name and name.strip() for name in (source_db, source_table, target_db, target_table)):
-        raise ValueError("A copy needs a source database and table and a target database and table.")
+    source, target = RawTable(source_db, source_table), RawTable(target_db, target_table)
+    if not all(name and name.strip() for name in (*source, *target)):
+        raise ValueError("A copy needs the database and the table of both source and target.")
     with JobRun(lake, "raw-copy") as run:
-        source = read_current(lake, RawTable(source_db, source_table))
-        relabelled = source.withColumns({"raw_db": F.lit(target_db), "raw_table": F.lit(target_table)})
-        rows, measures = stage(relabelled)
+        new_address = {"raw_db": F.lit(target_db), "raw_table": F.lit(target_table)}
+        rows, measures = stage(read_current(lake, source).withColumns(new_address))
         changed = upsert_raw(lake, rows, target_db, [target_table], create=create)
         run.count(rows_copied=measures["rows"], rows_changed=changed)
         message = f"Copied {measures['rows']} rows in {run.elapsed_seconds:.1f} s."
@@ -104,12 +104,18 @@ def advance_marks(lake: Lake) -> JobResult:
     with JobRun(lake, "mark-advance") as run:
         table = lake.table(STATE_MARKS)
         marks = table.read()
-        backlog = (
+        per_key = (
             pending_writes(lake.read(RAW_ROWS), marks)
             .groupBy("state_key", "row_key")
-            .agg(F.count_distinct("write_id").alias("writes"), F.max("last_updated_time").alias("high"))
-            .groupBy("state_key")
-            .agg(F.count(F.lit(1)).alias("keys"), F.sum("writes").alias("writes"), F.max("high").alias("high"))
+            .agg(
+                F.count_distinct("write_id").alias("writes"),
+                F.max("last_updated_time").alias("high"),
+            )
+        )
+        backlog = per_key.groupBy("state_key").agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.sum("writes").alias("writes"),
+            F.max("high").alias("high"),
         )
         old_high = F.coalesce("high_mark", F.lit(INITIAL_MARK))
         advanced, measures = stage(

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from plantlake import mappings
 from plantlake.functions import metadata, payload
+from plantlake.functions.times import offset_date_time
 from plantlake.jobs.loading import EventBatch, finish_load
 from plantlake.lake import Lake
+from plantlake.operators.columns import field_value, string_field
 from plantlake.operators.events import build_events
 from plantlake.operators.linking import link_one, name_lookup
 from plantlake.operators.merge import UpsertMode
@@ -83,11 +85,13 @@ def link_alerts_by_area(lake: Lake, source: RawTable = mappings.ALERTS) -> JobRe
 
 
 def alert_areas(lake: Lake, source: RawTable = mappings.ALERTS) -> DataFrame:
-    """The event's ``external_id``, ``severity``, ``area_desc`` and ``polygon`` of raw alerts."""
-    alerts = read_fields(lake, source).withColumn("area", payload.members(F.col("fields.area")))
+    """The event id, period, ``severity``, ``area_desc`` and ``polygon`` of each raw alert."""
+    alerts = read_fields(lake, source).withColumn("area", payload.members(field_value("area")))
     return alerts.select(
         F.concat(F.lit(mappings.ALERT.id_prefix), "row_key").alias("external_id"),
-        payload.string(F.col("fields.severity")).alias("severity"),
+        offset_date_time(string_field(mappings.ALERT.start_field)).alias("start_time"),
+        offset_date_time(string_field(mappings.ALERT.end_field)).alias("end_time"),
+        string_field("severity").alias("severity"),
         payload.string(F.col("area.areaDesc")).alias("area_desc"),
         payload.string(F.col("area.polygon")).alias("polygon"),
     )

@@ -29,6 +29,8 @@ from plantlake.tables import TableSpec
 
 _APPEND, _MERGE, _SNAPSHOT = "append", "merge", "snapshot"
 _WRITE_ATTEMPTS = 5
+# A stream works off a backlog in batches of this size, so that a stop costs one batch at most.
+_STREAM_BATCH_BYTES = 256 * 1024**3
 _parse_columns = cache(StructType.fromDDL)
 T = TypeVar("T")
 
@@ -119,6 +121,8 @@ class Table:
         reader = self._lake.spark.readStream.schema(self._columns).option("maxFileAge", "36500d")
         if max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _STREAM_BATCH_BYTES)
         base, name = self._lake.layers[0], f"{self.spec.name}.parquet"
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
         in_folder = self._lake.folders.is_folder(f"{base}/{name}")

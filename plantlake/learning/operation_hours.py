@@ -55,7 +55,7 @@ def predict_hours(
         )
         total = measures.pop("rows")
         run.count(**measures)
-        message = "The model is off by {model_error_hours:.2f} h, plans by {plan_error_hours:.2f} h."
+        message = "Off by {model_error_hours:.2f} h, where plans are by {plan_error_hours:.2f} h."
         return run.finish(predictions, total, message.format(**run.metrics))
 
 

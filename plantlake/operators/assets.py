@@ -88,35 +88,42 @@ def stored_nodes(assets: DataFrame, *columns: Column | str) -> DataFrame:
     return newest(nodes, ["node"], F.col("_age")).drop("_age")
 
 
+def leftovers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored assets that are not incoming, with the ``action`` that a sync takes.
+
+    That is ``delete`` if an asset's stored root is also an incoming root, and otherwise ``keep``,
+    which leaves other hierarchies alone.
+    """
+    roots = incoming.where(F.col("parent_external_id").isNull()).selectExpr("external_id AS top")
+    managed = lookup_join(_rooted(stored_nodes(stored)), roots, "top", "left_semi")
+    return (
+        stored.join(incoming.select("external_id"), "external_id", "left_anti")
+        .join(managed, "external_id", "left")
+        .withColumn("action", F.when(F.col("top").isNull(), KEEP).otherwise(DELETE))
+        .drop("top")
+    )
+
+
 def plan_sync(stored: DataFrame, incoming: DataFrame, delete: bool = True) -> DataFrame:
     """Every incoming or stored asset with the ``action`` that brings the store in line.
 
     Incoming assets that reach a root get ``insert``, ``update`` or ``unchanged``, the others
-    ``rejected``. An asset that is only stored gets ``delete`` if its stored root is also an
-    incoming root, and otherwise ``keep``, which leaves other hierarchies alone. Without ``delete``
-    all of them are kept.
+    ``rejected``. The rest are ``leftovers``, all of which are kept unless ``delete`` is set.
     """
-
-    def rooted(nodes: DataFrame) -> DataFrame:
-        walks = climb(nodes).where(F.col("ending") == ROOT)
-        return walks.select(F.col("node").alias("external_id"), "top")
-
-    sound, stored_roots = together(
+    sound, others = together(
         stored.sparkSession,
-        lambda: rooted(as_nodes(incoming)),
-        lambda: rooted(stored_nodes(stored)),
+        lambda: _rooted(as_nodes(incoming)),
+        lambda: leftovers(stored, incoming),
     )
     upserts = (
         plan_upsert(stored, incoming.select("external_id", *ASSET_VALUES), ["external_id"])
         .join(sound, "external_id", "left")
         .withColumn("action", F.when(F.col("top").isNull(), REJECTED).otherwise(F.col("action")))
+        .drop("top")
     )
-    is_root = F.col("parent_external_id").isNull()
-    managed_roots = incoming.where(is_root & delete).selectExpr("external_id AS top")
-    managed = lookup_join(stored_roots, managed_roots, "top", "left_semi")
-    leftovers = (
-        stored.join(incoming.select("external_id"), "external_id", "left_anti")
-        .join(managed, "external_id", "left")
-        .withColumn("action", F.when(F.col("top").isNull(), KEEP).otherwise(DELETE))
-    )
-    return upserts.unionByName(leftovers).drop("top")
+    return upserts.unionByName(others if delete else others.withColumn("action", F.lit(KEEP)))
+
+
+def _rooted(nodes: DataFrame) -> DataFrame:
+    """The ``external_id`` of each node that reaches a root, and that root as ``top``."""
+    return climb(nodes).where(F.col("ending") == ROOT).selectExpr("node AS external_id", "top")

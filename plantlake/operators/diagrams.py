@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from plantlake.functions import metadata
 from plantlake.functions.text import file_stem, or_empty
-from plantlake.operators.joins import lookup_join
+from plantlake.operators.joins import fan_out_join, lookup_join
 from plantlake.operators.latest import newest
 from plantlake.operators.phrases import as_phrase, count_phrases
 
@@ -83,7 +83,7 @@ def tag_matches(files: DataFrame, entities: DataFrame) -> DataFrame:
         F.col("spelling").alias("matched_text"),
     )
     found = count_phrases(pages(files), ["file_id", "page"], "page_text", wanted)
-    matches = lookup_join(found, wanted, "phrase", "inner")
+    matches = fan_out_join(found, wanted, ["phrase"])
     key = ["file_id", "page", "asset_id"]
     return newest(matches.select(*key, "matched_text", "hits"), key, F.length("matched_text"))
 

@@ -18,12 +18,13 @@ def lookup_join(
     No broadcast is forced: Spark broadcasts a side that it finds to be below its size threshold,
     and otherwise shuffles both and spreads oversized partitions over many tasks. It only does the
     latter if the join has a shuffle of its own on both sides, which is not so next to an
-    aggregation on the same key. Joining on the key's hash as well gives it those shuffles.
+    aggregation on the same key. Joining on the key's hash as well gives it those shuffles, and
+    lets it sort by a number instead of by texts that all start alike.
     """
     names = [key] if isinstance(key, str) else list(key)
     key_hash = F.xxhash64(*names)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    return left.join(right, [*names, "_key_hash"], how).drop("_key_hash")
+    return left.join(right, ["_key_hash", *names], how).drop("_key_hash")
 
 
 def tiled_join(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -43,3 +44,11 @@ def tiled_join(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> Data
     copies = dealt(rows, F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
     tiled = dealt(partners, F.pmod(F.xxhash64(*partners.columns), "_tiles"))
     return lookup_join(copies, tiled, [*key, "_tile"], "inner").drop("_tile")
+
+
+def fan_out_join(rows: DataFrame, partners: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join to partners that mostly have a key each. It is tiled if some key has many."""
+    crowded = partners.groupBy(*key).count().where(F.col("count") > _TILE_ROWS).dropna()
+    if crowded.isEmpty():
+        return lookup_join(rows, partners, key, "inner")
+    return tiled_join(rows, partners, key)

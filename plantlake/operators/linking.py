@@ -17,6 +17,11 @@ def has_any_label(labels: Sequence[str]) -> Column:
     return F.arrays_overlap("label_refs", F.lit(list(labels))).eqNullSafe(True)
 
 
+def each_link() -> Column:
+    """A row for each distinct ``asset_id`` in a record's ``asset_ids``."""
+    return F.explode(F.array_distinct(F.array_compact("asset_ids"))).alias("asset_id")
+
+
 def asset_order() -> Column:
     """Orders assets by age. Those that one job wrote together are ordered by external id."""
     within_load = F.when(F.col("load_no").isNotNull(), F.col("external_id"))

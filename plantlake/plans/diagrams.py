@@ -11,7 +11,7 @@ from plantlake.jobs.diagrams import link_diagrams, publish_diagrams
 from plantlake.lake import Lake
 from plantlake.operators import diagrams
 from plantlake.operators.components import connected_components
-from plantlake.operators.joins import lookup_join
+from plantlake.operators.joins import fan_out_join, lookup_join
 from plantlake.operators.pdf import count_pages
 from plantlake.operators.phrases import as_phrase, count_phrases
 from plantlake.plans.flat import flat
@@ -61,6 +61,23 @@ def diagram_tag_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagrams.tag_matches(read_diagrams(lake), read_entities(lake))
 
 
+def diagram_tag_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many valid diagrams and pages show each of the facility's assets; 0 marks a gap."""
+    lake = Lake(spark, data_dir)
+    entities = read_entities(lake)
+    shown = (
+        diagrams.tag_matches(read_diagrams(lake), entities)
+        .groupBy("asset_id")
+        .agg(F.count_distinct("file_id").alias("diagrams"), F.count(F.lit(1)).alias("pages"))
+    )
+    return (
+        entities.where(F.col("variant_no") == 0)
+        .selectExpr("asset_id", "external_id", "spelling AS asset_name")
+        .join(shown, "asset_id", "left")
+        .fillna(0, ["diagrams", "pages"])
+    )
+
+
 def diagram_file_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The other documents whose drawing numbers each diagram page mentions."""
     lake = Lake(spark, data_dir)
@@ -71,7 +88,7 @@ def diagram_file_references(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = diagrams.pages(read_diagrams(lake))
     found = count_phrases(pages, ["file_id", "page"], "page_text", targets)
     return (
-        lookup_join(found, targets, "phrase", "inner")
+        fan_out_join(found, targets, ["phrase"])
         .where("file_id != target_file_id")
         .selectExpr("file_id", "page", "target_file_id", "phrase AS drawing_number", "hits")
     )

@@ -14,6 +14,7 @@ from plantlake.jobs.event_store import delete_events
 from plantlake.jobs.maintenance import load_notifications, load_workorders
 from plantlake.lake import Lake
 from plantlake.operators.joins import lookup_join
+from plantlake.operators.linking import each_link
 from plantlake.operators.sequences import with_previous, with_running_totals
 from plantlake.plans.flat import flat, with_membership
 from plantlake.plans.maintenance import RUN_TIME
@@ -165,8 +166,7 @@ def approx_event_duration_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def _asset_events(lake: Lake, subtype: str) -> DataFrame:
     """One row per stored event of a subtype and distinct asset that it lists."""
     events = lake.read(CLEAN_EVENTS).where(F.col("event_subtype") == subtype)
-    linked = F.explode(F.array_distinct(F.array_compact("asset_ids"))).alias("asset_id")
-    return events.select("event_id", "external_id", "start_time", "end_time", linked)
+    return events.select("event_id", "external_id", "start_time", "end_time", each_link())
 
 
 def _store_after(lake: Lake, load: Callable[[Lake], JobResult], matched: str) -> DataFrame:

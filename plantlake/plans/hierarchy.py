@@ -9,14 +9,15 @@ from plantlake import mappings
 from plantlake.functions.text import joined, non_blank
 from plantlake.jobs import hierarchy
 from plantlake.lake import Lake
-from plantlake.operators.assets import as_nodes, stored_nodes, with_label_check
+from plantlake.operators.assets import as_nodes, leftovers, stored_nodes, with_label_check
 from plantlake.operators.joins import lookup_join
-from plantlake.operators.linking import has_any_label
+from plantlake.operators.linking import each_link, has_any_label
+from plantlake.operators.merge import DELETE
 from plantlake.operators.records import is_accepted
 from plantlake.operators.trees import ROOT, climb, structural_problems
 from plantlake.plans.flat import flat
 from plantlake.staging import stage
-from plantlake.tables import ASSETS, CLEAN_EVENTS, LABEL_DEFS
+from plantlake.tables import ASSETS, CLEAN_EVENTS, LABEL_DEFS, STORED_FILES
 
 
 def asset_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +45,19 @@ def hierarchy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def hierarchy_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The assets that the next sync would delete, and how many links that would leave dangling."""
+    lake = Lake(spark, data_dir)
+    records = hierarchy.read_asset_records(lake).where(is_accepted())
+    incoming = stage(records.select("external_id", "parent_external_id")).rows
+    doomed = leftovers(lake.read(ASSETS), incoming).where(F.col("action") == DELETE)
+    impact = doomed.select("asset_id", "external_id", "asset_name")
+    for name, store in (("linked_events", CLEAN_EVENTS), ("linked_files", STORED_FILES)):
+        links = lake.read(store).select(each_link()).groupBy("asset_id").count()
+        impact = impact.join(links.toDF("asset_id", name), "asset_id", "left").fillna({name: 0})
+    return impact
+
+
 def location_object_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The functional location of each internal object id, with ids that are not unique flagged."""
     return hierarchy.location_lookup(Lake(spark, data_dir))

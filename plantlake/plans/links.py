@@ -14,7 +14,7 @@ from plantlake.jobs.event_store import relink_events
 from plantlake.lake import Lake
 from plantlake.operators.columns import with_strings
 from plantlake.operators.joins import lookup_join
-from plantlake.operators.linking import has_any_label, link_normalized, name_lookup
+from plantlake.operators.linking import each_link, has_any_label, link_normalized, name_lookup
 from plantlake.operators.spelling import one_edit_neighbours
 from plantlake.plans.flat import flat
 from plantlake.sources.raw import read_current, read_strings
@@ -62,7 +62,7 @@ def dangling_asset_links(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(record_kind).alias("record_kind"),
             F.col(store.id_column).alias("record_id"),
             "external_id",
-            F.explode(F.array_distinct(F.array_compact("asset_ids"))).alias("asset_id"),
+            each_link(),
         )
         for record_kind, store in (("event", CLEAN_EVENTS), ("file", STORED_FILES))
     )

@@ -9,29 +9,23 @@ from pyspark.sql import functions as F
 
 from plantlake import mappings
 from plantlake.functions.metadata import overlay
-from plantlake.functions.text import joined, or_empty
+from plantlake.functions.text import decimal, joined, or_empty
 from plantlake.functions.times import odata_date, utc_month
 from plantlake.jobs import chains, maintenance
 from plantlake.lake import Lake
-from plantlake.operators.columns import with_fields
+from plantlake.operators.columns import string_field, with_fields
 from plantlake.operators.events import EventMapping, build_events
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import current_rows, newest, write_order
 from plantlake.operators.linking import name_lookup
-from plantlake.operators.records import is_accepted, read_records
+from plantlake.operators.records import is_accepted, newest_records, read_records
 from plantlake.plans.flat import EVENT_COLUMNS, flat
 from plantlake.sources.operations import read_operations
 from plantlake.sources.raw import read_current, read_strings
-from plantlake.staging import stage
 from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS, RawTable
 
 # Work order events note the time of their run; a fixed one makes the results repeatable.
 RUN_TIME = datetime(2024, 7, 1, tzinfo=UTC)
-_CHILD_PREFIXES = {
-    "operation": mappings.OPERATION.id_prefix,
-    "confirmation": mappings.CONFIRMATION.id_prefix,
-    "object": mappings.ORDER_OBJECT.id_prefix,
-}
 
 
 def notification_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,26 +110,7 @@ def maintenance_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_workorder_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored child events that their work order no longer has, which upserts never remove."""
     lake = Lake(spark, data_dir)
-    records = read_records(read_current(lake, mappings.WORKORDERS), mappings.WORKORDER_PARTS)
-    produced = stage(records.select("external_id").dropna().distinct()).rows
-    child_id = F.col("external_id")
-    kinds = (F.when(child_id.startswith(prefix), kind) for kind, prefix in _CHILD_PREFIXES.items())
-    children = (
-        lake.read(CLEAN_EVENTS)
-        .select(
-            "external_id",
-            "event_id",
-            F.coalesce(*kinds).alias("child_kind"),
-            F.split_part(child_id, F.lit(":"), F.lit(2)).alias("order_number"),
-        )
-        .where(F.col("child_kind").isNotNull())
-        .join(produced, "external_id", "left_anti")
-        .withColumn("order_id", F.concat(F.lit(mappings.ORDER.id_prefix), "order_number"))
-    )
-    orders = produced.selectExpr("external_id AS order_id")
-    return lookup_join(children, orders, "order_id", "left_semi").select(
-        "external_id", "event_id", "child_kind", "order_number"
-    )
+    return maintenance.stale_children(lake, lake.read(CLEAN_EVENTS))
 
 
 def notification_to_order_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,6 +158,36 @@ def work_center_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def workorder_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each order number, the hours that its operations plan and its confirmations book.
+
+    Each child event counts once. ``booked_share`` above 1 marks an order that overran its plan.
+    """
+    parts = [mappings.OPERATION, mappings.CONFIRMATION]
+    records = read_records(read_current(Lake(spark, data_dir), mappings.WORKORDERS), parts)
+    is_plan, hours = F.col("kind") == mappings.OPERATION.kind, F.col("hours")
+    planned, booked = string_field("ForecastedWorkQty"), string_field("ActualWorkQuantity")
+    work = records.where(is_accepted()).withColumns(
+        {
+            "order_number": string_field("MaintenanceOrder"),
+            "hours": decimal(F.when(is_plan, planned).otherwise(booked), signed=False),
+            "end_time": odata_date(string_field(mappings.CONFIRMATION.end_field)),
+        }
+    )
+    return (
+        newest_records(work.drop("fields", "lists"))
+        .groupBy("order_number")
+        .agg(
+            F.count_if(is_plan).alias("operations"),
+            F.coalesce(F.sum(F.when(is_plan, hours)), F.lit(0.0)).alias("planned_hours"),
+            F.count_if(~is_plan).alias("confirmations"),
+            F.coalesce(F.sum(F.when(~is_plan, hours)), F.lit(0.0)).alias("booked_hours"),
+            F.max(F.when(~is_plan, F.col("end_time"))).alias("last_confirmed_time"),
+        )
+        .withColumn("booked_share", F.try_divide("booked_hours", "planned_hours"))
+    )
+
+
 def _workorder_part(lake: Lake, part: EventMapping) -> DataFrame:
     events = build_events(
         read_current(lake, mappings.WORKORDERS),

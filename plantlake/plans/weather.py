@@ -14,6 +14,7 @@ from plantlake.operators.columns import with_parsed
 from plantlake.operators.components import connected_components
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.linking import has_any_label
+from plantlake.operators.sequences import with_running_totals
 from plantlake.operators.spatial import points_in_polygons
 from plantlake.plans.flat import EVENT_BASICS, EVENT_COLUMNS, flat, with_upsert_action
 from plantlake.sources import cap
@@ -62,15 +63,38 @@ def alerts_link_by_area_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alerts_link_by_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each alert with every place inside its area polygon."""
-    lake = Lake(spark, data_dir)
-    alerts = with_parsed(weather.alert_areas(lake), "ring", parse_ring(F.col("polygon")))
-    areas = stage(alerts.dropna(subset="ring").select("external_id", "severity", "ring")).rows
-    position = (decimal(F.col("metadata")[axis]).alias(axis) for axis in ("latitude", "longitude"))
-    places = lake.read(ASSETS).where(has_any_label([mappings.PLACE_LABEL]))
-    inside = points_in_polygons(places.select("asset_id", "asset_name", *position).dropna(), areas)
+    inside = _places_inside(Lake(spark, data_dir), "external_id", "severity")
     return inside.select("external_id", "asset_id", "asset_name", "severity")
 
 
+def place_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each place inside any alert, how often and for how long it was under one.
+
+    Alerts that overlap or touch make one period. A period opens where the number of alerts in
+    force leaves zero and closes where it returns there, so no alerts are paired.
+    """
+    inside = _places_inside(Lake(spark, data_dir), "start_time", "end_time")
+    both_ends = "stack(2, start_time, 1, end_time, -1) AS (time, step)"
+    moments = (
+        inside.where("start_time < end_time")
+        .selectExpr("asset_id", "asset_name", both_ends)
+        .groupBy("asset_id", "asset_name", "time")
+        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("starts"))
+    )
+    opens = (F.col("change") > 0) & (F.col("in_force") == F.col("change"))
+    closes = F.col("in_force") == 0
+    signed_time = F.when(closes, F.col("time")).when(opens, -F.col("time"))
+    return (
+        with_running_totals(moments, ["asset_id"], ["time"], in_force="change")
+        .groupBy("asset_id", "asset_name")
+        .agg(
+            F.sum("starts").alias("alerts"),
+            F.count_if(opens).alias("periods"),
+            F.sum(signed_time.cast("decimal(20)")).cast("bigint").alias("covered_ms"),
+        )
+    )
+
+
 def cap_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of every downloaded alert, in every language and in document order."""
     infos = F.arrays_zip("alert.info.language", "alert.info.parameter").alias("infos")
@@ -97,8 +121,9 @@ def alert_update_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = stage(cap.latest_alerts(fetches, msg_type, earlier)).rows
     edges = alerts.selectExpr("identifier AS one", "explode(earlier) AS other")
     named = edges.where("one != other").selectExpr("other AS identifier", "true AS superseded")
+    chained = connected_components(edges).toDF("identifier", "chain_id")
     members = (
-        alerts.join(connected_components(edges).toDF("identifier", "chain_id"), "identifier", "left")
+        alerts.join(chained, "identifier", "left")
         .withColumn("chain_id", F.coalesce("chain_id", "identifier"))
         .join(named.distinct(), "identifier", "left")
         .fillna({"superseded": False})
@@ -107,3 +132,12 @@ def alert_update_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_join(members, sizes, "chain_id").select(
         "identifier", "msg_type", "chain_id", "chain_alerts", "superseded"
     )
+
+
+def _places_inside(lake: Lake, *alert_columns: str) -> DataFrame:
+    """One row per alert and place inside its polygon."""
+    alerts = with_parsed(weather.alert_areas(lake), "ring", parse_ring(F.col("polygon")))
+    areas = stage(alerts.dropna(subset="ring").select(*alert_columns, "ring")).rows
+    position = (decimal(F.col("metadata")[axis]).alias(axis) for axis in ("latitude", "longitude"))
+    places = lake.read(ASSETS).where(has_any_label([mappings.PLACE_LABEL]))
+    return points_in_polygons(places.select("asset_id", "asset_name", *position).dropna(), areas)

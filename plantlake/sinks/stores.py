@@ -23,12 +23,12 @@ def apply_plan(table: Table, plan: DataFrame, tag: str = "") -> dict[str, int]:
     Returns how many were ``inserted``, ``updated`` and ``deleted``.
     """
     spec, action = table.spec, F.col("action")
-    changes = plan.where(action.isin(INSERT, UPDATE, DELETE)).withColumn("deleted", action == DELETE)
+    names = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE}
+    changes = plan.where(action.isin(*names.values())).withColumn("deleted", action == DELETE)
     if spec.id_column:
         changes = with_new_ids(changes, table.history(), spec.id_column, "external_id")
     if spec.time_column:
         changes = changes.withColumn(spec.time_column, F.lit(now_ms()))
-    names = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE}
     counts = {name: F.count_if(action == value) for name, value in names.items()}
     measured = table.merge(changes, tag, **counts)
     return {name: measured[name] for name in names}
@@ -70,5 +70,8 @@ def append_new(table: Table, rows: DataFrame, within: Column | None = None) -> i
     """
     key = F.struct(*table.spec.key)
     stored = table.read() if within is None else table.read().where(within)
-    distinct = rows.withColumn("_key", key).dropDuplicates(["_key"])
-    return table.append(distinct.join(stored.select(key.alias("_key")), "_key", "left_anti"))
+    keyed = rows.withColumn("_key", key)
+    # As in an upsert, a few new rows do not make the whole table shuffle.
+    offered = keyed.select("_key").distinct()
+    seen = stored.select(key.alias("_key")).join(offered, "_key", "left_semi")
+    return table.append(keyed.dropDuplicates(["_key"]).join(seen, "_key", "left_anti"))

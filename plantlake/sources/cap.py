@@ -69,6 +69,11 @@ def referenced_identifiers(references: Column) -> Column:
     return F.array_distinct(F.transform(complete, lambda parts: parts[1]))
 
 
+def item_order() -> Column:
+    """Orders the rows of an ``extract`` by the age of the feed item that led to them."""
+    return F.struct("source_time", "landed_id")
+
+
 def extract(
     links: DataFrame, fetches: DataFrame, target: RawTable, language: str, min_infos: int = 2
 ) -> DataFrame:

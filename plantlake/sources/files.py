@@ -26,10 +26,12 @@ def read_candidates(
     data_set: str = mappings.DOCUMENT_DATA_SET,
     mime_type: str = mappings.DIAGRAM_MIME_TYPE,
     entries: Mapping[str, str] = mappings.DIAGRAM_METADATA,
+    content_folder: str | None = None,
 ) -> DataFrame:
     """The files that claim to be piping diagrams, each with its ``verdict``."""
     files = read_data_set(lake, STORED_FILES, data_set).where(F.col("mime_type") == mime_type)
-    return with_verdict(with_metadata(files, entries))
+    files = with_metadata(files, entries)
+    return with_verdict(attach_bytes(files, content_folder) if content_folder else files)
 
 
 def read_diagrams(lake: Lake, data_set: str = mappings.DOCUMENT_DATA_SET) -> DataFrame:
@@ -58,7 +60,9 @@ def attach_bytes(files: DataFrame, folder: str) -> DataFrame:
     contents = files.sparkSession.read.format("binaryFile").load(folder)
     by_id = contents.select(
         F.regexp_extract("path", r"/(\d+)(\.[^/]*)?\z", 1).try_cast("bigint").alias("file_id"),
-        F.col("content").alias("_content"),
+        "content",
+        "modificationTime",
     )
-    paired = files.join(by_id, "file_id", "left")
+    latest = by_id.groupBy("file_id").agg(F.max_by("content", "modificationTime").alias("_content"))
+    paired = files.join(latest, "file_id", "left")
     return paired.withColumn("file_bytes", F.coalesce("file_bytes", "_content")).drop("_content")

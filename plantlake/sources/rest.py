@@ -38,10 +38,11 @@ def judge(responses: DataFrame, source: RestSource) -> DataFrame:
     def as_list(found: Column) -> Column:
         return F.when(payload.is_object(found), F.array(found)).otherwise(payload.elements(found))
 
-    found = payload.value_at(payload.parse_fields(successful_body()), source.payload_path.split("."))
+    body = payload.parse_fields(successful_body())
+    records = payload.once(payload.value_at(body, source.payload_path.split(".")), as_list)
     only_objects = F.forall("records", lambda record: payload.is_object(record).eqNullSafe(True))
     usable = only_objects & F.col("raw_table").isin(*source.key_fields)
-    landed = with_parsed(as_landed(responses, REST_RESPONSES), "records", payload.once(found, as_list))
+    landed = with_parsed(as_landed(responses, REST_RESPONSES), "records", records)
     return with_parsed(landed, "reason", verdict(usable, payload.is_well_formed(F.col("body"))))
 
 

@@ -12,7 +12,8 @@ from tests.lakes import element
 
 ABSENT = object()
 START = 1_714_000_000_000
-NAMES = ["P-1", "p-1", "P-11", "P-2", "0042", "42", "0", "Ø 🔧", "1A-PT-0001-A", "1B-PT-0001-A", "1.50"]
+NAMES = ["P-1", "p-1", "P-11", "P-2", "0042", "42", "0", "Ø 🔧"]
+NAMES += ["1A-PT-0001-A", "1B-PT-0001-A", "1.50"]
 REFERENCES = [*NAMES, "", " ", " ", " P-1", "P-1\n", "P-", "PP-1", "P-3", "-P1", "00", "Ø🔧", "4"]
 NUMBERS = ["0", "-0", "42", "1.50", "-12.9", "1e3", "1E+400", "9007199254740993", "-" + "9" * 20]
 ODD_VALUES = [
@@ -37,7 +38,8 @@ POLYGONS = [
     "0,0 4,4.1 4,0 0,4.1 0,0",
     "-5000,-5000 -5000,5000 5000,0 -5000,-5000",
     "0.2,0.2 0.2,0.4 0.4,0.4 0.4,0.2 0.2,0.2",
-    *("1,1 1,1 1,1 1,1", "0,0 0,4 4,4 4,0", "0,0 4,4 0,0", "0,0 0,4 4e0,4 0,0", "0,0,0 0,4 4,4 0,0,0"),
+    *("1,1 1,1 1,1 1,1", "0,0 0,4 4,4 4,0", "0,0 4,4 0,0"),
+    *("0,0 0,4 4e0,4 0,0", "0,0,0 0,4 4,4 0,0,0"),
 ]
 BAD_BODIES = [None, "", "plain", "<html><p>closed</p></html>", "<html><br></html>", "null", "[1]"]
 
@@ -177,7 +179,8 @@ class AwkwardTables:
     def place(self):
         pair = [Number("1.50"), Number("-2e1")]
         shapes = [pair, pair, pair[:1], pair * 2, ["1", "2"], [pair[0], None]]
-        return self.record(name=NAMES, feature=["Bay"], geometry=[{"coordinates": self.field(shapes)}])
+        geometry = {"coordinates": self.field(shapes)}
+        return self.record(name=NAMES, feature=["Bay"], geometry=[geometry])
 
     def json_text(self, value):
         text = spelled(value, self.pick(["", "", " ", "\n "]))
@@ -186,7 +189,8 @@ class AwkwardTables:
         return self.pick([*broken, twice]) if self.random.random() < 0.08 else text
 
     def xml_text(self, text):
-        return self.rarely([*BAD_BODIES, text[:-3], text + "x", text + "<a/>", text + "<!---->"], text)
+        altered = [text[:-3], text + "x", text + "<a/>", text + "<!---->"]
+        return self.rarely([*BAD_BODIES, *altered], text)
 
     def response(self, number, body, **values):
         status = self.rarely([None, 199, 299, 300, 500], 200)
@@ -202,10 +206,11 @@ class AwkwardTables:
         }
 
     def raw_rows(self):
+        archived = {"RawExtIdColumn": "a", "RawDescriptionColumn": ""}
         makers = [
             *[(("plant-extract", "log-entry"), self.log_entry)] * 3,
             *((("sap-extract", name), make) for name, make in self.maintenance_makers().items()),
-            (("plant-archive", "log-entry"), lambda: {"RawExtIdColumn": "a", "RawDescriptionColumn": ""}),
+            (("plant-archive", "log-entry"), lambda: archived),
             (("met", "met-alerts-rss-items"), lambda: self.record(link=[self.link()])),
             (("met", "met-alerts-cap-items"), self.raw_alert),
             (("met", "locations"), self.place),
@@ -226,7 +231,8 @@ class AwkwardTables:
 
     def feed_polls(self):
         def item():
-            marked_up = ["<title><![CDATA[ <b>&</b>]]> x</title>", "<title/>", "<author>&#229;</author>"]
+            marked_up = ["<title><![CDATA[ <b>&</b>]]> x</title>", "<title/>"]
+            marked_up += ["<author>&#229;</author>"]
             guid = f'<guid isPermaLink="false"> {self.pick("abAB ")}\n</guid>'
             link = self.rarely([None, "", f" {self.link()} "], self.link())
             parts = self.some(lambda: self.pick(marked_up), 2)
@@ -268,11 +274,12 @@ class AwkwardTables:
         return self.rarely([None], self.some(lambda: self.pick([None, 0, 0, 1, 2, 9, 30, 999]), 3))
 
     def entries(self, **pools):
-        chosen = {name: self.rarely([None, ABSENT], self.pick(pool)) for name, pool in pools.items()}
+        chosen = {key: self.rarely([None, ABSENT], self.pick(pool)) for key, pool in pools.items()}
         return self.rarely([None], {k: v for k, v in chosen.items() if v is not ABSENT})
 
     def assets(self):
-        ids = [prefix + name for prefix in ("sap.floc:", "sap.eq:", "tag:", "location:") for name in NAMES]
+        prefixes = ("sap.floc:", "sap.eq:", "tag:", "location:")
+        ids = [prefix + name for prefix in prefixes for name in NAMES]
         ids += ["synthetic:workCenterRoot", "location:a"]
         for number, external_id in enumerate(ids):
             labels = self.some(lambda: self.pick([*lakes.LABELS, "label:EQUIPMENT", None]), 4)
@@ -293,8 +300,10 @@ class AwkwardTables:
             )
 
     def clean_events(self):
-        prefixes = ["source-name:", "sap.notification:", "sap.wo:", "sap.wo.operation:", "sap.wo.object:", "SAP.WO:", "sap_wo:"]
-        ids = [prefix + rest for prefix in prefixes for rest in ("a", "1", "2", "7", "7:1", "7:9", "", "8:1")]
+        prefixes = ["source-name:", "sap.notification:", "sap.wo:", "sap.wo.operation:"]
+        prefixes += ["sap.wo.object:", "SAP.WO:", "sap_wo:"]
+        endings = ("a", "1", "2", "7", "7:1", "7:9", "", "8:1")
+        ids = [prefix + ending for prefix in prefixes for ending in endings]
         for number, external_id in enumerate(ids):
             lineage = {
                 "source:upstreamDataSource": [f"Raw: plant-extract.log-entry.{key}" for key in "abz"],
@@ -308,15 +317,23 @@ class AwkwardTables:
                 end_time=self.rarely([None, 2**63 - 1], self.time() + 3_600_000),
                 event_type=self.pick([None, "", "x"]),
                 event_subtype=self.rarely([None], self.pick(["notification", "workorder"])),
-                metadata=self.entries(RawAssetNameReferenceColumn=REFERENCES, free=["old"], **lineage),
+                metadata=self.entries(
+                    RawAssetNameReferenceColumn=REFERENCES, free=["old"], **lineage
+                ),
                 asset_ids=self.links(),
                 data_set_id=self.pick([None, 1, 88]),
             )
 
     def stored_files(self):
-        words = [*NAMES, "PT-0001-A", "(D-1)", "D-2.", "D-22", "SKID\n7 [KJØLER]", "X X X", "xP-1", "P-1²"]
+        file_names = ["D-1.a.pdf", "D-2", " D-3.toolong", "...", "D-1.pdf\n", "D.å"]
+        words = [*NAMES, "PT-0001-A", "(D-1)", "D-2.", "D-22"]
+        words += ["SKID\n7 [KJØLER]", "X X X", "xP-1", "P-1²"]
+
+        def page_text():
+            return self.rarely([None], " ".join(self.some(lambda: self.pick(words), 2)))
+
         for number in range(40):
-            pages = self.some(lambda: self.rarely([None], " ".join(self.some(lambda: self.pick(words), 2))), 2)
+            pages = self.some(page_text, 2)
             provenance = {
                 "DOCUMENT TYPE CODE": ["XB"] * 9 + ["XB "],
                 "contextInteractivePnIdSourceDocExtId": ["doc:1", "doc:2", ""],
@@ -326,7 +343,7 @@ class AwkwardTables:
             yield {
                 "file_id": number,
                 "external_id": self.rarely([None, ""], f"doc:{number % 4}"),
-                "file_name": self.pick(["D-1.a.pdf", "D-2", " D-3.toolong", "...", "D-1.pdf\n", "D.å"]),
+                "file_name": self.pick(file_names),
                 "mime_type": self.rarely([None, "Application/PDF"], "application/pdf"),
                 "source_system": self.pick([None, "", "archive"]),
                 "uploaded_time": self.pick([None, 5]),
@@ -375,7 +392,8 @@ class AwkwardTables:
 
     def tables(self):
         """All tables as lists of dicts, in no order and with repeats where those may occur."""
-        logs = ("raw_rows", "rest_responses", "feed_polls", "cap_fetches", "diagram_results", "job_runs")
+        logs = ("raw_rows", "rest_responses", "feed_polls", "cap_fetches")
+        logs += ("diagram_results", "job_runs")
         tables = {}
         for name in (*logs, "assets", "clean_events", "stored_files", "state_marks"):
             rows = tables[name] = list(getattr(self, name)())

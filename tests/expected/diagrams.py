@@ -166,9 +166,18 @@ def interactive_diagram_files(t):
         )
         source = file.file_id if file.external_id is None else file.external_id
         stem = re.sub(r"\.[A-Za-z0-9_]{1,5}\Z", "", file.file_name)
-        results = {each["page"]: each for each in latest[file.file_id].convert_results or () if each}
+        converted = latest[file.file_id].convert_results or ()
+        results = {each["page"]: each for each in converted if each}
         for page, result in results.items():
             for suffix, prefix, mime_type in formats:
                 if page is not None and result[suffix] is not None:
                     names = f"{prefix}{source}:page{page}", page, f"{stem}-page{page}.{suffix}"
                     yield file.file_id, *names, mime_type, *inherited, len(result[suffix])
+
+
+def diagram_tag_coverage(t):
+    matches = list(diagram_tag_matches(t))
+    for asset_id, variant_no, name, external_id, _ in diagram_match_entities(t):
+        if variant_no == 0:
+            files = [file_id for file_id, _, shown, *_ in matches if shown == asset_id]
+            yield asset_id, external_id, name, len(set(files)), len(files)

@@ -79,5 +79,7 @@ def concurrent_workorders(t):
     for asset_id, events in started_events_by_asset(t, "workorder").items():
         orders = [e for e in events if e.end_time is not None and e.start_time <= e.end_time]
         for one in orders:
-            count = sum(e.start_time <= one.end_time and one.start_time <= e.end_time for e in orders)
+            count = sum(
+                e.start_time <= one.end_time and one.start_time <= e.end_time for e in orders
+            )
             yield one.event_id, asset_id, one.external_id, count - 1

@@ -154,10 +154,14 @@ def is_alert(root):
 
 def extracted_alerts(t):
     high = mark(t, "statestore:rss-met-alerts")
+    return alerts_behind(t, items_by_link(t, lambda time: time > high))
+
+
+def alerts_behind(t, links):
     fetches = best_by(
         filter(succeeded, t.cap_fetches), lambda f: f.url, lambda f: (f.fetched_time, f.fetch_id)
     )
-    for link, items in items_by_link(t, lambda time: time > high).items():
+    for link, items in links.items():
         root = xml_root(fetches[link]) if link in fetches else None
         if not is_alert(root):
             continue
@@ -179,8 +183,12 @@ def extracted_alerts(t):
 
 
 def cap_extract_incremental(t):
+    return alert_rows(extracted_alerts(t))
+
+
+def alert_rows(alerts):
     names = ("event", "severity", "headline", "description", "effective", "expires", "web")
-    for row in best_by(extracted_alerts(t), raw_key).values():
+    for row in best_by(alerts, raw_key).values():
         area = string(row.fields.get("area"), "areaDesc")
         yield row.row_key, row.fields["source:uri"], row.age[1], *map(row.fields.get, names), area
 
@@ -221,3 +229,9 @@ def cap_retry_backlog(t):
             time = max(item.last_updated_time for item in items)
             status = tried[-1].http_status if tried else None
             yield link, time, len(tried), status, any(map(succeeded, tried))
+
+
+def cap_backlog_recovery(t):
+    missed = {link: [Row(last_updated_time=time)] for link, time, *_ in cap_retry_backlog(t)}
+    stored = {alert.row_key for alert in current(t, ALERTS)}
+    return alert_rows(alert for alert in alerts_behind(t, missed) if alert.row_key not in stored)

@@ -210,3 +210,12 @@ def inherited_work_center(t):
             if non_blank(entry(ancestor, "MainWorkCenter"))
         ]
         yield asset.external_id, *(first(named) or [None] * 3)
+
+
+def hierarchy_delete_impact(t):
+    doomed = {name for name, action, *_ in asset_hierarchy_sync(t) if action == "delete"}
+    for asset in t.assets:
+        if asset.external_id in doomed:
+            stores = t.clean_events, t.stored_files
+            counts = (sum(asset.asset_id in links(record) for record in store) for store in stores)
+            yield asset.asset_id, asset.external_id, asset.asset_name, *counts

@@ -289,3 +289,16 @@ def work_center_monthly_load(t):
         totals = (float(sum(filter(None, amounts))) for amounts in (planned, confirmed))
         bad = sum(None in pair for pair in zip(planned, confirmed, strict=True))
         yield *key, len(group), len({fields["MaintenanceOrder"] for fields in group}), *totals, bad
+
+
+def workorder_progress(t):
+    by_order = grouped(order_events(t), lambda event: string(event.fields, "MaintenanceOrder"))
+    for number, events in by_order.items():
+        plans = [e.fields for e in events if e.event_subtype == "workorderOperation"]
+        bookings = [e.fields for e in events if e.event_subtype == "workorderConfirmation"]
+        planned = sum((hours(fields, "ForecastedWorkQty") or 0 for fields in plans), 0.0)
+        booked = sum((hours(fields, "ActualWorkQuantity") or 0 for fields in bookings), 0.0)
+        ends = {strict_date(fields, "OperationConfirmedEndDate") for fields in bookings} - {None}
+        if plans or bookings:
+            share = booked / planned if planned else None
+            yield number, len(plans), planned, len(bookings), booked, max(ends, default=None), share

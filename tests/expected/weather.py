@@ -15,6 +15,7 @@ from tests.expected.common import (
     current,
     data_set_id,
     entry,
+    grouped,
     labelled,
     matched_number,
     member,
@@ -140,3 +141,17 @@ def alert_update_chains(t):
     superseded = {earlier for later, earlier in edges if earlier != later}
     for name, root in alerts.items():
         yield name, child_text(root, "msgType"), chain[name], sizes[chain[name]], name in superseded
+
+
+def place_alert_exposure(t):
+    periods = {name: (start, end) for name, _, start, end, *_ in alert_raw_to_events(t)}
+    periods = {name: p for name, p in periods.items() if None not in p and p[0] < p[1]}
+    inside = (link for link in alerts_link_by_polygon(t) if link[0] in periods)
+    for place, alerts in grouped(inside, lambda link: link[1:3]).items():
+        merged = []
+        for start, end in sorted(periods[alert[0]] for alert in alerts):
+            if merged and start <= merged[-1][1]:
+                merged[-1][1] = max(merged[-1][1], end)
+            else:
+                merged.append([start, end])
+        yield *place, len(alerts), len(merged), sum(end - start for start, end in merged)

@@ -115,7 +115,8 @@ def response(number, body, time=100, url="https://source.example/", status=200,
 
 def element(name, *content, **children):
     """XML text from ready-made ``content`` and ``children`` with plain text."""
-    leaves = (f"<{tag}>{escape(text)}</{tag}>" for tag, text in children.items() if text is not None)
+    given = {tag: text for tag, text in children.items() if text is not None}
+    leaves = (f"<{tag}>{escape(text)}</{tag}>" for tag, text in given.items())
     return f"<{name}>{''.join(leaves)}{''.join(content)}</{name.split()[0]}>"
 
 

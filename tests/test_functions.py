@@ -22,7 +22,9 @@ def evaluate(spark):
 
 
 STRINGS = st.text('ab1|"\\:,{}[] \n\t/uD-å🔧', max_size=6)
-NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,22})(\.[0-9]{1,4})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)
+NUMBERS = st.from_regex(
+    r"-?(0|[1-9][0-9]{0,22})(\.[0-9]{1,4})?([eE][+-]?[0-9]{1,3})?", fullmatch=True
+)
 VALUES = st.recursive(
     st.none() | st.booleans() | NUMBERS.map(Number) | STRINGS,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(STRINGS, inner, max_size=3),

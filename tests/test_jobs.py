@@ -217,7 +217,8 @@ class TestEventLoads:
         assert new.metadata[mappings.ORIGIN_KEY] == "Raw: plant-extract.log-entry.key-2"
         letters = rows_of(lake, tables.DEAD_LETTERS, "field_name", "reason", "payload")
         assert letters == [("RawDescriptionColumn", "not_string", bad["payload"])]
-        assert rows_of(lake, tables.JOB_RUNS, "run_status", "elements_processed") == [("SUCCESS", 2)]
+        runs = rows_of(lake, tables.JOB_RUNS, "run_status", "elements_processed")
+        assert runs == [("SUCCESS", 2)]
         counts = {"input_rows_total": 3, "errors": 1, "events_inserted": 1, "events_linked": 1}
         assert metrics(lake).items() >= counts.items() and "completion_time" in metrics(lake)
 
@@ -278,7 +279,8 @@ class TestEventLoads:
         lake = lake_of(raw_rows=[good, raw_row(2, mappings.ALERTS, "bad", {"expires": "soon"}, 20)])
         weather.load_alerts(lake)
         assert rows_of(lake, tables.CLEAN_EVENTS, "description") == [(" - ",)]
-        assert rows_of(lake, tables.DEAD_LETTERS, "field_name", "reason") == [("expires", "bad_time")]
+        letters = rows_of(lake, tables.DEAD_LETTERS, "field_name", "reason")
+        assert letters == [("expires", "bad_time")]
         assert read_mark(lake, mappings.ALERT_MARK) == 10
 
     def test_a_work_order_run_without_samples_still_writes_its_monitoring_event(self, lake_of):
@@ -331,7 +333,8 @@ class TestAssets:
 
     def test_a_place_keeps_its_parent_and_other_labels(self, lake_of):
         payload = '{"name":"Bay","geometry":{"coordinates":[1.50,-2]}}'
-        stored = {"external_id": "location:p", "parent_external_id": "region", "label_refs": ["own"]}
+        stored = {"external_id": "location:p", "parent_external_id": "region"}
+        stored |= {"label_refs": ["own"]}
         lake = lake_of(
             raw_rows=[raw_row(1, mappings.PLACES, "p", payload)], assets=[asset(1, "Old", **stored)]
         )
@@ -349,7 +352,7 @@ class TestDiagrams:
         stored = awkward_lake.read(tables.STORED_FILES).collect()
         new = [file for file in stored if file.load_no]
         assert len({file.file_id for file in stored}) == len(given.stored_files) + len(new)
-        assert sorted(file.external_id for file in new) == sorted({f.external_id for f in published})
+        assert sorted(f.external_id for f in new) == sorted({f.external_id for f in published})
         contents = [(file.external_id, file.file_bytes, file.asset_ids) for file in published]
         assert all((file.external_id, file.file_bytes, file.asset_ids) in contents for file in new)
 

@@ -117,9 +117,10 @@ def test_polygons_of_every_size_over_a_crowded_spot(spark):
         radii = [10 ** (number % 8 - 4) * draw.uniform(0.2, 1) for _ in range(7)]
         corners = [(r * math.sin(0.9 * n), r * math.cos(0.9 * n)) for n, r in enumerate(radii)]
         rings.append((number, [*corners, corners[0]]))
+    position = "latitude double, longitude double"
     found = points_in_polygons(
-        literal_rows(spark, points, "point int, latitude double, longitude double"),
-        literal_rows(spark, rings, "area int, ring array<struct<latitude double, longitude double>>"),
+        literal_rows(spark, points, f"point int, {position}"),
+        literal_rows(spark, rings, f"area int, ring array<struct<{position}>>"),
     )
     expected = [(p, area) for p, *point in points for area, ring in rings if is_inside(ring, point)]
     assert_same_rows(found.select("point", "area").collect(), expected)
