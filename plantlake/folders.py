@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -33,10 +34,11 @@ class Folders:
         system, path = self._locate(location)
         return system.isDirectory(path)
 
-    def glob(self, pattern: str) -> list[str]:
-        """The paths that match a pattern."""
+    def glob_descending(self, pattern: str) -> Iterator[str]:
+        """The names of the paths that match a pattern, from last to first."""
         system, path = self._locate(pattern)
-        return [found.getPath().toString() for found in system.globStatus(path) or ()]
+        found = system.globStatus(path) or ()
+        return (found[index].getPath().getName() for index in reversed(range(len(found))))
 
     def touch(self, location: str) -> None:
         """Make a new, empty file."""

@@ -12,8 +12,9 @@ Structured Streaming checkpoint, a lake needs a file system that renames atomica
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cache, reduce
+from itertools import takewhile
 from typing import Any, NamedTuple, TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from plantlake.staging import scratch_folder, write_measured
 from plantlake.tables import TableSpec
 
 _APPEND, _MERGE, _SNAPSHOT = "append", "merge", "snapshot"
+_MARKER = "_commit."
 _WRITE_ATTEMPTS = 5
 # A stream works off a backlog in batches of this size, so that a stop costs one batch at most.
 _STREAM_BATCH_BYTES = 256 * 1024**3
@@ -132,8 +134,9 @@ class Table:
 
     def appended_since(self, version: int) -> DataFrame:
         """The rows that were appended after an earlier version."""
-        later = [commit for commit in self._commits if commit.number > version]
-        return self._scan([commit.folder for commit in later if commit.kind == _APPEND])
+        later = takewhile(lambda commit: commit.number > version, self._latest_first())
+        appends = (each for each in later if each.kind == _APPEND and each.number <= self.version)
+        return self._scan([commit.folder for commit in appends])
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to a table that only grows, and return their number."""
@@ -155,7 +158,7 @@ class Table:
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        return self._commit(_SNAPSHOT, self._conform(rows))["rows"]
+        return self._commit(_SNAPSHOT, self._conform(rows), self.tag)["rows"]
 
     def compact(self) -> int:
         """Fold all writes into one in key order, so that reads need no merging and can skip files.
@@ -176,19 +179,18 @@ class Table:
 
     def _unmerged(self) -> tuple[DataFrame, list[str]]:
         """The landed or compacted rows with all appends, and the folders of the changes by key."""
-        snapshots = [commit for commit in self._commits if commit.kind == _SNAPSHOT]
-        since = snapshots[-1].number if snapshots else 0
-        later = [commit for commit in self._commits if commit.number > since]
-        appended = [commit.folder for commit in later if commit.kind == _APPEND]
-        if snapshots:
+        snapshot, appended, merged = (
+            [commit.folder for commit in self._commits if commit.kind == kind]
+            for kind in (_SNAPSHOT, _APPEND, _MERGE)
+        )
+        if snapshot:
             # A folder name cannot hold the empty string, which comes back as null.
             restored = {name: or_empty(name) for name in self.spec.partition_by}
-            parts = [self._scan([snapshots[-1].folder]).withColumns(restored)]
+            parts = [self._scan(snapshot).withColumns(restored)]
         else:
             parts = [self._scan([path]) for path in self._landed]
         if appended or not parts:
             parts.append(self._scan(appended))
-        merged = [commit.folder for commit in later if commit.kind == _MERGE]
         return reduce(DataFrame.union, parts), merged
 
     def _scan(self, paths: list[str]) -> DataFrame:
@@ -209,14 +211,22 @@ class Table:
     def _commit_folders(self) -> list[str]:
         return [f"{layer}/{self.spec.name}.commits" for layer in self._lake.layers]
 
+    def _latest_first(self) -> Iterator[_Commit]:
+        glob = self._lake.folders.glob_descending
+        for parent in reversed(self._commit_folders()):
+            for number in glob(f"{parent}/[0-9]*"):
+                for marker in glob(f"{parent}/{number}/{_MARKER}*"):
+                    kind, _, tag = marker.removeprefix(_MARKER).partition(".")
+                    yield _Commit(int(number), kind, tag, f"{parent}/{number}")
+
     def _list_commits(self) -> list[_Commit]:
+        """The writes from the latest snapshot on, oldest first."""
         commits = []
-        for parent in self._commit_folders():
-            for marker in self._lake.folders.glob(f"{parent}/[0-9]*/_commit.*"):
-                folder, name = marker.rsplit("/", 1)
-                kind, _, tag = name.removeprefix("_commit.").partition(".")
-                commits.append(_Commit(int(folder.rsplit("/", 1)[1]), kind, tag, folder))
-        return sorted(commits)
+        for commit in self._latest_first():
+            commits.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return commits[::-1]
 
     def _commit(
         self, kind: str, rows: DataFrame, tag: str = "", **measures: Column
@@ -229,11 +239,16 @@ class Table:
             folders.discard(pending)
             return measured
 
-        folders.touch(f"{pending}/_commit.{kind}" + (f".{tag}" if tag else ""))
+        folders.touch(f"{pending}/{_MARKER}{kind}" + (f".{tag}" if tag else ""))
         number = self.version + 1
         while not folders.publish(pending, f"{parent}/{number:09d}"):
             if kind != _APPEND:
+                folders.discard(pending)
                 raise ConcurrentWriteError(f"{self.spec.name} changed during this run.")
             number += 1
-        self._commits = [commit for commit in self._list_commits() if commit.number <= number]
+        if number == self.version + 1:
+            earlier = [] if kind == _SNAPSHOT else self._commits
+            self._commits = [*earlier, _Commit(number, kind, tag, f"{parent}/{number:09d}")]
+        else:
+            self._commits = self._list_commits()
         return measured

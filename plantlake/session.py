@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # A batch holds this many payloads or documents at once, and each may be large.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
 

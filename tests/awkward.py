@@ -306,7 +306,7 @@ class AwkwardTables:
         ids = [prefix + ending for prefix in prefixes for ending in endings]
         for number, external_id in enumerate(ids):
             lineage = {
-                "source:upstreamDataSource": [f"Raw: plant-extract.log-entry.{key}" for key in "abz"],
+                "source:upstreamDataSource": [f"Raw: plant-extract.log-entry.{k}" for k in "abz"],
                 "source:lastUpdatedTime": [str(self.time()), "9" * 19, "1\n", "-5"],
             }
             yield lakes.event(

@@ -13,12 +13,18 @@ from tests.lakes import build_lake
 def spark():
     settings = {
         "spark.driver.memory": "6g",
+        # Tests run many tiny jobs, for which quick compiling beats thorough compiling.
+        "spark.driver.extraJavaOptions": (
+            "-XX:+IgnoreUnrecognizedVMOptions -XX:TieredStopAtLevel=1 -XX:+UseParallelGC "
+            "-XX:ReservedCodeCacheSize=512m -XX:+UseTransparentHugePages"
+        ),
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # Results must not depend on the zone, so tests run in one with summer time.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -32,6 +32,12 @@ def test_a_job_changes_the_lake_unless_it_is_a_trial(run, lake, capsys):
     ]
 
 
+def test_a_mapping_is_named_by_module_and_attribute(run, lake):
+    mapping = "plantlake.mappings:UNLINKED_LOG_ENTRY"
+    assert run(f"job load_events --source site/good --mapping {mapping}") == 0
+    assert "dataSource" in lake.read(CLEAN_EVENTS).first().metadata
+
+
 def test_a_failed_job_ends_with_status_one(run):
     assert run("job load_events_or_fail --source site/bad") == 1
 

@@ -1,8 +1,10 @@
 """What jobs leave in the lake. All input is made up for the tests."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from urllib.parse import quote
 
 import pytest
 
@@ -18,6 +20,7 @@ from plantlake.jobs import (
     raw_store,
     weather,
 )
+from plantlake.operators.records import dead_letters, map_records
 from plantlake.sinks.quarantine import RepeatedKeyError
 from plantlake.sinks.raw import MissingRawTableError
 from plantlake.sources.catalog import DataSetError, read_mark
@@ -25,6 +28,7 @@ from plantlake.sources.raw import read_current
 from plantlake.sources.rest import RestSource
 from plantlake.tables import RawTable
 from tests import lakes
+from tests.cases import for_all_cases
 from tests.compare import assert_same_rows
 from tests.expected import diagrams as expected_diagrams
 from tests.expected.common import load_tables
@@ -77,32 +81,43 @@ def alert_source(*infos):
     }
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        chains.run_weather,
-        partial(chains.run_maintenance, run_time=RUN_TIME),
-        extract.screen_responses,
-        archive_log,
-        raw_store.collect_dead_letters,
-        raw_store.advance_marks,
-        plant_log.load_events,
-        plant_log.load_events_in_stages,
-        plant_log.load_new_events,
-        weather.load_places,
-        event_store.relink_events,
-        partial(event_store.delete_events, prefix="sap.wo"),
-        diagrams.publish_diagrams,
-        diagrams.link_diagrams,
-    ],
-    ids=lambda job: getattr(job, "func", job).__name__,
-)
-def test_a_rerun_writes_nothing(awkward_lake, job):
-    job(awkward_lake)
-    versions = {spec.name: awkward_lake.table(spec).version for spec in STORES}
-    assert any(versions.values())
-    job(awkward_lake)
-    assert {spec.name: awkward_lake.table(spec).version for spec in STORES} == versions
+WRITING_JOBS = [
+    chains.run_weather,
+    partial(chains.run_maintenance, run_time=RUN_TIME),
+    extract.screen_responses,
+    extract.recover_alerts,
+    archive_log,
+    raw_store.collect_dead_letters,
+    raw_store.advance_marks,
+    plant_log.load_events,
+    plant_log.load_events_in_stages,
+    plant_log.load_new_events,
+    maintenance.delete_stale_children,
+    weather.load_places,
+    event_store.relink_events,
+    partial(event_store.delete_events, prefix="sap.wo"),
+    diagrams.publish_diagrams,
+    diagrams.link_diagrams,
+]
+
+
+@pytest.fixture(scope="module")
+def versions_after_each_run(request, spark, awkward_dir):
+    def run_twice(job):
+        lake, versions = Lake(spark, awkward_dir).sandbox(), []
+        for _ in range(2):
+            job(lake)
+            versions.append({spec.name: lake.table(spec).version for spec in STORES})
+        return versions
+
+    return for_all_cases(request, run_twice, "job")
+
+
+@pytest.mark.parametrize("job", WRITING_JOBS, ids=lambda job: getattr(job, "func", job).__name__)
+def test_a_rerun_writes_nothing(versions_after_each_run, job):
+    first, second = versions_after_each_run[job,].result()
+    assert any(first.values())
+    assert second == first
 
 
 class TestExtracts:
@@ -179,6 +194,29 @@ class TestExtracts:
         assert extract.extract_alerts(lake).run.metrics["repeated_links"] == 1
         assert rows_of(lake, tables.LOOKUP_CONFLICTS, "lookup_key", "holders") == [("same", 2)]
 
+    def test_an_alert_that_lands_after_the_mark_has_passed_is_recovered(self, lake_of, tmp_path):
+        infos = element("info", language="no"), element("info", language="en-GB")
+        items = alert_source()["raw_rows"]
+        later = response(1, lakes.alert("later", *infos), url="nowhere")
+        lake = lake_of(raw_rows=items, cap_fetches=[later])
+        extract.extract_alerts(lake)
+        delayed = response(2, lakes.alert("delayed", *infos), url="here")
+        lakes.land(tmp_path, "cap_fetches", [delayed])
+
+        assert extract.extract_alerts(lake).rows.isEmpty()
+        extract.recover_alerts(lake)
+        assert payloads(lake, mappings.ALERTS).keys() == {"later", "delayed"}
+        assert read_mark(lake, mappings.FEED_MARK) == 60
+
+    def test_saved_documents_are_landed_once_under_their_url(self, lake_of, tmp_path):
+        url, body = "https://alerts.example/cap?id=a+b%20c&v=2", lakes.alert("kuling-ø")
+        (tmp_path / "saved").mkdir()
+        (tmp_path / "saved" / quote(url, safe="")).write_text(body, encoding="utf-8")
+        lake = lake_of()
+        for _ in range(2):
+            extract.land_files(lake, str(tmp_path / "saved"), "cap_fetches")
+        assert rows_of(lake, tables.CAP_FETCHES, "url", "http_status", "body") == [(url, 200, body)]
+
 
 class TestRawStore:
     def test_a_copy_needs_four_names_and_may_be_kept_from_creating_its_target(self, lake_of):
@@ -327,6 +365,25 @@ class TestAssets:
             hierarchy.sync_hierarchy(lake, strict=True)
         assert lake.read(tables.ASSETS).isEmpty()
 
+    def test_a_subtree_that_a_sync_adopts_stays_until_the_input_changes(self, lake_of, tmp_path):
+        lake = lake_of(
+            raw_rows=[location(1, "A"), location(2, "B", "A")],
+            assets=[
+                asset(1, "B", external_id="sap.floc:B"),
+                asset(2, "adopted", parent_external_id="sap.floc:B"),
+            ],
+        )
+        assert [hierarchy.sync_hierarchy(lake).run.metrics["deleted"] for _ in range(2)] == [0, 0]
+        lakes.land(tmp_path, "raw_rows", [location(3, "C", "A")])
+        assert hierarchy.sync_hierarchy(lake).run.metrics["deleted"] == 1
+
+    def test_an_asset_that_needs_a_parent_and_has_none_is_rejected(self, lake_of):
+        lake = lake_of(raw_rows=[location(1, "A"), location(2, "B", "A")])
+        mapping = replace(mappings.LOCATION_ASSET, needs_parent=True)
+        records = map_records(read_current(lake, mappings.LOCATIONS), [mapping])
+        letters = dead_letters(records).select("row_key", "field_name", "reason").collect()
+        assert letters == [("key-1", "Superiorfunctionallocation", "no_parent")]
+
     def test_a_strict_location_lookup_refuses_shared_object_ids(self, awkward_lake):
         with pytest.raises(RepeatedKeyError):
             hierarchy.location_lookup(awkward_lake, strict=True)
@@ -362,6 +419,23 @@ class TestDiagrams:
         listed = awkward_lake.read(tables.DROPPED_DIAGRAMS).drop("load_no").collect()
         assert_same_rows(listed, dropped)
 
+    def test_named_files_are_published_with_bytes_from_a_folder(self, lake_of, tmp_path):
+        diagram = {"file_name": "D.pdf", "mime_type": "application/pdf", "page_count": 1}
+        diagram |= {"metadata": mappings.DIAGRAM_METADATA, "data_set_id": 3}
+        conversion = {"created_time": 1, "convert_results": [{"page": 1, "svg": b"<svg/>"}]}
+        lake = lake_of(
+            stored_files=[{"file_id": n, **diagram} for n in (1, 2, 3)],
+            diagram_results=[{"result_id": n, "file_id": n, **conversion} for n in (1, 2, 3)],
+        )
+        (tmp_path / "bytes").mkdir()
+        for name in ("1.pdf", "3.pdf"):
+            (tmp_path / "bytes" / name).write_bytes(b"%PDF-1.4")
+        only = lake.read(tables.STORED_FILES).where("file_id < 3").select("file_id", "external_id")
+
+        result = diagrams.publish_diagrams(lake, content_folder=str(tmp_path / "bytes"), only=only)
+        assert result.rows.select("external_id").collect() == [("convSvg:1:page1",)]
+        assert rows_of(lake, tables.DROPPED_DIAGRAMS, "file_id", "verdict") == [(2, "not_pdf")]
+
     def test_the_target_data_set_must_exist(self, awkward_lake):
         with pytest.raises(DataSetError):
             diagrams.publish_diagrams(awkward_lake, target_data_set="missing")

@@ -4,12 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from plantlake import Lake
 from plantlake.folders import Folders
 from plantlake.lake import ConcurrentWriteError
+from plantlake.sinks.stores import upsert
 from plantlake.staging import literal_rows, scratch_folder, scratch_scope, stage, together
 from plantlake.tables import TableSpec
 
@@ -73,6 +75,51 @@ def test_the_second_of_two_concurrent_changes_is_refused(lake, pairs):
     assert content(lake.read(PAIRS)) == {"a": 1}
 
 
+def test_an_upsert_that_comes_second_plans_again(lake, pairs):
+    opened = lake.table(PAIRS)
+    lake.table(PAIRS).merge(pairs({"a": 1, "b": 1}))
+    counts = upsert(opened, pairs({"a": 2, "c": 2}).drop("deleted"))
+    assert counts == {"inserted": 1, "updated": 1, "deleted": 0}
+    assert content(lake.read(PAIRS)) == {"a": 2, "b": 1, "c": 2}
+
+
+def test_a_file_system_without_file_contexts_still_refuses_the_second_change(spark, lake, pairs):
+    hadoop, name = spark._jsc.hadoopConfiguration(), "fs.AbstractFileSystem.file.impl"
+    one, other, before = lake.table(PAIRS), lake.table(PAIRS), hadoop.get(name)
+    hadoop.set(name, "")
+    try:
+        one.merge(pairs({"a": 1}))
+        with pytest.raises(ConcurrentWriteError):
+            other.merge(pairs({"a": 2}))
+    finally:
+        hadoop.set(name, before)
+    assert content(lake.read(PAIRS)) == {"a": 1}
+
+
+def test_compaction_keeps_the_tag_and_what_was_appended_when(lake, pairs):
+    lake.table(PAIRS).merge(pairs({"a": 1}), tag="7")
+    for name in "ab":
+        lake.table(LOG).append(pairs({name: 1}))
+    for spec in (PAIRS, LOG):
+        lake.table(spec).compact()
+    lake.table(LOG).append(pairs({"c": 1}))
+    assert lake.table(PAIRS).tag == "7"
+    assert content(lake.table(LOG).appended_since(1)) == {"b": 1, "c": 1}
+    assert lake.read(LOG).count() == 3
+
+
+def test_a_task_that_dies_halfway_is_stored_and_counted_once(spark):
+    def lose_first_attempts(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("lost")
+            yield batch
+
+    rows = spark.range(60_000, numPartitions=2).mapInArrow(lose_first_attempts, "id bigint")
+    staged, measures = stage(rows)
+    assert measures["rows"] == staged.count() == staged.distinct().count() == 60_000
+
+
 def test_concurrent_appends_are_all_kept(spark, lake, pairs):
     opened = {str(number): lake.table(LOG) for number in range(8)}
     together(spark, *(lambda n=name: opened[n].append(pairs({n: 1})) for name in opened))

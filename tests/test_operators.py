@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlake.operators.components import connected_components
+from plantlake.operators.joins import fan_out_join
 from plantlake.operators.linking import name_lookup
 from plantlake.operators.merge import with_new_ids
 from plantlake.operators.sequences import merge_intervals, with_previous, with_running_totals
@@ -47,7 +48,11 @@ def nodes(spark, parents):
     return literal_rows(spark, list(parents.items()), "node int, parent int")
 
 
-def test_walks_end_where_following_parents_one_by_one_ends(nodes, parents):
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_walks_end_where_following_parents_ends(nodes, parents, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr("plantlake.operators.trees._FEW_WALKS", 0)
+        monkeypatch.setattr("plantlake.operators.trees._MAX_BROADCAST_STEPS", 0)
     walks = climb(nodes, trail=F.col("node")).collect()
     assert len(walks) == len(parents)
     for row in walks:
@@ -126,6 +131,19 @@ def test_polygons_of_every_size_over_a_crowded_spot(spark):
     assert_same_rows(found.select("point", "area").collect(), expected)
 
 
+@pytest.mark.parametrize("crowd", [3, 700])
+def test_every_pair_is_found_once_however_many_partners_share_a_key(spark, crowd):
+    rows = list(enumerate(["hot", "hot", "rare", "unmatched", None]))
+    partners = list(enumerate(["hot"] * crowd + ["rare", "unused", None]))
+    found = fan_out_join(
+        literal_rows(spark, rows, "row int, key string"),
+        literal_rows(spark, partners, "partner int, key string"),
+        ["key"],
+    )
+    expected = [(n, m) for n, key in rows for m, other in partners if key and key == other]
+    assert_same_rows(found.select("row", "partner").collect(), expected)
+
+
 def test_new_ids_are_unused_distinct_and_independent_of_partitioning(spark):
     rows = spark.range(100_000).selectExpr("string(id) AS name", "if(id < 5, id, null) AS number")
     taken = spark.range(50).toDF("number")

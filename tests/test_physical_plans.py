@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantlake import mappings
+from plantlake.jobs.hierarchy import read_asset_records
+from plantlake.operators.columns import spread
 from plantlake.operators.events import build_events
 from plantlake.operators.latest import current_rows
 from plantlake.operators.linking import link_one, name_lookup
@@ -65,6 +67,15 @@ def test_work_orders_are_read_and_parsed_once_for_all_their_events(awkward_lake,
     assert text.count("regexp_replace(payload") == 1
 
 
+def test_the_three_asset_tables_are_read_in_one_scan(awkward_lake, plan):
+    assert plan(read_asset_records(awkward_lake)).count("raw_rows.parquet") == 1
+
+
+@pytest.mark.parametrize(("rows", "shuffles"), [(10, 0), (10**6, 1), (10**12, 0)])
+def test_only_an_input_too_small_to_occupy_all_cores_is_spread(spark, plan, rows, shuffles):
+    assert plan(spread(spark.range(rows))).count("Exchange") == shuffles
+
+
 def test_a_hot_reference_is_split_when_assets_cannot_be_broadcast(
     spark, awkward_lake, plan, settings
 ):

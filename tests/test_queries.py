@@ -1,14 +1,17 @@
-"""Every query with an exact result against its plain Python version."""
+"""Every query with an exact result against its plain Python version and its SQL."""
 
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
+import duckdb
 import pytest
 
 from plantlake import plans
+from plantlake.plans import sql
+from tests.cases import for_all_cases
 from tests.compare import assert_same_rows, expectation
 from tests.expected.common import load_tables
-from tests.lakes import build_lake
+from tests.lakes import SCHEMAS, build_lake
 
 QUERIES = plans.queries()
 EXACT = [name for name, query in QUERIES.items() if expectation(query)]
@@ -23,15 +26,10 @@ def folders(data_dir, awkward_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
-    """The rows of every selected case, computed several at a time since each is small."""
-
     def rows(name, lake):
         return QUERIES[name](spark, folders[lake]).collect()
 
-    items = (item for item in request.session.items if "results" in item.fixturenames)
-    cases = {(item.callspec.params["name"], item.callspec.params["lake"]): None for item in items}
-    with ThreadPoolExecutor(6) as pool:
-        return {case: pool.submit(rows, *case) for case in cases}
+    return for_all_cases(request, rows, "name", "lake")
 
 
 @pytest.mark.parametrize("lake", ["generated", "awkward", "empty"])
@@ -42,6 +40,19 @@ def test_matches_plain_python(results, folders, name, lake):
     assert_same_rows(results[name, lake].result(), expected)
 
 
+@pytest.mark.parametrize("lake", ["generated"])
+@pytest.mark.parametrize("name", sql.statements())
+def test_matches_sql(results, folders, name, lake):
+    with duckdb.connect() as database:
+        for table in SCHEMAS:
+            database.execute(f"CREATE VIEW {table} AS FROM '{folders[lake]}/{table}.parquet'")
+        answer = database.execute(sql.statement(name))
+        columns, expected = [column[0] for column in answer.description], answer.fetchall()
+    rows = results[name, lake].result()
+    assert list(rows[0].asDict()) == columns
+    assert_same_rows(rows, expected)
+
+
 @pytest.mark.parametrize("lake", ["empty"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in EXACT])
 def test_estimates_and_predictions_of_nothing_are_empty(results, name, lake):
