@@ -37,23 +37,35 @@ def read_asset_records(
 
     A label that is not defined is left out, since the store would not accept it.
     """
-    sources = (locations, equipment, work_centers)
-    tables = {each.kind: source for each, source in zip(_ASSET_KINDS, sources, strict=True)}
-    records = newest_records(map_records(read_current(lake, *sources), _ASSET_KINDS, tables))
-    roots = literal_rows(
-        lake.spark,
-        [(*root, mappings.SYNTHETIC_SOURCE) for root in mappings.SYNTHETIC_ROOTS],
-        "external_id string, asset_name string, description string, source_system string",
-    )
+    records = newest_records(_map_rows(lake, locations, equipment, work_centers))
     label_refs = F.when(F.col("label_known"), F.array("label")).otherwise(F.array())
     return (
         with_label_check(records, lake.read(LABEL_DEFS))
-        .unionByName(roots, allowMissingColumns=True)
+        .unionByName(_synthetic_roots(lake), allowMissingColumns=True)
         .withColumns({"label_refs": label_refs, "metadata": or_no_entries(F.col("metadata"))})
         .drop("label", "label_known", "rejected_at")
     )
 
 
+def read_asset_tree(
+    lake: Lake,
+    locations: RawTable = mappings.LOCATIONS,
+    equipment: RawTable = mappings.EQUIPMENT,
+    work_centers: RawTable = mappings.WORK_CENTERS,
+) -> DataFrame:
+    """Just the id and parent of each incoming asset, and how many ``records`` give that id."""
+    tree = (
+        _map_rows(lake, locations, equipment, work_centers)
+        .where(is_accepted())
+        .groupBy("external_id")
+        .agg(
+            F.max_by("parent_external_id", "source_version").alias("parent_external_id"),
+            F.count(F.lit(1)).alias("records"),
+        )
+    )
+    return tree.unionByName(_synthetic_roots(lake).select("external_id"), allowMissingColumns=True)
+
+
 def map_assets(
     lake: Lake,
     locations: RawTable = mappings.LOCATIONS,
@@ -125,6 +137,19 @@ def location_lookup(
     return lookup
 
 
+def _map_rows(lake: Lake, *sources: RawTable) -> DataFrame:
+    tables = {each.kind: source for each, source in zip(_ASSET_KINDS, sources, strict=True)}
+    return map_records(read_current(lake, *sources), _ASSET_KINDS, tables)
+
+
+def _synthetic_roots(lake: Lake) -> DataFrame:
+    return literal_rows(
+        lake.spark,
+        [(*root, mappings.SYNTHETIC_SOURCE) for root in mappings.SYNTHETIC_ROOTS],
+        "external_id string, asset_name string, description string, source_system string",
+    )
+
+
 def _accept(lake: Lake, run: JobRun, records: DataFrame) -> tuple[DataFrame, int | None]:
     """Count asset records and quarantine the rejected; return the others and a hash of them."""
     inputs = {

@@ -125,7 +125,8 @@ def load_new_events(
 def _time_slices(rows: DataFrame, slice_ms: int) -> Iterator[DataFrame]:
     """The rows in order of time, cut at multiples of ``slice_ms``; one empty slice if none."""
     time = F.col("last_updated_time")
-    rows, measures = stage(rows, first=F.min(time))
+    # Written in order of time, each slice is read without the others.
+    rows, measures = stage(rows.orderBy(time), first=F.min(time))
     start = measures["first"]
     if start is None:
         yield rows

@@ -22,7 +22,7 @@ from plantlake.operators.latest import newest
 from plantlake.operators.linking import asset_order, name_lookup
 from plantlake.operators.spelling import one_edit_neighbours
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.staging import stage
+from plantlake.staging import stage, together
 from plantlake.tables import ASSETS, CLEAN_EVENTS
 
 # Before any evidence, a rule that finds a single name is trusted this far, with this weight.
@@ -41,10 +41,11 @@ def match_references(
     """
     with JobRun(lake, "asset-matching") as run:
         assets = lake.read(ASSETS)
-        examples = _examples(lake.read(CLEAN_EVENTS), assets, reference_entry, train_before)
-        examples = stage(examples).rows
-        references = examples.select("asset_ref").distinct()
-        proposals = stage(propose(references, name_lookup(assets))).rows
+        found = _examples(lake.read(CLEAN_EVENTS), assets, reference_entry, train_before)
+        examples, lookup = together(
+            lake.spark, lambda: stage(found).rows, lambda: stage(name_lookup(assets)).rows
+        )
+        proposals = stage(propose(examples.select("asset_ref").distinct(), lookup)).rows
         best = predict(proposals, fit(proposals, examples.where("training")))
 
         right = F.when(F.col("label").isNotNull(), F.col("label").eqNullSafe(F.col("asset_name")))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,13 +13,17 @@ from plantlake.operators.joins import lookup_join
 from plantlake.operators.trees import climb
 from plantlake.staging import stage
 
+# A task simplifies this many edges at a time, however large its partition is.
+_EDGES_IN_MEMORY = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` that has a neighbour with ``component``, the least node connected to it.
 
-    ``edges`` has the columns ``one`` and ``other``. In every pass each node hooks on to its least
-    neighbour and the resulting trees shrink to their roots. The number of nodes at least halves
-    every two passes, and no step gathers the neighbours of a node.
+    ``edges`` has the columns ``one`` and ``other``. In every pass each task first simplifies its
+    own edges. Then each node hooks on to its least neighbour and the resulting trees shrink to
+    their roots. The number of nodes at least halves every two passes, and no step gathers the
+    neighbours of a node.
     """
     labels = None
     while True:
@@ -24,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other"))
             .distinct()
         )
-        edges, measures = stage(distinct_edges)
+        edges, measures = stage(_as_stars(distinct_edges))
         if not measures["rows"]:
             return edges.toDF("node", "component") if labels is None else labels
 
@@ -37,6 +45,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
             labels = _relabel(labels, "component", roots).select("node", "component")
 
 
+def _as_stars(edges: DataFrame) -> DataFrame:
+    """Edges with the same components: from each node to the least that its task connects it to."""
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(batches)
+        ends = np.concatenate([column.to_numpy() for column in table.columns])
+        nodes, numbers = np.unique(ends, return_inverse=True)
+        pairs, least = numbers.reshape(2, -1), np.arange(len(nodes))
+        while (pairs[0] != pairs[1]).any():
+            np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
+            while (least != least[least]).any():
+                least = least[least]
+            pairs = least[pairs]
+        linked = least != np.arange(len(nodes))
+        return pa.record_batch([nodes[linked], nodes[least[linked]]], schema=table.schema)
+
+    def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= _EDGES_IN_MEMORY:
+                yield stars(held)
+                held = []
+        if held:
+            yield stars(held)
+
+    return edges.mapInArrow(simplify, edges.schema)
+
+
 def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     moved = lookup_join(rows, roots.select(F.col("node").alias(column), "top"), column)
     return moved.withColumn(column, F.coalesce("top", column)).drop("top")

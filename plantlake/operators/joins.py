@@ -22,6 +22,9 @@ def lookup_join(
     lets it sort by a number instead of by texts that all start alike.
     """
     names = [key] if isinstance(key, str) else list(key)
+    types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
+    if any(types[name] != lookup_types[name] for name in names):
+        raise TypeError(f"{names} must have the same types on both sides to hash alike.")
     key_hash = F.xxhash64(*names)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
     return left.join(right, ["_key_hash", *names], how).drop("_key_hash")

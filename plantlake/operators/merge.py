@@ -66,6 +66,8 @@ def plan_upsert(
     """
     given = [column for column in incoming.schema if column.name not in key]
     kept = [name for name in stored.columns if name not in incoming.columns]
+    if newer_by and mode is UpsertMode.REPLACE:
+        stored = stored.select(*key, newer_by, *kept)
     # When few records come in, their keys are broadcast and the store is never shuffled.
     matching = stored.join(incoming.select(*key), list(key), "left_semi")
     paired = incoming.join(matching.select(*key, F.struct("*").alias("_stored")), list(key), "left")

@@ -232,14 +232,11 @@ def record_counts(types: Sequence[RecordType], weight: Column) -> dict[str, Colu
 
 def dead_letters(records: DataFrame) -> DataFrame:
     """One row per rejected record and failing field, with the payload to replay."""
-    return records.where(F.col("external_id").isNull()).select(
-        *RAW_KEY,
-        "source_version.write_id",
-        "source_version.last_updated_time",
-        "record_path",
-        F.inline("problems"),
-        "payload",
-    )
+    # The nested fields come first: beside a generator, Spark 4.1 may prune the wrong column.
+    version = "source_version.write_id", "source_version.last_updated_time"
+    rejected = records.where(~is_accepted())
+    slim = rejected.select(*RAW_KEY, *version, "record_path", "payload", "problems")
+    return slim.select("*", F.inline("problems")).drop("problems")
 
 
 def _per_kind(

@@ -13,7 +13,6 @@ from plantlake.operators.assets import as_nodes, leftovers, stored_nodes, with_l
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.linking import each_link, has_any_label
 from plantlake.operators.merge import DELETE
-from plantlake.operators.records import is_accepted
 from plantlake.operators.trees import ROOT, climb, structural_problems
 from plantlake.plans.flat import flat
 from plantlake.staging import stage
@@ -35,8 +34,7 @@ def asset_hierarchy_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids, self parents, dangling parents, cycles, and the assets stranded under them."""
-    records = hierarchy.read_asset_records(Lake(spark, data_dir)).where(is_accepted())
-    nodes = stage(as_nodes(records, "records")).rows
+    nodes = stage(as_nodes(hierarchy.read_asset_tree(Lake(spark, data_dir)), "records")).rows
     repeated = nodes.where(F.col("records") > 1).withColumn("problem", F.lit("duplicate_id"))
     return (
         structural_problems(nodes.drop("records"))
@@ -48,8 +46,7 @@ def hierarchy_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def hierarchy_delete_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that the next sync would delete, and how many links that would leave dangling."""
     lake = Lake(spark, data_dir)
-    records = hierarchy.read_asset_records(lake).where(is_accepted())
-    incoming = stage(records.select("external_id", "parent_external_id")).rows
+    incoming = stage(hierarchy.read_asset_tree(lake)).rows
     doomed = leftovers(lake.read(ASSETS), incoming).where(F.col("action") == DELETE)
     impact = doomed.select("asset_id", "external_id", "asset_name")
     for name, store in (("linked_events", CLEAN_EVENTS), ("linked_files", STORED_FILES)):

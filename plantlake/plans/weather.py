@@ -99,7 +99,7 @@ def cap_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of every downloaded alert, in every language and in document order."""
     infos = F.arrays_zip("alert.info.language", "alert.info.parameter").alias("infos")
     return (
-        cap.latest_alerts(Lake(spark, data_dir).read(CAP_FETCHES), infos)
+        cap.latest_alerts(Lake(spark, data_dir).read(CAP_FETCHES), infos, info=cap.INFO_PARAMETERS)
         .select("identifier", F.posexplode("infos").alias("info_pos", "info"))
         .select("*", F.posexplode("info.parameter").alias("parameter_pos", "parameter"))
         .selectExpr(

@@ -68,10 +68,9 @@ def append_new(table: Table, rows: DataFrame, within: Column | None = None) -> i
 
     ``within`` is a condition that all the rows meet; the rest of the table is then not searched.
     """
-    key = F.struct(*table.spec.key)
+    names = list(table.spec.key)
+    key = F.struct(*names).alias("_key")
     stored = table.read() if within is None else table.read().where(within)
-    keyed = rows.withColumn("_key", key)
     # As in an upsert, a few new rows do not make the whole table shuffle.
-    offered = keyed.select("_key").distinct()
-    seen = stored.select(key.alias("_key")).join(offered, "_key", "left_semi")
-    return table.append(keyed.dropDuplicates(["_key"]).join(seen, "_key", "left_anti"))
+    seen = stored.select(key).join(rows.select(*names).distinct().select(key), "_key", "left_semi")
+    return table.append(rows.dropDuplicates(names).select("*", key).join(seen, "_key", "left_anti"))

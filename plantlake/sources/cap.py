@@ -39,12 +39,18 @@ _INFO = f"""struct<
     area: array<struct<areaDesc: string, polygon: array<string>, circle: array<string>,
         geocode: {_NAMED_VALUES}, altitude: string, ceiling: string>>
 >"""
-_ALERT = f"identifier: string, msgType: string, references: string, info: array<{_INFO}>"
+# Enough of an info block to count it, and enough to list its parameters.
+INFO_LANGUAGE = "struct<language: string>"
+INFO_PARAMETERS = f"struct<language: string, parameter: {_NAMED_VALUES}>"
 
 
-def judge(fetches: DataFrame, min_infos: int = 2) -> DataFrame:
-    """Add each download's ``alert`` and ``reason``. It needs an identifier and enough infos."""
-    document = parse_document(successful_body(), "alert", _ALERT)
+def judge(fetches: DataFrame, info: str = INFO_LANGUAGE, min_infos: int = 2) -> DataFrame:
+    """Add each download's ``alert`` and ``reason``. It needs an identifier and enough infos.
+
+    ``info`` is the part of each info block that is read; Spark does not prune XML by itself.
+    """
+    children = f"identifier: string, msgType: string, references: string, info: array<{info}>"
+    document = parse_document(successful_body(), "alert", children)
     infos = F.coalesce(F.array_size("alert.info"), F.lit(0))
     usable = (F.col("alert.identifier") != "") & (infos >= min_infos)
     return (
@@ -55,9 +61,9 @@ def judge(fetches: DataFrame, min_infos: int = 2) -> DataFrame:
     )
 
 
-def latest_alerts(fetches: DataFrame, *columns: Column) -> DataFrame:
+def latest_alerts(fetches: DataFrame, *columns: Column, info: str = INFO_LANGUAGE) -> DataFrame:
     """Per ``identifier``, columns computed from the ``alert`` of its latest usable download."""
-    usable = judge(fetches.where(succeeded()), min_infos=0).where(F.col("reason").isNull())
+    usable = judge(fetches.where(succeeded()), info, min_infos=0).where(F.col("reason").isNull())
     slim = usable.select("alert.identifier", landing_order().alias("_landed"), *columns)
     return newest(slim, ["identifier"], F.col("_landed")).drop("_landed")
 
@@ -98,7 +104,7 @@ def extract(
         F.col("source_time").alias(SOURCE_TIME),
     )
     reason = F.when(F.col("landed_id").isNull(), "not_fetched").otherwise(F.col("reason"))
-    judged = judge(chosen, min_infos).withColumns({"reason": reason, "wanted": wanted})
+    judged = judge(chosen, _INFO, min_infos).withColumns({"reason": reason, "wanted": wanted})
     return with_parsed(judged, "info", F.struct(*merged)).select(
         *RESPONSE_COLUMNS,
         "source_time",

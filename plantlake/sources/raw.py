@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.lake import Lake
@@ -16,7 +17,7 @@ from plantlake.tables import RAW_ROWS, RawTable
 
 def read_writes(lake: Lake, *sources: RawTable) -> DataFrame:
     """Every write to some raw tables as delivered, with repeats and older versions."""
-    return lake.read(RAW_ROWS).where(reduce(or_, (source.holds_row() for source in sources)))
+    return lake.read(RAW_ROWS).where(_in_any(sources))
 
 
 def read_current(lake: Lake, *sources: RawTable, newer_than: int | None = None) -> DataFrame:
@@ -24,10 +25,10 @@ def read_current(lake: Lake, *sources: RawTable, newer_than: int | None = None)
 
     A key's newest write is past the mark if any is, so the time filter goes into the scan.
     """
-    writes = read_writes(lake, *sources)
-    if newer_than is not None:
-        writes = writes.where(F.col("last_updated_time") > newer_than)
-    return current_rows(writes)
+    if newer_than is None:
+        # Rows that an upsert replaced lose to it here, so they need not be joined away first.
+        return current_rows(lake.table(RAW_ROWS).history().where(_in_any(sources)))
+    return current_rows(read_writes(lake, *sources).where(F.col("last_updated_time") > newer_than))
 
 
 def read_fields(lake: Lake, source: RawTable) -> DataFrame:
@@ -38,3 +39,7 @@ def read_fields(lake: Lake, source: RawTable) -> DataFrame:
 def read_strings(lake: Lake, source: RawTable, **fields: str) -> DataFrame:
     """The current rows with some string fields as columns, given as ``column=field``."""
     return with_strings(read_current(lake, source), **fields)
+
+
+def _in_any(sources: Sequence[RawTable]) -> Column:
+    return reduce(or_, (source.holds_row() for source in sources))

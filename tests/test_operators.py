@@ -67,12 +67,14 @@ def test_problems_and_their_causes(nodes, parents):
     assert_same_rows(structural_problems(nodes).collect(), tree_problems(parents))
 
 
-def test_components_of_a_shuffled_path_a_star_and_random_edges(spark):
+@pytest.mark.parametrize("layout", [{}, MANY_SLICES], ids=["one task", "many tasks"])
+def test_components_of_a_shuffled_path_a_star_and_random_edges(spark, settings, layout):
     draw = random.Random(4)
     path = draw.sample(range(300), 300)
     edges = [*zip(path, path[1:], strict=False), *((499, leaf) for leaf in range(300, 499))]
     edges += [(draw.randrange(500, 700), draw.randrange(700, 900)) for _ in range(200)]
-    found = connected_components(literal_rows(spark, edges * 2, "one int, other int"))
+    with settings(layout):
+        found = connected_components(literal_rows(spark, edges * 2, "one int, other int"))
     assert_same_rows(found.collect(), components([], edges).items())
 
 

@@ -1,6 +1,5 @@
 """Every query with an exact result against its plain Python version and its SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import duckdb
