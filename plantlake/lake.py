@@ -101,6 +101,11 @@ class Table:
         """The latest tag that a merge was given; it is stored in the same step as the changes."""
         return next((commit.tag for commit in reversed(self._commits) if commit.tag), "")
 
+    @property
+    def reads_landed_files(self) -> bool:
+        """Whether the table has landed files that no snapshot has taken the place of."""
+        return bool(self._landed) and all(commit.kind != _SNAPSHOT for commit in self._commits)
+
     def read(self) -> DataFrame:
         """The rows of this version."""
         rows, merged = self._unmerged()

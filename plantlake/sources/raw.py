@@ -26,7 +26,7 @@ def read_current(lake: Lake, *sources: RawTable, newer_than: int | None = None)
     A key's newest write is past the mark if any is, so the time filter goes into the scan.
     """
     if newer_than is None:
-        # Rows that an upsert replaced lose to it here, so they need not be joined away first.
+        # No raw key is ever deleted, and replaced rows lose here without being joined away first.
         return current_rows(lake.table(RAW_ROWS).history().where(_in_any(sources)))
     return current_rows(read_writes(lake, *sources).where(F.col("last_updated_time") > newer_than))
 

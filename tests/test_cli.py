@@ -25,7 +25,8 @@ def test_a_job_changes_the_lake_unless_it_is_a_trial(run, lake, capsys):
     assert run(f"{command} --trial") == 0
     assert lake.read(CLEAN_EVENTS).isEmpty()
     assert run(command) == 0
-    assert run("compact clean_events") == 0
+    assert run("compact clean_events") == 1
+    assert run("compact clean_events --absorb-landed") == 0
     assert capsys.readouterr().out.splitlines()[-2:] == [
         "log-load: Upserted 1 events, 0 of them linked to assets.",
         "clean_events: 1 rows",

@@ -13,6 +13,7 @@ from plantlake.operators.latest import current_rows
 from plantlake.operators.linking import link_one, name_lookup
 from plantlake.operators.merge import plan_upsert
 from plantlake.operators.records import is_accepted
+from plantlake.operators.sequences import with_previous
 from plantlake.sources.files import read_candidates
 from plantlake.sources.raw import read_current, read_strings
 from plantlake.staging import stage
@@ -23,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
 }
 
@@ -89,6 +91,16 @@ def test_a_hot_reference_is_split_when_assets_cannot_be_broadcast(
         assert "skew=true" in plan(counted)
 
 
+def test_the_history_of_a_hot_key_is_shared_among_tasks(spark, settings):
+    rows = spark.range(90_000).selectExpr("string(if(id % 3 = 0, 0, id)) AS key", "id AS time")
+    with settings(AS_IF_LARGE):
+        lagged = with_previous(rows, ["key"], ["time"], ["time"])
+        placed = lagged.withColumn("task", F.spark_partition_id())
+        tasks = placed.groupBy("task").agg(F.count("previous").alias("hot")).collect()
+    assert sum(task.hot for task in tasks) == 29_999
+    assert max(task.hot for task in tasks) < 12_000
+
+
 def test_a_small_upsert_shuffles_only_the_stored_rows_that_it_matches(spark, plan):
     stored = spark.range(10**10).selectExpr("string(id) AS name", "id AS value")
     incoming = stage(spark.range(5).selectExpr("string(id) AS name", "0L AS value")).rows
