@@ -399,4 +399,31 @@ class AwkwardTables:
             rows = tables[name] = list(getattr(self, name)())
             rows += self.random.sample(rows, len(rows) // 8) if name in logs else []
             self.random.shuffle(rows)
+        for name, rows in planted_rows().items():
+            tables[name] += rows
         return tables
+
+
+def planted_rows():
+    """What chance rarely yields: a scrapped subtree with links, and alerts that touch or nest."""
+    root = "synthetic:unassignedEquipmentRoot"
+    alerts = [
+        {
+            "effective": f"2024-01-17T{start:02}:00:00Z",
+            "expires": f"2024-01-17T{end:02}:00:00Z",
+            "area": {"polygon": "-9,-9 -9,9 9,9 9,-9 -9,-9"},
+        }
+        for start, end in ((1, 5), (1, 5), (2, 3), (5, 7), (6, 9), (10, 11), (12, 12), (14, 13))
+    ]
+    return {
+        "assets": [
+            lakes.asset(500, "Unassigned equipment", external_id=root),
+            lakes.asset(501, "scrapped skid", parent_external_id=root),
+            lakes.asset(502, "scrapped pump", parent_external_id="asset:501"),
+        ],
+        "clean_events": [lakes.event(500, "permit:1", asset_ids=[502, None, 502])],
+        "raw_rows": [
+            lakes.raw_row(1000 + n, ("met", "met-alerts-cap-items"), f"storm-{n}", alert, START)
+            for n, alert in enumerate(alerts)
+        ],
+    }
