@@ -15,10 +15,10 @@ from plantlake.operators.latest import write_order
 from plantlake.operators.records import is_accepted, map_records, newest_records
 from plantlake.sinks.quarantine import RepeatedKeyError, quarantine_records
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.sinks.stores import apply_plan
+from plantlake.sinks.stores import apply_plan, replace_part
 from plantlake.sources.raw import read_current, read_fields
-from plantlake.staging import literal_rows, stage
-from plantlake.tables import ASSETS, LABEL_DEFS, RawTable
+from plantlake.staging import literal_rows, stage, together
+from plantlake.tables import ASSETS, HIERARCHY_PROBLEMS, LABEL_DEFS, RawTable
 
 _ASSET_KINDS = (mappings.LOCATION_ASSET, mappings.EQUIPMENT_ASSET, mappings.WORK_CENTER_ASSET)
 
@@ -90,7 +90,8 @@ def sync_hierarchy(
     """Bring the asset store in line with the raw tables by inserts, updates and deletes.
 
     Assets under a missing parent or on a cycle are left as they are stored, and of a repeated id
-    the newest write counts. If ``strict``, either fails the run before anything is changed.
+    the newest write counts. Both are listed in ``hierarchy_problems``; if ``strict``, either fails
+    the run before any asset is changed.
 
     A sync can move a foreign subtree under one of its roots. So that repeating it does not then
     delete that subtree, the store remembers which input its latest write came from.
@@ -107,8 +108,13 @@ def sync_hierarchy(
         unsound, repeated = measures["unsound"], run.metrics["repeated_ids"]
         run.count(assets_rejected=unsound)
         if strict and (unsound or repeated):
+            _list_problems(lake, incoming, plan)
             raise InvalidHierarchyError(f"{repeated} ids repeat; {unsound} assets reach no root.")
-        changes = apply_plan(store, plan, tag=f"{store.version + 1}_{fingerprint}")
+        changes, _ = together(
+            lake.spark,
+            lambda: apply_plan(store, plan, tag=f"{store.version + 1}_{fingerprint}"),
+            lambda: _list_problems(lake, incoming, plan),
+        )
         run.count(**changes)
         message = "Inserted {inserted}, updated {updated} and deleted {deleted} assets."
         return run.finish(plan, sum(changes.values()), message.format(**changes))
@@ -137,6 +143,14 @@ def location_lookup(
     return lookup
 
 
+def _list_problems(lake: Lake, incoming: DataFrame, plan: DataFrame) -> None:
+    repeated = incoming.where(F.col("records") > 1).withColumn("problem", F.lit("duplicate_id"))
+    unsound = plan.where(F.col("action") == REJECTED).withColumn("problem", F.lit("no_root"))
+    columns = ("external_id", "problem", "parent_external_id")
+    table = lake.table(HIERARCHY_PROBLEMS)
+    replace_part(table, table.read(), repeated.select(*columns).union(unsound.select(*columns)))
+
+
 def _map_rows(lake: Lake, *sources: RawTable) -> DataFrame:
     tables = {each.kind: source for each, source in zip(_ASSET_KINDS, sources, strict=True)}
     return map_records(read_current(lake, *sources), _ASSET_KINDS, tables)

@@ -42,7 +42,7 @@ def load_events(
     strict_names: bool = False,
 ) -> JobResult:
     """Turn the current rows of a raw table into events, link them by name and upsert them."""
-    with JobRun(lake, "log-load") as run:
+    with JobRun(lake, f"log-load:{source}") as run:
         data_set_id = resolve_data_set(lake, data_set)
         rows = read_current(lake, source)
         batch = linked_batch(lake, rows, [mapping], (), data_set_id, strict_names)
@@ -62,7 +62,7 @@ def load_events_in_stages(
 
     Metadata is text, so here a reference that was written as a number links too.
     """
-    with JobRun(lake, "staged-log-load") as run:
+    with JobRun(lake, f"staged-log-load:{source}") as run:
         data_set_id = resolve_data_set(lake, data_set)
         events = build_events(read_current(lake, source), [mapping], data_set_id=data_set_id)
         if link:
@@ -79,7 +79,7 @@ def load_events_or_fail(
     data_set: str | None = None,
 ) -> JobResult:
     """Load all rows or none: one bad row fails the run before any event is written."""
-    with JobRun(lake, "fail-fast-log-load") as run:
+    with JobRun(lake, f"fail-fast-log-load:{source}") as run:
         rows, data_set_id = read_current(lake, source), resolve_data_set(lake, data_set)
         rejected = read_records(rows, [mapping]).where(~is_accepted())
         if bad := rejected.select("row_key", "problems").orderBy("row_key").first():
@@ -104,7 +104,7 @@ def load_new_events(
     A long backlog can be cut into writes of ``slice_ms`` of source time each, so that a stopped
     run repeats one slice at most. ``after_write`` is called for each batch once it is stored.
     """
-    with JobRun(lake, "incremental-log-load") as run:
+    with JobRun(lake, f"incremental-log-load:{source}") as run:
         data_set_id = resolve_data_set(lake, data_set)
         lookup = name_lookup(lake.read(ASSETS))
         backlog = read_current(lake, source, newer_than=read_mark(lake, state_key))

@@ -6,6 +6,10 @@ state holds only ids, links and times; use the RocksDB state store once it outgr
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,7 +31,7 @@ TIMELY_FETCHES = TableSpec(
 def start_download_queue(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Queue each pair of guid and link once, however many polls list it."""
     items = listings(read_stream(lake, FEED_POLLS, pace)).select("guid", "link").dropna()
-    return start_appending(lake, items.dropDuplicates(), DOWNLOAD_QUEUE, pace)
+    return start_appending(lake, _each_once(items), DOWNLOAD_QUEUE, pace)
 
 
 def start_fetch_matching(
@@ -38,20 +42,13 @@ def start_fetch_matching(
     The join key includes the period of that length, so the history of a link that is listed again
     and again is spread over many tasks and never searched whole.
     """
+    items = listings(read_stream(lake, FEED_POLLS, pace)).drop("guid")
     listed_in = period_no(F.col("listed_time"), within_ms)
-    listed = (
-        listings(read_stream(lake, FEED_POLLS, pace))
-        .drop("guid")
-        .dropDuplicates(["poll_id", "link"])
-        .withColumn("period", F.explode(F.array(listed_in, listed_in + 1)))
-    )
-    fetched = (
-        read_stream(lake, CAP_FETCHES, pace)
-        .where(succeeded())
-        .select("fetch_id", F.col("url").alias("link"), "fetched_time")
-        .dropDuplicates(["fetch_id"])
-        .withColumn("period", period_no(F.col("fetched_time"), within_ms))
-    )
+    listed = _each_once(items).withColumn("period", F.explode(F.array(listed_in, listed_in + 1)))
+
+    downloads = read_stream(lake, CAP_FETCHES, pace).where(succeeded())
+    fetched = _each_once(downloads.selectExpr("fetch_id", "url AS link", "fetched_time"))
+    fetched = fetched.withColumn("period", period_no(F.col("fetched_time"), within_ms))
     matches = (
         listed.join(fetched, ["link", "period"])
         .withColumn("delay_ms", F.col("fetched_time") - F.col("listed_time"))
@@ -59,3 +56,17 @@ def start_fetch_matching(
         .select("poll_id", "fetch_id", "link", "listed_time", "delay_ms")
     )
     return start_appending(lake, matches, TIMELY_FETCHES, pace)
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stream.
+
+    A stream shuffles every copy to the task that has its state, so each task drops its own first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()

@@ -37,6 +37,9 @@ class RawTable(NamedTuple):
     db: str
     table: str
 
+    def __str__(self) -> str:
+        return f"{self.db}/{self.table}"
+
     def holds_row(self) -> Column:
         """Whether a raw row belongs to this table."""
         return (F.col("raw_db") == self.db) & (F.col("raw_table") == self.table)
@@ -165,3 +168,9 @@ LOOKUP_CONFLICTS = TableSpec(
     "lookup_name string, lookup_key string, holders bigint",
     ("lookup_name", "lookup_key", "holders"),
 )
+HIERARCHY_PROBLEMS = TableSpec(
+    "hierarchy_problems",
+    "external_id string, problem string, parent_external_id string",
+    ("external_id", "problem"),
+    mutable=True,
+)

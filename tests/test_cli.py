@@ -28,7 +28,7 @@ def test_a_job_changes_the_lake_unless_it_is_a_trial(run, lake, capsys):
     assert run("compact clean_events") == 1
     assert run("compact clean_events --absorb-landed") == 0
     assert capsys.readouterr().out.splitlines()[-2:] == [
-        "log-load: Upserted 1 events, 0 of them linked to assets.",
+        "log-load:site/good: Upserted 1 events, 0 of them linked to assets.",
         "clean_events: 1 rows",
     ]
 

@@ -357,13 +357,18 @@ class TestAssets:
         assert stored.keys() == {"A", "stranded", "elsewhere"} | new
         assert (stored["A"].asset_id, stored["A"].data_set_id) == (1, 5)
         assert len({stored[name].asset_id for name in new if stored[name].asset_id > 2**40}) == 3
+        assert rows_of(lake, tables.HIERARCHY_PROBLEMS, "external_id") == [("sap.floc:C",)]
 
-    @pytest.mark.parametrize("second", [location(2, "A"), location(2, "B", "B")])
-    def test_a_strict_sync_refuses_an_invalid_hierarchy(self, lake_of, second):
+    @pytest.mark.parametrize(
+        ("second", "problem"),
+        [(location(2, "A"), "duplicate_id"), (location(2, "B", "B"), "no_root")],
+    )
+    def test_a_strict_sync_refuses_an_invalid_hierarchy(self, lake_of, second, problem):
         lake = lake_of(raw_rows=[location(1, "A"), second])
         with pytest.raises(hierarchy.InvalidHierarchyError):
             hierarchy.sync_hierarchy(lake, strict=True)
         assert lake.read(tables.ASSETS).isEmpty()
+        assert rows_of(lake, tables.HIERARCHY_PROBLEMS, "problem") == [(problem,)]
 
     def test_a_subtree_that_a_sync_adopts_stays_until_the_input_changes(self, lake_of, tmp_path):
         lake = lake_of(
