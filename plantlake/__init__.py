@@ -1,6 +1,13 @@
 """Spark jobs that turn landed plant and weather data into linked assets, events and files."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from plantlake.lake import Lake
 from plantlake.session import build_session
 
 __all__ = ["Lake", "build_session"]
+
+# Tasks carry the functions that they run, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,6 +24,11 @@ class Folders:
         path = self._path(location)
         return path.getFileSystem(self._configuration), path
 
+    def uri(self, location: str) -> str:
+        """The location in full, with the file system that Spark would take it to be on."""
+        system, path = self._locate(location)
+        return system.makeQualified(path).toUri().toString()
+
     def exists(self, location: str) -> bool:
         """Whether there is a file or folder."""
         system, path = self._locate(location)

@@ -13,17 +13,14 @@ from plantlake.operators.joins import lookup_join
 from plantlake.operators.trees import climb
 from plantlake.staging import stage
 
-# A task simplifies this many edges at a time, however large its partition is.
-_EDGES_IN_MEMORY = 1_000_000
 
-
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_in_memory: int = 1_000_000) -> DataFrame:
     """Label each ``node`` that has a neighbour with ``component``, the least node connected to it.
 
     ``edges`` has the columns ``one`` and ``other``. In every pass each task first simplifies its
-    own edges. Then each node hooks on to its least neighbour and the resulting trees shrink to
-    their roots. The number of nodes at least halves every two passes, and no step gathers the
-    neighbours of a node.
+    own edges, ``edges_in_memory`` at a time. Then each node hooks on to its least neighbour and the
+    resulting trees shrink to their roots. The number of nodes at least halves every two passes,
+    until one more simplification can finish the rest. No step gathers the neighbours of a node.
     """
     labels = None
     while True:
@@ -32,40 +29,48 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other"))
             .distinct()
         )
-        edges, measures = stage(_as_stars(distinct_edges))
-        if not measures["rows"]:
-            return edges.toDF("node", "component") if labels is None else labels
+        edges, measures = stage(_as_stars(distinct_edges, edges_in_memory))
+        is_last = measures["rows"] < edges_in_memory
+        if is_last:
+            stars = stage(_as_stars(edges.coalesce(1), edges_in_memory)).rows
+            roots = stars.selectExpr("stack(2, one, other, other, other) AS (node, top)").distinct()
+        else:
+            ends = edges.selectExpr("stack(2, one, other, other, null) AS (node, parent)")
+            roots = climb(ends.groupBy("node").agg(F.min("parent").alias("parent")))
 
-        ends = edges.selectExpr("stack(2, one, other, other, null) AS (node, parent)")
-        roots = climb(ends.groupBy("node").agg(F.min("parent").alias("parent")))
-        edges = _relabel(_relabel(edges, "one", roots), "other", roots)
         if labels is None:
             labels = roots.select("node", F.col("top").alias("component"))
         else:
             labels = _relabel(labels, "component", roots).select("node", "component")
+        if is_last:
+            return labels
+        edges = _relabel(_relabel(edges, "one", roots), "other", roots)
+
 
+def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Edges with the same components: from each node to the least that it is connected to."""
+    nodes, numbers = np.unique(np.concatenate([one, other]), return_inverse=True)
+    pairs, least = numbers.reshape(2, -1), np.arange(len(nodes))
+    while (pairs[0] != pairs[1]).any():
+        np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
+        while (least != least[least]).any():
+            least = least[least]
+        pairs = least[pairs]
+    linked = least != np.arange(len(nodes))
+    return nodes[linked], nodes[least[linked]]
 
-def _as_stars(edges: DataFrame) -> DataFrame:
-    """Edges with the same components: from each node to the least that its task connects it to."""
 
+def _as_stars(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(batches)
-        ends = np.concatenate([column.to_numpy() for column in table.columns])
-        nodes, numbers = np.unique(ends, return_inverse=True)
-        pairs, least = numbers.reshape(2, -1), np.arange(len(nodes))
-        while (pairs[0] != pairs[1]).any():
-            np.minimum.at(least, pairs.max(axis=0), pairs.min(axis=0))
-            while (least != least[least]).any():
-                least = least[least]
-            pairs = least[pairs]
-        linked = least != np.arange(len(nodes))
-        return pa.record_batch([nodes[linked], nodes[least[linked]]], schema=table.schema)
+        ends = spanning_stars(*(column.to_numpy() for column in table.columns))
+        return pa.record_batch(list(ends), schema=table.schema)
 
     def simplify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
         for batch in batches:
             held.append(batch)
-            if sum(map(len, held)) >= _EDGES_IN_MEMORY:
+            if sum(map(len, held)) >= edges_in_memory:
                 yield stars(held)
                 held = []
         if held:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -29,14 +30,16 @@ class Staged(NamedTuple):
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends."""
+    """A new folder under ``spark.checkpoint.dir``, kept until its scope or the application ends.
+
+    Only a session on a single machine may do without that setting.
+    """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="plantlake-"))
-        root = context.getCheckpointDir()
+        root = Path(tempfile.gettempdir()).as_uri()
     folders = Folders(spark)
     folder = folders.make_temporary(root, "plantlake-")
     if cleanup := _scope_cleanup.get():
@@ -78,6 +81,21 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
     return Staged(spark.read.schema(rows.schema).parquet(folder), measured)
 
 
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what a computation of many steps returns, and free the disk that those steps took."""
+    folder = scratch_folder(spark)
+    with scratch_scope():
+        rows = compute()
+        write_measured(rows, folder)
+    release_shuffles(spark)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark drop the shuffle files of finished actions now, not at its next periodic sweep."""
+    spark._jvm.System.gc()
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
