@@ -1,9 +1,12 @@
 """A text classifier on supervised subword embeddings (Joulin et al., 2017).
 
-Every word and each of its character n-grams is hashed to a learned vector. A document is the mean
-of its vectors, and a softmax layer turns that into class probabilities. It is trained by stochastic
-gradient descent on a bounded sample. For scoring, the output layer is folded into the vectors, so
-tasks get a table of fixed size with one logit per bucket and class, and nothing is shuffled.
+Every word, pair of words and character n-gram of a word is hashed to a learned vector. A document
+is the mean of its vectors, and a softmax layer turns that into class probabilities. A mean cannot
+see that a text repeats itself, so each word adds one more vector, for how long ago it last came up.
+
+Training is stochastic gradient descent on a bounded sample. For scoring, the output layer is folded
+into the vectors, so tasks get a table of fixed size with one logit per bucket and class, and
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -18,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.llm.arrays import bounds_of, members
+from plantlake.llm.arrays import bounds_of, members, mix
 from plantlake.llm.words import Words, text_blocks, texts_of, window_hashes
 from plantlake.staging import literal_rows
 
@@ -38,8 +41,8 @@ class Training:
     buckets: int = 1 << 19
     dimensions: int = 16
     char_ngrams: tuple[int, ...] = (2, 3, 4)
-    learning_rate: float = 1.0
-    updates: int = 30_000
+    learning_rate: float = 4.0
+    updates: int = 20_000
     max_examples: int = 10_000
     max_bytes: int = 24 << 20
     seed: int = 0
@@ -112,45 +115,70 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
 
 
 class _Features:
-    """The buckets of a block of texts, worked out once per distinct word."""
+    """The buckets of a block of texts. Those of a word's spelling are found once per distinct word.
+
+    Each kind of feature is a pair of the buckets and the bounds of each word or text among them.
+    """
 
     def __init__(self, texts: pa.Array, char_ngrams: tuple[int, ...], buckets: int) -> None:
         words = Words(texts)
         numbered = words.strings().dictionary_encode()
         distinct = numbered.dictionary
         self._words, self._bounds = numbered.indices.to_numpy(), words.bounds
+        self._texts = members(np.diff(words.bounds))[0]
 
         # Spaces around a word let its n-grams tell a prefix or suffix from the middle.
         framed = pc.binary_join_element_wise("", distinct, "", " ")
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(framed)], framed), "")[0].as_py()
         characters = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
-        frames = bounds_of(pc.utf8_length(framed).to_numpy())
-        kinds = [(Words(distinct).hashes(), np.arange(len(distinct) + 1))]
-        kinds += [window_hashes(characters, frames, width) for width in char_ngrams]
-        self._kinds = [(((hashes >> 32) * buckets >> 32).astype(np.int32), at) for hashes, at in kinds]
+        frames, hashes = bounds_of(pc.utf8_length(framed).to_numpy()), Words(distinct).hashes()
+        of_words = [(hashes, np.arange(len(distinct) + 1))]
+        of_words += [window_hashes(characters, frames, width) for width in char_ngrams]
+        of_texts = [
+            window_hashes(mix(hashes)[self._words], words.bounds, 2),
+            (mix(self._recency() + 1), words.bounds),
+        ]
+        self._of_words, self._of_texts = (
+            [(((found >> 32) * buckets >> 32).astype(np.int32), bounds) for found, bounds in kinds]
+            for kinds in (of_words, of_texts)
+        )
+
+    def _recency(self) -> np.ndarray:
+        """For each word, the binary digits of the distance to its last use in the text, or 0."""
+        places = np.sort(self._words.astype(np.int64) << 32 | np.arange(len(self._words)))
+        gaps, places = np.diff(places), places & 0xFFFFFFFF
+        earlier, later = places[:-1], places[1:]
+        recurs = (gaps == later - earlier) & (self._texts[earlier] == self._texts[later])
+        digits = np.zeros(len(places), np.uint64)
+        digits[later[recurs]] = np.frexp(gaps[recurs])[1]
+        return digits
 
     def means(self, tables: np.ndarray) -> np.ndarray:
         """Per text and table, the mean of the table's entries over the text's features."""
-        text, texts = members(np.diff(self._bounds))[0], len(self._bounds) - 1
 
-        def per_text(per_word: np.ndarray) -> np.ndarray:
-            return np.bincount(text, per_word[self._words], texts)
+        def sums(kinds: list, table: np.ndarray | None) -> np.ndarray:
+            if table is None:
+                return sum(np.diff(bounds) for _, bounds in kinds)
+            totals = ((np.cumsum(table[found], dtype=float), bounds) for found, bounds in kinds)
+            return sum(np.diff(np.append(0, total)[bounds]) for total, bounds in totals)
+
+        def per_text(table: np.ndarray | None) -> np.ndarray:
+            spelling = sums(self._of_words, table)[self._words]
+            own = sums(self._of_texts, table)
+            return own + np.bincount(self._texts, spelling, len(own))
 
-        per_word = 0
-        for bucket, bounds in self._kinds:
-            word = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            per_word += np.array([np.bincount(word, row[bucket], len(bounds) - 1) for row in tables], float)
-        sums = np.column_stack([per_text(row) for row in per_word]) + tables[:, _END_BUCKET]
-        return sums / (per_text(sum(np.diff(bounds) for _, bounds in self._kinds)) + 1)[:, None]
+        totals = np.column_stack([per_text(table) for table in tables]) + tables[:, _END_BUCKET]
+        return totals / (per_text(None) + 1)[:, None]
 
     def counts(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each text's distinct buckets, and how often it has each."""
-        for start, stop in pairwise(self._bounds):
-            words, found = self._words[start:stop], [np.array([_END_BUCKET], np.int32)]
-            for bucket, bounds in self._kinds:
+        for text, (start, stop) in enumerate(pairwise(self._bounds)):
+            words, parts = self._words[start:stop], [np.array([_END_BUCKET], np.int32)]
+            parts += [found[bounds[text] : bounds[text + 1]] for found, bounds in self._of_texts]
+            for found, bounds in self._of_words:
                 word, step = members(bounds[words + 1] - bounds[words])
-                found.append(bucket[bounds[words][word] + step])
-            buckets, counts = np.unique(np.concatenate(found), return_counts=True)
+                parts.append(found[bounds[words][word] + step])
+            buckets, counts = np.unique(np.concatenate(parts), return_counts=True)
             yield buckets, counts.astype(np.min_scalar_type(counts.max()))
 
 
