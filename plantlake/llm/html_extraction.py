@@ -69,7 +69,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.45) -> DataFrame:
 def main_text(html: str, threshold: float = 0.45) -> str:
     """The article of one page."""
     elements, blocks = read_blocks(html)
-    blocks = _without_furniture(elements, blocks)
+    blocks = [block for block in _without_furniture(elements, blocks) if not _is_link(block)]
     path_of, paths = _aggregate(elements, blocks)
     text = _smooth(paths, {path: path.ratio(path.chars) for path in paths})
     marks = _smooth(paths, {path: path.ratio(path.marks) for path in paths})
@@ -109,18 +109,17 @@ class _Path:
         return total / len(self.containers) * min(self.length / self.blocks / _PROSE_CHARS, 1)
 
 
+def _is_link(block: Block) -> bool:
+    """Whether the block's path really ends in a link, so that it must not count with its siblings."""
+    return block.element.tag != "h1" and 3 * block.link_chars > 2 * len(block.text)
+
+
 def _subtree_sums(elements: list[Element], own: Counter) -> Counter:
     for element in reversed(elements[1:]):
         own[element.parent] += own[element]
     return own
 
 
-def _ancestors(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
 def _prose_beneath(elements: list[Element], blocks: list[Block]) -> Counter:
     own = Counter()
     for block in blocks:
