@@ -26,7 +26,7 @@ _POINTS_AT_ONCE = 1 << 20
 def signatures(
     bag: np.ndarray, element: np.ndarray, weight: np.ndarray, bags: int, slots: int
 ) -> np.ndarray:
-    """A row of ``slots`` numbers for each bag, given each distinct element's bag, hash and weight."""
+    """A row of ``slots`` numbers per bag, given each distinct element's bag, hash and weight."""
     entry, branch = members(np.frexp(weight - 1)[1] + 1)
     below = (1 << branch) >> 1
     levels = np.maximum(below, 1)

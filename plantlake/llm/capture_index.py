@@ -50,7 +50,8 @@ def url_key(url: str) -> str:
     if not parts:
         return url.lower()
     host = ",".join(reversed(parts["host"].strip(".").split(".")))
-    port = "" if parts["port"] in (None, "", _DEFAULT_PORTS[parts["scheme"]]) else f":{parts['port']}"
+    is_default = parts["port"] in (None, "", _DEFAULT_PORTS[parts["scheme"]])
+    port = "" if is_default else f":{parts['port']}"
     query = "?" + "&".join(sorted(parts["query"].split("&"))) if parts["query"] else ""
     return f"{host}{port}){parts['path'] or '/'}{query}"
 
@@ -58,12 +59,12 @@ def url_key(url: str) -> str:
 def index_captures(archives: DataFrame, run_length: int = 50_000) -> DataFrame:
     """A row for each response and revisit in the files that the column ``archive`` names by URI.
 
-    ``rank`` counts from 0 in the order of ``url_key``, ``timestamp`` and ``page_id``, with the place
-    of storage breaking ties, so an address's history has consecutive ranks. ``archive``, ``offset``
-    and ``length`` locate the record. ``payload_bytes`` and ``payload_digest`` are measured on what
-    was read. A revisit takes the size from its response, whose page it ``refers_to``; both are null
-    if that is in none of the archives. Null and repeated names are ignored. A task holds about
-    ``run_length`` captures.
+    ``rank`` counts from 0 in the order of ``url_key``, ``timestamp`` and ``page_id``, with the
+    place of storage breaking ties, so an address's history has consecutive ranks. ``archive``,
+    ``offset`` and ``length`` locate the record. ``payload_bytes`` and ``payload_digest`` are
+    measured on what was read. A revisit takes the size from its response, whose page it
+    ``refers_to``; both are null if that is in none of the archives. Null and repeated names are
+    ignored. A task holds about ``run_length`` captures.
     """
     spark = archives.sparkSession
     runs, measures = stage(_sorted_runs(archives, run_length))
@@ -89,7 +90,9 @@ def index_captures(archives: DataFrame, run_length: int = 50_000) -> DataFrame:
         .agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("payload_bytes"))
     )
     is_revisit = F.col("record_type") == REVISIT
-    revisits = lookup_join(ranked.where(is_revisit).drop("payload_bytes"), responses, "refers_to_record")
+    revisits = lookup_join(
+        ranked.where(is_revisit).drop("payload_bytes"), responses, "refers_to_record"
+    )
     return revisits.unionByName(ranked.where(~is_revisit), allowMissingColumns=True).select(
         *("rank", "url_key", "timestamp", "page_id", "url", "record_type", "refers_to"),
         *("payload_bytes", "payload_digest", "archive", "offset", "length"),
@@ -150,7 +153,7 @@ def _captures(archive: str) -> Iterator[dict]:
 
 
 def _merge_range(captures: pa.Table) -> pa.Table:
-    """The captures in order, with ``place`` counted anew. The shuffle may have mixed up the runs."""
+    """The captures in order, with ``place`` counted anew. The shuffle may have mixed the runs."""
     captures = captures.sort_by([("run", "ascending"), ("place", "ascending")])
     keys = captures["sort_key"].to_pylist()
     runs = [

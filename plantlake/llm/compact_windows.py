@@ -15,7 +15,7 @@ import numpy as np
 from plantlake.llm.arrays import GOLDEN, members, mix, run_bounds
 
 _LOW_HALF = 2**32 - 1
-# Equal hashes are ordered by a scrambled position, which keeps the trees of repetitive text shallow.
+# Equal hashes are ordered by a scrambled position, which keeps trees of repetitive text shallow.
 _SCRAMBLE = 0x9E3779B1
 _UNSCRAMBLE = pow(_SCRAMBLE, -1, 2**32)
 
@@ -36,7 +36,7 @@ class Windows(NamedTuple):
 def wide_nodes(
     priorities: np.ndarray, bounds: np.ndarray, span: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``left``, ``centre`` and exclusive ``right`` of the nodes that cover at least ``span`` tokens.
+    """``left``, ``centre`` and exclusive ``right`` of nodes that cover ``span`` tokens or more.
 
     The trees of all texts are built together, from the roots down, a level at a time.
     """
@@ -57,7 +57,7 @@ def wide_nodes(
 
 
 def token_priorities(tokens: np.ndarray, bounds: np.ndarray, lanes: int):
-    """For each of ``lanes`` hash functions, the tokens' hashes with their places as tie-breakers."""
+    """For each of ``lanes`` hash functions, the tokens' hashes, with places to break ties."""
     places = members(np.diff(bounds))[1].view(np.uint64) * _SCRAMBLE & _LOW_HALF
     for multiplier in mix(np.arange(1, lanes + 1, dtype=np.uint64) * GOLDEN) | 1:
         yield tokens * multiplier & (_LOW_HALF << 32) | places

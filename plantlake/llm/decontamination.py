@@ -41,9 +41,9 @@ _SIEVE_BITS = 24
 class Decontamination:
     """What counts as a leak.
 
-    Matching windows must cover ``min_tokens`` of an item, or ``min_share`` of a shorter one. An item
-    shorter than a window must match as a whole, and one shorter than ``min_item_tokens`` is too
-    common a phrase to match at all. ``part_bytes`` of benchmark text are broadcast at a time.
+    Matching windows must cover ``min_tokens`` of an item, or ``min_share`` of a shorter one. An
+    item shorter than a window must match as a whole, and one shorter than ``min_item_tokens`` is
+    too common a phrase to match at all. ``part_bytes`` of benchmark text are broadcast at a time.
     """
 
     window: int = 8
@@ -153,11 +153,11 @@ class _Windows:
         return (hashes >> 67 - _SIEVE_BITS).view(np.int64), 1 << (hashes.astype(np.uint8) & 7)
 
     def probe(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The starts of the texts' windows that are here, and for each the range of its partners."""
+        """The starts of the texts' windows that are here, each with its range of partners."""
         hashes, bounds = self._hashes_of(tokens)
         byte, bit = self._sieve_bits(hashes)
         likely = np.flatnonzero(self._sieve[byte] & bit)
-        low, high = (np.searchsorted(self._hashes, hashes[likely], end) for end in ("left", "right"))
+        low, high = (self._hashes.searchsorted(hashes[likely], end) for end in ("left", "right"))
         text, found = np.searchsorted(bounds, likely, "right") - 1, high > low
         return (likely - bounds[text] + tokens.bounds[text])[found], low[found], high[found]
 

@@ -61,7 +61,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.45) -> DataFrame:
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([main_text(html.as_py() or "", threshold) for html in batch], pa.string())
+            yield pa.array(
+                [main_text(html.as_py() or "", threshold) for html in batch], pa.string()
+            )
 
     return pages.select("page_id", "url", extract(F.col("html").cast("string")).alias("text"))
 
@@ -110,7 +112,7 @@ class _Path:
 
 
 def _is_link(block: Block) -> bool:
-    """Whether the block's path really ends in a link, so that it must not count with its siblings."""
+    """Whether the block's path really ends in a link, and so is not that of its siblings."""
     return block.element.tag != "h1" and 3 * block.link_chars > 2 * len(block.text)
 
 
@@ -188,7 +190,8 @@ def _aggregate(
         if not sizes[element]:
             continue
         outer = box_of[element.parent]
-        is_part = element.tag in _TEXT_PARTS or outer.tag == "article" or element.tag == "section" and not element.label
+        is_chapter = element.tag == "section" and not element.label
+        is_part = is_chapter or element.tag in _TEXT_PARTS or outer.tag == "article"
         is_box = element.tag in ("article", "main") or sizes[element] > 1 and not is_part
         # Nameless boxes may be anything, so each has a path of its own.
         step = path_of[element.parent], element.tag, element.label or is_box and element
@@ -218,5 +221,6 @@ def _smooth(paths: list[_Path], ratios: dict[_Path, float]) -> dict[_Path, float
         else:
             gathered[path.parent] += gathered[path]
     for path in paths[1:]:
-        gathered[path] = max(gathered[path], gathered[path.parent] * (_INWARD if path.is_box else 1))
+        inherited = gathered[path.parent] * (_INWARD if path.is_box else 1)
+        gathered[path] = max(gathered[path], inherited)
     return gathered

@@ -74,10 +74,10 @@ def _broken_rules(node: Column) -> Column:
     allowed = F.coalesce(
         rules["type"].try_cast("array<string>"), F.array(rules["type"].try_cast("string"))
     )
-    is_whole = F.coalesce(number == F.rint(number), F.lit(False))
+    is_integer = (number == F.rint(number)).eqNullSafe(True) & F.array_contains(allowed, "integer")
     choices = F.transform(rules["enum"].try_cast(_ARRAY), lambda choice: F.to_json(choice))
     broken = {
-        "type": ~(F.array_contains(allowed, kind) | is_whole & F.array_contains(allowed, "integer")),
+        "type": ~F.array_contains(allowed, kind) & ~is_integer,
         "enum": ~F.array_contains(choices, F.to_json(value)),
         "const": F.to_json(rules["const"]) != F.to_json(value),
         "minimum": number < limit("minimum"),
@@ -99,7 +99,9 @@ def _broken_rules(node: Column) -> Column:
         return F.transform(_or_empty(members), lambda name: F.concat(prefix, name))
 
     own = [F.when(test, F.concat(F.lit(f"{keyword}:"), path)) for keyword, test in broken.items()]
-    listed = F.concat(F.array(*own), *(about_members(*entry) for entry in offending_members.items()))
+    listed = F.concat(
+        F.array(*own), *(about_members(*entry) for entry in offending_members.items())
+    )
     return F.array_compact(listed)
 
 

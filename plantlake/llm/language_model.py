@@ -108,7 +108,7 @@ def _encode_block(block: pa.RecordBatch) -> pa.RecordBatch:
 
 
 class _Block:
-    """An encoded block: its ``tokens``, and the ``starts`` and ``sizes`` of its texts among them."""
+    """An encoded block: its ``tokens``, and the ``starts`` and ``sizes`` of its texts."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch, index: int = 0) -> None:
         self._hashes = unpack_table(rows["words"][index].as_py())[0]
@@ -132,7 +132,7 @@ class _Block:
 
 
 def _count_tables(blocks: DataFrame, length: int) -> DataFrame:
-    """Each block's n-grams with their training counts, which are 0 where only held-out texts ask."""
+    """Each block's n-grams with their training counts; 0 where only held-out texts have them."""
     if length == 1:
         return blocks.select("block", F.col("words").alias("table"))
 

@@ -53,7 +53,7 @@ class NearDedup:
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearDedup = NearDedup()) -> DataFrame:
-    """One row per ``doc_id`` with its ``class_id``, the least id in its class, and ``is_duplicate``.
+    """Per ``doc_id`` its ``class_id``, the least id in its class, and whether it ``is_duplicate``.
 
     Reads ``doc_id`` and ``text``. Two documents are linked if they have the same words, or if their
     bags of shingles reach the threshold; case is ignored. A class is everything that links connect.

@@ -61,11 +61,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, window: int =
 
 
 def pack_pieces(pieces: DataFrame, window: int = 4096, shard_tokens: int = 1 << 24) -> DataFrame:
-    """Add each piece's ``sequence_id``, its ``offset`` there and the sequence's ``sequence_tokens``.
+    """Add each piece's ``sequence_id``, its ``offset`` there and the ``sequence_tokens`` in all.
 
-    Reads ``length``, ``doc_id`` and ``start``, which break ties, and carries all other columns along;
-    columns with the added names are replaced. Sequence ids are unique but not consecutive. The
-    result does not depend on how the input is partitioned.
+    Reads ``length``, ``doc_id`` and ``start``, which break ties, and carries all other columns
+    along; columns with the added names are replaced. Sequence ids are unique but not consecutive.
+    The result does not depend on how the input is partitioned.
     """
     places = StructType.fromDDL(_PLACES)
     pieces, measures = stage(
@@ -95,7 +95,9 @@ def pack_pieces(pieces: DataFrame, window: int = 4096, shard_tokens: int = 1 <<
         draw.alias("draw"),
         F.pmod(draw, shards).alias("shard"),
     )
-    placed = dealt.groupBy("shard").applyInArrow(place, StructType([dealt.schema["piece"], *places]))
+    placed = dealt.groupBy("shard").applyInArrow(
+        place, StructType([dealt.schema["piece"], *places])
+    )
     return placed.select("piece.*", *places.names)
 
 

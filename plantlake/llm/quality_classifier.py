@@ -58,7 +58,7 @@ class SubwordClassifier:
     biases: np.ndarray
 
     def predict(self, docs: DataFrame) -> DataFrame:
-        """For each row ``doc_id`` and the ``probabilities`` of the classes, from its ``text`` alone.
+        """For each row ``doc_id`` and the ``probabilities`` of the classes, from its ``text``.
 
         Empty and null texts get the same, defined result. Repeated rows and null ids pass through.
         """
@@ -69,7 +69,9 @@ class SubwordClassifier:
             for block in text_blocks(batches, 2 << 20):
                 features = _Features(block["text"], char_ngrams, logits.value.shape[1])
                 scores = _softmax(features.means(logits.value) + biases)
-                rows = pa.ListArray.from_arrays(np.arange(len(block) + 1) * len(biases), scores.ravel())
+                rows = pa.ListArray.from_arrays(
+                    np.arange(len(block) + 1) * len(biases), scores.ravel()
+                )
                 yield pa.record_batch({"doc_id": block["doc_id"], "probabilities": rows})
 
         return texts_of(docs).mapInArrow(score, "doc_id long, probabilities array<double>")
@@ -80,9 +82,9 @@ def train_classifier(
 ) -> SubwordClassifier:
     """Learn the ``label`` of each ``doc_id`` in ``labels``, a class from 0 on, from its ``text``.
 
-    Labels that are null, out of range, contradictory or without a document are ignored, and repeated
-    rows count once. Without any example all classes are equally likely. The result does not depend
-    on the order or partitioning of the input.
+    Labels that are null, out of range, contradictory or without a document are ignored, and
+    repeated rows count once. Without any example all classes are equally likely. The result does
+    not depend on the order or partitioning of the input.
     """
     sample = _sample(docs, labels, training)
     examples = [

@@ -22,7 +22,8 @@ from plantlake.staging import stage
 _WORD = r"[^\x20\x09-\x0D]+"
 # Letters with at most a leading capital, perhaps hyphenated, quoted or followed by a mark.
 _PLAIN_WORD = (
-    r"""^["'(\[«„“‘¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}]*+(?:['’-]\p{L}++)*+["')\]»“”’]?[.,;:!?]?["')»“”]?$"""
+    r"""^["'(\[«„“‘¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}]*+(?:['’-]\p{L}++)*+"""
+    r"""["')\]»“”’]?[.,;:!?]?["')»“”]?$"""
 )
 _SENTENCE_END = r"""[.!?](?<=[\p{Ll}\p{Lo}\p{N}"')»”].)["')»“”]?(?!\S)"""
 _FINISHED_LINE = r"""[.!?…。"'»“”)]\s*+$"""
@@ -183,4 +184,5 @@ def _words_in_repeated_triples(hashes: Column) -> Column:
         return F.when(has_repeats, once(F.sort_array(placed), covered)).otherwise(0)
 
     thirds = F.slice(hashes, 3, F.size(hashes))
-    return once(F.transform(thirds, lambda last, at: F.xxhash64(hashes[at], hashes[at + 1], last)), count)
+    triples = F.transform(thirds, lambda last, at: F.xxhash64(hashes[at], hashes[at + 1], last))
+    return once(triples, count)

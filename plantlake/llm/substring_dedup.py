@@ -72,16 +72,18 @@ def repeated_passages(docs: DataFrame, settings: SubstringDedup = SubstringDedup
 
     Reads ``doc_id`` and ``text``. A run of ``min_words`` words is cut if its shingles reach the
     threshold against an equally long run in a document with a lower id, and its first and last
-    shingle are found there too. Case is ignored. So the first occurrence stays, as do repeats within
-    one document. Each span has ``first_word`` (from 0), ``n_words`` and a ``source_id`` that its
-    start was found in.
+    shingle are found there too. Case is ignored. So the first occurrence stays, as do repeats
+    within one document. Each span has ``first_word`` (from 0), ``n_words`` and a ``source_id`` that
+    its start was found in.
 
     What remains keeps its spelling and spacing; a null text stays null. Rows that share an id are
     not compared with each other, and rows without an id pass unchanged.
     """
     cut = _with_cuts(docs.select("doc_id", "text"), settings)
     removed = F.aggregate("cut.spans", F.lit(0).cast("long"), lambda n, span: n + span["n_words"])
-    return cut.select("doc_id", _remaining().alias("text"), removed.alias("removed_words"), "cut.spans")
+    return cut.select(
+        "doc_id", _remaining().alias("text"), removed.alias("removed_words"), "cut.spans"
+    )
 
 
 def cut_repeated_passages(
@@ -207,7 +209,8 @@ def _trace_block(block: dict[str, bytes], origins: Columns, settings: SubstringD
 
     split = (present & (votes < present.sum(axis=1, keepdims=True))).any(axis=1)
     joined, present = joined[split], present[split]
-    names = mix(mix(source_id.view(np.uint64) * GOLDEN + lane.view(np.uint64)) + source_centre.view(np.uint64))
+    source_place = (source_centre * settings.hashes + lane).view(np.uint64)
+    names = mix(mix(source_id.view(np.uint64) + GOLDEN) + source_place)
     anchor = joined.max(axis=1)
     undecided = pa.table(
         [
@@ -231,7 +234,9 @@ def _quotes(leads: DataFrame, texts: DataFrame, settings: SubstringDedup) -> Dat
     asked = leads.withColumns(
         {"start": start - start % _QUOTE_STEP, "stop": stop + F.pmod(-stop, _QUOTE_STEP)}
     )
-    wanted = asked.groupBy("source_id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    wanted = asked.groupBy("source_id").agg(
+        F.collect_set(F.struct("start", "stop")).alias("ranges")
+    )
     words = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start"))
     passages = (
         texts.withColumnRenamed("doc_id", "source_id")
@@ -258,7 +263,7 @@ def _cuts(block: pa.RecordBatch, settings: SubstringDedup) -> list[dict]:
         theirs = quoted[quote_bounds[index] : quote_bounds[index + 1]][skipped - faces[index] :]
         starts = skipped + _similar_starts(mine, theirs, settings)
         runs = run_bounds(starts - np.arange(len(starts)))
-        for first, last in zip(starts[runs[:-1]].tolist(), starts[runs[1:] - 1].tolist(), strict=True):
+        for first, last in starts[np.column_stack([runs[:-1], runs[1:] - 1])].tolist():
             found[row].append((first, source_ids[index], last + settings.min_words))
     return [
         _cut(text.as_py(), stretches) if stretches else {"text": None, "spans": []}
@@ -275,7 +280,8 @@ def _similar_starts(mine: np.ndarray, theirs: np.ndarray, settings: SubstringDed
     in_place = mine == theirs[:length]
     known = np.sort(theirs)
     copied = known[np.minimum(np.searchsorted(known, mine), len(known) - 1)] == mine
-    similar = copied[: length - span + 1] & copied[span - 1 :] & (window_sums(copied, span) >= needed)
+    ends_copied = copied[: length - span + 1] & copied[span - 1 :]
+    similar = ends_copied & (window_sums(copied, span) >= needed)
     # The overlap lies between the shingles that match in place and those that match anywhere.
     for start in np.flatnonzero(similar & (window_sums(in_place, span) < needed)):
         one, other = (Counter(side[start : start + span].tolist()) for side in (mine, theirs))

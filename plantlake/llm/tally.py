@@ -135,7 +135,7 @@ def _tally(tables: DataFrame, blocks: int, scopes: int, reduce: Reducer, fan_in:
 
 
 class _Merged:
-    """The parcels of one range: their distinct ``keys``, all their ``values``, and whose those are."""
+    """The parcels of one range: their distinct ``keys``, and all ``values`` with key ``ranks``."""
 
     def __init__(self, parcels: pa.Table) -> None:
         tables = [unpack_table(table.as_py()) for table in parcels["table"]]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -32,11 +33,8 @@ _SHORT_UNITS = """
     inch inches foot feet percent yen mm cm m km mg g kg ml l ft lb lbs oz mph sec min h hr hrs
     % ° $ € £ ¥ ₹
 """.split()
-_UNITS = _SHORT_UNITS + [
-    unit + plural
-    for unit in _OTHER_UNITS + [prefix + base for prefix in _METRIC_PREFIXES for base in _METRIC_UNITS]
-    for plural in ("", "s")
-]
+_SINGULARS = _OTHER_UNITS + [prefix + unit for prefix in _METRIC_PREFIXES for unit in _METRIC_UNITS]
+_UNITS = _SHORT_UNITS + _SINGULARS + [f"{unit}s" for unit in _SINGULARS]
 # English words that have a capital only because they open a sentence.
 _SENTENCE_OPENERS = """
     a after all an and are as at before but by calculate can compute did do does each every find for
@@ -44,12 +42,12 @@ _SENTENCE_OPENERS = """
     where which while who why with
 """.split()
 
-_ASCII_MARKS = bytes(code for code in range(128) if not chr(code).isalnum() and chr(code) not in "$%_")
+_ASCII_MARKS = re.sub(rb"[\w$%]", b"", bytes(range(128)))
 _MARKS_TO_SPACES = bytes.maketrans(_ASCII_MARKS, b" " * len(_ASCII_MARKS))
 
 
 class Tokens(NamedTuple):
-    """Each token's ``kind`` and the hash of its ``value`` in lower case, with each text's bounds."""
+    """Each token's ``kind`` and the hash of its ``value`` in lower case, and text ``bounds``."""
 
     kind: np.ndarray
     value: np.ndarray

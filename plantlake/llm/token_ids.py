@@ -50,7 +50,8 @@ class Encoder:
         if self._by_word:
             words = Words(texts)
             numbered = words.strings().dictionary_encode()
-            parts, bounds = self._encode_words(numbered.dictionary).take(numbered.indices), words.bounds
+            parts = self._encode_words(numbered.dictionary).take(numbered.indices)
+            bounds = words.bounds
         else:
             parts = pa.array(self._encode_each(texts.to_pylist()), pa.binary())
             bounds = np.arange(len(texts) + 1)

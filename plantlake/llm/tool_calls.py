@@ -26,8 +26,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     """One row per message, call and result, in an order in which nothing precedes what it needs.
 
     ``messages`` has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (a list of ``id``,
-    ``name`` and ``arguments`` as JSON text) and ``tool_call_id``, which makes a message a result, as
-    does the role ``tool``. ``tools`` has each tool's ``name`` and its ``parameters``, a JSON Schema.
+    ``name`` and ``arguments`` as JSON text) and ``tool_call_id``, which makes a message a result,
+    as does the role ``tool``. ``tools`` has each tool's ``name`` and its ``parameters``, a JSON
+    Schema.
 
     Returns ``conv_id``, ``position`` (from 0), ``turn``, ``kind``, ``call_id``, ``tool``,
     ``problems`` and ``json``, which is compact, has sorted keys and omits nulls. Messages go by
@@ -40,9 +41,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     * of a result: ``orphan_result`` and ``duplicate_result``, which stay at their own turn, and
       ``result_before_call``.
 
-    Repeated rows count once. Null turns come last, and messages of one turn are ordered by a hash of
-    their content. Rows without ``conv_id`` form one conversation. Of several schemas for one tool the
-    greatest text is used, and a null schema allows any object.
+    Repeated rows count once. Null turns come last, and messages of one turn are ordered by a hash
+    of their content. Rows without ``conv_id`` form one conversation. Of several schemas for one
+    tool the greatest text is used, and a null schema allows any object.
     """
     events = stage(_events(messages)).rows
     is_call, is_result = F.col("kind") == _CALL, F.col("kind") == _RESULT
@@ -88,15 +89,12 @@ def _events(messages: DataFrame) -> DataFrame:
         level, uses = F.col("levels")[index], F.col("references")[index]
         return F.struct(call.alias("call"), level.alias("level"), uses.alias("references"))
 
+    content = F.to_json(F.struct("turn", "role", "text", "tool_call_id", "calls"))
     ordered = distinct.withColumns(
-        {
-            "digest": F.xxhash64(F.to_json(F.struct("turn", "role", "text", "tool_call_id", "calls"))),
-            "references": F.transform("calls", references),
-        }
+        {"digest": F.xxhash64(content), "references": F.transform("calls", references)}
     ).withColumn("levels", F.explode(F.array(_levels(F.col("calls.id"), F.col("references")))))
-    steps = ordered.select(
-        "*", F.posexplode(F.concat(F.array(F.lit(None)), F.transform("calls", step))).alias("index", "step")
-    )
+    message_then_calls = F.concat(F.array(F.lit(None)), F.transform("calls", step))
+    steps = ordered.select("*", F.posexplode(message_then_calls).alias("index", "step"))
     is_call = F.col("index") > 0
     is_result = F.col("tool_call_id").isNotNull() | (F.col("role") == "tool")
     level = F.when(is_call, F.coalesce("step.level", F.size("calls"))).otherwise(-1)
@@ -122,10 +120,9 @@ def _levels(ids: Column, references: Column) -> Column:
 
     def next_pass(levels: Column, number: Column) -> Column:
         def release(waiting: Column) -> Column:
+            is_free = F.transform(references, lambda uses: ~F.arrays_overlap(uses, waiting))
             return F.zip_with(
-                levels,
-                references,
-                lambda level, uses: F.coalesce(level, F.when(~F.arrays_overlap(uses, waiting), number)),
+                levels, is_free, lambda old, free: F.coalesce(old, F.when(free, number))
             )
 
         waiting = F.filter(ids, lambda name, index: levels[index].isNull() & name.isNotNull())

@@ -52,23 +52,25 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     archive_bytes: int = 128 << 20,
 ) -> DataFrame:
-    """Write a record for each row's ``page_id``, ``url`` and ``html``; return ``archive``, ``records``.
+    """Write a record for each row's ``page_id``, ``url`` and ``html``.
 
     The payload is the html in UTF-8, or empty for null. Of equal payloads of at least
-    ``min_revisit_bytes``, the largest ``page_id`` is stored as a response and the others revisit it.
-    Rows that tie for it are all responses, and a null id is the smallest. A row without an address
-    gets ``urn:page:<id>``, and one without a time the start of 1970.
+    ``min_revisit_bytes``, the largest ``page_id`` is stored as a response and the others revisit
+    it. Rows that tie for it are all responses, and a null id is the smallest. A row without an
+    address gets ``urn:page:<id>``, and one without a time the start of 1970.
 
     An archive appears by a rename, under a name made from its content, so a task that runs again
-    writes the same file or, if its rows have changed order, one more. The returned list names
-    exactly the archives that count.
+    writes the same file or, if its rows have changed order, one more. The result has each
+    ``archive`` that counts, with its number of ``records``.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     seconds = F.coalesce(F.unix_seconds(F.lit(captured_at).cast("timestamp")), F.lit(0))
     url = F.coalesce(F.nullif("url", F.lit("")), F.format_string("urn:page:%s", "page_id"))
     page_id = F.col("page_id").cast("long").alias("page_id")
     page = F.struct(page_id, url.alias("url"), seconds.alias("time"))
-    rows = pages.select(page.alias("page"), payload.alias("payload"), F.sha1(payload).alias("digest"))
+    rows = pages.select(
+        page.alias("page"), payload.alias("payload"), F.sha1(payload).alias("digest")
+    )
     originals = (
         rows.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("digest")
@@ -85,14 +87,16 @@ def write_archives(
             for row in batch[start : start + 64].to_pylist()
         )
         for first in records:
-            yield pa.RecordBatch.from_pylist([_write_archive(location, first, records, archive_bytes)])
+            yield pa.RecordBatch.from_pylist(
+                [_write_archive(location, first, records, archive_bytes)]
+            )
 
     decided = lookup_join(rows, stage(originals.drop("copies")).rows, "digest")
     return stage(decided.mapInArrow(write, "archive string, records long")).rows
 
 
 def read_records(archive: str) -> Iterator[tuple[int, int, Record]]:
-    """The offset, stored length and content of each record. A cut or corrupt archive is an error."""
+    """The offset, stored length and content of each record. A damaged archive is an error."""
     system, path = FileSystem.from_uri(archive)
     with system.open_input_stream(path, compression=None, buffer_size=_READ_BYTES) as stream:
         offset, unread = 0, b""

@@ -76,8 +76,12 @@ def test_odd_rows_on_both_sides(spark):
     long, short_item = Writer(3).words(200_000), "name the largest ocean"
     items = [(1, ORIGINAL), (1, ORIGINAL), (2, None), (3, ""), (4, "yes or no"), (None, short_item)]
     clean = [(1, None), (2, ""), (3, "yes or no"), (3, "yes or no"), (4, long), (None, "fine")]
-    leaking = [(3, ORIGINAL), (5, f"{long} {ORIGINAL}"), (None, ORIGINAL), (6, f"Now {short_item}.")]
-    docs = with_clashing_columns(table(spark, clean + leaking), "item_id", "key", "row", "text_hash")
+    leaking = [
+        (3, ORIGINAL), (5, f"{long} {ORIGINAL}"), (None, ORIGINAL), (6, f"Now {short_item}.")
+    ]
+    docs = with_clashing_columns(
+        table(spark, clean + leaking), "item_id", "key", "row", "text_hash"
+    )
     benchmark = table(spark, items, ITEMS)
 
     kept = drop_contaminated(docs, benchmark)

@@ -14,9 +14,13 @@ def prose(sentences):
 
 # All of these pages are made up.
 BLOCKS = ["The headline", prose(5), "A subheading", prose(4), "one", "two", prose(1), "Short."]
-BODY = "<p>{1}</p><h2>{2}</h2><p>{3}<ul><li>{4}<li>{5}</ul><blockquote><p>{6}</blockquote><p>{7}</p>"
+BODY = (
+    "<p>{1}</p><h2>{2}</h2><p>{3}<ul><li>{4}<li>{5}</ul><blockquote><p>{6}</blockquote><p>{7}</p>"
+)
 TITLE, TEXT = f"<h1>{BLOCKS[0]}</h1>", BODY.format(*BLOCKS)
-MENU = "<ul>" + "".join(f'<li><a href="/{n}">{writer.words(2)}</a></li>' for n in range(12)) + "</ul>"
+MENU = "<ul>" + "".join(
+    f'<li><a href="/{n}">{writer.words(2)}</a></li>' for n in range(12)
+) + "</ul>"
 REMARKS = "".join(f'<div class="k7"><h4>Reader {n}</h4><p>{prose(5)}</p></div>' for n in range(9))
 TEASERS = f"<h3>More</h3><p>{prose(2)}</p><p>{prose(2)}</p>"
 LAYOUTS = {
@@ -24,7 +28,8 @@ LAYOUTS = {
         <header>{TITLE}<p>By somebody</p></header>{TEXT}<footer>{prose(1)}</footer></article>
         <section id="comments">{REMARKS}</section></main><aside>{TEASERS}</aside>""",
     "named": f"""<div class="topMenu">{MENU}</div><div class="cookie-bar">{prose(3)}</div>
-        <div class="post">{TITLE}<div class="entry">{TEXT}<div class="ad">{prose(2)}</div></div></div>
+        <div class="post">{TITLE}<div class="entry">{TEXT}
+        <div class="ad">{prose(2)}</div></div></div>
         <div class="comment-list">{REMARKS}</div><div id="sidebar">{TEASERS}</div>""",
     "opaque": f"""<div class="k1">{MENU}</div><div class="k2"><p>{prose(2)}</p></div>
         <div class="k3"><div class="k4">{TITLE}{TEXT}</div><div class="k5">{TEASERS}</div></div>
@@ -33,7 +38,8 @@ LAYOUTS = {
         <div>{prose(1)}</div>""",
     "table": f"""<table><tr><td>{MENU}<td>{TITLE}{TEXT}<td>{TEASERS}<tr><td>{prose(1)}</table>""",
     "wrapped": f"""<form><div class="has-sidebar"><div>{TITLE}{TEXT}<form><p>{prose(2)}</p></form>
-        <p hidden>{prose(2)}</p><div style="display: none"><div>x</div>y</div></div></div></form>""",
+        <p hidden>{prose(2)}</p>
+        <div style="display: none"><div>x</div>y</div></div></div></form>""",
     "lines": f"""<div>{MENU}</div><div>{TITLE}{"<br><br>".join(BLOCKS[1:])}</div><p>{prose(1)}""",
     "boxed": f"""<div class="story">{TITLE}{"".join(f"<div><p>{b}</p></div>" for b in BLOCKS[1:])}
         </div><div class="k5">{TEASERS}</div>""",

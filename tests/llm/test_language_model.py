@@ -48,7 +48,9 @@ def test_the_automaton_gives_the_scores_of_the_formula(spark, order, block_bytes
     texts += [None, "", "Unseen ÉTÉ été", "UNSEEN words here", texts[9], texts[9]]
     rows = [*enumerate(texts), (7, texts[7]), (None, texts[8])]
     docs = with_clashing_columns(table(spark, rows), "score", "held_out", "block", "tokens")
-    found = score_documents(docs, F.col("doc_id") % 3 == 0, order, block_bytes=block_bytes).collect()
+    found = score_documents(
+        docs, F.col("doc_id") % 3 == 0, order, block_bytes=block_bytes
+    ).collect()
 
     model = PlainModel([text for doc_id, text in rows if doc_id and doc_id % 3], order)
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)

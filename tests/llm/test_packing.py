@@ -40,7 +40,9 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name):
     pieces += ["'s", "'LL", "Word", "<|endoftext|>", "<|ENDOFTEXT|>"]
     chance = random.Random(1)
     texts = ["".join(chance.choices(pieces, k=size % 40)) for size in range(2000)]
-    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    encodings = Tokenizer.from_file(tokenizer_file(name)).encode_batch(
+        texts, add_special_tokens=False
+    )
     encoder = Encoder(tokenizer_file(name))
     for _ in ("unseen", "cached"):
         ids, bounds = encoder.encode(pa.array(texts))
@@ -62,7 +64,9 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, shard_tokens)
     expected = Counter()
     for doc_id, text in rows:
         ids = (*tokenizer.encode(text or "", add_special_tokens=False).ids, 2)
-        expected.update((doc_id, at, len(ids), ids[at : at + 256]) for at in range(0, len(ids), 256))
+        expected.update(
+            (doc_id, at, len(ids), ids[at : at + 256]) for at in range(0, len(ids), 256)
+        )
     found, used = Counter(), Counter()
     for piece in pieces:
         ids = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :][: piece.length]

@@ -22,10 +22,16 @@ TEXTS = {
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(doc_id, text, None, "web", text and len(text) or None) for doc_id, text in TEXTS.items()]
-    docs = with_clashing_columns(table(spark, rows * 2, DOCUMENTS), "row", "kept", "class_id", "cut")
+    rows = [
+        (doc_id, text, None, "web", text and len(text) or None) for doc_id, text in TEXTS.items()
+    ]
+    docs = with_clashing_columns(
+        table(spark, rows * 2, DOCUMENTS), "row", "kept", "class_id", "cut"
+    )
     docs.write.parquet(f"{folder}/documents.parquet")
-    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    table(spark, [(1, ITEM)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 

@@ -64,10 +64,14 @@ def junk(writer):
 def test_junk_goes_and_prose_stays_whatever_their_shares(spark, batches_of_junk):
     writer = Writer(3)
     refrain = writer.prose(1)
-    song = "\n".join(line for _ in range(4) for line in (" ".join(writer.prose(9).split()), refrain))
+    song = "\n".join(
+        line for _ in range(4) for line in (" ".join(writer.prose(9).split()), refrain)
+    )
     good = [song, *(writer.prose(7 + size) for size in range(60))]
     bad = [text for _ in range(batches_of_junk) for text in junk(writer)]
-    verdicts = judge_quality(table(spark, enumerate(good + bad))).verdicts.orderBy("doc_id").collect()
+    verdicts = judge_quality(
+        table(spark, enumerate(good + bad))
+    ).verdicts.orderBy("doc_id").collect()
     assert [row.kept for row in verdicts] == [True] * len(good) + [False] * len(bad)
     assert not any(row.base_failed for row in verdicts)
     assert verdicts[0].objections == ["duplicate_lines"]

@@ -124,7 +124,9 @@ def test_a_passage_made_of_phrases_from_many_earlier_documents_is_found(spark):
 
 def test_odd_rows_and_the_spacing_around_a_cut(spark):
     writer = Writer(4, vocabulary=100_000)
-    passage, own, long, chant = writer.words(60), writer.words(60), writer.words(60_000), "ha " * 9000
+    passage, own, long, chant = writer.words(60), writer.words(60), writer.words(
+        60_000
+    ), "ha " * 9000
     rows = [
         *[(-7, passage), (-7, passage), (None, passage), (1, None), (2, "")],
         *[(3, f" {passage}\nstays  here"), (4, f"stays {passage}\nhere\n"), (5, f"{own} {own}")],

@@ -55,7 +55,9 @@ def test_violations_name_keyword_and_path(spark):
     cases = {
         '{"city": "Oslo", "days": 2.0, "unit": 1, "stops": [{"at": 1.5}]}': [],
         '{"city": "Oslo", "days": null}': [],
-        '{"days": 0, "more": 1}': ["additionalProperties:$.more", "minimum:$.days", "required:$.city"],
+        '{"days": 0, "more": 1}': [
+            "additionalProperties:$.more", "minimum:$.days", "required:$.city"
+        ],
         '{"city": 5, "days": "5", "unit": "1"}': ["enum:$.unit", "type:$.city", "type:$.days"],
         '{"city": "O", "days": 9.5}': ["maximum:$.days", "minLength:$.city", "type:$.days"],
         '{"city": null, "stops": {}}': ["type:$.city", "type:$.stops"],
@@ -66,7 +68,9 @@ def test_violations_name_keyword_and_path(spark):
         ],
         "[]": ["type:$"],
     }
-    rows = table(spark, [(text, json.dumps(SCHEMA)) for text in cases], "text string, schema string")
+    rows = table(
+        spark, [(text, json.dumps(SCHEMA)) for text in cases], "text string, schema string"
+    )
     found = rows.select("text", violations(F.parse_json("text"), F.col("schema")))
     assert dict(found.collect()) == cases
 
@@ -87,10 +91,14 @@ def test_calls_follow_what_they_need_and_results_follow_their_calls(spark):
 
 
 def test_equal_calls_are_written_alike(spark):
-    spellings = '{"b": [1.50, {"y": 1, "x": "\\u00e9"}], "a": null}', '{"a":null,"b":[1.5,{"x":"é","y":1}]}'
+    spellings = (
+        '{"b": [1.50, {"y": 1, "x": "\\u00e9"}], "a": null}', '{"a":null,"b":[1.5,{"x":"é","y":1}]}'
+    )
     messages = [calls(0, ("k", "free", text), conv_id=n) for n, text in enumerate(spellings)]
     lines = linked(spark, [*messages, says(1, 'a "b"\n'), answers(2, "k")])
-    call = '{"arguments":' + spellings[1] + ',"id":"k","name":"free","role":"assistant","type":"call"}'
+    call = (
+        '{"arguments":' + spellings[1] + ',"id":"k","name":"free","role":"assistant","type":"call"}'
+    )
     assert [line.json for line in lines] == [
         *['{"role":"assistant","type":"message"}', call] * 2,
         '{"content":"at 2","id":"k","name":"free","role":"tool","type":"result"}',

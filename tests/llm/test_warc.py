@@ -57,7 +57,9 @@ def test_payloads_come_back_and_only_large_copies_are_revisits(spark, tmp_path):
 
     for capture, (page_id, _, html, kind, original) in zip(index, expected, strict=True):
         payload = (html or "").encode()
-        assert (capture.page_id, capture.record_type, capture.refers_to) == (page_id, kind, original)
+        assert (capture.page_id, capture.record_type, capture.refers_to) == (
+            page_id, kind, original
+        )
         assert capture.payload_bytes == len(payload)
         assert capture.payload_digest == hashlib.sha1(payload).hexdigest()
         stored = fetch_record(capture.archive, capture.offset, capture.length).payload
