@@ -42,7 +42,7 @@ def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that give away an item of the table ``benchmark``. All others pass as they are."""
+    """Drop the rows that give away an item of the table ``benchmark``; all others pass."""
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
