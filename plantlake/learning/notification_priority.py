@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake import mappings
@@ -15,6 +14,7 @@ from plantlake.functions.text import ascii_upper, or_empty, tokens
 from plantlake.lake import Lake
 from plantlake.learning.split import TRAIN_BEFORE, is_training
 from plantlake.operators.columns import with_strings
+from plantlake.operators.joins import lookup_join
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sources.raw import read_current
 from plantlake.staging import stage
@@ -41,16 +41,11 @@ def predict_priorities(
         labels = [int(label) for label in PRIORITIES if counts[label]]
         commonest = max(labels, key=lambda label: counts[str(label)], default=DEFAULT_PRIORITY)
 
-        unseen, predicted = examples.where(~training), F.lit(commonest)
-        if len(labels) > 1:
-            indexed = examples.withColumn("label", F.array_position(F.lit(labels), known) - 1.0)
-            words = CountVectorizer(inputCol="terms", outputCol="features", binary=True)
-            model = Pipeline(stages=[words, NaiveBayes()]).fit(indexed.where(training))
-            unseen = model.transform(unseen)
-            predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-
+        likeliest = _naive_bayes(examples, {label: counts[str(label)] for label in labels})
+        predicted = F.coalesce("likeliest", F.lit(commonest)).alias("predicted_priority")
+        unseen = examples.where(~training).join(likeliest, "row_key", "left")
         predictions, measures = stage(
-            unseen.select("row_key", "known_priority", predicted.alias("predicted_priority")),
+            unseen.select("row_key", "known_priority", predicted),
             held_back_labels=F.count(known),
             held_back_accuracy=F.avg((known == F.col("predicted_priority")).cast("int")),
             baseline_accuracy=F.avg((known == commonest).cast("int")),
@@ -61,6 +56,31 @@ def predict_priorities(
         return run.finish(predictions, total, message.format(**run.metrics))
 
 
+def _naive_bayes(examples: DataFrame, sizes: Mapping[int, int]) -> DataFrame:
+    """The ``likeliest`` priority of each ``row_key`` to be predicted that has a known term.
+
+    ``sizes`` counts the training examples of each priority. The model is a table with a row for
+    every term, so the vocabulary may be of any size.
+    """
+    if len(sizes) < 2:
+        return examples.selectExpr("row_key", "known_priority AS likeliest").limit(0)
+    uses = examples.withColumn("term", F.explode(F.array_distinct("terms")))
+    seen = {label: f"uses_{label}" for label in sizes}
+    counts = (F.count_if(F.col("known_priority") == label).alias(seen[label]) for label in sizes)
+    terms, totals = stage(
+        uses.where("training").groupBy("term").agg(*counts),
+        **{name: F.sum(name) for name in seen.values()},
+    )
+
+    def score(label: int) -> Column:
+        share = (F.col(seen[label]) + 1) / (totals[seen[label]] + totals["rows"])
+        total = math.log(sizes[label]) + F.sum(F.log(share))
+        return F.struct(total.alias("score"), F.lit(label).alias("label"))
+
+    scored = lookup_join(uses.where("NOT training"), terms, "term", "inner").groupBy("row_key")
+    return scored.agg(F.greatest(*map(score, sizes))["label"].alias("likeliest"))
+
+
 def _examples(notifications: DataFrame, train_before: datetime) -> DataFrame:
     rows = with_strings(
         notifications, text="NotificationText", kind="NotificationType", priority="MaintPriority"

@@ -10,7 +10,7 @@ import sys
 from datetime import datetime
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +24,8 @@ from plantlake.sources.operations import read_operations
 from plantlake.staging import stage
 from plantlake.tables import RawTable
 
-# Few enough weights for Spark to solve the regression exactly in one pass over the examples.
-_VOCABULARY_SIZE = 2000
+# Every term is hashed to one of this many weights, so none is left out however rare it is.
+_TERM_WEIGHTS = 1 << 16
 _RIDGE_PENALTY = 0.01
 
 
@@ -60,11 +60,9 @@ def predict_hours(
 
 
 def _pipeline() -> Pipeline:
-    words = CountVectorizer(
-        inputCol="terms", outputCol="present", vocabSize=_VOCABULARY_SIZE, binary=True
-    )
+    words = HashingTF(inputCol="terms", outputCol="present", numFeatures=_TERM_WEIGHTS, binary=True)
     features = VectorAssembler(inputCols=["present", "log_planned"], outputCol="features")
-    ridge = LinearRegression(solver="normal", regParam=_RIDGE_PENALTY)
+    ridge = LinearRegression(solver="l-bfgs", regParam=_RIDGE_PENALTY, tol=1e-4)
     return Pipeline(stages=[words, features, ridge])
 
 
