@@ -21,8 +21,6 @@ _CHARSET = "ISO-8859-1"
 _STREAM_START = r"\bstream\r?\n"
 _OBJECT = rf"(?s)(?<!\d)\d++\s++\d++\s++obj\b.*?(?:{_STREAM_START}.*?(?:endstream|\z)|endobj|\z)"
 _REFERENCE = r"(\d+)\s+\d+\s+R\b"
-# A stream that unpacks to more than this is treated as damaged.
-_MAX_UNPACKED_BYTES = 256 * 1024 * 1024
 
 
 def count_pages(files: DataFrame) -> DataFrame:
@@ -111,9 +109,7 @@ def _unpack(object_stream: Column) -> Column:
         try:
             head, content = re.split(_STREAM_START, text, maxsplit=1)
             if "/FlateDecode" in head:
-                inflater = zlib.decompressobj()
-                content = inflater.decompress(content.encode(_CHARSET), _MAX_UNPACKED_BYTES)
-                content = content.decode(_CHARSET) if inflater.eof else ""
+                content = zlib.decompress(content.encode(_CHARSET)).decode(_CHARSET)
             first = int(re.findall(r"/First\s+(\d+)", head)[0])
             index = [int(number) for number in content[:first].split()]
         except (zlib.error, ValueError, IndexError):
