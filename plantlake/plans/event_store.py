@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake import mappings
@@ -75,8 +75,7 @@ def data_set_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_fault_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each asset, how many notifications it has had and the times between them.
 
-    The median is read from the asset's distinct gaps. They add up to at most its time span, so
-    even a century of notifications has fewer than three million of them.
+    The median is read from a running count over the asset's distinct gaps, which many tasks share.
     """
     lake = Lake(spark, data_dir)
     starts = (
@@ -103,13 +102,10 @@ def asset_fault_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     # An asset's first event has a null gap, which sorts first and gets rank 0.
-    by_asset = Window.partitionBy("asset_id")
-    ranked = histogram.withColumns(
-        {
-            "last_rank": F.sum("times").over(by_asset.orderBy("gap")) - 1,
-            "gaps": F.sum("times").over(by_asset) - 1,
-        }
-    )
+    histogram = stage(histogram).rows
+    totals = histogram.groupBy("asset_id").agg((F.sum("times") - 1).alias("gaps"))
+    counted = with_running_totals(histogram, ["asset_id"], ["gap"], so_far="times")
+    ranked = lookup_join(counted, totals, "asset_id").withColumn("last_rank", F.col("so_far") - 1)
     lower_middle = F.min(F.when(2 * F.col("last_rank") >= F.col("gaps"), F.col("gap")))
     upper_middle = F.min(F.when(2 * F.col("last_rank") > F.col("gaps"), F.col("gap")))
     summary = ranked.groupBy("asset_id").agg(

@@ -13,6 +13,7 @@ from plantlake.operators.assets import as_nodes, leftovers, stored_nodes, with_l
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.linking import each_link, has_any_label
 from plantlake.operators.merge import DELETE
+from plantlake.operators.subtrees import subtree_totals
 from plantlake.operators.trees import ROOT, climb, structural_problems
 from plantlake.plans.flat import flat
 from plantlake.staging import stage
@@ -102,36 +103,28 @@ def subtree_event_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     work there does not depend on how many events an asset has.
     """
     lake = Lake(spark, data_dir)
-    lines = _lines_of_descent(lake.read(ASSETS))
-    summary = ("link_set", "events", "latest_start")
-    link_sets = (
-        lake.read(CLEAN_EVENTS)
-        .groupBy(F.sort_array(F.array_distinct("asset_ids")).alias("linked"))
-        .agg(
-            F.min("event_id").alias("link_set"),
-            F.count(F.lit(1)).alias("events"),
-            F.max("start_time").alias("latest_start"),
-        )
-        .select(*summary, F.explode("linked").alias("asset_id"))
+    assets = stage(stored_nodes(lake.read(ASSETS), "asset_id")).rows
+    parents = assets.selectExpr("node AS parent", "asset_id AS parent_id")
+    nodes = lookup_join(assets, parents, "parent").selectExpr(
+        "asset_id AS node", "parent_id AS parent"
     )
-    counts = (
-        lookup_join(link_sets, lines, "asset_id", "inner")
-        .select(*summary, F.posexplode("line").alias("distance", "asset_id"))
-        .groupBy("asset_id", *summary)
-        .agg(F.min("distance").alias("distance"))
-        .groupBy("asset_id")
-        .agg(
-            F.sum(F.when(F.col("distance") == 0, F.col("events"))).alias("own_events"),
-            F.sum("events").alias("subtree_events"),
-            F.max("latest_start").alias("latest_start"),
+    link_sets = stage(
+        lake.read(CLEAN_EVENTS)
+        .groupBy(F.sort_array(F.array_distinct(F.array_compact("asset_ids"))).alias("members"))
+        .agg(F.count(F.lit(1)).alias("weight"), F.max("start_time").alias("peak"))
+    ).rows
+    own = link_sets.select(F.explode("members").alias("node"), "weight").groupBy("node")
+    return (
+        subtree_totals(nodes, link_sets)
+        .join(own.agg(F.sum("weight").alias("own")), "node", "left")
+        .selectExpr(
+            "node AS asset_id",
+            "size AS subtree_assets",
+            "nvl(own, 0) AS own_events",
+            "weight AS subtree_events",
+            "peak AS latest_start",
         )
     )
-    sizes = (
-        lines.select(F.explode("line").alias("asset_id"))
-        .groupBy("asset_id")
-        .agg(F.count(F.lit(1)).alias("subtree_assets"))
-    )
-    return sizes.join(counts, "asset_id", "left").fillna(0, ["own_events", "subtree_events"])
 
 
 def inherited_work_center(spark: SparkSession, data_dir: str) -> DataFrame:
