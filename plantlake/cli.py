@@ -45,6 +45,7 @@ JOBS = (
     extract.extract_feed,
     extract.extract_alerts,
     extract.recover_alerts,
+    extract.extract_documents,
     extract.screen_responses,
     raw_store.copy_table,
     raw_store.write_snapshot,
@@ -63,6 +64,7 @@ JOBS = (
     weather.load_alerts,
     weather.load_places,
     weather.link_alerts_by_area,
+    weather.publish_features,
     event_store.delete_events,
     event_store.relink_events,
     diagrams.publish_diagrams,
@@ -151,11 +153,8 @@ def _run_query(query: Callable, lake: Lake, output: str | None, **options: Any)
         rows.show(truncate=60)
 
 
-def _compact(lake: Lake, table: str, absorb_landed: bool) -> None:
-    opened = lake.table(TABLES[table])
-    if opened.reads_landed_files and not absorb_landed:
-        raise ValueError(f"Files landing in {table} would no longer be read; see --absorb-landed.")
-    print(f"{table}: {opened.compact()} rows")
+def _compact(lake: Lake, table: str) -> None:
+    print(f"{table}: {lake.table(TABLES[table]).compact()} rows")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -190,9 +189,6 @@ def _parser() -> argparse.ArgumentParser:
             _add_options(command, function)
     compact = groups.add_parser("compact", help="fold a table's writes into one", parents=[common])
     compact.add_argument("table", choices=sorted(TABLES))
-    compact.add_argument(
-        "--absorb-landed", action="store_true", help="confirm that no more files will land in it"
-    )
     compact.set_defaults(command=_compact)
     return parser
 

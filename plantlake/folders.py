@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -39,16 +40,32 @@ class Folders:
         system, path = self._locate(location)
         return system.isDirectory(path)
 
-    def glob_descending(self, pattern: str) -> Iterator[str]:
-        """The names of the paths that match a pattern, from last to first."""
+    def matches_any(self, pattern: str) -> bool:
+        """Whether a file or folder matches the pattern."""
         system, path = self._locate(pattern)
-        found = system.globStatus(path) or ()
-        return (found[index].getPath().getName() for index in reversed(range(len(found))))
+        return bool(system.globStatus(path))
+
+    def files(self, folder: str) -> Iterator[str]:
+        """The files in a folder and beneath it, by their paths from there."""
+        system, path = self._locate(folder)
+        for entry in system.listStatus(path):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                yield from (f"{name}/{file}" for file in self.files(f"{folder}/{name}"))
+            else:
+                yield name
+
+    def read_text(self, location: str) -> str:
+        """The content of a file."""
+        system, path = self._locate(location)
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
 
-    def touch(self, location: str) -> None:
-        """Make a new, empty file."""
+    def write_text(self, location: str, text: str) -> None:
+        """Make a new file."""
         system, path = self._locate(location)
-        system.create(path, False).close()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
 
     def make_temporary(self, parent: str, prefix: str) -> str:
         """Make a folder with a new name. Unless published, it is gone when the application ends."""

@@ -37,3 +37,27 @@ def contains(ring: Column, latitude: Column, longitude: Column) -> Column:
         return straddles & (longitude < meets_at)
 
     return F.size(F.filter(ring, crossed)) % 2 == 1
+
+
+def is_on_earth(positions: Column) -> Column:
+    """Whether all latitudes and longitudes are within their limits."""
+    return F.forall(
+        positions, lambda at: at["latitude"].between(-90, 90) & at["longitude"].between(-180, 180)
+    )
+
+
+def describe_shape(positions: Column) -> dict[str, Column]:
+    """The type, well-known text, size and bounding box of a single position or a ring."""
+    is_point = F.size(positions) == 1
+    pairs = F.transform(positions, lambda at: F.concat_ws(" ", at["longitude"], at["latitude"]))
+    pattern = F.when(is_point, "POINT (%s)").otherwise("POLYGON ((%s))")
+    return {
+        "geometry_type": F.when(is_point, "POINT").otherwise("POLYGON"),
+        "geometry": F.printf(pattern, F.concat_ws(", ", pairs)),
+        "position_count": F.size(positions),
+        **{
+            f"{name}_{axis}": extreme(positions[axis])
+            for axis in ("longitude", "latitude")
+            for name, extreme in (("min", F.array_min), ("max", F.array_max))
+        },
+    }

@@ -31,6 +31,8 @@ _NEXT_SCALAR = rf'\G((?:[^"\d-]+|(?<!:)"{_CONTENT}"\s*:)*+)(?:"({_CONTENT})"|({_
 _NEXT_MARKED = rf'\G((?:[^"]+|(?<!:)"{_CONTENT}":)*+)(?:(")\|({_CONTENT}")|"([^"|]+)\|")'
 _ESCAPE_OR_RUN = r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]+"
 _FIELDS = "map<string, string>"
+_END = "_end_of_text"
+_CLOSING_OBJECT = f'{{"{_END}":"{_END}"}}'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -43,11 +45,11 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse_whole(text: Column, data_type: str) -> Column:
+def _parse_whole(text: Column, data_type: str, closing: str) -> Column:
     # from_json ignores whatever follows the first value, so the text is read as the first of two
-    # array elements.
+    # array elements. The second one has a string without a mark, which the text cannot imitate.
     marked = F.regexp_replace(text, _NEXT_SCALAR, f'$1"$3{_MARK}$2"')
-    pair = F.concat(F.lit("["), marked, F.lit(",null]"))
+    pair = F.concat(F.lit("["), marked, F.lit(f",{closing}]"))
     return F.from_json(pair, f"array<{data_type}>", _STRICT)
 
 
@@ -64,34 +66,47 @@ def _last_of_each_name(fields: Column) -> Column:
 
 def is_well_formed(text: Column) -> Column:
     """Whether the text is one JSON value of any kind."""
-    return F.size(_parse_whole(text, "string")).eqNullSafe(2)
+    rest = F.slice(_parse_whole(text, "string", f'"{_END}"'), 2, 2)
+    return rest.eqNullSafe(F.lit([_END]))
 
 
 def parse_fields(text: Column) -> Column:
     """The fields of JSON text; null unless it is a well-formed object."""
-    return once(
-        _parse_whole(text, _FIELDS),
-        lambda pair: F.when(F.size(pair) == 2, _last_of_each_name(pair[0])),
-    )
+
+    def fields(pair: Column) -> Column:
+        is_whole = (F.size(pair) == 2) & (F.get(pair, 1)[_END] == _END)
+        return F.when(is_whole, _last_of_each_name(pair[0]))
+
+    return once(_parse_whole(text, _FIELDS, _CLOSING_OBJECT), fields)
 
 
 def parse_strings(text: Column, names: Sequence[str]) -> Column:
     """A list with the content of each named field, or null where that is absent or no string.
 
-    Several times faster than ``parse_fields``: all else is skipped, and strings need no marks.
+    Several times faster than ``parse_fields``: all else is skipped, and strings need no marks. A
+    text that cannot be read this way is left to that function, so both accept the same.
     """
-    wanted = StructType([StructField(name, VariantType()) for name in dict.fromkeys(names)])
-    schema = StructType().add("pair", ArrayType(wanted)).add("_corrupt", "string")
-    wrapped = F.concat(F.lit('{"pair":['), text, F.lit(",null]}"))
+    wanted = StructType(
+        [StructField(name, VariantType()) for name in dict.fromkeys([*names, _END])]
+    )
+    schema = StructType().add(_END, ArrayType(wanted)).add("_corrupt", "string")
+    wrapped = F.concat(F.lit(f'{{"{_END}":['), text, F.lit(f",{_CLOSING_OBJECT}]}}"))
 
     def content(value: Column) -> Column:
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
     def contents(parsed: Column) -> Column:
-        is_whole = parsed["_corrupt"].isNull() & (F.size(parsed["pair"]) == 2)
-        return F.when(is_whole, F.array(*(content(parsed["pair"][0][name]) for name in names)))
+        pair = parsed[_END]
+        is_whole = parsed["_corrupt"].isNull() & (
+            F.size(pair) == 2
+        ) & F.get(pair, 1)[_END].isNotNull()
+        return F.when(is_whole, F.array(*(content(pair[0][name]) for name in names)))
+
+    def slowly(fields: Column) -> Column:
+        return F.when(fields.isNotNull(), F.array(*(string(fields[name]) for name in names)))
 
-    return once(F.from_json(wrapped, schema, _STRICT), contents)
+    quickly = F.when(~text.contains(_END), once(F.from_json(wrapped, schema, _STRICT), contents))
+    return F.coalesce(quickly, once(parse_fields(text), slowly))
 
 
 def is_string(value: Column) -> Column:
@@ -184,3 +199,18 @@ def compact_json(container: Column) -> Column:
 def text(value: Column) -> Column:
     """Any value as text; null only for null."""
     return scalar_text(value).otherwise(compact_json(value))
+
+
+def object_text(fields: Column, more: Column) -> Column:
+    """JSON text for an object of these fields, followed by those of the struct ``more``."""
+
+    def quoted(content: Column) -> Column:
+        return F.regexp_replace(F.to_json(F.array(content)), r"\A\[|\]\z", "")
+
+    def member(entry: Column) -> Column:
+        value = entry["value"]
+        written = F.when(is_string(value), quoted(string(value))).otherwise(text(value))
+        return F.concat(quoted(entry["key"]), F.lit(":"), F.coalesce(written, F.lit("null")))
+
+    rest = F.substr(F.to_json(more), F.lit(2))
+    return F.concat(F.lit("{"), F.concat_ws(",", F.transform(F.map_entries(fields), member), rest))

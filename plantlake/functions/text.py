@@ -77,6 +77,12 @@ def decimal(text: Column, signed: bool = True) -> Column:
     return F.when(text.rlike(rf"\A{sign}\d+(\.\d+)?\z"), text.try_cast("double"))
 
 
+def without_exponent(number: Column) -> Column:
+    """A number's text in plain decimal notation. Text that has no exponent stays as it is."""
+    plain = F.call_function("format_number", number.try_cast("double"), F.lit("0." + "#" * 340))
+    return F.when(number.rlike("[eE]"), plain).otherwise(number)
+
+
 def joined(values: Column | str, separator: str = ",") -> Column:
     """The non-null entries of a list as one text; empty for a null list."""
     column = F.col(values) if isinstance(values, str) else values

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantlake import mappings
-from plantlake.lake import Lake
-from plantlake.operators.diagrams import derived_files, tag_matches
+from plantlake.lake import Lake, Table
+from plantlake.operators.diagrams import derived_files, is_page_image, tag_matches
 from plantlake.operators.latest import newest
+from plantlake.operators.merge import plan_upsert
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.sinks.stores import replace_part, upsert
+from plantlake.sinks.stores import apply_plan, replace_part
 from plantlake.sources.catalog import resolve_data_set
 from plantlake.sources.files import read_candidates, read_diagrams, read_entities, select_files
 from plantlake.staging import Staged, stage, together
@@ -61,8 +62,7 @@ def publish_diagrams(
 
         def publish() -> Staged:
             files = stage(derived_files(valid, lake.read(DIAGRAM_RESULTS), data_set_id))
-            distinct = newest(files.rows, ["external_id"], F.col("source_file_id"))
-            run.count(**upsert(lake.table(STORED_FILES), distinct.drop("source_file_id", "page")))
+            run.count(**_store_images(lake.table(STORED_FILES), files.rows))
             return files
 
         files, _, _ = together(lake.spark, publish, annotate, list_dropped)
@@ -101,3 +101,20 @@ def link_diagrams(
         changed = store.merge(store.read().drop("asset_ids").join(extended, "file_id"))["rows"]
         run.count(files_changed=changed)
         return run.finish(links, changed, f"Added links to {changed} diagrams.")
+
+
+def _store_images(store: Table, images: DataFrame) -> dict[str, int]:
+    """Upsert page images. They are compared by digest, and only changed ones get their bytes."""
+
+    def digested(files: DataFrame) -> DataFrame:
+        return files.withColumn("digest", F.sha2("file_bytes", 256)).drop("file_bytes")
+
+    incoming = newest(digested(images).drop("page"), ["external_id"], F.col("source_file_id"))
+    content = images.select("external_id", "source_file_id", "file_bytes")
+
+    def write() -> dict[str, int]:
+        stored = digested(store.read().where(is_page_image()))
+        plan = plan_upsert(stored, incoming, ["external_id"], not_compared=["source_file_id"])
+        return apply_plan(store, plan, bulk=content)
+
+    return store.retrying(write)

@@ -9,13 +9,10 @@ from plantlake import mappings
 from plantlake.lake import Lake
 from plantlake.operators.linking import link_from_metadata, name_lookup
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.sinks.stores import now_ms
+from plantlake.sinks.stores import delete_rows, now_ms
 from plantlake.staging import stage
 from plantlake.tables import ASSETS, CLEAN_EVENTS
 
-# Deleting more than this share rewrites the store, as skipping them at every read would cost more.
-_REWRITE_SHARE = 0.1
-
 
 def with_id_prefix(events: DataFrame, prefix: str) -> DataFrame:
     """The events whose external id starts with a literal, case-sensitive prefix."""
@@ -28,13 +25,7 @@ def delete_events(lake: Lake, prefix: str) -> JobResult:
         raise ValueError("An empty prefix would delete every event.")
     with JobRun(lake, "event-delete") as run:
         store = lake.table(CLEAN_EVENTS)
-        events, chosen = store.read(), F.col("external_id").startswith(prefix)
-        deleted, total = events.select(F.count_if(chosen), F.count(F.lit(1))).first()
-        if deleted > _REWRITE_SHARE * total:
-            store.replace(events.where(~chosen))
-        else:
-            ids = with_id_prefix(events, prefix).select("event_id", "external_id")
-            store.merge(ids.withColumn("deleted", F.lit(True)))
+        deleted = delete_rows(store, with_id_prefix(store.read(), prefix))
         run.count(deleted=deleted)
         return run.finish(store.read(), deleted, f"Deleted {deleted} events.")
 

@@ -11,7 +11,7 @@ from plantlake.functions.text import or_empty
 from plantlake.lake import Lake
 from plantlake.operators.assets import REJECTED, plan_sync, with_label_check
 from plantlake.operators.columns import string_field
-from plantlake.operators.latest import write_order
+from plantlake.operators.latest import row_order
 from plantlake.operators.records import is_accepted, map_records, newest_records
 from plantlake.sinks.quarantine import RepeatedKeyError, quarantine_records
 from plantlake.sinks.runs import JobResult, JobRun
@@ -75,7 +75,7 @@ def map_assets(
     """Build and count the incoming assets and quarantine bad rows, leaving the store alone."""
     with JobRun(lake, "asset-mapping") as run:
         records = read_asset_records(lake, locations, equipment, work_centers)
-        assets, _ = _accept(lake, run, records)
+        assets = _accept(lake, run, records)
         total = run.metrics["output_assets_total"]
         return run.finish(assets, total, f"Mapped {total} assets.")
 
@@ -93,16 +93,15 @@ def sync_hierarchy(
     the newest write counts. Both are listed in ``hierarchy_problems``; if ``strict``, either fails
     the run before any asset is changed.
 
-    A sync can move a foreign subtree under one of its roots. So that repeating it does not then
-    delete that subtree, the store remembers which input its latest write came from.
+    What is deleted depends only on the input and the store. If a sync moves a foreign subtree under
+    one of its roots, the next one deletes those of its assets that the input lacks.
     """
     with JobRun(lake, "hierarchy-sync") as run:
         records = read_asset_records(lake, locations, equipment, work_centers)
-        incoming, fingerprint = _accept(lake, run, records)
+        incoming = _accept(lake, run, records)
         store = lake.table(ASSETS)
-        is_repeat = store.tag == f"{store.version}_{fingerprint}"
         plan, measures = stage(
-            plan_sync(store.read(), incoming, delete=not is_repeat),
+            plan_sync(store.read(), incoming),
             unsound=F.count_if(F.col("action") == REJECTED),
         )
         unsound, repeated = measures["unsound"], run.metrics["repeated_ids"]
@@ -112,7 +111,7 @@ def sync_hierarchy(
             raise InvalidHierarchyError(f"{repeated} ids repeat; {unsound} assets reach no root.")
         changes, _ = together(
             lake.spark,
-            lambda: apply_plan(store, plan, tag=f"{store.version + 1}_{fingerprint}"),
+            lambda: apply_plan(store, plan),
             lambda: _list_problems(lake, incoming, plan),
         )
         run.count(**changes)
@@ -133,7 +132,7 @@ def location_lookup(
         .where(F.map_contains_key("fields", object_id) & F.map_contains_key("fields", location))
         .groupBy(or_empty(string_field(object_id)).alias("object_id"))
         .agg(
-            F.max_by(or_empty(string_field(location)), write_order()).alias("functional_location"),
+            F.max_by(or_empty(string_field(location)), row_order()).alias("functional_location"),
             F.count(F.lit(1)).alias("row_count"),
         )
         .withColumn("is_conflict", F.col("row_count") > 1)
@@ -164,8 +163,8 @@ def _synthetic_roots(lake: Lake) -> DataFrame:
     )
 
 
-def _accept(lake: Lake, run: JobRun, records: DataFrame) -> tuple[DataFrame, int | None]:
-    """Count asset records and quarantine the rejected; return the others and a hash of them."""
+def _accept(lake: Lake, run: JobRun, records: DataFrame) -> DataFrame:
+    """Count asset records and quarantine the rejected; return the others."""
     inputs = {
         f"input_{each.kind}_total": F.sum(F.when(F.col("kind") == each.kind, F.col("records")))
         for each in _ASSET_KINDS
@@ -176,11 +175,9 @@ def _accept(lake: Lake, run: JobRun, records: DataFrame) -> tuple[DataFrame, int
         output_assets_total=F.count_if(is_accepted()),
         repeated_ids=F.count_if(F.col("records") > 1),
         errors=F.count_if(~is_accepted()),
-        fingerprint=F.bit_xor(F.xxhash64("external_id", "source_version", "label_refs")),
     )
-    fingerprint = counts.pop("fingerprint")
     del counts["rows"]
     run.count(**counts)
     if counts["errors"]:
         quarantine_records(lake, records)
-    return records.where(is_accepted()), fingerprint
+    return records.where(is_accepted())

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plantlake.lake import Lake
+from plantlake.lake import Lake, Table
 from plantlake.operators.events import EVENT_VALUES, EventMapping, build_events
 from plantlake.operators.linking import name_lookup
 from plantlake.operators.merge import UpsertMode
@@ -56,17 +56,32 @@ class EventBatch:
 
         With ``newer_only``, an event made from a newer raw write is never overwritten.
         """
-        incoming = self.events.select("external_id", *EVENT_VALUES)
-        newer_by = "source_version" if newer_only else None
         in_range = F.col("external_id").between(*self._id_range)
-        changes, _ = together(
+        written, _ = together(
             lake.spark,
-            lambda: upsert(lake.table(target), incoming, mode, newer_by, within=in_range),
-            lambda: self.counts["errors"] and quarantine_records(lake, self.records),
+            lambda: upsert_events(lake.table(target), self.events, mode, newer_only, in_range),
+            lambda: self.quarantine(lake),
         )
-        written = {"events_inserted": changes["inserted"], "events_updated": changes["updated"]}
         return {**self.counts, **written}
 
+    def quarantine(self, lake: Lake) -> None:
+        """Keep the rejected records as dead letters."""
+        if self.counts["errors"]:
+            quarantine_records(lake, self.records)
+
+
+def upsert_events(
+    store: Table,
+    events: DataFrame,
+    mode: UpsertMode,
+    newer_only: bool = False,
+    within: Column | None = None,
+) -> dict[str, int]:
+    """Upsert accepted records, and return the job metrics for what that changed."""
+    incoming = events.select("external_id", *EVENT_VALUES)
+    changes = upsert(store, incoming, mode, "source_version" if newer_only else None, within=within)
+    return {"events_inserted": changes["inserted"], "events_updated": changes["updated"]}
+
 
 def linked_batch(
     lake: Lake,
@@ -81,16 +96,21 @@ def linked_batch(
     A name that several assets share links to the newest and is reported; with ``strict_names`` it
     fails the load before any event is stored.
     """
-    lookup = name_lookup(lake.read(ASSETS), labels)
-    lookup_name = " ".join(["asset names", *labels])
-    batch, repeated = together(
+    lookup, measures = stage(
+        name_lookup(lake.read(ASSETS), labels), repeated=F.count_if(F.col("namesakes") > 1)
+    )
+
+    def report_namesakes() -> None:
+        if measures["repeated"]:
+            name = " ".join(["asset names", *labels])
+            report_repeated_keys(lake, name, lookup, "asset_name", "namesakes", strict_names)
+
+    batch, _ = together(
         lake.spark,
         lambda: EventBatch(build_events(rows, mappings, lookup, data_set_id), mappings),
-        lambda: report_repeated_keys(
-            lake, lookup_name, lookup, "asset_name", "namesakes", strict_names
-        ),
+        report_namesakes,
     )
-    batch.counts["repeated_asset_names"] = repeated
+    batch.counts["repeated_asset_names"] = measures["repeated"]
     return batch
 
 

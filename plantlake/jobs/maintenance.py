@@ -17,7 +17,7 @@ from plantlake.operators.joins import lookup_join
 from plantlake.operators.merge import UpsertMode
 from plantlake.operators.records import read_records, record_counts
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.sinks.stores import upsert
+from plantlake.sinks.stores import delete_rows, upsert
 from plantlake.sources.raw import read_current
 from plantlake.staging import literal_rows, stage
 from plantlake.tables import CLEAN_EVENTS, RawTable
@@ -144,7 +144,7 @@ def delete_stale_children(lake: Lake, source: RawTable = mappings.WORKORDERS) ->
     with JobRun(lake, "stale-child-delete") as run:
         store = lake.table(CLEAN_EVENTS)
         stale = stage(stale_children(lake, store.read(), source)).rows
-        deleted = store.merge(stale.withColumn("deleted", F.lit(True)))["rows"]
+        deleted = delete_rows(store, stale)
         run.count(deleted=deleted)
         return run.finish(stale, deleted, f"Deleted {deleted} events.")
 

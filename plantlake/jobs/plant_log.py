@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake import mappings
-from plantlake.jobs.loading import EventBatch, finish_load, linked_batch
+from plantlake.functions.times import period_no
+from plantlake.jobs.loading import EventBatch, finish_load, linked_batch, upsert_events
 from plantlake.lake import Lake
 from plantlake.operators.events import EventMapping, build_events
-from plantlake.operators.latest import newest
 from plantlake.operators.linking import link_from_metadata, name_lookup
 from plantlake.operators.merge import UpsertMode
-from plantlake.operators.records import is_accepted, read_records
+from plantlake.operators.records import is_accepted
 from plantlake.sinks.marks import raise_mark
 from plantlake.sinks.runs import JobResult, JobRun
 from plantlake.sources.catalog import read_mark, resolve_data_set
 from plantlake.sources.raw import read_current
 from plantlake.staging import stage
-from plantlake.tables import ASSETS, RawTable
+from plantlake.tables import ASSETS, CLEAN_EVENTS, RawTable
+
+
+class Progress(NamedTuple):
+    """A stored slice of a backlog: its start, its events, all events so far, and the new mark."""
+
+    start: int | None
+    events: int
+    events_so_far: int
+    high: int
 
 
 class BadRowError(ValueError):
@@ -81,11 +90,12 @@ def load_events_or_fail(
     """Load all rows or none: one bad row fails the run before any event is written."""
     with JobRun(lake, f"fail-fast-log-load:{source}") as run:
         rows, data_set_id = read_current(lake, source), resolve_data_set(lake, data_set)
-        rejected = read_records(rows, [mapping]).where(~is_accepted())
-        if bad := rejected.select("row_key", "problems").orderBy("row_key").first():
-            raise BadRowError(run, bad.row_key, *bad.problems[0])
         events = build_events(rows, [mapping], name_lookup(lake.read(ASSETS)), data_set_id)
         batch = EventBatch(events, [mapping])
+        if batch.counts["errors"]:
+            rejected = batch.records.where(~is_accepted()).select("row_key", "problems")
+            row_key, problems = rejected.orderBy("row_key").first()
+            raise BadRowError(run, row_key, *problems[0])
         run.count(**batch.store(lake, UpsertMode.UPDATE))
         return finish_load(run, batch.events)
 
@@ -97,40 +107,47 @@ def load_new_events(
     data_set: str | None = mappings.LOG_DATA_SET,
     state_key: str = mappings.LOG_MARK,
     slice_ms: int | None = None,
-    after_write: Callable[[EventBatch], None] | None = None,
+    after_write: Callable[[Progress], None] | None = None,
 ) -> JobResult:
     """Load only the rows past the high mark, raising the mark after each write.
 
     A long backlog can be cut into writes of ``slice_ms`` of source time each, so that a stopped
-    run repeats one slice at most. ``after_write`` is called for each batch once it is stored.
+    run repeats one slice at most. Each event is chosen from the whole backlog first, so the store
+    ends up the same however it is cut. ``after_write`` hears of each slice once it is stored.
     """
     with JobRun(lake, f"incremental-log-load:{source}") as run:
         data_set_id = resolve_data_set(lake, data_set)
-        lookup = name_lookup(lake.read(ASSETS))
-        backlog = read_current(lake, source, newer_than=read_mark(lake, state_key))
-        written = []
-        for rows in _time_slices(backlog, slice_ms) if slice_ms else [backlog]:
-            batch = EventBatch(build_events(rows, [mapping], lookup, data_set_id), [mapping])
-            run.count(**batch.store(lake, UpsertMode.UPDATE))
-            raise_mark(lake, state_key, source, batch.high)
-            written.append(batch.events)
+        rows = read_current(lake, source, newer_than=read_mark(lake, state_key))
+        events = build_events(rows, [mapping], name_lookup(lake.read(ASSETS)), data_set_id)
+        backlog = EventBatch(events, [mapping])
+        backlog.quarantine(lake)
+        run.count(**backlog.counts, events_inserted=0, events_updated=0)
+        for progress, events in _slices(backlog, slice_ms):
+            run.count(**upsert_events(lake.table(CLEAN_EVENTS), events, UpsertMode.UPDATE))
+            raise_mark(lake, state_key, source, progress.high)
+            run.count(batches=1, events_stored=progress.events)
             if after_write:
-                after_write(batch)
-        events = reduce(DataFrame.union, written)
-        if len(written) > 1:
-            events = newest(events, ["external_id"], F.col("source_version"))
-        return finish_load(run, events)
-
-
-def _time_slices(rows: DataFrame, slice_ms: int) -> Iterator[DataFrame]:
-    """The rows in order of time, cut at multiples of ``slice_ms``; one empty slice if none."""
-    time = F.col("last_updated_time")
-    # Written in order of time, each slice is read without the others.
-    rows, measures = stage(rows.orderBy(time), first=F.min(time))
-    start = measures["first"]
-    if start is None:
-        yield rows
-    while start is not None:
-        end = min((start // slice_ms + 1) * slice_ms - 1, 2**63 - 1)
-        yield rows.where(time.between(start, end))
-        start = rows.where(time > end).select(F.min(time)).first()[0]
+                after_write(progress)
+        return finish_load(run, backlog.events)
+
+
+def slice_start(slice_ms: int) -> Column:
+    """The start of the slice that an event's source time falls in."""
+    return period_no(F.col("source_version.last_updated_time"), slice_ms) * slice_ms
+
+
+def _slices(backlog: EventBatch, slice_ms: int | None) -> Iterator[tuple[Progress, DataFrame]]:
+    """The slices that have events, oldest first."""
+    total = backlog.counts["events_total"]
+    if total and not slice_ms:
+        yield Progress(None, total, total, backlog.high), backlog.events
+    elif total:
+        # Written in order of time, each slice is read without the others.
+        events = stage(
+            backlog.events.withColumn("start", slice_start(slice_ms)).orderBy("start")
+        ).rows
+        sizes = events.groupBy("start").agg(F.count("*"), F.max("source_version.last_updated_time"))
+        so_far = 0
+        for start, count, high in sorted(sizes.collect()):
+            so_far += count
+            yield Progress(start, count, so_far, high), events.where(F.col("start") == start)

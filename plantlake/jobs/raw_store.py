@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plantlake import mappings
 from plantlake.lake import Lake
 from plantlake.operators.joins import lookup_join
-from plantlake.operators.latest import current_rows, newest, write_order
+from plantlake.operators.latest import current_rows, newest, rank_time, write_order
 from plantlake.operators.records import RecordType, dead_letters, is_accepted, read_records
 from plantlake.sinks.quarantine import quarantine_records
 from plantlake.sinks.raw import upsert_raw
@@ -59,7 +59,7 @@ def write_snapshot(lake: Lake) -> JobResult:
         writes = lake.read(RAW_ROWS)
         # Counted apart from the payloads, so that superseded payloads stay out of the shuffle.
         history = writes.groupBy(*RAW_KEY).agg(
-            F.count_distinct("write_id").alias("writes"),
+            F.count_distinct(F.struct("load_no", "write_id")).alias("writes"),
             F.min("last_updated_time").alias("first_time"),
         )
         snapshot = lake.table(RAW_SNAPSHOT)
@@ -84,19 +84,21 @@ def collect_dead_letters(
 
 
 def pending_writes(writes: DataFrame, marks: DataFrame) -> DataFrame:
-    """The writes that lie past a mark on their table, once for each such ``state_key``."""
+    """The writes that rank past a mark on their table, once for each such ``state_key``."""
     high = F.coalesce("high_mark", F.lit(INITIAL_MARK))
     # No job needs what is older than every mark, and this filter reaches the Parquet reader.
-    recent = writes.where(F.col("last_updated_time") > marks.select(F.min(high)).scalar())
+    oldest = F.lit(marks.select(F.min(high)).first()[0])
+    recent = writes.where((F.col("last_updated_time") > oldest) | (F.col("key_time") > oldest))
     served = marks.select("state_key", "raw_db", "raw_table", high.alias("old_high"))
     paired = lookup_join(recent, served, ["raw_db", "raw_table"], "inner")
-    return paired.where(F.col("last_updated_time") > F.col("old_high"))
+    return paired.where(rank_time() > F.col("old_high"))
 
 
 def pending_rows(lake: Lake) -> DataFrame:
     """For every incremental job, the current rows that are newer than its mark."""
     pending = pending_writes(lake.read(RAW_ROWS), lake.read(STATE_MARKS))
-    return newest(pending, ["state_key", "row_key"], write_order())
+    current = newest(pending, ["state_key", "row_key"], write_order())
+    return current.where("last_updated_time > old_high")
 
 
 def advance_marks(lake: Lake) -> JobResult:
@@ -106,9 +108,10 @@ def advance_marks(lake: Lake) -> JobResult:
         marks = table.read()
         per_key = (
             pending_writes(lake.read(RAW_ROWS), marks)
+            .where("last_updated_time > old_high")
             .groupBy("state_key", "row_key")
             .agg(
-                F.count_distinct("write_id").alias("writes"),
+                F.count_distinct(F.struct("load_no", "write_id")).alias("writes"),
                 F.max("last_updated_time").alias("high"),
             )
         )

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from plantlake import mappings
 from plantlake.functions import metadata, payload
+from plantlake.functions.geometry import describe_shape, is_on_earth, parse_ring
+from plantlake.functions.text import without_exponent
 from plantlake.functions.times import offset_date_time
 from plantlake.jobs.loading import EventBatch, finish_load
 from plantlake.lake import Lake
-from plantlake.operators.columns import field_value, string_field
+from plantlake.operators.columns import field_value, string_field, with_parsed
 from plantlake.operators.events import build_events
 from plantlake.operators.linking import link_one, name_lookup
 from plantlake.operators.merge import UpsertMode
@@ -18,11 +20,13 @@ from plantlake.operators.records import is_accepted, read_records, record_counts
 from plantlake.sinks.marks import raise_mark
 from plantlake.sinks.quarantine import quarantine_records
 from plantlake.sinks.runs import JobResult, JobRun
-from plantlake.sinks.stores import upsert
+from plantlake.sinks.stores import append_new, replace_part, upsert
 from plantlake.sources.catalog import resolve_data_set
 from plantlake.sources.raw import read_current, read_fields
 from plantlake.staging import stage, together
-from plantlake.tables import ASSETS, RawTable
+from plantlake.tables import ASSETS, DEAD_LETTERS, GEO_FEATURES, RAW_KEY, RawTable
+
+_COORDINATES_PATH, _POLYGON_PATH = ("geometry", "coordinates"), ("area", "polygon")
 
 
 def load_alerts(
@@ -97,16 +101,84 @@ def alert_areas(lake: Lake, source: RawTable = mappings.ALERTS) -> DataFrame:
     )
 
 
+def publish_features(
+    lake: Lake, places: RawTable = mappings.PLACES, alerts: RawTable = mappings.ALERTS
+) -> JobResult:
+    """Make ``geo_features`` hold a point for each place and a polygon for each alert.
+
+    A geometry that is given but unusable or off the globe is quarantined; a missing one is no
+    error.
+    """
+    tables = {mappings.PLACE.kind: places, mappings.ALERT.kind: alerts}
+    fields, is_place = F.col("fields"), F.col("kind") == mappings.PLACE.kind
+    positions, event = F.col("positions"), mappings.ALERT.describe(fields)
+
+    def either(of_place: Column | str | None, of_alert: Column | str) -> Column:
+        return F.when(is_place, of_place).otherwise(of_alert)
+
+    def as_point(pair: Column) -> Column:
+        axes = (
+            pair[at].try_cast("double").alias(axis)
+            for at, axis in ((1, "latitude"), (0, "longitude"))
+        )
+        return F.when(pair.isNotNull(), F.array(F.struct(*axes)))
+
+    with JobRun(lake, "feature-publish") as run:
+        rows = read_current(lake, places, alerts)
+        polygon = payload.value_at(fields, _POLYGON_PATH)
+        found = read_records(rows, [mappings.PLACE, mappings.ALERT], tables).where(
+            is_accepted() & either(payload.value_at(fields, _COORDINATES_PATH), polygon).isNotNull()
+        )
+        shape = either(
+            payload.once(_coordinates(fields), as_point), parse_ring(payload.string(polygon))
+        )
+        reason = F.when(positions.isNull(), "bad_geometry").when(
+            ~is_on_earth(positions), "off_globe"
+        )
+        columns = describe_shape(positions) | {
+            "title": either(string_field("name"), event["description"]),
+            "start_time": either(None, event["start_time"]),
+            "end_time": either(None, event["end_time"]),
+            "field_name": either(".".join(_COORDINATES_PATH), ".".join(_POLYGON_PATH)),
+            "reason": reason,
+        }
+        judged, counts = stage(
+            with_parsed(found, "positions", shape).withColumns(columns).drop(
+                "fields", "lists", "payload"
+            ),
+            errors=F.count("reason"),
+        )
+        table = lake.table(GEO_FEATURES)
+        stored = table.read()
+        features = judged.where(F.col("reason").isNull()).select(*stored.drop("load_no").columns)
+        run.count(errors=counts["errors"], **replace_part(table, stored, features))
+        if counts["errors"]:
+            unusable = judged.dropna(subset="reason").select(
+                *RAW_KEY, "record_path", "field_name", "reason"
+            )
+            append_new(lake.table(DEAD_LETTERS), stage(rows.join(unusable, list(RAW_KEY))).rows)
+        total = counts["rows"] - counts["errors"]
+        return run.finish(features, total, f"Published {total} features.")
+
+
+def _coordinates(fields: Column) -> Column:
+    """A place's longitude and latitude as written; null unless it has exactly two numbers."""
+
+    def if_pair(numbers: Column) -> Column:
+        return F.when((F.size(numbers) == 2) & (F.size(F.array_compact(numbers)) == 2), numbers)
+
+    given = payload.elements(payload.value_at(fields, _COORDINATES_PATH))
+    return payload.once(F.transform(given, payload.number), if_pair)
+
+
 def _describe_place(fields: Column) -> dict[str, Column]:
-    def as_metadata(numbers: Column) -> Column:
-        is_pair = (F.size(numbers) == 2) & F.forall(numbers, lambda number: number.isNotNull())
-        pair = F.when(is_pair, numbers)
-        return metadata.without_nulls(metadata.of({"longitude": pair[0], "latitude": pair[1]}))
+    def as_metadata(pair: Column) -> Column:
+        # Without coordinates both entries are null, which clears any that were stored.
+        return metadata.of({"longitude": pair[0], "latitude": pair[1]})
 
-    coordinates = payload.elements(payload.value_at(fields, ["geometry", "coordinates"]))
     return {
         "asset_name": payload.string(fields["name"]),
         "description": payload.string(fields["feature"]),
         "label_refs": F.lit([mappings.PLACE_LABEL]),
-        "metadata": payload.once(F.transform(coordinates, payload.number), as_metadata),
+        "metadata": payload.once(F.transform(_coordinates(fields), without_exponent), as_metadata),
     }

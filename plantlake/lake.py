@@ -1,36 +1,41 @@
 """Parquet tables in a folder, changed by all-or-nothing writes.
 
-A table called ``assets`` consists of
+A table called ``assets`` is a set of Parquet files, so reading it is a plain scan. They lie in
 
-* ``assets.parquet``, the file or folder that other tools landed, and
-* ``assets.commits/<number>/``, one folder for each write by a job.
+* ``assets.parquet``, the file or folder that other tools land,
+* ``assets.commits/added-<name>/``, one folder for each append, and
+* ``assets.commits/<number>/``, one folder for each write that changes rows.
 
-A write goes to a hidden folder and is then renamed to the next number, so a run that stops leaves
-the old table or the new one. Nothing that has been published is changed or removed. Like a
-Structured Streaming checkpoint, a lake needs a file system that renames atomically.
+Such a write copies the files that it touches, and its manifest names the written files that now
+count and the landed or appended ones that no longer do. Files that land later are therefore always
+read. Every write goes to a pending folder and is then renamed, so a run that stops leaves the old
+table or the new one, and nothing that has been published is changed or removed. Like a Structured
+Streaming checkpoint, a lake needs a file system that renames atomically.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+import re
+import uuid
+from collections.abc import Callable, Collection, Iterable
 from functools import cache, reduce
-from itertools import takewhile
 from typing import Any, NamedTuple, TypeVar
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plantlake.folders import Folders
 from plantlake.functions.text import or_empty
-from plantlake.operators.joins import lookup_join
-from plantlake.operators.latest import newest
 from plantlake.staging import scratch_folder, write_measured
 from plantlake.tables import TableSpec
 
-_APPEND, _MERGE, _SNAPSHOT = "append", "merge", "snapshot"
-_MARKER = "_commit."
+_MANIFEST = "_manifest.json"
 _WRITE_ATTEMPTS = 5
+# Files are copied in groups that lose at most this many rows, whose places are broadcast.
+_REMOVALS_AT_ONCE = 2_000_000
 # A stream works off a backlog in batches of this size, so that a stop costs one batch at most.
 _STREAM_BATCH_BYTES = 256 * 1024**3
 _parse_columns = cache(StructType.fromDDL)
@@ -41,11 +46,13 @@ class ConcurrentWriteError(RuntimeError):
     """Another run changed the table after this one read it. Running again is safe."""
 
 
-class _Commit(NamedTuple):
-    number: int
-    kind: str
-    tag: str
-    folder: str
+class _Manifest(NamedTuple):
+    """The state after a write. Files are named by their path within the lake."""
+
+    written: Collection[str] = ()
+    absorbed: Collection[str] = ()
+    load_no: int = 0
+    highest_id: int = 0
 
 
 class Lake:
@@ -76,7 +83,7 @@ class Lake:
 
 
 class Table:
-    """One version of a table. Writes by others do not show until it is opened again.
+    """One ``version`` of a table. Changes by others do not show until it is opened again.
 
     Rows of a mutable table carry ``load_no``, the number of the write that last changed them;
     it is null in landed rows.
@@ -85,43 +92,19 @@ class Table:
     def __init__(self, lake: Lake, spec: TableSpec) -> None:
         self.spec = spec
         self._lake = lake
-        self._columns = spec.columns + (", load_no bigint" if spec.mutable else "")
-        self._schema = _parse_columns(self._columns)
-        landings = (f"{layer}/{spec.name}.parquet" for layer in lake.layers)
-        self._landed = [path for path in landings if lake.folders.exists(path)]
-        self._commits = self._list_commits()
-
-    @property
-    def version(self) -> int:
-        """The number of the latest write, or 0."""
-        return self._commits[-1].number if self._commits else 0
+        own = spec.job_columns, "load_no bigint" if spec.mutable else ""
+        self._columns = ", ".join(filter(None, (spec.columns, *own)))
+        self._commits = f"{spec.name}.commits"
+        self._open()
 
     @property
-    def tag(self) -> str:
-        """The latest tag that a merge was given; it is stored in the same step as the changes."""
-        return next((commit.tag for commit in reversed(self._commits) if commit.tag), "")
-
-    @property
-    def reads_landed_files(self) -> bool:
-        """Whether the table has landed files that no snapshot has taken the place of."""
-        return bool(self._landed) and all(commit.kind != _SNAPSHOT for commit in self._commits)
+    def load_no(self) -> int:
+        """The number of the latest merge, or 0. Unlike the version, compaction leaves it alone."""
+        return self._manifest.load_no
 
     def read(self) -> DataFrame:
-        """The rows of this version."""
-        rows, merged = self._unmerged()
-        if not merged:
-            return rows
-        changes = self._lake.spark.read.schema(f"{self._columns}, deleted boolean").parquet(*merged)
-        untouched = lookup_join(rows, changes.select(*self.spec.key), self.spec.key, "left_anti")
-        if len(merged) > 1:
-            changes = newest(changes, self.spec.key, F.col("load_no"))
-        names = self._schema.names
-        return untouched.selectExpr(*names).union(changes.where("NOT deleted").selectExpr(*names))
-
-    def history(self) -> DataFrame:
-        """The rows of this version, and those replaced or deleted since the last compaction."""
-        rows, merged = self._unmerged()
-        return rows.union(self._scan(merged)) if merged else rows
+        """The rows of this version, with all that has landed or been appended."""
+        return self._union(self._scans())
 
     def read_stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """Every row that lands in the table or is written to it, as a stream."""
@@ -134,44 +117,64 @@ class Table:
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
         in_folder = self._lake.folders.is_folder(f"{base}/{name}")
         sources = [f"{base}/{name}" if in_folder else f"{base}/{{{name}}}"]
-        sources += [f"{folder}/[0-9]*/part-*" for folder in self._commit_folders()]
+        sources += [f"{layer}/{self._commits}/[0-9a]*/part-*" for layer in self._lake.layers]
         return reduce(DataFrame.unionByName, map(reader.parquet, sources))
 
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows that were appended after an earlier version."""
-        later = takewhile(lambda commit: commit.number > version, self._latest_first())
-        appends = (each for each in later if each.kind == _APPEND and each.number <= self.version)
-        return self._scan([commit.folder for commit in appends])
+    def taken_ids(self) -> DataFrame:
+        """Ids among which is the highest that the table has ever held. Only new files are read."""
+        known = self._lake.spark.range(0, 1, 1, 1).select(F.lit(self._manifest.highest_id))
+        return self._union(self._loose_scans()).select(self.spec.id_column).union(known)
 
     def append(self, rows: DataFrame) -> int:
         """Add rows to a table that only grows, and return their number."""
         if self.spec.mutable:
             raise ValueError(f"{self.spec.name} is changed by key; use merge.")
-        return self._commit(_APPEND, self._conform(rows))["rows"]
+        pending, folders = self._pending(), self._lake.folders
+        if added := write_measured(self._conform(rows), pending)["rows"]:
+            folders.publish(pending, self._lake.location(f"{self._commits}/added-{uuid.uuid4()}"))
+        else:
+            folders.discard(pending)
+        return added
 
-    def merge(self, changes: DataFrame, tag: str = "", **measures: Column) -> dict[str, Any]:
-        """Replace all rows of each key in ``changes``; a true ``deleted`` removes the key instead.
+    def merge(self, changes: DataFrame, **measures: Column) -> dict[str, Any]:
+        """Replace all rows of each key in ``changes``, or remove them if its ``action`` is delete.
 
-        Only the changes are written. ``measures`` may use a column ``action`` of the changes.
+        A row whose ``action`` is insert is just added. Of the table, only files that hold other
+        changed keys are copied. Returns the number of changes as ``rows``, and the ``measures``.
         """
         if not self.spec.mutable:
             raise ValueError(f"{self.spec.name} only grows; use append.")
-        deleted = "deleted" if "deleted" in changes.columns else "false AS deleted"
-        extras = [deleted, *({"action"} & set(changes.columns))]
-        stamped = changes.withColumn("load_no", F.lit(self.version + 1))
-        return self._commit(_MERGE, self._conform(stamped, *extras), tag, **measures)
+        action = "action" if "action" in changes.columns else "'update' AS action"
+        stamped = self._conform(changes.withColumn("load_no", F.lit(self.version + 1)), action)
+        first_key = F.when(F.col("action") != "insert", F.col(self.spec.key[0]))
+        pending = self._pending()
+        measured = write_measured(
+            stamped,
+            pending,
+            **measures,
+            least_key=F.min(first_key),
+            greatest_key=F.max(first_key),
+            highest_id=self._highest_id(),
+        )
+        if not measured["rows"]:
+            self._lake.folders.discard(pending)
+            return measured
+
+        key_range = measured["least_key"], measured["greatest_key"]
+        touched = [] if None in key_range else self._copy_unchanged_rows(pending, key_range)
+        ids = [measured["highest_id"], *(file.highest_id for file in touched)]
+        self._commit(pending, [file.path for file in touched], max(ids), self.version + 1)
+        return measured
 
     def replace(self, rows: DataFrame) -> int:
         """Make ``rows`` the whole table, and return their number."""
-        return self._commit(_SNAPSHOT, self._conform(rows), self.tag)["rows"]
+        return self._rewrite(self._scans(), rows)
 
     def compact(self) -> int:
-        """Fold all writes into one in key order, so that reads need no merging and can skip files.
-
-        Files that land afterwards are not read, so this is for tables that only jobs write to.
-        """
-        key = self.spec.key
-        return self.replace(self.read().repartitionByRange(*key).sortWithinPartitions(*key))
+        """Rewrite the table in key order, so that reads skip most files and merges touch few."""
+        scans, key = self._scans(), self.spec.key
+        ordered = self._union(scans).repartitionByRange(*key).sortWithinPartitions(*key)
+        return self._rewrite(scans, ordered)
 
     def retrying(self, change: Callable[[], T]) -> T:
         """Run a change that reads and writes this table, anew whenever another run came first."""
@@ -179,81 +182,151 @@ class Table:
             try:
                 return change()
             except ConcurrentWriteError:
-                self._commits = self._list_commits()
+                self._open()
         return change()
 
-    def _unmerged(self) -> tuple[DataFrame, list[str]]:
-        """The landed or compacted rows with all appends, and the folders of the changes by key."""
-        snapshot, appended, merged = (
-            [commit.folder for commit in self._commits if commit.kind == kind]
-            for kind in (_SNAPSHOT, _APPEND, _MERGE)
-        )
-        if snapshot:
-            # A folder name cannot hold the empty string, which comes back as null.
-            restored = {name: or_empty(name) for name in self.spec.partition_by}
-            parts = [self._scan(snapshot).withColumns(restored)]
-        else:
-            parts = [self._scan([path]) for path in self._landed]
-        if appended or not parts:
-            parts.append(self._scan(appended))
-        return reduce(DataFrame.union, parts), merged
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _open(self) -> None:
+        """Find each layer's last write. Numbers have no gaps, so doubling steps need no listing."""
+        folders, self.version, self._last_in_layer = self._lake.folders, 0, []
+        for layer in self._lake.layers:
+            step = 1
+            while step:
+                if folders.exists(f"{layer}/{self._commit_name(self.version + step)}"):
+                    self.version, step = self.version + step, step * 2
+                else:
+                    step //= 2
+            self._last_in_layer.append(self.version)
+        self._manifest = _Manifest()
+        if self.version:
+            text = folders.read_text(f"{self._commit_folder(self.version)}/{_MANIFEST}")
+            self._manifest = _Manifest(**json.loads(text))
+
+    def _commit_name(self, number: int) -> str:
+        return f"{self._commits}/{number:09d}"
+
+    def _commit_folder(self, number: int) -> str:
+        layer = self._lake.layers[sum(last < number for last in self._last_in_layer)]
+        return f"{layer}/{self._commit_name(number)}"
+
+    def _name_of(self, uri: str) -> str:
+        pattern = rf".*/({re.escape(self.spec.name)}\.(?:parquet|commits)(?:/.*)?)"
+        return re.fullmatch(pattern, unquote(uri))[1]
+
+    def _scan(self, paths: Iterable[str], columns: str, base: str | None = None) -> DataFrame:
+        literal = (re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in paths)
+        reader = self._lake.spark.read.schema(columns)
+        return (reader.option("basePath", base) if base else reader).parquet(*literal)
+
+    def _loose_scans(self, only: Collection[str] | None = None) -> list[DataFrame]:
+        """The landed and appended files that no write has absorbed."""
+        scans, absorbed = [], set(self._manifest.absorbed)
+        for layer in self._lake.layers:
+            landed = f"{layer}/{self.spec.name}.parquet"
+            places = [(landed, self.spec.columns)]
+            if not self.spec.mutable:
+                places.append((f"{layer}/{self._commits}/added-*", self._columns))
+            for place, columns in places:
+                if not self._lake.folders.matches_any(place):
+                    continue
+                scan = self._lake.spark.read.schema(columns).parquet(place)
+                if not absorbed and only is None:
+                    scans.append(scan)
+                    continue
+                files = {self._name_of(uri): unquote(uri) for uri in scan.inputFiles()}
+                if names := (files.keys() if only is None else files.keys() & only) - absorbed:
+                    base = place if self._lake.folders.is_folder(place) else None
+                    scans.append(self._scan(map(files.get, sorted(names)), columns, base))
+        return scans
+
+    def _scans(self, only: Collection[str] | None = None) -> list[DataFrame]:
+        """All files of the table, or ``only`` the named ones."""
+        by_base: dict[str | None, list[str]] = {}
+        for name in self._manifest.written:
+            if only is None or name in only:
+                _, number, file = name.split("/", 2)
+                folder = self._commit_folder(int(number))
+                base = f"{folder}/kept" if "=" in file else None
+                by_base.setdefault(base, []).append(f"{folder}/{file}")
+        columns, remains = f"{self._columns}, action string", ~F.col("action").eqNullSafe("delete")
+        written = [
+            self._scan(files, columns, base).where(remains) for base, files in by_base.items()
+        ]
+        return self._loose_scans(only) + written
+
+    def _union(self, scans: list[DataFrame], *extras: str) -> DataFrame:
+        if not scans:
             return self._conform(self._lake.spark.range(1).select().limit(0))
-        rows = self._lake.spark.read.schema(self._columns).parquet(*paths)
-        return rows.selectExpr(*self._schema.names) if self.spec.partition_by else rows
+        parts = [self._conform(scan, *extras) for scan in scans]
+        for index, scan in enumerate(scans):
+            # Spark lists folder columns last, and reads the folder of the empty string as null.
+            if scan.columns[-1] in self.spec.partition_by:
+                restored = {name: or_empty(name) for name in self.spec.partition_by}
+                parts[index] = parts[index].withColumns(restored)
+        return reduce(DataFrame.union, parts)
 
     def _conform(self, rows: DataFrame, *extras: str) -> DataFrame:
         given = set(rows.columns)
         columns = (
             f"cast({field.name if field.name in given else 'null'} "
             f"AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in self._schema
+            for field in _parse_columns(self._columns)
         )
         return rows.selectExpr(*columns, *extras)
 
-    def _commit_folders(self) -> list[str]:
-        return [f"{layer}/{self.spec.name}.commits" for layer in self._lake.layers]
-
-    def _latest_first(self) -> Iterator[_Commit]:
-        glob = self._lake.folders.glob_descending
-        for parent in reversed(self._commit_folders()):
-            for number in glob(f"{parent}/[0-9]*"):
-                for marker in glob(f"{parent}/{number}/{_MARKER}*"):
-                    kind, _, tag = marker.removeprefix(_MARKER).partition(".")
-                    yield _Commit(int(number), kind, tag, f"{parent}/{number}")
-
-    def _list_commits(self) -> list[_Commit]:
-        """The writes from the latest snapshot on, oldest first."""
-        commits = []
-        for commit in self._latest_first():
-            commits.append(commit)
-            if commit.kind == _SNAPSHOT:
-                break
-        return commits[::-1]
-
-    def _commit(
-        self, kind: str, rows: DataFrame, tag: str = "", **measures: Column
-    ) -> dict[str, Any]:
-        folders, parent = self._lake.folders, self._commit_folders()[-1]
-        pending = folders.make_temporary(parent, "_pending-")
-        partition_by = self.spec.partition_by if kind == _SNAPSHOT else ()
-        measured = write_measured(rows, pending, partition_by, **measures)
-        if not measured["rows"] and kind != _SNAPSHOT:
+    def _highest_id(self) -> Column:
+        return F.coalesce(F.max(self.spec.id_column or F.lit(0)), F.lit(0))
+
+    def _copy_unchanged_rows(self, pending: str, key_range: tuple) -> list[Row]:
+        """Copy what stays of the files that hold changed keys. Only keys are ever shuffled."""
+        key = list(self.spec.key)
+        place = "_metadata.file_path AS path", "_metadata.row_index AS _row"
+        changes = self._scan([pending], f"{self._columns}, action string")
+        changed = changes.where(F.col("action") != "insert").select(*key)
+
+        def hits(scans: list[DataFrame]) -> DataFrame:
+            near = self._union(scans, *place).where(F.col(key[0]).between(*key_range))
+            return near.join(changed, key, "left_semi")
+
+        if not (scans := self._scans()):
+            return []
+        summary = F.count(F.lit(1)).alias("hits"), self._highest_id().alias("highest_id")
+        touched, groups, removals = hits(scans).groupBy("path").agg(*summary).collect(), {}, 0
+        for file in touched:
+            groups.setdefault(removals // _REMOVALS_AT_ONCE, set()).add(self._name_of(file.path))
+            removals += file.hits
+        for scans in map(self._scans, groups.values()):
+            gone = hits(scans).select(F.xxhash64("path").alias("_file"), "_row")
+            rows = self._union(scans, *place).withColumn("_file", F.xxhash64("path"))
+            kept = rows.join(F.broadcast(gone), gone.columns, "left_anti")
+            self._conform(kept).write.parquet(f"{pending}/kept", mode="append")
+        return touched
+
+    def _rewrite(self, scans: list[DataFrame], rows: DataFrame) -> int:
+        pending, highest_id = self._pending(), self._highest_id()
+        measured = write_measured(
+            self._conform(rows), f"{pending}/kept", self.spec.partition_by, highest_id=highest_id
+        )
+        replaced = [uri for scan in scans for uri in scan.inputFiles()]
+        self._commit(pending, replaced, measured["highest_id"], self.load_no)
+        return measured["rows"]
+
+    def _pending(self) -> str:
+        return self._lake.folders.make_temporary(self._lake.location(self._commits), "pending-")
+
+    def _commit(self, pending: str, replaced: list[str], highest_id: int, load_no: int) -> None:
+        folders, before = self._lake.folders, self._manifest
+        name = self._commit_name(self.version + 1)
+        gone, written = set(map(self._name_of, replaced)), set(before.written)
+        new = {f"{name}/{file}" for file in folders.files(pending) if file.endswith(".parquet")}
+        manifest = _Manifest(
+            sorted(written - gone | new),
+            sorted(gone - written | set(before.absorbed)),
+            load_no,
+            max(highest_id, before.highest_id),
+        )
+        folders.write_text(f"{pending}/{_MANIFEST}", json.dumps(manifest._asdict()))
+        if not folders.publish(pending, self._lake.location(name)):
             folders.discard(pending)
-            return measured
-
-        folders.touch(f"{pending}/{_MARKER}{kind}" + (f".{tag}" if tag else ""))
-        number = self.version + 1
-        while not folders.publish(pending, f"{parent}/{number:09d}"):
-            if kind != _APPEND:
-                folders.discard(pending)
-                raise ConcurrentWriteError(f"{self.spec.name} changed during this run.")
-            number += 1
-        if number == self.version + 1:
-            earlier = [] if kind == _SNAPSHOT else self._commits
-            self._commits = [*earlier, _Commit(number, kind, tag, f"{parent}/{number:09d}")]
-        else:
-            self._commits = self._list_commits()
-        return measured
+            raise ConcurrentWriteError(f"{self.spec.name} changed during this run.")
+        self._manifest = manifest
+        self.version = self._last_in_layer[-1] = self.version + 1

@@ -227,6 +227,7 @@ WORKORDER_PARTS = (ORDER, OPERATION, CONFIRMATION, ORDER_OBJECT)
 
 FEED_ITEMS = RawTable("met", "met-alerts-rss-items")
 ALERTS = RawTable("met", "met-alerts-cap-items")
+ALERT_DOCUMENTS = RawTable("met", "met-alerts-cap-documents")
 PLACES = RawTable("met", "locations")
 WEATHER_DATA_SET = "ds:src002:met"
 FEED_MARK = "statestore:rss-met-alerts"

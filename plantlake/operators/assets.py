@@ -15,7 +15,7 @@ from plantlake.operators.linking import asset_order
 from plantlake.operators.merge import DELETE, plan_upsert
 from plantlake.operators.records import RecordMapping
 from plantlake.operators.trees import ROOT, climb
-from plantlake.staging import together
+from plantlake.staging import stage, together
 
 REJECTED, KEEP = "rejected", "keep"
 # The columns of an asset that a hierarchy supplies, after its external id.
@@ -89,26 +89,33 @@ def stored_nodes(assets: DataFrame, *columns: Column | str) -> DataFrame:
 
 
 def leftovers(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored assets that are not incoming, with the ``action`` that a sync takes.
+    """Id, name and parent of the stored assets that are not incoming, with a sync's ``action``.
 
     That is ``delete`` if an asset's stored root is also an incoming root, and otherwise ``keep``,
     which leaves other hierarchies alone.
     """
-    roots = incoming.where(F.col("parent_external_id").isNull()).selectExpr("external_id AS top")
-    managed = lookup_join(_rooted(stored_nodes(stored)), roots, "top", "left_semi")
-    return (
-        stored.join(incoming.select("external_id"), "external_id", "left_anti")
-        .join(managed, "external_id", "left")
-        .withColumn("action", F.when(F.col("top").isNull(), KEEP).otherwise(DELETE))
-        .drop("top")
+    columns = ("asset_id", "external_id", "parent_external_id", "asset_name")
+    arriving = incoming.selectExpr("external_id", "parent_external_id IS NULL AS comes_as_root")
+    slim, measures = stage(
+        stored.select(*columns, "last_updated_time", "load_no").join(
+            arriving, "external_id", "left"
+        ),
+        arriving=F.count("comes_as_root"),
     )
+    missing = slim.where(F.col("comes_as_root").isNull()).select(*columns)
+    if measures["arriving"] == measures["rows"]:
+        return missing.withColumn("action", F.lit(KEEP))
+    roots = slim.where("comes_as_root").selectExpr("external_id AS top")
+    managed = lookup_join(_rooted(stored_nodes(slim)), roots, "top", "left_semi")
+    action = F.when(F.col("top").isNull(), KEEP).otherwise(DELETE)
+    return missing.join(managed, "external_id", "left").select(*columns, action.alias("action"))
 
 
-def plan_sync(stored: DataFrame, incoming: DataFrame, delete: bool = True) -> DataFrame:
+def plan_sync(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Every incoming or stored asset with the ``action`` that brings the store in line.
 
     Incoming assets that reach a root get ``insert``, ``update`` or ``unchanged``, the others
-    ``rejected``. The rest are ``leftovers``, all of which are kept unless ``delete`` is set.
+    ``rejected``. The rest are ``leftovers``.
     """
     sound, others = together(
         stored.sparkSession,
@@ -121,7 +128,7 @@ def plan_sync(stored: DataFrame, incoming: DataFrame, delete: bool = True) -> Da
         .withColumn("action", F.when(F.col("top").isNull(), REJECTED).otherwise(F.col("action")))
         .drop("top")
     )
-    return upserts.unionByName(others if delete else others.withColumn("action", F.lit(KEEP)))
+    return upserts.unionByName(others, allowMissingColumns=True)
 
 
 def _rooted(nodes: DataFrame) -> DataFrame:

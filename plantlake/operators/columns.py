@@ -6,21 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake.functions import payload
+from plantlake.staging import stage
 
-# Payloads compress about tenfold and parsing is most of the work, so this much is worth a task.
-_TASK_BYTES = 256 * 1024
-# From this much input on, Spark's own splits keep the cores busy.
-_AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
-
-
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before it is parsed. A large one is not shuffled."""
-    if rows.isStreaming:
-        return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    tasks = min(cores, size // _TASK_BYTES)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows
+_LEVELS_PER_PASS = 6
 
 
 def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,7 +22,7 @@ def with_parsed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_fields(rows: DataFrame) -> DataFrame:
     """Raw rows with ``fields``, their parsed payload; null where the payload is malformed."""
-    return with_parsed(spread(rows), "fields", payload.parse_fields(F.col("payload")))
+    return with_parsed(rows, "fields", payload.parse_fields(F.col("payload")))
 
 
 def with_strings(rows: DataFrame, **fields: str) -> DataFrame:
@@ -44,6 +32,35 @@ def with_strings(rows: DataFrame, **fields: str) -> DataFrame:
     return with_parsed(rows, "_strings", strings).withColumns(columns).drop("_strings")
 
 
+def leaves(rows: DataFrame) -> DataFrame:
+    """A row for each scalar in the ``payload``, at any depth, with its text and JSON Pointer."""
+    value, path = F.col("_value"), F.col("field_path")
+
+    def step(name: Column, child: Column) -> Column:
+        escaped = F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+        return F.struct(
+            F.concat(path, F.lit("/"), escaped).alias("field_path"), child.alias("_value")
+        )
+
+    def of_members(fields: Column) -> Column:
+        return F.transform(F.map_entries(fields), lambda entry: step(entry["key"], entry["value"]))
+
+    children = F.coalesce(
+        of_members(payload.members(value)),
+        F.transform(payload.elements(value), lambda child, at: step(at.cast("string"), child)),
+        F.array(F.struct(path, value)),
+    )
+    others = rows.drop("payload").columns
+    found = rows.withColumn("field_path", F.lit(""))
+    found = found.select(*others, F.inline(of_members(payload.parse_fields(F.col("payload")))))
+    while True:
+        for _ in range(_LEVELS_PER_PASS):
+            found = found.select(*others, F.inline(children))
+        found, measures = stage(found, unopened=F.count_if(payload.is_container(value)))
+        if not measures["unopened"]:
+            return found.select(*others, path, payload.scalar_text(value).alias("field_value"))
+
+
 def field_value(name: str) -> Column:
     """A value in the ``fields`` column."""
     return F.col("fields")[name]

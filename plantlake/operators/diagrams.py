@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantlake.functions import metadata
 from plantlake.functions.text import file_stem, or_empty
-from plantlake.operators.joins import fan_out_join, lookup_join
+from plantlake.operators.joins import fan_out_join
 from plantlake.operators.latest import newest
 from plantlake.operators.phrases import as_phrase, count_phrases
 
@@ -88,17 +88,30 @@ def tag_matches(files: DataFrame, entities: DataFrame) -> DataFrame:
     return newest(matches.select(*key, "matched_text", "hits"), key, F.length("matched_text"))
 
 
+def is_page_image() -> Column:
+    """Whether a file's external id is of the kind that converted pages get."""
+    svg, png = (F.col("external_id").startswith(prefix) for prefix, _ in PAGE_FORMATS.values())
+    return svg | png
+
+
 def upload_stamp() -> Column:
     """A file's upload time as its derived files record it."""
     return F.coalesce("uploaded_time", F.lit(-1)).cast("string")
 
 
 def derived_files(sources: DataFrame, conversions: DataFrame, data_set_id: int) -> DataFrame:
-    """A file for each page and format in the latest conversion of each source."""
-    wanted = lookup_join(conversions, sources.select("file_id"), "file_id", "left_semi")
-    latest = newest(wanted, ["file_id"], F.struct("created_time", "result_id"))
-    entries = latest.select("file_id", F.posexplode("convert_results").alias("position", "entry"))
-    numbered = entries.select("file_id", "position", "entry.*").where(F.col("page").isNotNull())
+    """A file for each page and format in the latest conversion of each source.
+
+    That conversion is chosen by ids and times alone, so the images are shuffled once.
+    """
+    slim = conversions.select("file_id", "result_id", "created_time")
+    latest = newest(slim, ["file_id"], F.struct("created_time", "result_id"))
+    entries = F.col("convert_results")
+
+    def counts(entry: Column, at: Column) -> Column:
+        later_pages = F.array_compact(F.slice(F.col("pages"), at + 2, F.size(entries)))
+        return ~F.array_contains(later_pages, entry["page"])
+
     formats = [
         F.struct(
             F.lit(suffix).alias("suffix"),
@@ -108,12 +121,6 @@ def derived_files(sources: DataFrame, conversions: DataFrame, data_set_id: int)
         )
         for suffix, (id_prefix, mime_type) in PAGE_FORMATS.items()
     ]
-    images = (
-        newest(numbered, ["file_id", "page"], F.col("position"))
-        .select("file_id", "page", F.inline(F.array(*formats)))
-        .where(F.col("file_bytes").isNotNull())
-    )
-
     origin = {
         SOURCE_ID_KEY: or_empty("external_id"),
         SOURCE_UPLOAD_KEY: upload_stamp(),
@@ -129,7 +136,15 @@ def derived_files(sources: DataFrame, conversions: DataFrame, data_set_id: int)
         "asset_ids",
         metadata.overlay(passed_on, metadata.of(origin)).alias("metadata"),
     )
-    return images.join(inherited, "file_id").select(
+    images = (
+        conversions.select("result_id", entries, entries["page"].alias("pages"))
+        .join(latest.join(inherited, "file_id"), "result_id")
+        .withColumn("copy", F.row_number().over(Window.partitionBy("result_id").orderBy("file_id")))
+        .where(F.col("copy") == 1)
+        .select(*inherited.columns, F.inline(F.filter(entries, counts)))
+        .select(*inherited.columns, "page", F.inline(F.array(*formats)))
+    )
+    return images.where(F.col("file_bytes").isNotNull()).select(
         F.col("file_id").alias("source_file_id"),
         F.format_string("%s%s:page%d", "id_prefix", "source_id", "page").alias("external_id"),
         "page",

@@ -22,9 +22,20 @@ def newest(rows: DataFrame, key: Sequence[str], order: Column, **aggregates: Col
     return grouped.select(*key, "_newest.*", *aggregates)
 
 
-def write_order() -> Column:
-    """Orders raw rows by age. Rows that a job upserted are newer than all that were there."""
-    return F.struct("load_no", "last_updated_time", "write_id", "element_pos")
+def rank_time(outranked: str = "key_time") -> Column:
+    """The time by which a raw write competes: its own, or that of the writes it has replaced."""
+    return F.greatest("last_updated_time", outranked)
+
+
+def write_order(outranked: str = "key_time") -> Column:
+    """Orders the writes of a key. An upsert beats all that were there, but not later ones."""
+    rank = rank_time(outranked).alias("rank_time")
+    return F.struct(rank, "load_no", "last_updated_time", "write_id", "element_pos")
+
+
+def row_order() -> Column:
+    """Orders the current rows of different keys in the same way."""
+    return write_order("table_time")
 
 
 def current_rows(writes: DataFrame, **aggregates: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plantlake.functions import metadata, payload
 from plantlake.functions.text import or_empty, text_list
 from plantlake.operators.columns import field_value, with_fields
-from plantlake.operators.latest import newest, write_order
+from plantlake.operators.latest import newest, row_order
 from plantlake.tables import RAW_KEY, RawTable
 
 ORIGIN_PREFIX = "Raw: "
@@ -171,7 +171,7 @@ def read_records(
     carry their row's ``payload``.
     """
     parsed = with_fields(rows).select(
-        *RAW_KEY, write_order().alias("source_version"), "payload", "fields", _lists(types)
+        *RAW_KEY, row_order().alias("source_version"), "payload", "fields", _lists(types)
     )
     if len(types) == 1 and types[0].list_name is None:
         found = _record(types[0], F.col("fields"), F.lit(_WHOLE_ROW))

@@ -16,9 +16,14 @@ from plantlake.operators.pdf import count_pages
 from plantlake.operators.phrases import as_phrase, count_phrases
 from plantlake.plans.flat import flat
 from plantlake.sources.catalog import read_data_set
-from plantlake.sources.files import read_candidates, read_diagrams, read_entities
+from plantlake.sources.files import (
+    read_candidates,
+    read_diagrams,
+    read_entities,
+    resolve_references,
+)
 from plantlake.staging import stage
-from plantlake.tables import STORED_FILES
+from plantlake.tables import DIAGRAM_RESULTS, STORED_FILES
 
 
 def interactive_diagram_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +44,31 @@ def diagram_candidate_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.select("file_id", "external_id", "byte_count", "page_count", "verdict")
 
 
+def files_by_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source diagram behind each conversion result and derived file, with its verdict."""
+    lake = Lake(spark, data_dir)
+    files = lake.read(STORED_FILES)
+    results = lake.read(DIAGRAM_RESULTS).selectExpr(
+        "'result' AS referrer_kind", "result_id AS referrer_id", "file_id"
+    )
+    derived = read_data_set(lake, STORED_FILES, mappings.INTERACTIVE_DATA_SET).select(
+        F.lit("derived").alias("referrer_kind"),
+        F.col("file_id").alias("referrer_id"),
+        F.col("metadata")[diagrams.SOURCE_ID_KEY].alias("external_id"),
+    )
+    references = results.distinct().unionByName(derived, allowMissingColumns=True)
+    described = (
+        files.selectExpr(
+            "file_id", "external_id", "file_name", "bigint(length(file_bytes)) AS byte_count"
+        )
+        .join(read_candidates(lake).select("file_id", "verdict"), "file_id", "left")
+        .fillna({"verdict": "not_candidate"})
+    )
+    return lookup_join(resolve_references(files, references), described, "file_id").select(
+        "referrer_kind", "referrer_id", "outcome", *described.columns
+    )
+
+
 def diagram_pdf_parse_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates judged by the pages in their bytes instead of the scanner's ``page_count``."""
     candidates = read_candidates(Lake(spark, data_dir))

@@ -16,7 +16,7 @@ from plantlake.lake import Lake
 from plantlake.operators.columns import string_field, with_fields
 from plantlake.operators.events import EventMapping, build_events
 from plantlake.operators.joins import lookup_join
-from plantlake.operators.latest import current_rows, newest, write_order
+from plantlake.operators.latest import current_rows, newest, row_order
 from plantlake.operators.linking import name_lookup
 from plantlake.operators.records import is_accepted, newest_records, read_records
 from plantlake.plans.flat import EVENT_COLUMNS, flat
@@ -113,6 +113,14 @@ def stale_workorder_children(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.stale_children(lake, lake.read(CLEAN_EVENTS))
 
 
+def stale_children_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event store once the child events that left their work order are deleted."""
+    lake = Lake(spark, data_dir).sandbox()
+    maintenance.delete_stale_children(lake)
+    details = ("metadata", "asset_ids", "data_set_id", "last_updated_time")
+    return flat(lake.read(CLEAN_EVENTS), "event_id", *EVENT_COLUMNS, *details)
+
+
 def notification_to_order_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each notification, its work orders and the time until the first is planned to start."""
     lake = Lake(spark, data_dir)
@@ -120,7 +128,7 @@ def notification_to_order_lead_time(spark: SparkSession, data_dir: str) -> DataF
     def numbered(source: RawTable, number_field: str, date_field: str) -> DataFrame:
         fields = {"number": number_field, "notification_number": "MaintenanceNotification"}
         rows = read_strings(lake, source, date=date_field, **fields).select(
-            *fields, odata_date(F.col("date")).alias("time"), write_order().alias("written")
+            *fields, odata_date(F.col("date")).alias("time"), row_order().alias("written")
         )
         return newest(rows.dropna(subset="number"), ["number"], F.col("written"))
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake import mappings
+from plantlake.functions.times import HOUR_MS
 from plantlake.jobs import plant_log
 from plantlake.lake import Lake
+from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import current_rows
 from plantlake.operators.records import ORIGIN_PREFIX
 from plantlake.plans.flat import EVENT_BASICS, EVENT_COLUMNS, flat, with_upsert_action
@@ -41,6 +43,27 @@ def raw_to_events_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat(loaded, *EVENT_BASICS, "asset_id", "source_time", "action", "new_high")
 
 
+def batched_event_load(
+    spark: SparkSession, data_dir: str, batch_ms: int = 7 * 24 * HOUR_MS
+) -> DataFrame:
+    """The stored events of a backlog that was loaded week by week, with the progress at each."""
+    lake, reports = Lake(spark, data_dir).sandbox(), []
+    loaded = plant_log.load_new_events(lake, slice_ms=batch_ms, after_write=reports.append).rows
+    progress = literal_rows(
+        spark, reports, "batch_start bigint, events bigint, events_so_far bigint, mark_after bigint"
+    )
+    batches = loaded.select(
+        "external_id",
+        F.col("source_version.last_updated_time").alias("source_time"),
+        plant_log.slice_start(batch_ms).alias("batch_start"),
+    )
+    stored = lookup_join(batches, progress, "batch_start").join(
+        lake.read(CLEAN_EVENTS), "external_id"
+    )
+    values = (*EVENT_BASICS[1:], "data_set_id", "asset_ids", "metadata")
+    return flat(stored, *batches.columns, *values, "events_so_far", "mark_after")
+
+
 def raw_to_events_strict_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a fail-fast load ends for the log and for its archive."""
     lake = Lake(spark, data_dir)

@@ -13,7 +13,7 @@ from plantlake.jobs import raw_store
 from plantlake.lake import Lake
 from plantlake.operators.columns import with_fields, with_strings
 from plantlake.operators.joins import lookup_join
-from plantlake.operators.latest import current_rows
+from plantlake.operators.latest import current_rows, write_order
 from plantlake.operators.sequences import with_previous
 from plantlake.sources.raw import read_current, read_writes
 from plantlake.tables import RAW_KEY, RAW_ROWS, RawTable
@@ -86,16 +86,18 @@ def raw_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scalar fields that each write added, removed or changed against the write before it."""
-    writes, order = Lake(spark, data_dir).read(RAW_ROWS), ["last_updated_time", "write_id"]
+    writes = Lake(spark, data_dir).read(RAW_ROWS).withColumn("version", write_order())
     # Writes are put in order without their payloads, which only those with a predecessor need.
-    steps = with_previous(writes.select(*RAW_KEY, *order).distinct(), RAW_KEY, order, ["write_id"])
-    payloads = writes.select(*RAW_KEY, "write_id", "payload").dropDuplicates([*RAW_KEY, "write_id"])
-    earlier = payloads.toDF(*RAW_KEY, "previous_write_id", "previous_payload")
+    versions = writes.select(*RAW_KEY, "version").distinct()
+    steps = with_previous(versions, RAW_KEY, ["version"], ["version"])
+    payloads = writes.select(*RAW_KEY, "version", "write_id", "payload")
+    payloads = payloads.dropDuplicates([*RAW_KEY, "version"])
+    earlier = payloads.toDF(*RAW_KEY, "previous_version", "previous_write_id", "previous_payload")
     before, after = F.col("previous_payload"), F.col("payload")
     return (
-        steps.select(*RAW_KEY, "write_id", F.col("previous.write_id").alias("previous_write_id"))
-        .join(payloads, [*RAW_KEY, "write_id"])
-        .join(earlier, [*RAW_KEY, "previous_write_id"])
+        steps.select(*RAW_KEY, "version", F.col("previous.version").alias("previous_version"))
+        .join(payloads, [*RAW_KEY, "version"])
+        .join(earlier, [*RAW_KEY, "previous_version"])
         .where(before != after)
         .select("*", F.explode(_field_changes(before, after)).alias("field_name", "change"))
         .select("write_id", "field_name", *RAW_KEY, "previous_write_id", "change.*")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantlake import mappings
+from plantlake.functions import payload
 from plantlake.functions.geometry import parse_ring
 from plantlake.functions.text import decimal
+from plantlake.functions.xml_tree import repeated, text_of
 from plantlake.jobs import chains, weather
 from plantlake.lake import Lake
-from plantlake.operators.columns import with_parsed
+from plantlake.operators.columns import field_value, with_parsed
 from plantlake.operators.components import connected_components
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.linking import has_any_label
@@ -97,26 +99,31 @@ def place_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cap_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters of every downloaded alert, in every language and in document order."""
-    infos = F.arrays_zip("alert.info.language", "alert.info.parameter").alias("infos")
+    parameters = F.transform(repeated(F.col("info.parameter")), payload.members)
     return (
-        cap.latest_alerts(Lake(spark, data_dir).read(CAP_FETCHES), infos, info=cap.INFO_PARAMETERS)
+        cap.latest_alerts(Lake(spark, data_dir).read(CAP_FETCHES), cap.infos().alias("infos"))
         .select("identifier", F.posexplode("infos").alias("info_pos", "info"))
-        .select("*", F.posexplode("info.parameter").alias("parameter_pos", "parameter"))
-        .selectExpr(
+        .select("*", F.posexplode(parameters).alias("parameter_pos", "parameter"))
+        .select(
             "identifier",
             "info_pos",
             "parameter_pos",
-            "info.language AS info_language",
-            "parameter.valueName AS value_name",
-            "parameter.value AS value_text",
+            text_of(F.col("info.language")).alias("info_language"),
+            text_of(F.col("parameter.valueName")).alias("value_name"),
+            text_of(F.col("parameter.value")).alias("value_text"),
         )
     )
 
 
+def weather_geo_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A point for each place and a polygon with its period for each alert, ready for a map."""
+    return weather.publish_features(Lake(spark, data_dir).sandbox()).rows
+
+
 def alert_update_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts grouped with the updates and cancellations that refer to them."""
-    earlier = cap.referenced_identifiers(F.col("alert.references")).alias("earlier")
-    msg_type = F.col("alert.msgType").alias("msg_type")
+    earlier = cap.referenced_identifiers(text_of(field_value("references"))).alias("earlier")
+    msg_type = text_of(field_value("msgType")).alias("msg_type")
     fetches = Lake(spark, data_dir).read(CAP_FETCHES)
     alerts = stage(cap.latest_alerts(fetches, msg_type, earlier)).rows
     edges = alerts.selectExpr("identifier AS one", "explode(earlier) AS other")

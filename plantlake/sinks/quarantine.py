@@ -9,7 +9,6 @@ from plantlake.lake import Lake
 from plantlake.operators.records import dead_letters
 from plantlake.sinks.stores import append_new
 from plantlake.sources.responses import is_rejection
-from plantlake.staging import stage
 from plantlake.tables import DEAD_LETTERS, LOOKUP_CONFLICTS, QUARANTINED_RESPONSES
 
 
@@ -29,20 +28,13 @@ def quarantine_responses(lake: Lake, judged: DataFrame) -> int:
 
 def report_repeated_keys(
     lake: Lake, lookup_name: str, lookup: DataFrame, key: str, holders: str, strict: bool = False
-) -> int:
-    """List and count the keys of a lookup with several holders; if ``strict``, fail on any."""
-    repeated, measures = stage(
-        lookup.where(F.col(holders) > 1).select(
-            F.lit(lookup_name).alias("lookup_name"),
-            F.col(key).alias("lookup_key"),
-            F.col(holders).alias("holders"),
-        ),
-        example=F.min("lookup_key"),
+) -> None:
+    """List the keys of a lookup that have several holders; if ``strict``, fail on any."""
+    repeated = lookup.where(F.col(holders) > 1).select(
+        F.lit(lookup_name).alias("lookup_name"),
+        F.col(key).alias("lookup_key"),
+        F.col(holders).alias("holders"),
     )
-    if measures["rows"]:
-        append_new(lake.table(LOOKUP_CONFLICTS), repeated)
-        if strict:
-            raise RepeatedKeyError(
-                f"{measures['rows']} keys of {lookup_name} repeat, such as {measures['example']!r}."
-            )
-    return measures["rows"]
+    append_new(lake.table(LOOKUP_CONFLICTS), repeated)
+    if strict and (example := repeated.orderBy("lookup_key").first()):
+        raise RepeatedKeyError(f"Keys of {lookup_name} repeat, such as {example.lookup_key!r}.")

@@ -17,23 +17,31 @@ def now_ms() -> int:
     return time.time_ns() // 1_000_000
 
 
-def apply_plan(table: Table, plan: DataFrame, tag: str = "") -> dict[str, int]:
+def apply_plan(table: Table, plan: DataFrame, bulk: DataFrame | None = None) -> dict[str, int]:
     """Write the rows of a plan whose ``action`` is insert, update or delete, all or none.
 
-    Returns how many were ``inserted``, ``updated`` and ``deleted``.
+    The large columns of ``bulk`` are attached last, by those that it shares with the plan, so that
+    they are shuffled only once. Returns the counts ``inserted``, ``updated`` and ``deleted``.
     """
     spec, action = table.spec, F.col("action")
     names = {"inserted": INSERT, "updated": UPDATE, "deleted": DELETE}
-    changes = plan.where(action.isin(*names.values())).withColumn("deleted", action == DELETE)
+    changes = plan.where(action.isin(*names.values()))
     if spec.id_column:
-        changes = with_new_ids(changes, table.history(), spec.id_column, "external_id")
+        changes = with_new_ids(changes, table.taken_ids(), spec.id_column, "external_id")
     if spec.time_column:
         changes = changes.withColumn(spec.time_column, F.lit(now_ms()))
+    if bulk is not None:
+        changes = changes.join(bulk, [name for name in bulk.columns if name in changes.columns])
     counts = {name: F.count_if(action == value) for name, value in names.items()}
-    measured = table.merge(changes, tag, **counts)
+    measured = table.merge(changes, **counts)
     return {name: measured[name] for name in names}
 
 
+def delete_rows(table: Table, rows: DataFrame) -> int:
+    """Delete the keys of some of the table's rows, all or none, and count those rows."""
+    return table.merge(rows.select(*table.spec.key, F.lit(DELETE).alias("action")))["rows"]
+
+
 def upsert(
     table: Table,
     incoming: DataFrame,
@@ -56,11 +64,11 @@ def upsert(
     return table.retrying(write)
 
 
-def replace_part(table: Table, old: DataFrame, new: DataFrame, tag: str = "") -> dict[str, int]:
+def replace_part(table: Table, old: DataFrame, new: DataFrame) -> dict[str, int]:
     """Put ``new`` in the place of ``old``, a part of the table, writing only the differences."""
     key = list(table.spec.key)
     gone = old.join(new.select(*key), key, "left_anti").withColumn("action", F.lit(DELETE))
-    return apply_plan(table, plan_upsert(old, new, key).unionByName(gone), tag)
+    return apply_plan(table, plan_upsert(old, new, key).unionByName(gone))
 
 
 def append_new(table: Table, rows: DataFrame, within: Column | None = None) -> int:
@@ -73,4 +81,5 @@ def append_new(table: Table, rows: DataFrame, within: Column | None = None) -> i
     stored = table.read() if within is None else table.read().where(within)
     # As in an upsert, a few new rows do not make the whole table shuffle.
     seen = stored.select(key).join(rows.select(*names).distinct().select(key), "_key", "left_semi")
-    return table.append(rows.dropDuplicates(names).select("*", key).join(seen, "_key", "left_anti"))
+    new = rows.dropDuplicates(names).select("*", key).join(seen, "_key", "left_anti")
+    return table.append(new.sortWithinPartitions(*names))

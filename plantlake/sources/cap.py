@@ -4,67 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
 
+from plantlake.functions import metadata, payload
 from plantlake.functions.text import words
-from plantlake.functions.xml import parse_document
-from plantlake.operators.columns import with_parsed
+from plantlake.functions.xml_tree import repeated, text_of
+from plantlake.operators.columns import field_value, with_fields
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.latest import newest
-from plantlake.sources.responses import (
-    RESPONSE_COLUMNS,
-    as_landed,
-    landing_order,
-    rejected_body,
-    succeeded,
-    successful_body,
-    verdict,
-)
+from plantlake.sources.documents import as_extract, with_payload
+from plantlake.sources.responses import landing_order, succeeded, verdict
+from plantlake.staging import Staged, stage
 from plantlake.tables import CAP_FETCHES, RawTable
 
 # The fields in which a raw alert names the feed item that led to it.
 SOURCE_URI = "source:uri"
 SOURCE_TIME = "source:lastUpdatedTime"
 
-# The elements of an info block as the standard lists them; those that may repeat are arrays.
-_NAMED_VALUES = "array<struct<valueName: string, value: string>>"
-_INFO = f"""struct<
-    language: string, category: array<string>, event: string, responseType: array<string>,
-    urgency: string, severity: string, certainty: string, audience: string,
-    eventCode: {_NAMED_VALUES}, effective: string, onset: string, expires: string,
-    senderName: string, headline: string, description: string, instruction: string,
-    web: string, contact: string, parameter: {_NAMED_VALUES},
-    resource: array<struct<resourceDesc: string, mimeType: string, size: string, uri: string,
-        derefUri: string, digest: string>>,
-    area: array<struct<areaDesc: string, polygon: array<string>, circle: array<string>,
-        geocode: {_NAMED_VALUES}, altitude: string, ceiling: string>>
->"""
-# Enough of an info block to count it, and enough to list its parameters.
-INFO_LANGUAGE = "struct<language: string>"
-INFO_PARAMETERS = f"struct<language: string, parameter: {_NAMED_VALUES}>"
-
-
-def judge(fetches: DataFrame, info: str = INFO_LANGUAGE, min_infos: int = 2) -> DataFrame:
-    """Add each download's ``alert`` and ``reason``. It needs an identifier and enough infos.
-
-    ``info`` is the part of each info block that is read; Spark does not prune XML by itself.
-    """
-    children = f"identifier: string, msgType: string, references: string, info: array<{info}>"
-    document = parse_document(successful_body(), "alert", children)
-    infos = F.coalesce(F.array_size("alert.info"), F.lit(0))
-    usable = (F.col("alert.identifier") != "") & (infos >= min_infos)
+
+def judge(fetches: DataFrame, min_infos: int = 2) -> DataFrame:
+    """Add each download's ``fields``, ``identifier`` and ``reason``. It needs enough infos too."""
+    usable = (F.col("identifier") != "") & (F.size(repeated(field_value("info"))) >= min_infos)
     return (
-        with_parsed(as_landed(fetches, CAP_FETCHES), "document", document)
-        .withColumn("alert", F.col("document.root"))
-        .withColumn("reason", verdict(usable, F.col("document.well_formed")))
-        .drop("document")
+        with_fields(with_payload(fetches, CAP_FETCHES))
+        .withColumn("identifier", text_of(field_value("identifier")))
+        .withColumn("reason", verdict(usable, F.col("payload").isNotNull()))
     )
 
 
-def latest_alerts(fetches: DataFrame, *columns: Column, info: str = INFO_LANGUAGE) -> DataFrame:
-    """Per ``identifier``, columns computed from the ``alert`` of its latest usable download."""
-    usable = judge(fetches.where(succeeded()), info, min_infos=0).where(F.col("reason").isNull())
-    slim = usable.select("alert.identifier", landing_order().alias("_landed"), *columns)
+def infos() -> Column:
+    """The fields of each info block of a judged download."""
+    return F.transform(repeated(field_value("info")), payload.members)
+
+
+def latest_alerts(fetches: DataFrame, *columns: Column) -> DataFrame:
+    """Per ``identifier``, columns computed from the ``fields`` of its latest usable download."""
+    usable = judge(fetches.where(succeeded()), min_infos=0).where(F.col("reason").isNull())
+    slim = usable.select("identifier", landing_order().alias("_landed"), *columns)
     return newest(slim, ["identifier"], F.col("_landed")).drop("_landed")
 
 
@@ -80,64 +55,41 @@ def item_order() -> Column:
     return F.struct("source_time", "landed_id")
 
 
-def extract(
-    links: DataFrame, fetches: DataFrame, target: RawTable, language: str, min_infos: int = 2
-) -> DataFrame:
-    """A raw row or a rejection for every ``url`` with a ``source_time`` in ``links``.
+def choose_downloads(links: DataFrame, fetches: DataFrame) -> Staged:
+    """The ``item_links`` with the latest successful download of each, or else its latest attempt.
 
-    A link is judged by its latest successful download, or else by its latest attempt. The payload
-    is the info block in the wanted language; of several, later ones override field by field.
+    No body is read for this. The measures count the ``repeated`` links.
     """
-    attempts = lookup_join(fetches, links.select("url"), "url", "left_semi")
+    wanted = links.withColumnsRenamed({"link": "url", "last_time": "source_time"})
     preferred = F.struct(succeeded().eqNullSafe(True), "fetched_time", "fetch_id")
-    chosen = links.join(newest(attempts, ["url"], preferred), "url", "left")
-
-    info_type = DataType.fromDDL(_INFO)
-    wanted = F.filter("alert.info", lambda info: F.lower(info["language"]) == language.lower())
-    merged = [
-        F.expr(f"try_element_at(array_compact(wanted.{name}), -1) AS {name}")
-        for name in info_type.names
-    ]
-    content = F.struct(
-        *_json_members(F.col("info"), info_type),
-        F.col("url").alias(SOURCE_URI),
-        F.col("source_time").alias(SOURCE_TIME),
-    )
-    reason = F.when(F.col("landed_id").isNull(), "not_fetched").otherwise(F.col("reason"))
-    judged = judge(chosen, _INFO, min_infos).withColumns({"reason": reason, "wanted": wanted})
-    return with_parsed(judged, "info", F.struct(*merged)).select(
-        *RESPONSE_COLUMNS,
-        "source_time",
-        "reason",
-        rejected_body(),
-        F.lit(None).cast("int").alias("element_pos"),
-        F.lit(target.db).alias("raw_db"),
-        F.lit(target.table).alias("raw_table"),
-        F.col("alert.identifier").alias("row_key"),
-        F.to_json(content, {"ignoreNullFields": "true"}).alias("payload"),
+    return stage(
+        wanted.join(newest(fetches.drop("body"), ["url"], preferred), "url", "left"),
+        repeated=F.count_if(F.col("item_count") > 1),
+        first_id=F.min("fetch_id"),
+        last_id=F.max("fetch_id"),
     )
 
 
-def _json_members(element: Column, element_type: StructType) -> list[Column]:
-    """The children of an element, such that a lone child is written as itself and not as a list.
+def extract(
+    chosen: Staged, fetches: DataFrame, target: RawTable, language: str, min_infos: int = 2
+) -> DataFrame:
+    """A raw row or a rejection for each chosen download. Only their range of ids is scanned.
 
-    A repeatable child gets two columns of one name, of which at most one is not null.
+    The payload is the whole info block in the wanted language; of several, later ones override
+    field by field.
     """
+    ids = (F.lit(chosen.measures[end]) for end in ("first_id", "last_id"))
+    bodies = fetches.where(F.col("fetch_id").between(*ids)).select("fetch_id", "body")
+    downloads = lookup_join(chosen.rows, bodies, "fetch_id").dropDuplicates(["url"])
 
-    def shaped(item: Column, item_type: DataType) -> Column:
-        nests_lists = isinstance(item_type, StructType) and any(
-            isinstance(child.dataType, ArrayType) for child in item_type
-        )
-        return F.struct(*_json_members(item, item_type)) if nests_lists else item
-
-    def lone_or_list(items: Column, item_type: DataType) -> list[Column]:
-        count, items = F.size(items), F.transform(items, lambda item: shaped(item, item_type))
-        return [F.when(count == 1, F.get(items, 0)), F.when(count > 1, items)]
-
-    members = []
-    for child in element_type:
-        value = element[child.name]
-        repeats = isinstance(child.dataType, ArrayType)
-        forms = lone_or_list(value, child.dataType.elementType) if repeats else [value]
-        members += [form.alias(child.name) for form in forms]
-    return members
+    wanted = F.filter(infos(), lambda info: F.lower(text_of(info["language"])) == language.lower())
+    merged = F.aggregate(wanted, metadata.of({}), metadata.overlay)
+    origin = F.struct(F.col("url").alias(SOURCE_URI), F.col("source_time").alias(SOURCE_TIME))
+    reason = F.when(F.col("landed_id").isNull(), "not_fetched").otherwise(F.col("reason"))
+    return as_extract(
+        judge(downloads, min_infos).withColumn("reason", reason),
+        target,
+        "source_time",
+        F.col("identifier").alias("row_key"),
+        payload.object_text(merged, origin).alias("payload"),
+    )

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plantlake import mappings
 from plantlake.lake import Lake
 from plantlake.operators.diagrams import spellings, with_verdict
+from plantlake.operators.joins import lookup_join
 from plantlake.sources.catalog import read_data_set
 from plantlake.tables import ASSETS, STORED_FILES
 
@@ -48,11 +49,40 @@ def read_entities(
     return spellings(with_metadata(read_data_set(lake, ASSETS, data_set), entries))
 
 
-def select_files(files: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The files that rows of ``wanted`` name by ``file_id`` or, lacking that, ``external_id``."""
-    named = wanted.where(F.col("file_id").isNull()).select("external_id")
-    resolved = files.join(named, "external_id", "left_semi").select("file_id")
-    return files.join(wanted.select("file_id").union(resolved), "file_id", "left_semi")
+def resolve_references(files: DataFrame, references: DataFrame) -> DataFrame:
+    """Look up the file that each reference names by ``file_id`` or, lacking one, ``external_id``.
+
+    Those two columns give way to the ``outcome``, which is ``no_reference``, ``missing``,
+    ``ambiguous`` or ``found``, and the ``file_id`` that was found. An unknown id never falls back.
+    """
+
+    def by(file_id: Column | None, external_id: Column | None) -> Column:
+        id_part, name_part = F.lit(file_id).cast("bigint"), F.lit(external_id).cast("string")
+        return F.struct(id_part.alias("id"), name_part.alias("name"))
+
+    file_id, name = F.col("file_id"), F.nullif("external_id", F.lit(""))
+    by_id = F.when(file_id.isNotNull(), by(file_id, None))
+    by_name = F.when(name.isNotNull(), by(None, name))
+    holders = (
+        files.select("file_id", F.explode(F.array_compact(F.array(by_id, by_name))).alias("_key"))
+        .groupBy("_key")
+        .agg(F.count(F.lit(1)).alias("_holders"), F.min("file_id").alias("file_id"))
+    )
+    keyed = references.withColumn("_key", F.coalesce(by_id, by_name)).drop("file_id", "external_id")
+    outcome = (
+        F.when(F.col("_key").isNull(), "no_reference")
+        .when(F.col("_holders").isNull(), "missing")
+        .when(F.col("_holders") > 1, "ambiguous")
+        .otherwise("found")
+    )
+    resolved = {"outcome": outcome, "file_id": F.when(F.col("_holders") == 1, file_id)}
+    return lookup_join(keyed, holders, "_key").withColumns(resolved).drop("_key", "_holders")
+
+
+def select_files(files: DataFrame, references: DataFrame) -> DataFrame:
+    """The files that the references find, each once, with all their columns."""
+    found = resolve_references(files, references).select("file_id").dropna().distinct()
+    return files.join(found, "file_id", "left_semi")
 
 
 def attach_bytes(files: DataFrame, folder: str) -> DataFrame:

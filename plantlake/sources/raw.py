@@ -23,12 +23,14 @@ def read_writes(lake: Lake, *sources: RawTable) -> DataFrame:
 def read_current(lake: Lake, *sources: RawTable, newer_than: int | None = None) -> DataFrame:
     """The current row of each key, optionally only of keys written after a high mark.
 
-    A key's newest write is past the mark if any is, so the time filter goes into the scan.
+    The time filter goes into the scan. It also lets through older rows that have replaced one past
+    the mark, since that one is then no longer current.
     """
+    writes = read_writes(lake, *sources)
     if newer_than is None:
-        # No raw key is ever deleted, and replaced rows lose here without being joined away first.
-        return current_rows(lake.table(RAW_ROWS).history().where(_in_any(sources)))
-    return current_rows(read_writes(lake, *sources).where(F.col("last_updated_time") > newer_than))
+        return current_rows(writes)
+    is_new = F.col("last_updated_time") > newer_than
+    return current_rows(writes.where(is_new | (F.col("key_time") > newer_than))).where(is_new)
 
 
 def read_fields(lake: Lake, source: RawTable) -> DataFrame:

@@ -1,15 +1,11 @@
 """Streams that follow the alert feed and its downloads.
 
 They use Spark's own state, without a watermark, because no row may be dropped for being late. The
-state holds only ids, links and times; use the RocksDB state store once it outgrows memory.
+state holds only ids, links and times, and is kept on disk by RocksDB.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +27,7 @@ TIMELY_FETCHES = TableSpec(
 def start_download_queue(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Queue each pair of guid and link once, however many polls list it."""
     items = listings(read_stream(lake, FEED_POLLS, pace)).select("guid", "link").dropna()
-    return start_appending(lake, _each_once(items), DOWNLOAD_QUEUE, pace)
+    return start_appending(lake, items.distinct(), DOWNLOAD_QUEUE, pace)
 
 
 def start_fetch_matching(
@@ -44,10 +40,10 @@ def start_fetch_matching(
     """
     items = listings(read_stream(lake, FEED_POLLS, pace)).drop("guid")
     listed_in = period_no(F.col("listed_time"), within_ms)
-    listed = _each_once(items).withColumn("period", F.explode(F.array(listed_in, listed_in + 1)))
+    listed = items.distinct().withColumn("period", F.explode(F.array(listed_in, listed_in + 1)))
 
     downloads = read_stream(lake, CAP_FETCHES, pace).where(succeeded())
-    fetched = _each_once(downloads.selectExpr("fetch_id", "url AS link", "fetched_time"))
+    fetched = downloads.selectExpr("fetch_id", "url AS link", "fetched_time").distinct()
     fetched = fetched.withColumn("period", period_no(F.col("fetched_time"), within_ms))
     matches = (
         listed.join(fetched, ["link", "period"])
@@ -56,17 +52,3 @@ def start_fetch_matching(
         .select("poll_id", "fetch_id", "link", "listed_time", "delay_ms")
     )
     return start_appending(lake, matches, TIMELY_FETCHES, pace)
-
-
-def _each_once(rows: DataFrame) -> DataFrame:
-    """The distinct rows of a stream.
-
-    A stream shuffles every copy to the task that has its state, so each task drops its own first.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates()

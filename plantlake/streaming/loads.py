@@ -79,5 +79,7 @@ def _start_load(
         events = build_events(writes, parts, name_lookup(lake.read(ASSETS), labels), data_set_id)
         EventBatch(events, parts).store(lake, UpsertMode.REPLACE, newer_only=True, target=target)
 
+    # A stream sees all writes, not just current rows, so they compete as writes of one key do.
     writes = read_stream(lake, RAW_ROWS, pace).where(source.holds_row())
+    writes = writes.withColumn("table_time", writes["key_time"])
     return start_batches(lake, f"{source.db}-{source.table}-to-{target.name}", writes, store, pace)

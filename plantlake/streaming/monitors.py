@@ -2,7 +2,8 @@
 
 A watermark would drop late rows, and state without one grows forever. So each stream notes what it
 has seen in a slim *ledger* table, and a batch recomputes only the part of the summary that it
-touches. Every step can be repeated, so a batch that was cut short is simply run again.
+touches. The batch's range of keys and times goes into those scans, so that they skip the other
+files. Every step can be repeated, so a batch that was cut short is simply run again.
 """
 
 from __future__ import annotations
@@ -52,7 +53,7 @@ STATUS_CHANGES = TableSpec(
 )
 ACTIVITY_LEDGER = TableSpec(
     "asset_activity_ledger",
-    "row_key string, write_id bigint, asset_ref string, write_time bigint",
+    "row_key string, write_id bigint, asset_ref string, write_time bigint, after_load bigint",
     ("row_key", "write_id"),
 )
 ASSET_BURSTS = TableSpec(
@@ -80,15 +81,17 @@ def start_write_counts(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
 
     def store(batch: DataFrame) -> None:
         ledger = lake.table(WRITE_LEDGER)
-        batch, in_span = _enter(ledger, batch, "hour_start")
+        batch, span = _enter(ledger, batch, "hour_start")
         hours = batch.select(*key).distinct()
-        touched = lookup_join(ledger.read().where(in_span), hours, key, "left_semi")
+        touched = lookup_join(
+            ledger.read().where(span.holds("hour_start")), hours, key, "left_semi"
+        )
         counts = touched.groupBy(*key).agg(
             F.count(F.lit(1)).alias("writes"),
             F.count_distinct("row_key").alias("row_keys"),
             F.sum("payload_bytes").alias("payload_bytes"),
         )
-        upsert(lake.table(WRITE_COUNTS), stage(counts).rows)
+        upsert(lake.table(WRITE_COUNTS), stage(counts).rows, within=span.holds("hour_start"))
 
     writes = read_stream(lake, RAW_ROWS, pace).select(
         *RAW_KEY,
@@ -111,9 +114,9 @@ def start_status_changes(
 
     def store(batch: DataFrame) -> None:
         ledger, history = lake.table(STATUS_LEDGER), lake.table(STATUS_CHANGES)
-        batch, _ = _enter(ledger, batch, "changed_time")
+        batch, span = _enter(ledger, batch, "changed_time", "row_key")
         since = batch.groupBy("row_key").agg(F.min("changed_time").alias("since"))
-        writes = lookup_join(ledger.read(), since, "row_key", "inner")
+        writes = lookup_join(ledger.read().where(span.holds("row_key")), since, "row_key", "inner")
         last_before = newest(writes.where(~redone), ["row_key"], F.struct(*order))
         relevant = writes.where(redone).unionByName(last_before)
         changes = (
@@ -122,7 +125,8 @@ def start_status_changes(
             .where(redone & ~F.col("new_status").eqNullSafe(F.col("old_status")))
             .drop("previous", "since")
         )
-        outdated = lookup_join(history.read(), since, "row_key", "inner").where(redone)
+        later = history.read().where(span.holds("row_key") & span.reaches("changed_time"))
+        outdated = lookup_join(later, since, "row_key", "inner").where(redone)
         replace_part(history, outdated.drop("since"), stage(changes).rows)
 
     list_name, field_name = mappings.STATUS_NAMES
@@ -152,20 +156,27 @@ def start_bursts(
 
     Runs of any size are stored, since a short one may still grow. New writes are merged with the
     stored runs rather than with their writes, so an endless burst costs no more than a short one.
-    The table's tag says up to which version of the ledger that has been done.
+    A ledger row notes the last load of the runs before it, and is merged until another follows.
     """
 
     def store(batch: DataFrame) -> None:
         ledger, bursts = lake.table(ACTIVITY_LEDGER), lake.table(ASSET_BURSTS)
-        _enter(ledger, batch, "write_time")
-        fresh = ledger.appended_since(int(bursts.tag or 0)).selectExpr(
+        _, span = _enter(
+            ledger, batch.withColumn("after_load", F.lit(bursts.load_no)), "write_time"
+        )
+        is_fresh = span.holds("write_time") & (F.col("after_load") == bursts.load_no)
+        unmerged = ledger.read().where(is_fresh)
+        fresh = unmerged.selectExpr(
             "asset_ref", "write_time AS start_time", "write_time AS end_time", "1L AS writes"
         )
         reach = fresh.groupBy("asset_ref").agg((F.min("start_time") - max_gap_ms).alias("reach"))
-        near = lookup_join(bursts.read(), reach, "asset_ref", "inner")
+        first, last = (F.lit(time).cast("bigint") for time in span["write_time"])
+        overlaps = F.col("end_time") >= first - max_gap_ms
+        overlaps &= F.col("start_time") <= last + max_gap_ms
+        near = lookup_join(bursts.read().where(overlaps), reach, "asset_ref", "inner")
         near = near.where(F.col("end_time") >= F.col("reach")).select(*fresh.columns)
         merged = merge_intervals(near.union(fresh), ["asset_ref"], "writes", max_gap_ms)
-        replace_part(bursts, near, stage(merged).rows, tag=str(ledger.version))
+        replace_part(bursts, near, stage(merged).rows)
 
     writes = read_stream(lake, RAW_ROWS, pace).where(source.holds_row())
     activity = (
@@ -191,15 +202,17 @@ def start_job_health(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
             F.when(status == SUCCESS, run).alias("last_success"),
         )
         known = health.read().join(batch.select("job_name").distinct(), "job_name", "left_semi")
-        jobs = (
+        jobs, measures = stage(
             seen.union(known.select(*seen.columns))
             .groupBy("job_name")
-            .agg(*(F.max(name).alias(name) for name in seen.columns[1:]))
+            .agg(*(F.max(name).alias(name) for name in seen.columns[1:])),
+            since=F.min(F.coalesce("last_success.created_time", F.lit(-(2**63)))),
         )
+        recent = ledger.read().where(F.col("created_time") >= F.lit(measures["since"]))
         # Without a success these fields are null, which sorts before every run.
         success = F.struct("last_success.created_time", "last_success.run_id")
         failures = (
-            lookup_join(ledger.read(), jobs, "job_name", "inner")
+            lookup_join(recent, jobs, "job_name", "inner")
             .where(F.struct("created_time", "run_id") > success)
             .groupBy("job_name")
             .agg(F.count(F.lit(1)).alias("failures_since_success"))
@@ -212,14 +225,26 @@ def start_job_health(lake: Lake, pace: Pace = CATCH_UP) -> StreamingQuery:
     return start_batches(lake, JOB_HEALTH.name, slim, store, pace)
 
 
+class _Span(dict):
+    """The least and greatest value that a batch has in some columns."""
+
+    def holds(self, column: str) -> Column:
+        return F.col(column).between(*map(F.lit, self[column]))
+
+    def reaches(self, column: str) -> Column:
+        return F.col(column) >= F.lit(self[column][0])
+
+
 def _enter(
-    ledger: Table, batch: DataFrame, time: str, only: Column | None = None
-) -> tuple[DataFrame, Column]:
-    """Add a batch's unseen rows to a ledger; return the batch and the time span that it covers.
+    ledger: Table, batch: DataFrame, time: str, *others: str, only: Column | None = None
+) -> tuple[DataFrame, _Span]:
+    """Add a batch's unseen rows to a ledger; return the batch and its span in the given columns.
 
     A repeated row has the time of its original, so only that span of the ledger is searched.
     """
-    batch, span = stage(batch, first=F.min(time), last=F.max(time))
-    in_span = F.col(time).between(F.lit(span["first"]), F.lit(span["last"]))
-    append_new(ledger, batch if only is None else batch.where(only), within=in_span)
-    return batch, in_span
+    columns = time, *others
+    ends = {f"{end.__name__}_{name}": end(name) for name in columns for end in (F.min, F.max)}
+    batch, found = stage(batch, **ends)
+    span = _Span({name: (found[f"min_{name}"], found[f"max_{name}"]) for name in columns})
+    append_new(ledger, batch if only is None else batch.where(only), within=span.holds(time))
+    return batch, span

@@ -12,6 +12,9 @@ from plantlake.lake import Lake
 from plantlake.staging import scratch_scope
 from plantlake.tables import TableSpec
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -48,7 +51,12 @@ def start_batches(
 
 
 def start_appending(lake: Lake, rows: DataFrame, target: TableSpec, pace: Pace) -> StreamingQuery:
-    """Land each row in a table exactly once, through Spark's transactional file sink."""
+    """Land each row in a table exactly once, through Spark's transactional file sink.
+
+    The stream's state goes to RocksDB instead of the heap, unless the session names a state store.
+    """
+    if lake.spark.conf.get(_STATE_STORE, None) is None:
+        lake.spark.conf.set(_STATE_STORE, _ROCKSDB)
     path = lake.location(f"{target.name}.parquet")
     return _start(lake, target.name, rows.writeStream.format("parquet").option("path", path), pace)
 

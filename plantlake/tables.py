@@ -15,7 +15,8 @@ class TableSpec:
 
     Rows of a ``mutable`` table are replaced or deleted by ``key``. Other tables only grow, and
     their ``key`` says when two rows are the same. A clean store gives new rows a number in
-    ``id_column`` and notes in ``time_column`` when a row was last written.
+    ``id_column`` and notes in ``time_column`` when a row was last written. ``job_columns`` are
+    further columns that only jobs fill, so landed files are not searched for them.
     """
 
     name: str
@@ -25,6 +26,7 @@ class TableSpec:
     id_column: str | None = None
     time_column: str | None = None
     partition_by: tuple[str, ...] = ()
+    job_columns: str = ""
 
     def named(self, name: str) -> TableSpec:
         """Another table of the same shape."""
@@ -62,16 +64,18 @@ DIAGRAM_RESULTS = TableSpec(
     ("result_id",),
 )
 
-# The raw layer. In an extracted row, write_id is the id of the response that held it and
-# element_pos its place in that response.
+# The raw layer, a log that keeps every write. In an extracted row, write_id is the id of the
+# response that held it and element_pos its place in that response. An upserted row notes the latest
+# time that its key and its table had reached, and outranks the writes up to there.
 
 RAW_ROWS = TableSpec(
     "raw_rows",
     "write_id bigint, raw_db string, raw_table string, row_key string, payload string, "
-    "last_updated_time bigint, element_pos int",
+    "last_updated_time bigint",
     RAW_KEY,
     mutable=True,
     partition_by=("raw_db", "raw_table"),
+    job_columns="element_pos int, key_time bigint, table_time bigint",
 )
 RAW_SNAPSHOT = TableSpec(
     "raw_snapshot",
@@ -97,13 +101,13 @@ CLEAN_EVENTS = TableSpec(
     "clean_events",
     "event_id bigint, external_id string, description string, start_time bigint, end_time bigint, "
     "event_type string, event_subtype string, source_system string, metadata map<string, string>, "
-    "asset_ids array<bigint>, data_set_id bigint, last_updated_time bigint, "
-    "source_version struct<load_no: bigint, last_updated_time: bigint, write_id: bigint, "
-    "element_pos: int>",
+    "asset_ids array<bigint>, data_set_id bigint, last_updated_time bigint",
     ("external_id",),
     mutable=True,
     id_column="event_id",
     time_column="last_updated_time",
+    job_columns="source_version struct<rank_time: bigint, load_no: bigint, "
+    "last_updated_time: bigint, write_id: bigint, element_pos: int>",
 )
 STORED_FILES = TableSpec(
     "stored_files",
@@ -132,6 +136,14 @@ DIAGRAM_ANNOTATIONS = TableSpec(
     ("file_id", "page", "asset_id"),
     mutable=True,
 )
+GEO_FEATURES = TableSpec(
+    "geo_features",
+    "external_id string, geometry_type string, title string, start_time bigint, end_time bigint, "
+    "geometry string, position_count int, min_longitude double, max_longitude double, "
+    "min_latitude double, max_latitude double",
+    ("external_id",),
+    mutable=True,
+)
 
 # What jobs record about themselves and about the input they refuse.
 

@@ -181,3 +181,22 @@ def diagram_tag_coverage(t):
         if variant_no == 0:
             files = [file_id for file_id, _, shown, *_ in matches if shown == asset_id]
             yield asset_id, external_id, name, len(set(files)), len(files)
+
+
+def files_by_reference(t):
+    by_id = grouped(t.stored_files, lambda file: file.file_id)
+    by_name = grouped(t.stored_files, lambda file: file.external_id)
+    verdicts = {file.file_id: verdict(file) for file in candidates(t)}
+    references = {("result", r.result_id): by_id[r.file_id] for r in t.diagram_results}
+    for derived in in_data_set(t, t.stored_files, "dataset:d2-interactive-pnids"):
+        name = entry(derived, SOURCE_ID)
+        references["derived", derived.file_id] = by_name[name] if name else None
+    for referrer, files in references.items():
+        if files and len(files) == 1:
+            (file,) = files
+            size = None if file.file_bytes is None else len(file.file_bytes)
+            names = file.file_id, file.external_id, file.file_name
+            yield *referrer, "found", *names, size, verdicts.get(file.file_id, "not_candidate")
+        else:
+            outcome = "no_reference" if files is None else "ambiguous" if files else "missing"
+            yield *referrer, outcome, *[None] * 5

@@ -235,3 +235,27 @@ def cap_backlog_recovery(t):
     missed = {link: [Row(last_updated_time=time)] for link, time, *_ in cap_retry_backlog(t)}
     stored = {alert.row_key for alert in current(t, ALERTS)}
     return alert_rows(alert for alert in alerts_behind(t, missed) if alert.row_key not in stored)
+
+
+def xml_texts(element, path):
+    named = [*element.attrib.items(), *((child.tag, child) for child in element)]
+    own = (element.text or "") + "".join(child.tail or "" for child in element)
+    if not named:
+        yield path, own
+    elif own.strip():
+        yield f"{path}/", own
+    for name, group in grouped(named, lambda pair: pair[0].split("}")[-1]).items():
+        for place, (_, value) in enumerate(group):
+            below = f"{path}/{name}/{place}" if len(group) > 1 else f"{path}/{name}"
+            yield from [(below, value)] if isinstance(value, str) else xml_texts(value, below)
+
+
+def xml_documents_to_raw(t):
+    latest = {}
+    for fetch in sorted(t.cap_fetches, key=lambda fetch: (fetch.fetched_time, fetch.fetch_id)):
+        texts = {} if (root := xml_root(fetch)) is None else dict(xml_texts(root, ""))
+        if texts.get("/identifier"):
+            latest[texts["/identifier"]] = texts, fetch.fetch_id
+    return [
+        (key, *text, number) for key, (texts, number) in latest.items() for text in texts.items()
+    ]

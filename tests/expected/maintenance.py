@@ -302,3 +302,12 @@ def workorder_progress(t):
         if plans or bookings:
             share = booked / planned if planned else None
             yield number, len(plans), planned, len(bookings), booked, max(ends, default=None), share
+
+
+def stale_children_delete(t):
+    stale = {row[1] for row in stale_workorder_children(t)}
+    for e in t.clean_events:
+        if e.event_id not in stale:
+            basics = e.event_id, e.external_id, e.description, e.start_time, e.end_time
+            details = rendered(e.metadata), joined(e.asset_ids), e.data_set_id, e.last_updated_time
+            yield *basics, e.event_type, e.event_subtype, e.source_system, *details

@@ -17,6 +17,7 @@ from tests.expected.common import (
     first,
     grouped,
     hits,
+    joined,
     mark,
     matched_number,
     raw_key,
@@ -92,6 +93,28 @@ def raw_to_events_delta(t):
         yield *basics(row), linked_asset(lookup, row), row.last_updated_time, action, new_high
 
 
+def batched_event_load(t):
+    high, week = mark(t, "statestore:my-raw-to-clean-pipeline"), 604_800_000
+    rows = accepted(row for row in current(t, LOG) if row.last_updated_time > high)
+    lookup, stored = by_name(t.assets), {event.external_id: event for event in t.clean_events}
+    so_far = 0
+    for number, batch in sorted(grouped(rows, lambda row: row.last_updated_time // week).items()):
+        so_far, high = so_far + len(batch), max(row.last_updated_time for row in batch)
+        for row in batch:
+            name, description, start, end = basics(row)
+            links, metadata = hits(lookup, string(row.fields, LOG_REFERENCE)), bag(row) | lineage(
+                row
+            )
+            if old := stored.get(name):
+                start = old.start_time if start is None else start
+                end = old.end_time if end is None else end
+                links, metadata = links or old.asset_ids, (old.metadata or {}) | metadata
+            values = description, start, end, data_set_id(t, "dataset:plant-log"), joined(links)
+            yield name, row.last_updated_time, number * week, *values, rendered(
+                metadata
+            ), so_far, high
+
+
 def raw_to_events_strict_run(t):
     lookup = by_name(t.assets)
     for table in (LOG, ARCHIVE):

@@ -155,3 +155,30 @@ def place_alert_exposure(t):
             else:
                 merged.append([start, end])
         yield *place, len(alerts), len(merged), sum(end - start for start, end in merged)
+
+
+class Shape:
+    """Equal to any well-known text of this type with these positions."""
+
+    def __init__(self, kind, positions):
+        self.kind, self.numbers = kind, [number for position in positions for number in position]
+
+    def __eq__(self, text):
+        depth = 1 if self.kind == "POINT" else 2
+        inside = re.fullmatch(rf"{self.kind} *\({{{depth}}}([^()]*)\){{{depth}}}", text)
+        return list(map(float, re.split("[ ,]+", inside[1]))) == self.numbers
+
+
+def weather_geo_features(t):
+    shapes = [(row[0], "POINT", row[1], None, None, [row[3:5]]) for row in places_to_assets(t)]
+    for row, (name, *event) in readable_alerts(t):
+        pairs = (string(row.fields.get("area"), "polygon") or "").split()
+        ring = [tuple(map(degrees, pair.split(",")))[::-1] for pair in pairs]
+        if len(ring) >= 4 and ring[0] == ring[-1]:
+            shapes.append((name, "POLYGON", *event, ring))
+    for *feature, ring in shapes:
+        if all(
+            len(p) == 2 and None not in p and abs(p[0]) <= 180 and abs(p[1]) <= 90 for p in ring
+        ):
+            box = [extreme(axis) for axis in zip(*ring, strict=True) for extreme in (min, max)]
+            yield *feature, Shape(feature[1], ring), len(ring), *box

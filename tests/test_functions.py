@@ -68,6 +68,24 @@ def test_json_is_read_like_the_standard_library_reads_it(evaluate, texts):
         assert tuple(found) == (described, string(fields, "a"), parses(document)), document
 
 
+def test_both_json_readers_accept_the_same_texts(evaluate):
+    cases = {
+        '{"a":"x"},{"a":"y"}]': None,
+        '{"a":"x"},null]}': None,
+        '{"a":"x"},{"_end_of_text":"_end_of_text"}]}': None,
+        '{"a":"x","b":{"k":1,"k":2}}': "x",
+        '{"a":"x","_end_of_text":1}': "x",
+    }
+
+    def both(document):
+        slowly = payload.string(payload.parse_fields(document)["a"])
+        return F.struct(
+            slowly, payload.parse_strings(document, ["a", "b"])[0], payload.is_well_formed(document)
+        )
+
+    assert evaluate(both, cases) == [(text, text, text is not None) for text in cases.values()]
+
+
 def test_long_payloads_are_read_whole(evaluate):
     content = 'quote " slash \\ 12.5, ' * 50_000
     document = spelled({"nested": [content], "last": Number("1.0")}, "")

@@ -21,6 +21,9 @@ from plantlake.jobs import (
     weather,
 )
 from plantlake.operators.records import dead_letters, map_records
+from plantlake.plans.extracts import xml_documents_to_raw
+from plantlake.plans.hierarchy import hierarchy_delete_impact
+from plantlake.plans.raw_store import raw_current_rows, raw_field_changes
 from plantlake.sinks.quarantine import RepeatedKeyError
 from plantlake.sinks.raw import MissingRawTableError
 from plantlake.sources.catalog import DataSetError, read_mark
@@ -86,6 +89,7 @@ WRITING_JOBS = [
     partial(chains.run_maintenance, run_time=RUN_TIME),
     extract.screen_responses,
     extract.recover_alerts,
+    extract.extract_documents,
     archive_log,
     raw_store.collect_dead_letters,
     raw_store.advance_marks,
@@ -94,6 +98,7 @@ WRITING_JOBS = [
     plant_log.load_new_events,
     maintenance.delete_stale_children,
     weather.load_places,
+    weather.publish_features,
     event_store.relink_events,
     partial(event_store.delete_events, prefix="sap.wo"),
     diagrams.publish_diagrams,
@@ -156,6 +161,8 @@ class TestExtracts:
             element("parameter", valueName="a", value="1"),
             element("parameter", valueName="b", value=""),
             element("area", element("geocode", value="x"), areaDesc="Coast", polygon="\n 1,2 \n"),
+            element("impact", element("road", number="E6"), element("road", number="E8")),
+            riskMatrix='"2×3"',
             language="en-GB",
             category="Met",
             event="Gale",
@@ -165,6 +172,8 @@ class TestExtracts:
         assert payloads(lake, mappings.ALERTS)["gale-1"] == {
             "language": "en-GB",
             "category": "Met",
+            "riskMatrix": '"2×3"',
+            "impact": {"road": [{"number": "E6"}, {"number": "E8"}]},
             "event": "Gale",
             "eventCode": {"valueName": "type", "value": "007"},
             "parameter": [{"valueName": "a", "value": "1"}, {"valueName": "b", "value": ""}],
@@ -208,6 +217,26 @@ class TestExtracts:
         assert payloads(lake, mappings.ALERTS).keys() == {"later", "delayed"}
         assert read_mark(lake, mappings.FEED_MARK) == 60
 
+    def test_documents_of_any_shape_are_stored_whole(self, spark, lake_of, tmp_path):
+        body = (
+            '<!DOCTYPE n:a [<!ENTITY e "ø">]><n:a xmlns:n="urn:n" n:b="1">x<!-- -->y<b/>'
+            "<identifier>k</identifier><n:c d='&e;'> </n:c><b><![CDATA[ <]]></b>z</n:a>"
+        )
+        outside = (
+            '<!DOCTYPE a [<!ENTITY e SYSTEM "file:///none">]><a><identifier>&e;</identifier></a>'
+        )
+        deep = element("a", "<b>" * 20 + "</b>" * 20, identifier="deep")
+        bodies = [body, outside, "<a><identifier/></a>", "<identifier>k</identifier>", deep]
+        lake = lake_of(cap_fetches=[response(*numbered) for numbered in enumerate(bodies)])
+        extract.extract_documents(lake)
+
+        stored = payloads(lake, mappings.ALERT_DOCUMENTS)["k"]
+        assert stored == {"b": ["1", "", " <"], "identifier": "k", "c": {"d": "ø"}, "": "xyz"}
+        quarantined = rows_of(lake, tables.QUARANTINED_RESPONSES, "landed_id", "reason")
+        assert dict(quarantined) == {1: "malformed", 2: "bad_payload", 3: "bad_payload"}
+        paths = {row.field_path for row in xml_documents_to_raw(spark, str(tmp_path)).collect()}
+        assert paths == {"/b/0", "/b/1", "/b/2", "/identifier", "/c/d", "/", "/b" * 20}
+
     def test_saved_documents_are_landed_once_under_their_url(self, lake_of, tmp_path):
         url, body = "https://alerts.example/cap?id=a+b%20c&v=2", lakes.alert("kuling-ø")
         (tmp_path / "saved").mkdir()
@@ -228,6 +257,32 @@ class TestRawStore:
         run = raw_store.copy_table(lake, *mappings.LOG_ENTRIES, "db", "new").run
         assert run.metrics["rows_copied"] == 1
 
+    def test_an_upsert_outranks_earlier_writes_but_not_later_ones(self, spark, lake_of, tmp_path):
+        target, source = RawTable("erp", "pumps"), RestSource("erp", "data", {"pumps": ("no",)})
+        lake = lake_of(
+            raw_rows=[
+                raw_row(1, target, "7", {"no": "7", "state": "landed"}, time=500),
+                raw_row(2, target, "other", {}, time=10**12),
+            ]
+        )
+        for number, state in enumerate(["first", "second"], 1):
+            body = json.dumps({"data": [{"no": "7", "state": state}]})
+            landed = response(number, body, time=200 + number, raw_table="pumps")
+            lakes.land(tmp_path, "rest_responses", [landed])
+            extract.extract_rest(lake, source)
+            assert payloads(lake, target)["7"]["state"] == state
+        assert read_current(lake, target, newer_than=300).select("row_key").collect() == [
+            ("other",)
+        ]
+
+        lakes.land(
+            tmp_path, "raw_rows", [raw_row(3, target, "7", {"no": "7", "state": "later"}, 501)]
+        )
+        assert payloads(lake, target)["7"]["state"] == "later"
+        changes = raw_field_changes(spark, str(tmp_path)).select("old_value", "new_value").collect()
+        assert dict(changes) == {"landed": "first", "first": "second", "second": "later"}
+        assert raw_current_rows(spark, str(tmp_path)).where("row_key = '7'").first().writes == 4
+
     def test_the_snapshot_has_a_folder_per_raw_table(self, awkward_lake):
         files = raw_store.write_snapshot(awkward_lake).rows.inputFiles()
         assert any("/raw_db=met/raw_table=locations/" in file for file in files)
@@ -312,6 +367,35 @@ class TestEventLoads:
         assert lake.read(tables.CLEAN_EVENTS).count() == 4
         assert load(lake).rows.isEmpty() and read_mark(lake, mappings.LOG_MARK) == 95
 
+    def test_the_store_does_not_depend_on_slices_or_stops(self, lake_of):
+        loser = log_entry(1, time=10, RawExtIdColumn="twice", RawEndDateTimeColumn=5, only="here")
+        lake = lake_of(raw_rows=[loser, log_entry(2, 15), log_entry(3, 30, RawExtIdColumn="twice")])
+        whole, sliced, resumed = (lake.sandbox() for _ in range(3))
+        with stop_before_writing(tables.CLEAN_EVENTS, after=1), pytest.raises(Stopped):
+            plant_log.load_new_events(resumed, slice_ms=10)
+
+        def outcome(lake, slice_ms):
+            plant_log.load_new_events(lake, slice_ms=slice_ms)
+            stored = rows_of(lake, tables.CLEAN_EVENTS, "external_id", "end_time", "metadata")
+            return sorted(stored), read_mark(lake, mappings.LOG_MARK)
+
+        assert outcome(whole, None) == outcome(sliced, 10) == outcome(resumed, 10)
+
+    @pytest.mark.parametrize("prefix", ["a.19", "a.1"])
+    def test_deleting_and_compacting_hide_no_later_event_and_free_no_id(
+        self, lake_of, tmp_path, prefix
+    ):
+        stored = [event(10**9 * n, f"a.{n}") for n in range(20)]
+        lake = lake_of(clean_events=stored, raw_rows=[log_entry(1)])
+        event_store.delete_events(lake, prefix)
+        lakes.land(tmp_path, "clean_events", [event(1, "after the delete")])
+        lake.table(tables.CLEAN_EVENTS).compact()
+        lakes.land(tmp_path, "clean_events", [event(2, "after the compaction"), event(3, "a.19")])
+        plant_log.load_events(lake)
+        ids = dict(rows_of(lake, tables.CLEAN_EVENTS, "external_id", "event_id"))
+        assert ids.items() >= {"after the delete": 1, "after the compaction": 2, "a.19": 3}.items()
+        assert ids["source-name:1"] > 19 * 10**9
+
     def test_alerts_with_unreadable_times_are_quarantined_and_do_not_move_the_mark(self, lake_of):
         good = raw_row(1, mappings.ALERTS, "good", {}, time=10)
         lake = lake_of(raw_rows=[good, raw_row(2, mappings.ALERTS, "bad", {"expires": "soon"}, 20)])
@@ -370,7 +454,7 @@ class TestAssets:
         assert lake.read(tables.ASSETS).isEmpty()
         assert rows_of(lake, tables.HIERARCHY_PROBLEMS, "problem") == [(problem,)]
 
-    def test_a_subtree_that_a_sync_adopts_stays_until_the_input_changes(self, lake_of, tmp_path):
+    def test_a_sync_deletes_what_the_impact_report_has_announced(self, spark, lake_of, tmp_path):
         lake = lake_of(
             raw_rows=[location(1, "A"), location(2, "B", "A")],
             assets=[
@@ -378,9 +462,16 @@ class TestAssets:
                 asset(2, "adopted", parent_external_id="sap.floc:B"),
             ],
         )
-        assert [hierarchy.sync_hierarchy(lake).run.metrics["deleted"] for _ in range(2)] == [0, 0]
-        lakes.land(tmp_path, "raw_rows", [location(3, "C", "A")])
-        assert hierarchy.sync_hierarchy(lake).run.metrics["deleted"] == 1
+
+        def deleted():
+            announced = hierarchy_delete_impact(spark, str(tmp_path)).select("asset_name").collect()
+            plan = hierarchy.sync_hierarchy(lake).rows
+            assert plan.where("action = 'delete'").select("asset_name").collect() == announced
+            return announced
+
+        assert [deleted(), deleted()] == [[], [("adopted",)]]
+        lakes.land(tmp_path, "assets", [asset(3, "scrapped", parent_external_id="sap.floc:A")])
+        assert deleted() == [("scrapped",)]
 
     def test_an_asset_that_needs_a_parent_and_has_none_is_rejected(self, lake_of):
         lake = lake_of(raw_rows=[location(1, "A"), location(2, "B", "A")])
@@ -406,6 +497,24 @@ class TestAssets:
         assert place.label_refs == ["own", "label:location"]
         assert place.metadata == {"longitude": "1.50", "latitude": "-2"}
 
+    def test_coordinates_are_stored_plainly_or_cleared_and_bad_ones_make_no_feature(self, lake_of):
+        shapes = {"plain": "[-2e1,1.25E-3]", "broken": "[1]", "far": "[181,0]", "absent": "null"}
+        text = '{"name":"Bay","geometry":{"coordinates":%s}}'
+        rows = [raw_row(n, mappings.PLACES, k, text % shapes[k]) for n, k in enumerate(shapes)]
+        lake = lake_of(
+            raw_rows=rows,
+            assets=[asset(1, "Bay", external_id="location:broken", metadata={"latitude": "5"})],
+        )
+        weather.load_places(lake)
+        stored = dict(rows_of(lake, tables.ASSETS, "external_id", "metadata"))
+        assert stored["location:plain"] == {"longitude": "-20", "latitude": "0.00125"}
+        assert stored["location:broken"] == {"longitude": None, "latitude": None}
+
+        weather.publish_features(lake)
+        assert rows_of(lake, tables.GEO_FEATURES, "geometry") == [("POINT (-20.0 0.00125)",)]
+        letters = dict(rows_of(lake, tables.DEAD_LETTERS, "row_key", "reason"))
+        assert letters == {"broken": "bad_geometry", "far": "off_globe"}
+
 
 class TestDiagrams:
     def test_files_annotations_and_dropped_candidates_are_written(self, awkward_lake, awkward_dir):

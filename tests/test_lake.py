@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark import TaskContext
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from plantlake import Lake
 from plantlake.folders import Folders
 from plantlake.lake import ConcurrentWriteError
+from plantlake.sinks.runs import JobRun
 from plantlake.sinks.stores import upsert
 from plantlake.staging import literal_rows, scratch_folder, scratch_scope, stage, together
-from plantlake.tables import TableSpec
+from plantlake.tables import JOB_RUNS, TableSpec
 
 PAIRS = TableSpec("pairs", "name string, value int", ("name",), True, partition_by=("name",))
 LOG = TableSpec("log", "name string, value int", ("name",))
@@ -30,7 +32,7 @@ def pairs(spark):
 
     def rows(values):
         made = literal_rows(spark, list(values.items()), "name string, value int")
-        return made.withColumn("deleted", F.col("value").isNull())
+        return made.withColumn("action", F.expr("if(value IS NULL, 'delete', 'update')"))
 
     return rows
 
@@ -78,7 +80,7 @@ def test_the_second_of_two_concurrent_changes_is_refused(lake, pairs):
 def test_an_upsert_that_comes_second_plans_again(lake, pairs):
     opened = lake.table(PAIRS)
     lake.table(PAIRS).merge(pairs({"a": 1, "b": 1}))
-    counts = upsert(opened, pairs({"a": 2, "c": 2}).drop("deleted"))
+    counts = upsert(opened, pairs({"a": 2, "c": 2}).drop("action"))
     assert counts == {"inserted": 1, "updated": 1, "deleted": 0}
     assert content(lake.read(PAIRS)) == {"a": 2, "b": 1, "c": 2}
 
@@ -96,16 +98,44 @@ def test_a_file_system_without_file_contexts_still_refuses_the_second_change(spa
     assert content(lake.read(PAIRS)) == {"a": 1}
 
 
-def test_compaction_keeps_the_tag_and_what_was_appended_when(lake, pairs):
-    lake.table(PAIRS).merge(pairs({"a": 1}), tag="7")
+def test_compaction_keeps_the_load_number_and_later_appends(lake, pairs):
+    lake.table(PAIRS).merge(pairs({"a": 1}))
     for name in "ab":
         lake.table(LOG).append(pairs({name: 1}))
     for spec in (PAIRS, LOG):
         lake.table(spec).compact()
     lake.table(LOG).append(pairs({"c": 1}))
-    assert lake.table(PAIRS).tag == "7"
-    assert content(lake.table(LOG).appended_since(1)) == {"b": 1, "c": 1}
-    assert lake.read(LOG).count() == 3
+    assert (lake.table(PAIRS).load_no, lake.table(PAIRS).version) == (1, 2)
+    assert sorted(row.name for row in lake.read(LOG).collect()) == ["a", "b", "c"]
+
+
+@pytest.mark.parametrize("removals_at_once", [1, 100])
+def test_a_merge_copies_only_the_files_that_it_touches(
+    spark, tmp_path, pairs, monkeypatch, removals_at_once
+):
+    monkeypatch.setattr("plantlake.lake._REMOVALS_AT_ONCE", removals_at_once)
+    folder = tmp_path / "a lake"
+    for names in ("ab", "cd", "ef"):
+        rows = pairs(dict.fromkeys(names, 1)).coalesce(1)
+        rows.write.parquet(str(folder / "pairs.parquet"), mode="append")
+    landed = set(Lake(spark, folder).read(PAIRS).inputFiles())
+    Lake(spark, folder).table(PAIRS).merge(pairs({"a": None, "f": 2, "g": 3}))
+    assert len(landed & set(Lake(spark, folder).read(PAIRS).inputFiles())) == 1
+
+    (tmp_path / "mounted elsewhere").symlink_to(folder)
+    after = content(Lake(spark, tmp_path / "mounted elsewhere").read(PAIRS))
+    assert after == {"b": 1, "c": 1, "d": 1, "e": 1, "f": 2, "g": 3}
+
+
+def test_logging_a_run_costs_the_same_after_many_runs(lake):
+    def file_system_calls():
+        with patch.object(Folders, "_locate", autospec=True, side_effect=Folders._locate) as calls:
+            with JobRun(lake, "job"):
+                pass
+        return calls.call_count
+
+    assert len({file_system_calls() for _ in range(6)}) == 1
+    assert lake.read(JOB_RUNS).count() == 6
 
 
 def test_a_task_that_dies_halfway_is_stored_and_counted_once(spark):
@@ -149,8 +179,7 @@ def test_staged_rows_lie_under_the_checkpoint_folder_until_their_scope_ends(spar
         (staged,) = together(spark, lambda: stage(spark.range(3), total=F.sum("id")))
         assert staged.measures == {"rows": 3, "total": 3}
         file = Path(staged.rows.inputFiles()[0].removeprefix("file:"))
-        root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-        assert file.exists() and file.is_relative_to(root.removeprefix("file:"))
+        assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
 
 

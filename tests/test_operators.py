@@ -14,8 +14,9 @@ from plantlake.operators.merge import with_new_ids
 from plantlake.operators.sequences import merge_intervals, with_previous, with_running_totals
 from plantlake.operators.spatial import points_in_polygons
 from plantlake.operators.spelling import one_edit_neighbours
+from plantlake.operators.subtrees import subtree_totals
 from plantlake.operators.trees import climb, structural_problems
-from plantlake.sources.files import attach_bytes, select_files
+from plantlake.sources.files import attach_bytes, resolve_references, select_files
 from plantlake.staging import literal_rows
 from plantlake.tables import ASSETS
 from tests.compare import assert_same_rows
@@ -67,14 +68,45 @@ def test_problems_and_their_causes(nodes, parents):
     assert_same_rows(structural_problems(nodes).collect(), tree_problems(parents))
 
 
-@pytest.mark.parametrize("layout", [{}, MANY_SLICES], ids=["one task", "many tasks"])
-def test_components_of_a_shuffled_path_a_star_and_random_edges(spark, settings, layout):
+def test_subtree_totals_count_an_item_once_wherever_its_members_meet(spark, parents):
+    draw, nodes = random.Random(8), {n: p if p in parents else None for n, p in parents.items()}
+    items = [(draw.sample(range(905), 1 + n % 5), draw.randint(1, 9), n) for n in range(200)]
+    totals = {node: [0, 0, None] for node in nodes}
+    for above in (above for node in nodes for above in walk(nodes, node)):
+        totals[above][0] += 1
+    for members, weight, peak in items:
+        for above in {above for member in members for above in walk(nodes, member)}:
+            totals[above][1:] = totals[above][1] + weight, peak
+    found = subtree_totals(
+        literal_rows(spark, list(nodes.items()), "node int, parent int"),
+        literal_rows(spark, items, "members array<int>, weight bigint, peak int"),
+    )
+    assert_same_rows(found.collect(), [(node, *values) for node, values in totals.items()])
+
+
+def test_subtree_totals_of_a_chain_too_long_to_list_ancestors(spark):
+    chain = spark.range(100_000).selectExpr("id AS node", "nullif(id - 1, -1) AS parent")
+    items = literal_rows(
+        spark, [([70, 99_998], 1, 5)], "members array<long>, weight long, peak int"
+    )
+    wrong = "size != 100000 - node OR weight != int(node <= 99998)"
+    assert subtree_totals(chain, items).selectExpr("count(*)", f"count_if({wrong})").first() == (
+        100_000, 0
+    )
+
+
+@pytest.mark.parametrize(
+    ("layout", "in_memory"), [({}, 10**6), (MANY_SLICES, 10**6), (MANY_SLICES, 20)]
+)
+def test_components_of_a_shuffled_path_a_star_and_random_edges(spark, settings, layout, in_memory):
     draw = random.Random(4)
     path = draw.sample(range(300), 300)
     edges = [*zip(path, path[1:], strict=False), *((499, leaf) for leaf in range(300, 499))]
     edges += [(draw.randrange(500, 700), draw.randrange(700, 900)) for _ in range(200)]
     with settings(layout):
-        found = connected_components(literal_rows(spark, edges * 2, "one int, other int"))
+        found = connected_components(
+            literal_rows(spark, edges * 2, "one int, other int"), in_memory
+        )
     assert_same_rows(found.collect(), components([], edges).items())
 
 
@@ -165,6 +197,17 @@ def test_files_are_selected_by_id_before_external_id(spark):
     assert_same_rows(select_files(files, wanted).collect(), [(1, "a"), (3, "c")])
 
 
+def test_references_that_find_no_single_file_say_why(spark):
+    columns = "file_id bigint, external_id string"
+    files = literal_rows(spark, [(1, "twice"), (2, "twice"), (3, "c"), (4, "")], columns)
+    cases = [(9, "c", "missing"), (None, "C", "missing"), (None, "twice", "ambiguous")]
+    cases += [(None, "", "no_reference"), (2, None, "found")]
+    found = resolve_references(files, literal_rows(spark, cases, f"{columns}, expected string"))
+    assert_same_rows(
+        found.collect(), [(how, how, 2 if how == "found" else None) for *_, how in cases]
+    )
+
+
 def test_missing_bytes_are_read_from_a_folder(spark, tmp_path):
     for name in ("1.pdf", "2.pdf", "notes.txt"):
         (tmp_path / name).write_bytes(b"from " + name.encode())

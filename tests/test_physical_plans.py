@@ -1,13 +1,17 @@
 """The properties of the plans that matter on large data."""
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from plantlake import mappings
+from plantlake.jobs.diagrams import publish_diagrams
+from plantlake.jobs.event_store import delete_events
 from plantlake.jobs.hierarchy import read_asset_records
-from plantlake.operators.columns import spread
+from plantlake.jobs.plant_log import load_events
 from plantlake.operators.events import build_events
 from plantlake.operators.latest import current_rows
 from plantlake.operators.linking import link_one, name_lookup
@@ -17,7 +21,7 @@ from plantlake.operators.sequences import with_previous
 from plantlake.sources.files import read_candidates
 from plantlake.sources.raw import read_current, read_strings
 from plantlake.staging import stage
-from plantlake.tables import ASSETS, RAW_ROWS
+from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS
 
 # Makes a small input look as a large one would.
 AS_IF_LARGE = {
@@ -58,7 +62,9 @@ def test_a_hot_key_is_reduced_before_the_only_shuffle(awkward_lake, plan):
 
 def test_filters_do_not_parse_payloads_again(awkward_lake, plan):
     rows = read_strings(awkward_lake, mappings.FEED_ITEMS, link="link", title="title")
-    assert plan(rows.where("link > title AND title != ''")).count("from_json") == 1
+    text = plan(rows.where("link > title AND title != ''"))
+    (parsing,) = (node for node in text.splitlines() if "from_json" in node)
+    assert parsing.count("from_json(StructField") == 1
 
 
 def test_work_orders_are_read_and_parsed_once_for_all_their_events(awkward_lake, plan):
@@ -73,9 +79,33 @@ def test_the_three_asset_tables_are_read_in_one_scan(awkward_lake, plan):
     assert plan(read_asset_records(awkward_lake)).count("raw_rows.parquet") == 1
 
 
-@pytest.mark.parametrize(("rows", "shuffles"), [(10, 0), (10**6, 1), (10**12, 0)])
-def test_only_an_input_too_small_to_occupy_all_cores_is_spread(spark, plan, rows, shuffles):
-    assert plan(spread(spark.range(rows))).count("Exchange") == shuffles
+def test_reading_a_changed_table_is_a_plain_scan(awkward_lake, plan, settings):
+    with settings(AS_IF_LARGE):
+        load_events(awkward_lake)
+        delete_events(awkward_lake, "sap.wo")
+        text = plan(awkward_lake.read(CLEAN_EVENTS))
+    assert "Exchange" not in text and "Join" not in text
+
+
+def test_publishing_shuffles_images_twice_and_source_documents_never(awkward_lake, settings):
+    def shuffled_bytes(node):
+        """The tables beneath each shuffle that carries binary columns."""
+        if node.nodeName() == "Exchange" and "binary" in node.schema().simpleString():
+            yield node.toString()
+        for index in range(node.children().size()):
+            yield from shuffled_bytes(node.children().apply(index))
+
+    def spying(writer, *arguments, **options):
+        root = writer._df._jdf.queryExecution().executedPlan()
+        is_adaptive = root.nodeName() == "AdaptiveSparkPlan"
+        shuffles.extend(shuffled_bytes(root.executedPlan() if is_adaptive else root))
+        write(writer, *arguments, **options)
+
+    shuffles, write = [], DataFrameWriter.parquet
+    whole_paths = {"spark.sql.maxMetadataStringLength": "2000"}
+    with settings(AS_IF_LARGE | whole_paths), patch.object(DataFrameWriter, "parquet", spying):
+        publish_diagrams(awkward_lake)
+    assert len(shuffles) == 2 and not any("stored_files" in shuffle for shuffle in shuffles)
 
 
 def test_a_hot_reference_is_split_when_assets_cannot_be_broadcast(

@@ -1,5 +1,6 @@
 """Every query with an exact result against its plain Python version and its SQL."""
 
+import re
 from functools import cache
 
 import duckdb
@@ -57,3 +58,37 @@ def test_matches_sql(results, folders, name, lake):
 def test_estimates_and_predictions_of_nothing_are_empty(results, name, lake):
     assert name.startswith(("approx_", "learned_"))
     assert results[name, lake].result() == []
+
+
+@pytest.fixture(scope="module")
+def prefixed_dir(tmp_path_factory, awkward_tables):
+    """The awkward lake with every alert rewritten to use a namespace prefix and an entity."""
+
+    def rewritten(body):
+        body = re.sub(r"<(/?)(?=\w)", r"<\1cap:", body).replace("xmlns=", "xmlns:cap=")
+        declared = '<!DOCTYPE cap:alert [<!ENTITY english "en-GB">]><cap:alert'
+        return body.replace("en-GB", "&english;").replace("<cap:alert", declared, 1)
+
+    fetches = [
+        row | {"body": row["body"] and rewritten(row["body"])}
+        for row in awkward_tables["cap_fetches"]
+    ]
+    return build_lake(
+        tmp_path_factory.mktemp("prefixed"), **awkward_tables | {"cap_fetches": fetches}
+    )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "alert_update_chains",
+        "cap_backlog_recovery",
+        "cap_extract_incremental",
+        "cap_parameters",
+        "response_quarantine",
+        "weather_alerts_end_to_end",
+    ],
+)
+def test_prefixes_and_entities_change_no_alert(spark, awkward_dir, prefixed_dir, query):
+    expected = expectation(QUERIES[query])(tables_in(awkward_dir))
+    assert_same_rows(QUERIES[query](spark, prefixed_dir).collect(), expected)
