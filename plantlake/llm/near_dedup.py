@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.text import or_empty
 from plantlake.llm.arrays import GOLDEN, bounds_of, members, ranked, run_bounds
 from plantlake.llm.bagminhash import band_keys, signatures
 from plantlake.llm.words import Words, shingles, text_blocks, texts_of, window_hashes
@@ -72,7 +73,8 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedup = NearDedup()) ->
     """
     first = near_duplicate_classes(docs, settings).where(~F.col("is_duplicate")).select("doc_id")
     rows = texts_of(docs, F.struct("*").alias("row")).join(first, "doc_id", "left_semi")
-    return rows.groupBy("doc_id").agg(F.min_by("row", "text").alias("row")).select("row.*")
+    least = F.min_by("row", or_empty("row.text"))
+    return rows.groupBy("doc_id").agg(least.alias("row")).select("row.*")
 
 
 def _classes(texts: DataFrame, settings: NearDedup) -> DataFrame:
