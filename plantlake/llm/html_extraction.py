@@ -6,9 +6,9 @@ a shuffle:
 
 1. *Aggregate.* Sum the unlinked characters and the punctuation marks of each path, per element that
    contains it. Paragraphs of one article add up, while comments, each in its own box, do not.
-2. *Smooth.* Both ratios flow along the tree of paths, freely into a container and hardly out of it,
-   so that a subheading or list shares the standing of the paragraphs around it.
-3. *Fuse.* Take the geometric mean of the two, each relative to the best path of the page.
+2. *Smooth.* Both ratios flow along the tree of paths, so that a subheading, list or table shares
+   the standing of the paragraphs around it. Little flows into or out of a box of its own.
+3. *Fuse.* Take the geometric mean of the two.
 4. *Threshold.* Keep the blocks on paths that reach a share of the best fused value.
 
 What the page says about itself counts too: paths inside elements that are named as navigation,
@@ -42,12 +42,16 @@ _FURNITURE_WORDS = frozenset(
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Elements that structure a text rather than set it apart from the rest of the page.
 _TEXT_PARTS = frozenset("blockquote dl figure hgroup ol tbody thead ul".split())
+# Elements that may hold anything, so that their content has to earn its place.
+_GENERIC = frozenset("article center div main section".split())
 
-# The share of a ratio that passes into a box of its own, and out of one.
-_INWARD, _OUTWARD = 0.8, 0.15
+# The share of a ratio that passes into a generic element, and out of a box.
+_INWARD, _OUTWARD = 0.25, 0.15
 _NEAR_HEADLINE, _BEFORE_HEADLINE = 6.0, 0.25
 # Paths whose blocks are shorter than this on average count for proportionally less.
 _PROSE_CHARS = 60
+# The most text that is expected beneath the name of a site.
+_SLOGAN_CHARS = 150
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.45) -> DataFrame:
@@ -72,7 +76,8 @@ def main_text(html: str, threshold: float = 0.45) -> str:
     """The article of one page."""
     elements, blocks = read_blocks(html)
     blocks = [block for block in _without_furniture(elements, blocks) if not _is_link(block)]
-    path_of, paths = _aggregate(elements, blocks)
+    headline, weights = _emphasis(elements, blocks)
+    path_of, paths = _aggregate(elements, blocks, weights)
     text = _smooth(paths, {path: path.ratio(path.chars) for path in paths})
     marks = _smooth(paths, {path: path.ratio(path.marks) for path in paths})
     fused = {path: math.sqrt(text[path] * marks[path]) for path in paths if path.is_prose}
@@ -80,11 +85,8 @@ def main_text(html: str, threshold: float = 0.45) -> str:
     chosen = [0 < cutoff <= fused.get(path_of[block.element], 0) for block in blocks]
 
     # A headline often stands outside the element that holds its text.
-    if True in chosen:
-        for index in range(chosen.index(True), -1, -1):
-            if blocks[index].element.tag == "h1":
-                chosen[index] = True
-                break
+    if headline is not None and True in chosen[headline:]:
+        chosen[headline] |= blocks[headline].element.tag == "h1" or True in chosen[headline:][:2]
     return "\n".join(block.text for block, keep in zip(blocks, chosen, strict=True) if keep)
 
 
@@ -93,6 +95,7 @@ class _Path:
     """A tag path with the sums over its blocks. ``is_box`` if it sets its content apart."""
 
     parent: _Path | None
+    inherits: float = 1.0
     is_box: bool = False
     blocks: int = 0
     length: int = 0
@@ -157,34 +160,44 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
     return [block for block in blocks if stays(block.element)]
 
 
-def _emphasis(elements: list[Element], blocks: list[Block]) -> list[float]:
-    """A weight per block: high in the closest element that holds both the headline and text."""
-    tags = [block.element.tag for block in blocks]
-    if "h1" not in tags:
-        return [1.0] * len(blocks)
-    prose = _prose_beneath(elements, blocks)
-    holder = {None: None}
+def _emphasis(elements: list[Element], blocks: list[Block]) -> tuple[int | None, list[float]]:
+    """The headline's block, and a weight per block: high in the closest element with its text.
+
+    The headline is the first heading of the top rank, passing over a word or two that head next
+    to no text of their own, as the name of a site does.
+    """
+    prose, holder = _prose_beneath(elements, blocks), {None: None}
     for element in elements:
         holder[element] = element if prose[element] else holder[element.parent]
-    # Of several headlines, such as the site's and the article's, take the one inside the most text.
-    headline = max(
-        (index for index, tag in enumerate(tags) if tag == "h1"),
-        key=lambda index: prose[blocks[index].element.parent],
-    )
+    headings = [at for at, block in enumerate(blocks) if block.element.tag in ("h1", "h2")]
+    if not headings:
+        return None, [1.0] * len(blocks)
+
+    def standing(index: int) -> tuple[bool, bool, int]:
+        element, text, _ = blocks[index]
+        heads_page = holder[element] is elements[0]
+        headed = _SLOGAN_CHARS if heads_page else min(prose[holder[element]], 2 * _SLOGAN_CHARS)
+        return headed > _SLOGAN_CHARS or text.count(" ") > 1, element.tag == "h1", headed
+
+    headline = max(headings, key=standing)
     near = {holder[blocks[headline].element]}
     near.update(element for element in elements[1:] if element.parent in near)
-    return [
+    return headline, [
         _BEFORE_HEADLINE if index < headline else _NEAR_HEADLINE if block.element in near else 1.0
         for index, block in enumerate(blocks)
     ]
 
 
 def _aggregate(
-    elements: list[Element], blocks: list[Block]
+    elements: list[Element], blocks: list[Block], weights: list[float]
 ) -> tuple[dict[Element, _Path], list[_Path]]:
     """Each element's path, and all paths, each after its parent."""
     sizes = _subtree_sums(elements, Counter(block.element for block in blocks))
-    root = elements[0]
+    root, openers = elements[0], {None: ""}
+    for element, _, _ in blocks:
+        tag = element.tag
+        while element not in openers:
+            openers[element], element = tag, element.parent
     paths, path_of, box_of = {}, {root: _Path(None, is_box=True)}, {root: root}
     for element in elements[1:]:
         if not sizes[element]:
@@ -193,14 +206,16 @@ def _aggregate(
         is_chapter = element.tag == "section" and not element.label
         is_part = is_chapter or element.tag in _TEXT_PARTS or outer.tag == "article"
         is_box = element.tag in ("article", "main") or sizes[element] > 1 and not is_part
-        # Nameless boxes may be anything, so each has a path of its own.
-        step = path_of[element.parent], element.tag, element.label or is_box and element
+        # Nameless boxes may be anything. They share a path only if the same heading opens them.
+        kind = openers[element] if openers[element] in HEADINGS - {"h1"} else element
+        step = path_of[element.parent], element.tag, element.label or is_box and kind
         if step not in paths:
-            paths[step] = _Path(path_of[element.parent])
+            is_apart = element.tag in _GENERIC and not is_part or element.tag == "td" and is_box
+            paths[step] = _Path(path_of[element.parent], _INWARD if is_apart else 1.0)
         path_of[element], box_of[element] = paths[step], element if is_box else outer
         paths[step].is_box |= is_box
 
-    for block, weight in zip(blocks, _emphasis(elements, blocks), strict=True):
+    for block, weight in zip(blocks, weights, strict=True):
         path, length = path_of[block.element], len(block.text)
         path.blocks += 1
         path.length += length
@@ -221,6 +236,6 @@ def _smooth(paths: list[_Path], ratios: dict[_Path, float]) -> dict[_Path, float
         else:
             gathered[path.parent] += gathered[path]
     for path in paths[1:]:
-        inherited = gathered[path.parent] * (_INWARD if path.is_box else 1)
-        gathered[path] = max(gathered[path], inherited)
+        own, outer = gathered[path], gathered[path.parent]
+        gathered[path] = min(own + path.inherits * outer, max(own, outer))
     return gathered

@@ -40,6 +40,8 @@ LAYOUTS = {
     "wrapped": f"""<form><div class="has-sidebar"><div>{TITLE}{TEXT}<form><p>{prose(2)}</p></form>
         <p hidden>{prose(2)}</p>
         <div style="display: none"><div>x</div>y</div></div></div></form>""",
+    "enclosing": f"""<div><h1>Site</h1><p>{prose(1)}</p></div><div class="k4">{TITLE}
+        <div class="k2">{prose(1)}</div>{TEXT}<div class="k6">{REMARKS}</div></div>""",
     "lines": f"""<div>{MENU}</div><div>{TITLE}{"<br><br>".join(BLOCKS[1:])}</div><p>{prose(1)}""",
     "boxed": f"""<div class="story">{TITLE}{"".join(f"<div><p>{b}</p></div>" for b in BLOCKS[1:])}
         </div><div class="k5">{TEASERS}</div>""",
