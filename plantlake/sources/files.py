@@ -76,7 +76,8 @@ def resolve_references(files: DataFrame, references: DataFrame) -> DataFrame:
         .otherwise("found")
     )
     resolved = {"outcome": outcome, "file_id": F.when(F.col("_holders") == 1, file_id)}
-    return lookup_join(keyed, holders, "_key").withColumns(resolved).drop("_key", "_holders")
+    looked_up = lookup_join(keyed, holders, "_key").withColumns(resolved)
+    return looked_up.select(*keyed.drop("_key").columns, *resolved)
 
 
 def select_files(files: DataFrame, references: DataFrame) -> DataFrame:
