@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from plantlake.lake import Lake
+from plantlake.operators.latest import current_rows
 from plantlake.plans.flat import EVENT_BASICS, flat
 from plantlake.plans.maintenance import RUN_TIME
 from plantlake.streaming import feed, loads, monitors
@@ -83,7 +84,13 @@ def _caught_up(
 ) -> DataFrame:
     lake = Lake(spark, data_dir).sandbox()
     start(lake).awaitTermination()
-    return lake.read(result).drop("load_no")
+    return _result(lake, result)
+
+
+def _result(lake: Lake, spec: TableSpec) -> DataFrame:
+    """A table without its bookkeeping. Of the log of raw writes, only the current rows."""
+    rows = lake.read(spec)
+    return (current_rows(rows) if spec is _RAW_ROWS else rows).drop("load_no")
 
 
 def _streamed_events(
