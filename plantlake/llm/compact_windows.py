@@ -8,6 +8,7 @@ at least ``span`` tokens matter, and a text of ``n`` tokens has about ``2n / spa
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -56,7 +57,7 @@ def wide_nodes(
     return tuple(nodes[:, np.argsort(nodes[1], kind="stable")])
 
 
-def token_priorities(tokens: np.ndarray, bounds: np.ndarray, lanes: int):
+def token_priorities(tokens: np.ndarray, bounds: np.ndarray, lanes: int) -> Iterator[np.ndarray]:
     """For each of ``lanes`` hash functions, the tokens' hashes, with places to break ties."""
     places = members(np.diff(bounds))[1].view(np.uint64) * _SCRAMBLE & _LOW_HALF
     for multiplier in mix(np.arange(1, lanes + 1, dtype=np.uint64) * GOLDEN) | 1:

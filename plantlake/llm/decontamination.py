@@ -19,7 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -110,7 +110,7 @@ def drop_contaminated(
     return rows.join(leaks, "key", "left_anti").select("row.*")
 
 
-def _hashed_texts(docs: DataFrame, *more) -> DataFrame:
+def _hashed_texts(docs: DataFrame, *more: Column) -> DataFrame:
     return texts_of(docs, *more).withColumn("text_hash", F.xxhash64("text"))
 
 

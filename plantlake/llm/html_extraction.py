@@ -65,11 +65,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.45) -> DataFrame:
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array(
-                [main_text(html.as_py() or "", threshold) for html in batch], pa.string()
-            )
+            texts = [main_text(page.as_py() or "", threshold) for page in batch]
+            yield pa.array(texts, pa.string())
 
-    return pages.select("page_id", "url", extract(F.col("html").cast("string")).alias("text"))
+    html = F.make_valid_utf8(F.col("html").cast("string"))
+    return pages.select("page_id", "url", extract(html).alias("text"))
 
 
 def main_text(html: str, threshold: float = 0.45) -> str:

@@ -27,6 +27,9 @@ from plantlake.staging import literal_rows
 
 # Every text also has this one feature, so that an empty text has a mean.
 _END_BUCKET = 0
+# A vector's step is this multiple of the learning rate, over the root of its squared gradients so
+# far, which start from a small amount.
+_VECTOR_RATE, _INITIAL_SQUARES = 2.0, 0.01
 
 
 @dataclass(frozen=True)
@@ -41,7 +44,7 @@ class Training:
     buckets: int = 1 << 19
     dimensions: int = 16
     char_ngrams: tuple[int, ...] = (2, 3, 4)
-    learning_rate: float = 4.0
+    learning_rate: float = 1.0
     updates: int = 20_000
     max_examples: int = 10_000
     max_bytes: int = 24 << 20
@@ -192,11 +195,16 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 def _descend(
     examples: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, training: Training
 ) -> SubwordClassifier:
-    """Minimise the cross-entropy, one example at a time, at a rate that falls to zero."""
+    """Minimise the cross-entropy, one example at a time, at a rate that falls to zero.
+
+    Vectors take AdaGrad steps, since a rare word's share of a mean is too small for it to be
+    learned at a rate that suits common ones.
+    """
     random, dimensions = np.random.default_rng(training.seed), training.dimensions
     embeddings = (2 * random.random((training.buckets, dimensions), np.float32) - 1) / dimensions
     weights = np.zeros((dimensions, training.classes), np.float32)
     biases = np.zeros(training.classes, np.float32)
+    squares = np.full(training.buckets, _INITIAL_SQUARES, np.float32)
     # Viewed as one opaque value per bucket, a vector is stored with a single copy.
     slots = embeddings.view(f"V{embeddings.strides[0]}").ravel()
 
@@ -210,9 +218,10 @@ def _descend(
         hidden = shares @ vectors
         error = _softmax(hidden @ weights + biases)
         error[labels[index]] -= 1
-        error *= training.learning_rate * (1 - step / training.updates)
-        vectors -= np.outer(shares, weights @ error)
+        gradient, rate = weights @ error, training.learning_rate * (1 - step / training.updates)
+        squares[buckets] = seen = squares[buckets] + shares**2 * (gradient @ gradient)
+        vectors -= np.outer(shares / np.sqrt(seen), _VECTOR_RATE * rate * gradient)
         slots[buckets] = vectors.view(slots.dtype).ravel()
-        weights -= np.outer(hidden, error)
-        biases -= error / dimensions
+        weights -= np.outer(hidden, rate * error)
+        biases -= rate * error / dimensions
     return SubwordClassifier(training.char_ngrams, embeddings, weights, biases)

@@ -7,9 +7,10 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantlake.functions.text import or_empty
 from plantlake.llm.arrays import GOLDEN, bounds_of, members, mix
 
 # A row counts for this much more than its text, which bounds the rows of a block as well.
@@ -17,9 +18,9 @@ _ROW_BYTES = 64
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
-def texts_of(docs: DataFrame, *more) -> DataFrame:
-    """``doc_id`` and ``text``, which is never null, followed by any further columns."""
-    text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id`` and ``text``, which is never null or broken UTF-8, followed by more columns."""
+    text = or_empty(F.make_valid_utf8(F.col("text").cast("string"))).alias("text")
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *more)
 
 
