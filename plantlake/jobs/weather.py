@@ -109,58 +109,50 @@ def publish_features(
     A geometry that is given but unusable or off the globe is quarantined; a missing one is no
     error.
     """
-    tables = {mappings.PLACE.kind: places, mappings.ALERT.kind: alerts}
-    fields, is_place = F.col("fields"), F.col("kind") == mappings.PLACE.kind
-    positions, event = F.col("positions"), mappings.ALERT.describe(fields)
-
-    def either(of_place: Column | str | None, of_alert: Column | str) -> Column:
-        return F.when(is_place, of_place).otherwise(of_alert)
-
-    def as_point(pair: Column) -> Column:
-        axes = (
-            pair[at].try_cast("double").alias(axis)
-            for at, axis in ((1, "latitude"), (0, "longitude"))
-        )
-        return F.when(pair.isNotNull(), F.array(F.struct(*axes)))
-
     with JobRun(lake, "feature-publish") as run:
         rows = read_current(lake, places, alerts)
-        polygon = payload.value_at(fields, _POLYGON_PATH)
-        found = read_records(rows, [mappings.PLACE, mappings.ALERT], tables).where(
-            is_accepted() & either(payload.value_at(fields, _COORDINATES_PATH), polygon).isNotNull()
-        )
-        shape = either(
-            payload.once(_coordinates(fields), as_point), parse_ring(payload.string(polygon))
-        )
-        reason = F.when(positions.isNull(), "bad_geometry").when(
-            ~is_on_earth(positions), "off_globe"
-        )
-        columns = describe_shape(positions) | {
-            "title": either(string_field("name"), event["description"]),
-            "start_time": either(None, event["start_time"]),
-            "end_time": either(None, event["end_time"]),
-            "field_name": either(".".join(_COORDINATES_PATH), ".".join(_POLYGON_PATH)),
-            "reason": reason,
-        }
-        judged, counts = stage(
-            with_parsed(found, "positions", shape).withColumns(columns).drop(
-                "fields", "lists", "payload"
-            ),
-            errors=F.count("reason"),
-        )
+        tables = {mappings.PLACE.kind: places, mappings.ALERT.kind: alerts}
+        records = read_records(rows, [mappings.PLACE, mappings.ALERT], tables)
+        judged, counts = stage(_as_features(records.where(is_accepted())), errors=F.count("reason"))
+
         table = lake.table(GEO_FEATURES)
         stored = table.read()
         features = judged.where(F.col("reason").isNull()).select(*stored.drop("load_no").columns)
         run.count(errors=counts["errors"], **replace_part(table, stored, features))
         if counts["errors"]:
-            unusable = judged.dropna(subset="reason").select(
-                *RAW_KEY, "record_path", "field_name", "reason"
-            )
+            unusable = judged.select(*RAW_KEY, "record_path", "field_name", "reason").dropna()
             append_new(lake.table(DEAD_LETTERS), stage(rows.join(unusable, list(RAW_KEY))).rows)
         total = counts["rows"] - counts["errors"]
         return run.finish(features, total, f"Published {total} features.")
 
 
+def _as_features(records: DataFrame) -> DataFrame:
+    """The places and alerts that have a geometry, with the ``reason`` if it cannot be used."""
+    fields, positions = F.col("fields"), F.col("positions")
+    polygon, event = payload.value_at(fields, _POLYGON_PATH), mappings.ALERT.describe(fields)
+
+    def either(of_place: Column | str | None, of_alert: Column | str) -> Column:
+        return F.when(F.col("kind") == mappings.PLACE.kind, of_place).otherwise(of_alert)
+
+    def as_point(pair: Column) -> Column:
+        longitude, latitude = (pair[axis].try_cast("double") for axis in range(2))
+        position = F.struct(latitude.alias("latitude"), longitude.alias("longitude"))
+        return F.when(pair.isNotNull(), F.array(position))
+
+    given = either(payload.value_at(fields, _COORDINATES_PATH), polygon)
+    point, ring = payload.once(_coordinates(fields), as_point), parse_ring(payload.string(polygon))
+    is_broken, is_astray = positions.isNull(), ~is_on_earth(positions)
+    columns = describe_shape(positions) | {
+        "title": either(string_field("name"), event["description"]),
+        "start_time": either(None, event["start_time"]),
+        "end_time": either(None, event["end_time"]),
+        "field_name": either(".".join(_COORDINATES_PATH), ".".join(_POLYGON_PATH)),
+        "reason": F.when(is_broken, "bad_geometry").when(is_astray, "off_globe"),
+    }
+    shaped = with_parsed(records.where(given.isNotNull()), "positions", either(point, ring))
+    return shaped.withColumns(columns).drop("fields", "lists", "payload")
+
+
 def _coordinates(fields: Column) -> Column:
     """A place's longitude and latitude as written; null unless it has exactly two numbers."""
 
