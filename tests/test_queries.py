@@ -65,6 +65,8 @@ def prefixed_dir(tmp_path_factory, awkward_tables):
     """The awkward lake with every alert rewritten to use a namespace prefix and an entity."""
 
     def rewritten(body):
+        if "<alert" not in body:
+            return body
         body = re.sub(r"<(/?)(?=\w)", r"<\1cap:", body).replace("xmlns=", "xmlns:cap=")
         declared = '<!DOCTYPE cap:alert [<!ENTITY english "en-GB">]><cap:alert'
         return body.replace("en-GB", "&english;").replace("<cap:alert", declared, 1)
