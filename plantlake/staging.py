@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from plantlake.folders import Folders
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _scope_cleanup: ContextVar[ExitStack | None] = ContextVar("scope_cleanup", default=None)
 
 
@@ -82,20 +83,20 @@ def stage(rows: DataFrame, **measures: Column) -> Staged:
 
 
 def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
-    """Stage what a computation of many steps returns, and free the disk that those steps took."""
+    """Stage what a computation of many steps returns, and free the disk that those steps take.
+
+    The shuffle files of each step go as soon as it has ended, instead of whenever the JVM next
+    collects garbage, and the scratch folders of all steps go at the end.
+    """
     folder = scratch_folder(spark)
-    with scratch_scope():
+    with scratch_scope(), ExitStack() as settings:
+        settings.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
         rows = compute()
         write_measured(rows, folder)
-    release_shuffles(spark)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Have Spark drop the shuffle files of finished actions now, not at its next periodic sweep."""
-    spark._jvm.System.gc()
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:
