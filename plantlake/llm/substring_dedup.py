@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from plantlake.functions.payload import once
 from plantlake.llm.arrays import GOLDEN, mix, ranked, run_bounds, window_sums
 from plantlake.llm.compact_windows import Windows, compact_windows, interval_join
 from plantlake.llm.tally import Columns, pack, pack_table, read_answers, tally, unpack
@@ -102,9 +103,10 @@ def _with_cuts(docs: DataFrame, settings: SubstringDedup) -> DataFrame:
     """``doc_id``, the input ``row`` and its ``cut``, whose text is null if nothing was removed."""
     texts = texts_of(docs).where(F.col("doc_id").isNotNull())
     leads = stage_result(docs.sparkSession, lambda: _leads(texts, settings))
-    quotes = stage_result(docs.sparkSession, lambda: _quotes(leads, texts, settings))
-    by_document = quotes.groupBy("doc_id").agg(F.collect_list("quote").alias("quotes"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    # Quoting and cutting read the very same rows by the same key, so one shuffle serves both.
+    rows = docs.select(_key("doc_id"), F.struct("*").alias("row"))
+    quotes = _quotes(leads, rows, settings).select(_key("doc_id"), "quote")
+    by_document = quotes.groupBy("key").agg(F.collect_list("quote").alias("quotes"))
     schema = StructType.fromDDL(_CUTS)
     arrow_type = to_arrow_type(schema)
 
@@ -114,10 +116,20 @@ def _with_cuts(docs: DataFrame, settings: SubstringDedup) -> DataFrame:
         cuts = [cut for block in text_blocks([batch]) for cut in _cuts(block, settings)]
         return pa.array(cuts, arrow_type)
 
-    suspect = F.when(F.col("quotes").isNotNull(), F.col("row.text").cast("string"))
+    suspect = F.when(F.col("quotes").isNotNull(), _text())
     # Marked as non-deterministic so that a later filter does not run it a second time.
     cut = verify_and_cut.asNondeterministic()(suspect, "quotes")
-    return rows.join(by_document, "doc_id", "left").select("doc_id", "row", cut.alias("cut"))
+    return rows.join(by_document, "key", "left").select("key.doc_id", "row", cut.alias("cut"))
+
+
+def _key(column: str) -> Column:
+    """An id as a join key that is never null, so that no join puts a filter before its shuffle."""
+    return F.struct(F.col(column).cast("long").alias("doc_id")).alias("key")
+
+
+def _text() -> Column:
+    """A row's text, reached through a function so that no shuffle gets a pruned copy of the row."""
+    return once(F.col("row"), lambda row: F.make_valid_utf8(row["text"].cast("string")))
 
 
 def _leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
@@ -226,21 +238,20 @@ def _trace_block(block: dict[str, bytes], origins: Columns, settings: SubstringD
     )
 
 
-def _quotes(leads: DataFrame, texts: DataFrame, settings: SubstringDedup) -> DataFrame:
+def _quotes(leads: DataFrame, rows: DataFrame, settings: SubstringDedup) -> DataFrame:
     """For each lead, the source's words around it and the word of the document that they face."""
     start = F.greatest(F.col("first") + F.col("shift") - settings.span, F.lit(0))
     stop = F.col("last") + F.col("shift") + settings.span + settings.min_words
     asked = leads.withColumns(
         {"start": start - start % _QUOTE_STEP, "stop": stop + F.pmod(-stop, _QUOTE_STEP)}
     )
-    wanted = asked.groupBy("source_id").agg(
-        F.collect_set(F.struct("start", "stop")).alias("ranges")
-    )
+    ranges = F.collect_set(F.struct("start", "stop")).alias("ranges")
+    wanted = asked.groupBy("source_id").agg(ranges).select("*", _key("source_id"))
+    all_words = F.regexp_extract_all(_text(), F.lit(_WORD), 0)
     words = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start"))
     passages = (
-        texts.withColumnRenamed("doc_id", "source_id")
-        .join(wanted, "source_id")
-        .select("source_id", "ranges", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
+        rows.join(wanted, "key")
+        .select("source_id", "ranges", all_words.alias("words"))
         .select("source_id", "words", F.inline("ranges"))
         .select("source_id", "start", "stop", F.concat_ws(" ", words).alias("text"))
     )

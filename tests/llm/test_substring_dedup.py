@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as search
 from hypothesis import strategies as st
 
 from plantlake.llm.arrays import bounds_of, mix
@@ -22,7 +23,7 @@ def as_tokens(texts):
 
 
 @given(TEXTS, st.integers(1, 9))
-@settings(deadline=None)
+@search(deadline=None)
 def test_wide_nodes_are_those_of_the_cartesian_tree(texts, span):
     tokens, bounds = as_tokens(texts)
     (priorities,) = token_priorities(tokens, bounds, 1)
@@ -38,7 +39,7 @@ def test_wide_nodes_are_those_of_the_cartesian_tree(texts, span):
 
 
 @given(TEXTS, st.integers(1, 9))
-@settings(deadline=None)
+@search(deadline=None)
 def test_each_subsequence_lies_in_one_window_that_has_its_min_hash(texts, span):
     tokens, bounds = as_tokens(texts)
     expected = [
@@ -142,3 +143,18 @@ def test_odd_rows_and_the_spacing_around_a_cut(spark):
 
 def test_an_empty_table_has_no_passages(spark):
     assert repeated_passages(table(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("operator", [repeated_passages, cut_repeated_passages])
+def test_the_texts_are_shuffled_once(spark, settings, tmp_path, capsys, operator):
+    text = Writer(5).words(60)
+    rows = table(spark, [(1, text, "a"), (2, text, "b")], "doc_id long, text string, source string")
+    rows.write.parquet(str(tmp_path / "corpus"))
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"
+    }
+    with settings(large):
+        result = operator(spark.read.parquet(str(tmp_path / "corpus")))
+        result.collect()
+        result.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("/corpus") == 1
