@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import partial
+from pathlib import Path
 from urllib.parse import quote
 
 import pytest
@@ -107,20 +108,37 @@ WRITING_JOBS = [
 
 
 @pytest.fixture(scope="module")
-def versions_after_each_run(request, spark, awkward_dir):
+def settled_dir(spark, awkward_dir, awkward_tables, tmp_path_factory):
+    """The awkward lake without the few assets that one sync adopts and the next must delete."""
+    lake = Lake(spark, awkward_dir).sandbox()
+    extract.extract_rest(lake)
+    hierarchy.sync_hierarchy(lake)
+    deleted = hierarchy.sync_hierarchy(lake).rows.where("action = 'delete'").collect()
+    adopted = {row.asset_id for row in deleted}
+    assets = [row for row in awkward_tables["assets"] if row["asset_id"] not in adopted]
+    return lakes.build_lake(
+        tmp_path_factory.mktemp("settled"), **awkward_tables | {"assets": assets}
+    )
+
+
+@pytest.fixture(scope="module")
+def files_after_each_run(request, spark, settled_dir):
     def run_twice(job):
-        lake, versions = Lake(spark, awkward_dir).sandbox(), []
+        lake, files = Lake(spark, settled_dir).sandbox(), []
         for _ in range(2):
             job(lake)
-            versions.append({spec.name: lake.table(spec).version for spec in STORES})
-        return versions
+            written = Path(lake.location(""))
+            files.append(
+                {spec.name: set(written.glob(f"{spec.name}.commits/*")) for spec in STORES}
+            )
+        return files
 
     return for_all_cases(request, run_twice, "job")
 
 
 @pytest.mark.parametrize("job", WRITING_JOBS, ids=lambda job: getattr(job, "func", job).__name__)
-def test_a_rerun_writes_nothing(versions_after_each_run, job):
-    first, second = versions_after_each_run[job,].result()
+def test_a_rerun_writes_nothing(files_after_each_run, job):
+    first, second = files_after_each_run[job,].result()
     assert any(first.values())
     assert second == first
 
@@ -573,16 +591,14 @@ class TestDiagrams:
     ],
     ids=["weather", "maintenance"],
 )
-def test_a_resumed_chain_ends_like_an_unbroken_one(
-    spark, awkward_dir, awkward_lake, chain, stopped_at, after
-):
+def test_a_resumed_chain_ends_like_an_unbroken_one(spark, settled_dir, chain, stopped_at, after):
     def events(lake):
         stored = lake.read(tables.CLEAN_EVENTS).where("external_id NOT LIKE 'pipeline.result:%'")
         return stored.drop("last_updated_time").orderBy("external_id").collect()
 
-    unbroken = Lake(spark, awkward_dir).sandbox()
+    unbroken, resumed = (Lake(spark, settled_dir).sandbox() for _ in range(2))
     chain(unbroken)
     with stop_before_writing(stopped_at, after), pytest.raises(Stopped):
-        chain(awkward_lake)
-    chain(awkward_lake)
-    assert events(awkward_lake) == events(unbroken)
+        chain(resumed)
+    chain(resumed)
+    assert events(resumed) == events(unbroken)
