@@ -16,7 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from plantlake.functions.payload import once
-from plantlake.llm.arrays import GOLDEN, mix, ranked, run_bounds, window_sums
+from plantlake.llm.arrays import GOLDEN, members, mix, ranked, run_bounds, window_sums
 from plantlake.llm.compact_windows import Windows, compact_windows, interval_join
 from plantlake.llm.tally import Columns, pack, pack_table, read_answers, tally, unpack
 from plantlake.llm.words import shingles, text_blocks, texts_of
@@ -40,6 +40,7 @@ _LEADS = "doc_id long, first long, last long, source_id long, shift long, signat
 _CUTS = "text string, spans array<struct<first_word: long, n_words: long, source_id: long>>"
 # Passages are fetched in whole steps of this many words, so that similar requests coincide.
 _QUOTE_STEP = 16
+_NO_SOURCE = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -267,6 +268,19 @@ def _cuts(block: pa.RecordBatch, settings: SubstringDedup) -> list[dict]:
     source_ids, faces = (quotes.field(name).to_pylist() for name in ("source_id", "faces"))
 
     found = [[] for _ in range(len(block))]
+    # Text that repeats itself has no one alignment, so equal runs are looked up in all its quotes.
+    bags, rows, starts = _run_bags(own, own_bounds, settings.span)
+    quoted_bags, quote, _ = _run_bags(quoted, quote_bounds, settings.span)
+    keys = [bags + rows.view(np.uint64), quoted_bags + owners[quote].astype(np.uint64)]
+    distinct, rank = ranked(np.concatenate(keys))
+    source = np.full(len(distinct), _NO_SOURCE)
+    np.minimum.at(source, rank[len(bags) :], np.array(source_ids, np.int64)[quote])
+    source = source[rank[: len(bags)]]
+    for first, stop in pairwise(run_bounds(rows, source)):
+        if source[first] != _NO_SOURCE:
+            stretch = starts[first], source[first], starts[stop - 1] + settings.min_words
+            found[rows[first]].append(tuple(map(int, stretch)))
+
     for index, row in enumerate(owners):
         skipped = max(faces[index], 0)
         mine = own[own_bounds[row] : own_bounds[row + 1]][skipped:]
@@ -281,6 +295,15 @@ def _cuts(block: pa.RecordBatch, settings: SubstringDedup) -> list[dict]:
     ]
 
 
+def _run_bags(
+    tokens: np.ndarray, bounds: np.ndarray, span: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every run of ``span`` shingles a hash of their multiset, its text and its start there."""
+    text, start = members(np.maximum(np.diff(bounds) - span + 1, 0))
+    totals, places = np.append(np.uint64(0), np.cumsum(tokens)), bounds[text] + start
+    return totals[places + span] - totals[places], text, start
+
+
 def _similar_starts(mine: np.ndarray, theirs: np.ndarray, settings: SubstringDedup) -> np.ndarray:
     """The starts of the runs of shingles that are similar to the run that they face."""
     length, span, needed = min(len(mine), len(theirs)), settings.span, settings.min_overlap

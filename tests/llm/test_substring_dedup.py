@@ -123,6 +123,13 @@ def test_a_passage_made_of_phrases_from_many_earlier_documents_is_found(spark):
     assert [(row.doc_id, row.spans) for row in cut] == [(265, [(30, 70, 264)])]
 
 
+def test_a_refrain_goes_however_often_and_from_wherever_it_is_repeated(spark):
+    refrain = Writer(6, vocabulary=100_000).words(30).split()
+    texts = [refrain * 4, refrain * 40, (refrain * 9)[17:]]
+    found = repeated_passages(table(spark, enumerate(map(" ".join, texts)))).orderBy("doc_id")
+    assert [row.removed_words for row in found.collect()] == [0, 1200, 253]
+
+
 def test_odd_rows_and_the_spacing_around_a_cut(spark):
     writer = Writer(4, vocabulary=100_000)
     passage, own, long, chant = writer.words(60), writer.words(60), writer.words(
