@@ -50,8 +50,8 @@ def test_ids_equal_those_of_the_tokenizer_on_whole_texts(name):
         assert found == [encoding.ids for encoding in encodings]
 
 
-@pytest.mark.parametrize("shard_tokens", [1 << 24, 30_000])
-def test_every_document_can_be_read_back_from_the_sequences(spark, shard_tokens):
+@pytest.mark.parametrize(("shard_tokens", "shards"), [(1 << 24, 1), (30_000, 4)])
+def test_every_document_can_be_read_back_from_the_sequences(spark, shard_tokens, shards):
     writer, tokenizer = Writer(2), Tokenizer.from_file(tokenizer_file())
     texts = [writer.words(writer.random.randrange(70)) for _ in range(400)]
     texts += [None, "", "a " * 255, "a " * 256, writer.words(5000)]
@@ -74,8 +74,12 @@ def test_every_document_can_be_read_back_from_the_sequences(spark, shard_tokens)
         assert piece.offset == used[piece.sequence_id]
         used[piece.sequence_id] += piece.length
     assert found == expected
-    unsharded = len(set(best_fit(sorted(piece.length for piece in pieces)[::-1], 256)[0]))
-    assert unsharded <= len(used) <= unsharded * (1 if shard_tokens > used.total() else 1.02)
+    for shard in range(shards):
+        lengths = sorted(
+            (p.length for p in pieces if p.sequence_id % shards == shard), reverse=True
+        )
+        fills = [tokens for sequence_id, tokens in used.items() if sequence_id % shards == shard]
+        assert fills == np.bincount(best_fit(lengths, 256)[0], lengths).tolist()
     for sequence_id, tokens in used.items():
         padding = np.frombuffer(sequences[sequence_id].ids, "<u4")[tokens:].tolist()
         assert padding == ([] if tokens.bit_count() == 1 else [7] * (256 - tokens))
