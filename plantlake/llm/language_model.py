@@ -9,6 +9,7 @@ time, so scratch space holds the shuffle of one order only.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from plantlake.llm.arrays import GOLDEN, mix, ranked
 from plantlake.llm.automaton import BackoffAutomaton, Smoothing
 from plantlake.llm.tally import (
+    Columns,
     pack,
     pack_table,
     read_answers,
@@ -75,7 +77,7 @@ def _scores(texts: DataFrame, order: int, smoothing: Smoothing, block_bytes: int
 
     counted = []
     for length in range(1, order + 1):
-        answers = tally(_count_tables(blocks, length), corpus["rows"], sum_counts)
+        answers = tally(blocks, corpus["rows"], sum_counts, table_of=partial(_count_table, length))
         counted.append(stage(answers.withColumn("length", F.lit(length)), seen=F.sum("n_keys")))
     counts = counted[0].rows
     for longer in counted[1:]:
@@ -109,10 +111,10 @@ def _encode_block(block: pa.RecordBatch) -> pa.RecordBatch:
 class _Block:
     """An encoded block: its ``tokens``, and the ``starts`` and ``sizes`` of its texts."""
 
-    def __init__(self, rows: pa.Table | pa.RecordBatch, index: int = 0) -> None:
-        self._hashes = unpack_table(rows["words"][index].as_py())[0]
-        (self.tokens,) = unpack(rows["tokens"][index].as_py())
-        self.doc_ids, self.held_out = rows["doc_ids"][index].values, rows["held_out"][index].values
+    def __init__(self, row: pa.Table | pa.RecordBatch) -> None:
+        self._hashes = unpack_table(row["words"][0].as_py())[0]
+        (self.tokens,) = unpack(row["tokens"][0].as_py())
+        self.doc_ids, self.held_out = row["doc_ids"][0].values, row["held_out"][0].values
         bounds = np.append(0, np.flatnonzero(self.tokens == _END) + 1)
         self.starts, self.sizes = bounds[:-1], np.diff(bounds)
 
@@ -130,24 +132,17 @@ class _Block:
             yield keys
 
 
-def _count_tables(blocks: DataFrame, length: int) -> DataFrame:
-    """Each block's n-grams with their training counts; 0 where only held-out texts have them."""
+def _count_table(length: int, row: pa.RecordBatch) -> Columns:
+    """A block's n-grams with their training counts; 0 where only held-out texts have them."""
     if length == 1:
-        return blocks.select("block", F.col("words").alias("table"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for index in range(len(batch)):
-                block = _Block(batch, index)
-                keys = next(islice(block.ngrams(), length - 2, None))
-                distinct, counts = np.unique(keys, return_counts=True)
-                held_out = np.repeat(block.held_out.to_numpy(False), block.sizes)
-                asked, times = np.unique(keys[held_out], return_counts=True)
-                counts[np.searchsorted(distinct, asked)] -= times
-                table = [pack_table(distinct, counts)]
-                yield pa.record_batch({"block": batch["block"][index : index + 1], "table": table})
-
-    return blocks.mapInArrow(count, "block long, table binary")
+        return unpack_table(row["words"][0].as_py())
+    block = _Block(row)
+    keys = next(islice(block.ngrams(), length - 2, None))
+    distinct, counts = np.unique(keys, return_counts=True)
+    held_out = np.repeat(block.held_out.to_numpy(False), block.sizes)
+    asked, times = np.unique(keys[held_out], return_counts=True)
+    counts[np.searchsorted(distinct, asked)] -= times
+    return distinct, counts
 
 
 def _score_block(

@@ -144,7 +144,7 @@ def _leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
 
     indexed = texts.mapInArrow(index, "texts binary, windows binary, table binary")
     blocks, measures = stage(indexed.withColumn("block", F.monotonically_increasing_id()))
-    origins = stage(tally(blocks, measures["rows"], _first_place)).rows
+    origins = stage(tally(blocks.select("block", "table"), measures["rows"], _first_place)).rows
     traced = blocks.drop("table").groupBy("block").cogroup(origins.groupBy("block"))
     leads = stage(traced.applyInArrow(trace, _LEADS)).rows
 

@@ -75,15 +75,27 @@ def sum_counts(values: Columns, group: np.ndarray, groups: int) -> Columns:
     return [totals]
 
 
-def tally(tables: DataFrame, blocks: int, reduce: Reducer, fan_in: int = 8192) -> DataFrame:
+def stored_table(row: pa.RecordBatch) -> Columns:
+    """The keys and values in a row's packed ``table``."""
+    return unpack_table(row["table"][0].as_py())
+
+
+def tally(
+    rows: DataFrame,
+    blocks: int,
+    reduce: Reducer,
+    fan_in: int = 8192,
+    table_of: Callable[[pa.RecordBatch], Columns] = stored_table,
+) -> DataFrame:
     """Reduce the values of equal keys over all blocks, and answer every block.
 
-    ``tables`` has a row for each of the ``blocks``: a unique ``block`` and its ``table``, made by
-    ``pack_table`` from distinct keys. The result has some rows per ``block``, for ``read_answers``.
-    Its column ``n_keys`` adds up to the number of distinct keys whose first value is not zero.
+    There is a row with a unique ``block`` for each of the ``blocks``, from which ``table_of`` gets
+    ascending, distinct keys and their values. The result has some rows per ``block``, for
+    ``read_answers``. Its column ``n_keys`` adds up to the number of distinct keys whose first value
+    is not zero.
     """
-    asking = tables.select(F.lit(0).cast("long").alias("scope"), "block", "table")
-    return _tally(asking, max(blocks, 1), 1, reduce, fan_in).drop("scope")
+    asking = rows.withColumn("scope", F.lit(0).cast("long"))
+    return _tally(asking, table_of, max(blocks, 1), 1, reduce, fan_in).drop("scope")
 
 
 def read_answers(answers: pa.Table) -> list[np.ndarray]:
@@ -92,15 +104,17 @@ def read_answers(answers: pa.Table) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts, strict=True)]
 
 
-def _tally(tables: DataFrame, blocks: int, scopes: int, reduce: Reducer, fan_in: int) -> DataFrame:
+def _tally(
+    tables: DataFrame, table_of: Callable, blocks: int, scopes: int, reduce: Reducer, fan_in: int
+) -> DataFrame:
     """Answer tables that each cover one of ``scopes`` equal ranges of keys."""
     parts, teams = scopes * min(blocks, fan_in), math.ceil(blocks / fan_in)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index in range(len(batch)):
-                row = batch[index : index + 1].to_pylist()[0]
-                columns = unpack_table(row["table"])
+                columns = table_of(batch[index : index + 1])
+                row = {name: batch[name][index].as_py() for name in ("scope", "block")}
                 present, starts = np.unique((columns[0] >> 32) * parts >> 32, return_index=True)
                 pieces = zip(*(np.split(column, starts[1:]) for column in columns), strict=True)
                 parcels = [
@@ -130,7 +144,7 @@ def _tally(tables: DataFrame, blocks: int, scopes: int, reduce: Reducer, fan_in:
     if teams == 1:
         return groups.applyInArrow(answer, _ANSWERS)
     asking = groups.applyInArrow(ask_as_one, "scope long, block long, table binary")
-    answered = _tally(asking, teams, parts, reduce, fan_in)
+    answered = _tally(asking, stored_table, teams, parts, reduce, fan_in)
     return groups.cogroup(answered.groupBy("scope", "block")).applyInArrow(pass_on, _ANSWERS)
 
 
