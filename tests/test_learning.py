@@ -150,3 +150,21 @@ def test_hours_can_be_learned_from_one_example_or_none(lake_of, confirmed, expec
     order = raw_row(1, WORKORDERS, "1", {"to_MaintOrderOperation": {"results": steps}})
     rows = predict_hours(lake_of(raw_rows=[order])).rows.where("planned_hours = 3").collect()
     assert [row.predicted_hours for row in rows] == [pytest.approx(expected)]
+
+
+def test_hours_are_learned_from_a_word_rarer_than_thousands_of_others(lake_of):
+    common = " ".join(f"w{number}" for number in range(2500))
+    work = [(common, "2")] * 3 + [("plain", "2")] * 3 + [("seized", "16"), ("seized", "0")]
+    steps = [
+        {
+            "MaintenanceOrder": "1",
+            "MaintenanceOrderOperation": str(number),
+            "OperationDescription": description,
+            "ForecastedWorkQty": "2",
+            "ConfirmationTotalQuantity": done,
+        }
+        for number, (description, done) in enumerate(work)
+    ]
+    order = raw_row(1, WORKORDERS, "1", {"to_MaintOrderOperation": {"results": steps}})
+    (row,) = predict_hours(lake_of(raw_rows=[order])).rows.collect()
+    assert row.predicted_hours == pytest.approx(16, rel=0.1)
