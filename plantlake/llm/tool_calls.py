@@ -2,6 +2,7 @@
 
 Everything here is a DataFrame operation. A conversation is never gathered in one row or task: calls
 and results meet by hash joins on their identifier, and positions are running counts over slices.
+All that is done on identifiers alone, so texts and arguments are shuffled only once, at the end.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from plantlake.staging import stage
 _REFERENCE = r"\$\{([^{}]+)\}"
 _CALLS = "array<struct<id: string, name: string, arguments: string>>"
 _MESSAGE, _CALL, _RESULT = "message", "call", "result"
+_EVENT_KEY, _CONTENT = ["conversation", "place"], ["turn", "role", "text", "arguments"]
 _LAST_TURN = 2**63 - 1
 
 
@@ -46,9 +48,10 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     tool the greatest text is used, and a null schema allows any object.
     """
     events = stage(_events(messages)).rows
+    slim = stage(events.drop(*_CONTENT).dropDuplicates(_EVENT_KEY)).rows
     is_call, is_result = F.col("kind") == _CALL, F.col("kind") == _RESULT
     links = (
-        events.where(F.col("call_id").isNotNull())
+        slim.where(F.col("call_id").isNotNull())
         .groupBy("conversation", "call_id")
         .agg(
             F.min(F.when(is_call, F.struct("place", "tool"))).alias("call"),
@@ -56,19 +59,15 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         )
     )
     links = stage(links).rows.hint("shuffle_hash")
-    plain = events.where(F.col("kind") == _MESSAGE)
-    lines = (
-        _lines(plain, F.array(), content=F.col("text"))
-        .union(_checked_calls(events.where(is_call), links, tools))
-        .union(_linked_results(events.where(is_result), links))
-    )
-    counted = stage(lines.withColumn("one", F.lit(1))).rows
-    numbered = with_running_totals(counted, ["conversation"], ["place", "kind"], count="one")
-    return numbered.select(
-        "conversation.conv_id",
-        (F.col("count") - 1).alias("position"),
-        *("turn", "kind", "call_id", "tool", "problems", "json"),
+    placed = (
+        _placed(slim.where(F.col("kind") == _MESSAGE), F.col("place"))
+        .union(_linked_calls(slim.where(is_call), links))
+        .union(_linked_results(slim.where(is_result), links))
     )
+    counted = stage(placed.withColumn("one", F.lit(1))).rows
+    numbered = with_running_totals(counted, ["conversation"], ["order", "kind"], count="one")
+    content = events.select(*_EVENT_KEY, *_CONTENT).dropDuplicates(_EVENT_KEY)
+    return _serialised(numbered.join(content, _EVENT_KEY), tools)
 
 
 def _events(messages: DataFrame) -> DataFrame:
@@ -76,11 +75,11 @@ def _events(messages: DataFrame) -> DataFrame:
     calls = F.transform(
         "tool_calls", lambda call: F.struct(call["id"], call["name"], call["arguments"])
     )
-    distinct = messages.select(
+    given = messages.select(
         F.struct("conv_id").alias("conversation"),
         *("turn", "role", "text", "tool_call_id"),
         F.coalesce(calls.cast(_CALLS), F.array()).alias("calls"),
-    ).distinct()
+    )
 
     def references(call: Column) -> Column:
         return F.regexp_extract_all(F.coalesce(call["arguments"], F.lit("")), F.lit(_REFERENCE))
@@ -90,7 +89,7 @@ def _events(messages: DataFrame) -> DataFrame:
         return F.struct(call.alias("call"), level.alias("level"), uses.alias("references"))
 
     content = F.to_json(F.struct("turn", "role", "text", "tool_call_id", "calls"))
-    ordered = distinct.withColumns(
+    ordered = given.withColumns(
         {"digest": F.xxhash64(content), "references": F.transform("calls", references)}
     ).withColumn("levels", F.explode(F.array(_levels(F.col("calls.id"), F.col("references")))))
     message_then_calls = F.concat(F.array(F.lit(None)), F.transform("calls", step))
@@ -137,66 +136,74 @@ def _with_link(events: DataFrame, links: DataFrame) -> DataFrame:
     return lookup_join(events, links, ["conversation", "call_id"])
 
 
-def _checked_calls(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
-    uses = calls.select("conversation", "place", F.explode("references").alias("call_id"))
+def _linked_calls(calls: DataFrame, links: DataFrame) -> DataFrame:
+    uses = calls.select(*_EVENT_KEY, F.explode("references").alias("call_id"))
     unresolved = (
         _with_link(uses, links)
         .where(F.col("call").isNull() | (F.col("call.place.turn") > F.col("place.turn")))
-        .select("conversation", "place", F.lit(True).alias("is_unresolved"))
+        .select(*_EVENT_KEY, F.lit(True).alias("is_unresolved"))
         .distinct()
     )
-    schemas = tools.groupBy(F.col("name").alias("tool")).agg(
-        F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema")
-    )
-    linked = _with_link(calls, links).join(unresolved, ["conversation", "place"], "left")
-    text, parsed = F.col("arguments"), F.col("parsed")
-    as_object = F.when(text.rlike(r"^\s*\{") & is_well_formed(text), F.try_parse_json(text))
-    checked = lookup_join(linked, schemas, "tool").withColumn("parsed", as_object)
-
-    problems = _listed(
+    owns_id = F.col("call.place") == F.col("place")
+    return _placed(
+        _with_link(calls, links).join(unresolved, _EVENT_KEY, "left"),
+        F.col("place"),
         missing_id=F.col("call_id").isNull(),
-        duplicate_id=F.col("call.place") != F.col("place"),
-        no_result=(F.col("call.place") == F.col("place")) & F.col("result_place").isNull(),
-        unknown_tool=F.col("schema").isNull(),
-        malformed_arguments=parsed.isNull(),
+        duplicate_id=~owns_id,
+        no_result=owns_id & F.col("result_place").isNull(),
         unresolved_reference=F.col("is_unresolved"),
         circular_reference=F.col("is_circular"),
     )
-    broken = F.when(parsed.isNotNull(), violations(parsed, F.col("schema")))
-    return _lines(
-        checked,
-        F.concat(problems, F.coalesce(broken, F.array())),
-        arguments=F.coalesce(parsed, text.cast("variant")),
-    )
 
 
 def _linked_results(results: DataFrame, links: DataFrame) -> DataFrame:
     answers = F.col("call").isNotNull() & (F.col("place") == F.col("result_place"))
-    problems = _listed(
+    return _placed(
+        _with_link(results, links).withColumn("tool", F.col("call.tool")),
+        F.when(answers, F.col("call.place")).otherwise(F.col("place")),
         orphan_result=F.col("call").isNull(),
         duplicate_result=F.col("place") != F.col("result_place"),
         result_before_call=F.col("place.turn") < F.col("call.place.turn"),
     )
-    moved = _with_link(results, links).withColumns(
-        {
-            "problems": problems,
-            "tool": F.col("call.tool"),
-            "place": F.when(answers, F.col("call.place")).otherwise(F.col("place")),
-        }
-    )
-    return _lines(moved, F.col("problems"), content=F.col("text"))
 
 
 def _listed(**problems: Column) -> Column:
-    return F.array_compact(F.array(*(F.when(test, name) for name, test in problems.items())))
+    found = F.array(*(F.when(test, name) for name, test in problems.items()))
+    return F.array_compact(found.cast("array<string>"))
 
 
-def _lines(events: DataFrame, problems: Column, **members: Column) -> DataFrame:
-    common = {"type": "kind", "role": "role", "id": "call_id", "name": "tool"}
-    members |= {name: F.col(column) for name, column in common.items()}
-    line = F.struct(*(members[name].alias(name) for name in sorted(members)))
-    return events.select(
-        *("conversation", "place", "turn", "kind", "call_id", "tool"),
-        problems.cast("array<string>").alias("problems"),
+def _placed(events: DataFrame, order: Column, **problems: Column) -> DataFrame:
+    listed = _listed(**problems).alias("problems")
+    return events.select(*_EVENT_KEY, "kind", "call_id", "tool", order.alias("order"), listed)
+
+
+def _serialised(events: DataFrame, tools: DataFrame) -> DataFrame:
+    """The result rows, with the problems of each call's arguments added."""
+    schemas = tools.groupBy(F.col("name").alias("tool")).agg(
+        F.coalesce(F.max("parameters"), F.lit("{}")).alias("schema")
+    )
+    text, parsed, is_call = F.col("arguments"), F.col("parsed"), F.col("kind") == _CALL
+    as_object = F.when(text.rlike(r"^\s*\{") & is_well_formed(text), F.try_parse_json(text))
+    checked = lookup_join(events, stage(schemas).rows, "tool").withColumn("parsed", as_object)
+
+    unreadable = _listed(
+        unknown_tool=is_call & F.col("schema").isNull(),
+        malformed_arguments=is_call & parsed.isNull(),
+    )
+    broken = F.when(parsed.isNotNull(), violations(parsed, F.col("schema")))
+    members = {
+        "arguments": F.coalesce(parsed, text.cast("variant")),
+        "content": F.col("text"),
+        "id": F.col("call_id"),
+        "name": F.col("tool"),
+        "role": F.col("role"),
+        "type": F.col("kind"),
+    }
+    line = F.struct(*(value.alias(name) for name, value in members.items()))
+    return checked.select(
+        "conversation.conv_id",
+        (F.col("count") - 1).alias("position"),
+        *("turn", "kind", "call_id", "tool"),
+        F.concat("problems", unreadable, F.coalesce(broken, F.array())).alias("problems"),
         F.to_json(line, {"ignoreNullFields": "true"}).alias("json"),
     )
