@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    # A job is many short steps that share their generated code. Keep it compiled, and load it
+    # without a class loader per session, through which every class lookup is a remote call.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # A batch holds this many payloads or documents at once, and each may be large.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
