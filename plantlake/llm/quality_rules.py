@@ -22,9 +22,11 @@ from plantlake.staging import stage
 _WORD = r"[^\x20\x09-\x0D]+"
 # Letters with at most a leading capital, perhaps hyphenated, quoted or followed by a mark.
 _PLAIN_WORD = (
-    r"""^["'(\[«„“‘¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}]*+(?:['’-]\p{L}++)*+"""
-    r"""["')\]»“”’]?[.,;:!?]?["')»“”]?$"""
+    r"""["'(\[«„“‘¿¡]?\p{L}[\p{Ll}\p{Lo}\p{M}]*+(?:['’-]\p{L}++)*+"""
+    r"""["')\]»“”’]?[.,;:!?]?["')»“”]?"""
 )
+# Passes over plain words, of which most are simply a to z, and captures the next one that is not.
+_NEXT_ODD_WORD = rf"\G(?:\s*+(?:[a-z]++|{_PLAIN_WORD})(?!\S))*+\s*+(\S++)"
 _SENTENCE_END = r"""[.!?](?<=[\p{Ll}\p{Lo}\p{N}"')»”].)["')»“”]?(?!\S)"""
 _FINISHED_LINE = r"""[.!?…。"'»“”)]\s*+$"""
 
@@ -126,7 +128,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         return F.size(F.filter(strings, lambda string: string.rlike(pattern)))
 
     def occurrences(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+        return F.regexp_count("rare_chars", F.lit(pattern))
 
     word_chars = F.char_length(F.concat_ws("", words))
     counts = {
@@ -137,7 +139,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeated_triples(F.col("hashes")),
         "n_lines": F.size(lines),
         "n_finished_lines": matching(lines, _FINISHED_LINE),
-        "n_sentences": occurrences(_SENTENCE_END),
+        "n_sentences": F.regexp_count(text, F.lit(_SENTENCE_END)),
         "n_plain_words": F.size(words) - F.size("odd_words"),
         "n_letterless_words": F.size("odd_words") - matching(F.col("odd_words"), r"\p{L}"),
         "n_distinct_words": F.size(F.array_distinct("hashes")),
@@ -153,7 +155,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     classified = split.withColumns(
         {
             "hashes": F.transform(words, lambda word: F.xxhash64(word)),
-            "odd_words": F.filter(words, lambda word: ~word.rlike(_PLAIN_WORD)),
+            "odd_words": F.regexp_extract_all(text, F.lit(_NEXT_ODD_WORD), 1),
+            # Symbols, capitals and other characters are counted in this small rest of the text.
+            "rare_chars": F.regexp_replace(text, "[a-z ]++", ""),
         }
     )
     return classified.select(
