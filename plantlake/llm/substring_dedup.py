@@ -6,7 +6,9 @@
 3. An interval join finds the subsequences that enough hash functions trace to the same document.
    Where they name different ones, as for a passage made of stock phrases, the subsequence is
    instead traced to the first one in the corpus with the same combination of origins.
-4. The traced passage is fetched and compared word for word, and what is verified is cut.
+4. An origin may hold only a fragment of a passage. So the stretches whose windows other documents
+   share are taken out as *excerpts*, and each run in them is traced to the first equal one.
+5. The traced passage is fetched and compared word for word, and what is verified is cut.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -23,7 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from plantlake.functions.payload import once
@@ -36,7 +39,8 @@ from plantlake.staging import stage, stage_result
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Subsequences that start from `first` to `last` may repeat those `shift` words on in `source_id`.
-_LEADS = "doc_id long, first long, last long, source_id long, shift long, signature long"
+_LEADS = "doc_id long, first long, last long, source_id long, shift long"
+_LEAD_NAMES = ["doc_id", "first", "last", "source_id", "shift"]
 _CUTS = "text string, spans array<struct<first_word: long, n_words: long, source_id: long>>"
 # Passages are fetched in whole steps of this many words, so that similar requests coincide.
 _QUOTE_STEP = 16
@@ -146,7 +150,11 @@ def _leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
     blocks, measures = stage(indexed.withColumn("block", F.monotonically_increasing_id()))
     origins = stage(tally(blocks.select("block", "table"), measures["rows"], _first_place)).rows
     traced = blocks.drop("table").groupBy("block").cogroup(origins.groupBy("block"))
-    leads = stage(traced.applyInArrow(trace, _LEADS)).rows
+    leads = stage(traced.applyInArrow(trace, f"{_LEADS}, signature long")).rows
+    excerpts, count = _excerpts(leads.where(F.col("source_id").isNull()), texts, settings)
+    run_table = partial(_run_table, settings=settings)
+    runs = stage(tally(excerpts, count, _first_place, table_of=run_table)).rows
+    exact = stage(_answered(excerpts, [runs], _exact_leads, _LEADS, settings)).rows
 
     # An undecided lead holds minus its own centre as its shift, and gains the first one's centre.
     undecided = leads.where(F.col("signature").isNotNull())
@@ -160,6 +168,8 @@ def _leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
     )
     return (
         leads.unionByName(decided)
+        .drop("signature")
+        .unionByName(exact)
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id", "shift")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -197,7 +207,10 @@ def _index_block(block: pa.RecordBatch, settings: SubstringDedup) -> dict[str, b
 
 
 def _trace_block(block: dict[str, bytes], origins: Columns, settings: SubstringDedup) -> pa.Table:
-    """A block's leads. Undecided ones name their own document as the source, and a signature."""
+    """A block's leads. Undecided ones name their own document as the source, and a signature.
+
+    Rows without a source are the stretches that share enough min-hashes with any other documents.
+    """
     ids, ends = unpack(block["texts"])
     steps, to_centre, to_last, rank = unpack(block["windows"])
     shared = np.flatnonzero(origins[0][rank])
@@ -213,10 +226,23 @@ def _trace_block(block: dict[str, bytes], origins: Columns, settings: SubstringD
     votes = sum(present[:, [k]] & (sources[:, [k]] == sources) for k in range(settings.hashes))
     backed = np.zeros(len(first), bool)
     backed[joined[present & (votes >= settings.min_collisions)]] = True
-    traced = pa.table(
-        [doc_id, first, last, source_id, source_centre - centre],
-        ["doc_id", "first", "last", "source_id", "shift"],
-    ).filter(backed & (source_id < doc_id))
+    traced = pa.table([doc_id, first, last, source_id, source_centre - centre], _LEAD_NAMES)
+    traced = traced.filter(backed & (source_id < doc_id))
+
+    window = joined.max(axis=1)
+    begin = np.where(present, first[joined], 0).max(axis=1)
+    end = np.where(present, last[joined], ends[-1]).min(axis=1)
+    # Stretches are joined where their quotes would overlap.
+    gaps = np.cumsum(begin - np.roll(end, 1) > 2 * settings.span + settings.min_words)
+    opens = run_bounds(text[window], gaps)[:-1]
+    stretches = pa.table(
+        [
+            doc_id[window[opens]],
+            np.minimum.reduceat(begin, opens),
+            np.maximum.reduceat(end, opens),
+        ],
+        _LEAD_NAMES[:3],
+    )
     traced = traced.append_column("signature", pa.nulls(len(traced), pa.int64()))
 
     split = (present & (votes < present.sum(axis=1, keepdims=True))).any(axis=1)
@@ -231,34 +257,122 @@ def _trace_block(block: dict[str, bytes], origins: Columns, settings: SubstringD
         ],
         traced.column_names,
     )
+    leads = _joined(pa.concat_tables([traced, undecided]))
+    return pa.concat_tables([leads, stretches], promote_options="default")
+
+
+def _joined(leads: pa.Table) -> pa.Table:
+    """One lead for all that differ only in their range."""
     return (
-        pa.concat_tables([traced, undecided])
-        .group_by(["doc_id", "source_id", "shift", "signature"], use_threads=False)
+        leads.group_by(leads.drop_columns(["first", "last"]).column_names, use_threads=False)
         .aggregate([("first", "min"), ("last", "max")])
         .rename_columns({"first_min": "first", "last_max": "last"})
     )
 
 
+def _excerpts(
+    stretches: DataFrame, texts: DataFrame, settings: SubstringDedup
+) -> tuple[DataFrame, int]:
+    """The words of the stretches and around them, as a row per block, and the number of blocks."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Excerpts have a key for every word, about three times as many as they have windows.
+        for block in text_blocks(batches, math.ceil(settings.block_bytes / 3)):
+            places = pack(block["source_id"].to_numpy(), block["start"].to_numpy())
+            yield pa.record_batch({"places": [places], "texts": [block["text"].to_pylist()]})
+
+    own = stretches.withColumns({"source_id": F.col("doc_id"), "shift": F.lit(0)})
+    rows = texts.select(_key("doc_id"), F.struct("text").alias("row"))
+    passages = _passages(_with_range(own, settings), rows)
+    gathered = passages.mapInArrow(gather, "places binary, texts array<string>")
+    blocks, measures = stage(gathered.withColumn("block", F.monotonically_increasing_id()))
+    return blocks, measures["rows"]
+
+
+class _Excerpts:
+    """A block's shingles with their places, and the hashes of the runs that begin at ``starts``."""
+
+    def __init__(self, row: pa.RecordBatch | pa.Table, settings: SubstringDedup) -> None:
+        ids, offsets = unpack(row["places"][0].as_py())
+        self.block, self.settings = row["block"][0].as_py(), settings
+        self.tokens, self.bounds = shingles(row["texts"][0].values, settings.shingle_words)
+        self.text, step = members(np.diff(self.bounds))
+        self.doc_id, self.position = ids[self.text], offsets[self.text] + step
+        bags, text, start = _run_bags(self.tokens, self.bounds, settings.span)
+        self.runs, self.starts = mix(bags), self.bounds[text] + start
+
+
+def _answered(
+    excerpts: DataFrame,
+    tallies: list[DataFrame],
+    work: Callable[..., pa.Table],
+    schema: str,
+    settings: SubstringDedup,
+) -> DataFrame:
+    """Call ``work`` with each block of excerpts that has runs, and its answers from each tally."""
+    count, arrow_schema = len(tallies), to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
+        parts = [answers.filter(pc.equal(answers["tally"], number)) for number in range(count)]
+        if not all(map(len, parts)):
+            return arrow_schema.empty_table()
+        return work(_Excerpts(block, settings), *map(read_answers, parts))
+
+    numbered = (rows.withColumn("tally", F.lit(number)) for number, rows in enumerate(tallies))
+    answers = reduce(DataFrame.unionByName, numbered)
+    return excerpts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+
+
+def _run_table(row: pa.RecordBatch, settings: SubstringDedup) -> Columns:
+    """The distinct runs of a block of excerpts, and the first place of each."""
+    block = _Excerpts(row, settings)
+    distinct, rank = ranked(block.runs)
+    places = np.zeros_like(block.starts), block.doc_id[block.starts], block.position[block.starts]
+    return block.runs[distinct], *_first_place(places, rank, len(distinct))
+
+
+def _exact_leads(block: _Excerpts, runs: Columns) -> pa.Table:
+    """Leads from runs to the first equal ones. One is enough for a run that an excerpt repeats."""
+    distinct, rank = ranked(block.runs)
+    later = np.flatnonzero(runs[1][rank] < block.doc_id[block.starts])
+    names = block.text[block.starts[later]] * len(distinct) + rank[later]
+    later = later[np.unique(names, return_index=True)[1]]
+    doc_id, position = block.doc_id[block.starts[later]], block.position[block.starts[later]]
+    source_id, source_position = (column[rank[later]] for column in runs[1:])
+    shift = source_position - position
+    return _joined(pa.table([doc_id, position, position, source_id, shift], _LEAD_NAMES))
+
+
 def _quotes(leads: DataFrame, rows: DataFrame, settings: SubstringDedup) -> DataFrame:
     """For each lead, the source's words around it and the word of the document that they face."""
+    asked = _with_range(leads, settings)
+    passages = _passages(asked, rows)
+    quote = F.struct("source_id", (F.col("start") - F.col("shift")).alias("faces"), "text")
+    answered = lookup_join(asked, passages, ["source_id", "start", "stop"], "inner")
+    return answered.select("doc_id", quote.alias("quote"))
+
+
+def _with_range(leads: DataFrame, settings: SubstringDedup) -> DataFrame:
+    """Add the ``start`` and ``stop`` of the source's words around each lead."""
     start = F.greatest(F.col("first") + F.col("shift") - settings.span, F.lit(0))
     stop = F.col("last") + F.col("shift") + settings.span + settings.min_words
-    asked = leads.withColumns(
+    return leads.withColumns(
         {"start": start - start % _QUOTE_STEP, "stop": stop + F.pmod(-stop, _QUOTE_STEP)}
     )
+
+
+def _passages(asked: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``text`` of each distinct ``source_id``, ``start`` and ``stop``."""
     ranges = F.collect_set(F.struct("start", "stop")).alias("ranges")
     wanted = asked.groupBy("source_id").agg(ranges).select("*", _key("source_id"))
     all_words = F.regexp_extract_all(_text(), F.lit(_WORD), 0)
     words = F.slice("words", F.col("start") + 1, F.col("stop") - F.col("start"))
-    passages = (
+    return (
         rows.join(wanted, "key")
         .select("source_id", "ranges", all_words.alias("words"))
         .select("source_id", "words", F.inline("ranges"))
         .select("source_id", "start", "stop", F.concat_ws(" ", words).alias("text"))
     )
-    quote = F.struct("source_id", (F.col("start") - F.col("shift")).alias("faces"), "text")
-    answered = lookup_join(asked, passages, ["source_id", "start", "stop"], "inner")
-    return answered.select("doc_id", quote.alias("quote"))
 
 
 def _cuts(block: pa.RecordBatch, settings: SubstringDedup) -> list[dict]:

@@ -123,6 +123,17 @@ def test_a_passage_made_of_phrases_from_many_earlier_documents_is_found(spark):
     assert [(row.doc_id, row.spans) for row in cut] == [(265, [(30, 70, 264)])]
 
 
+def test_an_earlier_fragment_does_not_hide_a_repeat_among_later_documents(spark):
+    writer, texts = Writer(7, vocabulary=100_000), []
+    for quoted in [*range(45, 50)] * 4:
+        words = writer.words(51).split()
+        texts += [f"{writer.words(20)} {' '.join(words[:quoted])}", *[" ".join(words)] * 2]
+    cut = repeated_passages(table(spark, enumerate(texts))).where("removed_words > 0").collect()
+    assert {row.doc_id: row.spans for row in cut} == {
+        doc_id: [(0, 51, doc_id - 1)] for doc_id in range(2, len(texts), 3)
+    }
+
+
 def test_a_refrain_goes_however_often_and_from_wherever_it_is_repeated(spark):
     refrain = Writer(6, vocabulary=100_000).words(30).split()
     texts = [refrain * 4, refrain * 40, (refrain * 9)[17:]]
