@@ -2,20 +2,20 @@
 
 1. A text's tokens are its word shingles. Each hash function gives it a set of compact windows.
 2. Every min-hash learns its *origin*, the first place in the corpus where it is a window's centre.
-   Later windows are compared with that one only, so a passage in many documents makes no pairs.
+   Later windows are traced to that one, so a passage in many documents makes no pairs.
 3. An interval join finds the subsequences that enough hash functions trace to the same document.
-   Where they name different ones, as for a passage made of stock phrases, the subsequence is
-   instead traced to the first one in the corpus with the same combination of origins.
 4. An origin may hold only a fragment of a passage. So the stretches whose windows other documents
    share are taken out as *excerpts*, and each run in them is traced to the first equal one.
-5. The traced passage is fetched and compared word for word, and what is verified is cut.
+5. A run that has none, but enough shingles from earlier documents, is compared with the earlier
+   holders of its rarest shingles until one is similar, whichever documents its origins lie in.
+6. The traced passage is fetched and compared word for word, and what is verified is cut.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -26,13 +26,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 from plantlake.functions.payload import once
-from plantlake.llm.arrays import GOLDEN, members, mix, ranked, run_bounds, window_sums
+from plantlake.llm.arrays import members, mix, ranked, run_bounds, window_sums
 from plantlake.llm.compact_windows import Windows, compact_windows, interval_join
-from plantlake.llm.tally import Columns, pack, pack_table, read_answers, tally, unpack
+from plantlake.llm.near_runs import Holders, probes, run_overlap
+from plantlake.llm.tally import Columns, pack, pack_table, read_answers, sum_counts, tally, unpack
 from plantlake.llm.words import shingles, text_blocks, texts_of
 from plantlake.operators.joins import lookup_join
 from plantlake.staging import stage, stage_result
@@ -45,6 +46,17 @@ _CUTS = "text string, spans array<struct<first_word: long, n_words: long, source
 # Passages are fetched in whole steps of this many words, so that similar requests coincide.
 _QUOTE_STEP = 16
 _NO_SOURCE = np.iinfo(np.int64).max
+_NOBODY = np.iinfo(np.int64).min
+_PROBED = pa.schema(
+    {
+        **dict.fromkeys(["probe", "tile", "doc_id"], pa.int64()),
+        "holds": pa.bool_(),
+        "position": pa.int64(),
+        "tokens": pa.binary(),
+    }
+)
+# The holders of a probe are dealt into tiles of about this many, and a run asks in all of them.
+_TILE_HOLDERS = 4096
 
 
 @dataclass(frozen=True)
@@ -150,26 +162,14 @@ def _leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
     blocks, measures = stage(indexed.withColumn("block", F.monotonically_increasing_id()))
     origins = stage(tally(blocks.select("block", "table"), measures["rows"], _first_place)).rows
     traced = blocks.drop("table").groupBy("block").cogroup(origins.groupBy("block"))
-    leads = stage(traced.applyInArrow(trace, f"{_LEADS}, signature long")).rows
+    leads = stage(traced.applyInArrow(trace, _LEADS)).rows
     excerpts, count = _excerpts(leads.where(F.col("source_id").isNull()), texts, settings)
     run_table = partial(_run_table, settings=settings)
     runs = stage(tally(excerpts, count, _first_place, table_of=run_table)).rows
     exact = stage(_answered(excerpts, [runs], _exact_leads, _LEADS, settings)).rows
-
-    # An undecided lead holds minus its own centre as its shift, and gains the first one's centre.
-    undecided = leads.where(F.col("signature").isNotNull())
-    place = F.struct("doc_id", (-F.col("shift")).alias("centre"))
-    firsts = undecided.groupBy("signature").agg(F.min(place).alias("source"))
-    decided = (
-        lookup_join(undecided, firsts, "signature", "inner")
-        .withColumn("source_id", F.col("source.doc_id"))
-        .withColumn("shift", F.col("shift") + F.col("source.centre"))
-        .drop("source")
-    )
     return (
-        leads.unionByName(decided)
-        .drop("signature")
-        .unionByName(exact)
+        leads.unionByName(exact)
+        .unionByName(_near_leads(excerpts, count, runs, settings))
         .where(F.col("source_id") < F.col("doc_id"))
         .groupBy("doc_id", "source_id", "shift")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -207,10 +207,7 @@ def _index_block(block: pa.RecordBatch, settings: SubstringDedup) -> dict[str, b
 
 
 def _trace_block(block: dict[str, bytes], origins: Columns, settings: SubstringDedup) -> pa.Table:
-    """A block's leads. Undecided ones name their own document as the source, and a signature.
-
-    Rows without a source are the stretches that share enough min-hashes with any other documents.
-    """
+    """A block's leads, and without a source the stretches that share enough of their min-hashes."""
     ids, ends = unpack(block["texts"])
     steps, to_centre, to_last, rank = unpack(block["windows"])
     shared = np.flatnonzero(origins[0][rank])
@@ -243,22 +240,7 @@ def _trace_block(block: dict[str, bytes], origins: Columns, settings: SubstringD
         ],
         _LEAD_NAMES[:3],
     )
-    traced = traced.append_column("signature", pa.nulls(len(traced), pa.int64()))
-
-    split = (present & (votes < present.sum(axis=1, keepdims=True))).any(axis=1)
-    joined, present = joined[split], present[split]
-    source_place = (source_centre * settings.hashes + lane).view(np.uint64)
-    names = mix(mix(source_id.view(np.uint64) + GOLDEN) + source_place)
-    anchor = joined.max(axis=1)
-    undecided = pa.table(
-        [
-            *(column[anchor] for column in (doc_id, first, last, doc_id, -centre)),
-            (names[joined] * present).sum(axis=1).view(np.int64),
-        ],
-        traced.column_names,
-    )
-    leads = _joined(pa.concat_tables([traced, undecided]))
-    return pa.concat_tables([leads, stretches], promote_options="default")
+    return pa.concat_tables([_joined(traced), stretches], promote_options="default")
 
 
 def _joined(leads: pa.Table) -> pa.Table:
@@ -306,11 +288,12 @@ def _answered(
     excerpts: DataFrame,
     tallies: list[DataFrame],
     work: Callable[..., pa.Table],
-    schema: str,
+    schema: StructType | str,
     settings: SubstringDedup,
 ) -> DataFrame:
-    """Call ``work`` with each block of excerpts that has runs, and its answers from each tally."""
-    count, arrow_schema = len(tallies), to_arrow_schema(StructType.fromDDL(schema))
+    """Call ``work`` with each block of excerpts that has keys in all tallies, and their answers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    count, arrow_schema = len(tallies), to_arrow_schema(schema)
 
     def apply(block: pa.Table, answers: pa.Table) -> pa.Table:
         parts = [answers.filter(pc.equal(answers["tally"], number)) for number in range(count)]
@@ -343,6 +326,112 @@ def _exact_leads(block: _Excerpts, runs: Columns) -> pa.Table:
     return _joined(pa.table([doc_id, position, position, source_id, shift], _LEAD_NAMES))
 
 
+def _near_leads(
+    excerpts: DataFrame, count: int, runs: DataFrame, settings: SubstringDedup
+) -> DataFrame:
+    """Leads for the runs of the excerpts that have no equal earlier run, but a similar one."""
+    schema = to_arrow_schema(StructType.fromDDL(_LEADS))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = holders = None
+        for batch in batches:
+            leads, rows = [], zip(*batch.to_pydict().values(), strict=True)
+            for probe, tile, doc_id, holds, position, packed in rows:
+                if group != (probe, tile):
+                    group, holders = (probe, tile), Holders(settings.span, settings.min_overlap)
+                tokens = np.frombuffer(packed, "<u4")
+                if holds:
+                    holders.add(doc_id, position, tokens)
+                else:
+                    leads += [(doc_id, *lead) for lead in holders.trace(position, tokens)]
+            if leads:
+                yield pa.record_batch(list(zip(*leads, strict=True)), schema=schema)
+
+    shingle_table = partial(_shingle_table, settings=settings)
+    counts = stage(tally(excerpts, count, _count_and_first, table_of=shingle_table)).rows
+    asked = _answered(excerpts, [runs, counts], _probe_table, "block long, table binary", settings)
+    askers = stage(tally(asked, count, _last_asker)).rows
+    tallies = [runs, counts, askers]
+    probed = _answered(excerpts, tallies, _probed_passages, from_arrow_schema(_PROBED), settings)
+    # A document asks before its own passages are added, so it only meets those of lower ids.
+    order = "probe", "tile", "doc_id", "holds", "position"
+    tiles = probed.repartition("probe", "tile").sortWithinPartitions(*order)
+    return tiles.mapInArrow(compare, _LEADS)
+
+
+def _count_and_first(values: Columns, group: np.ndarray, groups: int) -> Columns:
+    """Reduce to the total count and the least ``doc_id``."""
+    first_id = np.full(groups, _NO_SOURCE)
+    np.minimum.at(first_id, group, values[1])
+    return *sum_counts(values, group, groups), first_id
+
+
+def _last_asker(values: Columns, group: np.ndarray, groups: int) -> Columns:
+    """Reduce to the greatest ``doc_id``."""
+    last_id = np.full(groups, _NOBODY)
+    np.maximum.at(last_id, group, values[0])
+    return [last_id]
+
+
+def _shingle_table(row: pa.RecordBatch, settings: SubstringDedup) -> Columns:
+    """The distinct shingles of a block of excerpts, with the count and first document of each."""
+    block = _Excerpts(row, settings)
+    distinct, rank = ranked(block.tokens)
+    values = np.ones_like(block.doc_id), block.doc_id
+    return block.tokens[distinct], *_count_and_first(values, rank, len(distinct))
+
+
+def _asks(block: _Excerpts, runs: Columns, counts: Columns, rank: np.ndarray) -> Columns:
+    """The ranks of a block's probes, each with the first and last start of the runs that ask."""
+    span, needed, starts = block.settings.span, block.settings.min_overlap, block.starts
+    is_first = runs[1][ranked(block.runs)[1]] == block.doc_id[starts]
+    known = counts[1][rank] < block.doc_id
+    ends_known = known[starts] & known[starts + span - 1]
+    by_rarity = np.argsort(counts[0], kind="stable")
+    rarity = np.empty_like(by_rarity)
+    rarity[by_rarity] = np.arange(len(rarity))
+    asking = starts[is_first & ends_known & (window_sums(known, span)[starts] >= needed)]
+    probe, first, last = probes(np.where(known, rarity[rank], -1), asking, span, needed)
+    return by_rarity[probe], first, last
+
+
+def _probe_table(block: _Excerpts, runs: Columns, counts: Columns) -> pa.Table:
+    """A block's shingles that occur again, each with the last document that asks under it."""
+    distinct, rank = ranked(block.tokens)
+    probe, first, _ = _asks(block, runs, counts, rank)
+    (asker,), again = _last_asker([block.doc_id[first]], probe, len(distinct)), counts[0] > 1
+    table = pack_table(block.tokens[distinct[again]], asker[again])
+    return pa.table({"block": [block.block], "table": [table]})
+
+
+def _probed_passages(block: _Excerpts, runs: Columns, counts: Columns, askers: Columns) -> pa.Table:
+    """The passages that ask under a probe, and those that hold one for a later document."""
+    span, (distinct, rank) = block.settings.span, ranked(block.tokens)
+    keys, tiles = block.tokens[distinct].view(np.int64), -(-counts[0] // _TILE_HOLDERS)
+    # Half of each hash is enough to find a lead, which is verified with the whole.
+    halves, rows = block.tokens.astype("<u4"), []
+    for probe, first, last in zip(*_asks(block, runs, counts, rank), strict=True):
+        tokens = halves[first : last + span].tobytes()
+        passage = block.doc_id[first], False, block.position[first], tokens
+        rows += [(keys[probe], tile, *passage) for tile in range(tiles[probe])]
+
+    asker = np.full(len(distinct), _NOBODY)
+    asker[counts[0] > 1] = askers[0]
+    held = np.flatnonzero(block.doc_id < asker[rank])
+    held = held[np.argsort(block.doc_id[held], kind="stable")]
+    starts = np.maximum(held - 2 * span + 1, block.bounds[block.text[held]])
+    stops = np.minimum(held + 2 * span, block.bounds[block.text[held] + 1])
+    sent = set()
+    for probe, start, stop in zip(rank[held].tolist(), starts, stops, strict=True):
+        tokens = halves[start:stop].tobytes()
+        if (probe, tokens) not in sent:
+            sent.add((probe, tokens))
+            passage = block.doc_id[start], True, block.position[start], tokens
+            rows.append((keys[probe], zlib.crc32(tokens) % tiles[probe], *passage))
+    columns = list(zip(*rows, strict=True))
+    return pa.table(columns, schema=_PROBED) if rows else _PROBED.empty_table()
+
+
 def _quotes(leads: DataFrame, rows: DataFrame, settings: SubstringDedup) -> DataFrame:
     """For each lead, the source's words around it and the word of the document that they face."""
     asked = _with_range(leads, settings)
@@ -398,8 +487,8 @@ def _cuts(block: pa.RecordBatch, settings: SubstringDedup) -> list[dict]:
     for index, row in enumerate(owners):
         skipped = max(faces[index], 0)
         mine = own[own_bounds[row] : own_bounds[row + 1]][skipped:]
-        theirs = quoted[quote_bounds[index] : quote_bounds[index + 1]][skipped - faces[index] :]
-        starts = skipped + _similar_starts(mine, theirs, settings)
+        around = quoted[quote_bounds[index] : quote_bounds[index + 1]]
+        starts = skipped + _similar_starts(mine, around[skipped - faces[index] :], around, settings)
         runs = run_bounds(starts - np.arange(len(starts)))
         for first, last in starts[np.column_stack([runs[:-1], runs[1:] - 1])].tolist():
             found[row].append((first, source_ids[index], last + settings.min_words))
@@ -418,21 +507,22 @@ def _run_bags(
     return totals[places + span] - totals[places], text, start
 
 
-def _similar_starts(mine: np.ndarray, theirs: np.ndarray, settings: SubstringDedup) -> np.ndarray:
+def _similar_starts(
+    mine: np.ndarray, theirs: np.ndarray, around: np.ndarray, settings: SubstringDedup
+) -> np.ndarray:
     """The starts of the runs of shingles that are similar to the run that they face."""
     length, span, needed = min(len(mine), len(theirs)), settings.span, settings.min_overlap
     if length < span:
         return np.empty(0, np.int64)
     mine = mine[:length]
     in_place = mine == theirs[:length]
-    known = np.sort(theirs)
+    known = np.sort(around)
     copied = known[np.minimum(np.searchsorted(known, mine), len(known) - 1)] == mine
     ends_copied = copied[: length - span + 1] & copied[span - 1 :]
     similar = ends_copied & (window_sums(copied, span) >= needed)
     # The overlap lies between the shingles that match in place and those that match anywhere.
     for start in np.flatnonzero(similar & (window_sums(in_place, span) < needed)):
-        one, other = (Counter(side[start : start + span].tolist()) for side in (mine, theirs))
-        similar[start] = (one & other).total() >= needed
+        similar[start] = run_overlap(mine[start:], theirs[start:], span) >= needed
     return np.flatnonzero(similar)
 
 

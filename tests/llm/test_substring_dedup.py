@@ -134,6 +134,43 @@ def test_an_earlier_fragment_does_not_hide_a_repeat_among_later_documents(spark)
     }
 
 
+def removed_by_comparing_all_runs(texts):
+    """For texts that repeat none of their own shingles."""
+    shingles = [shingles_of(text, 5) for text in texts]
+    held, removed = list(map(set, shingles)), {doc_id: set() for doc_id in range(len(texts))}
+    for doc_id, mine in enumerate(shingles):
+        sources = [shingles[at] for at in range(doc_id) if len(held[at] & held[doc_id]) >= 41]
+        for start in range(len(mine) - 45):
+            run, ends = set(mine[start : start + 46]), {mine[start], mine[start + 45]}
+            if any(
+                len(run.intersection(theirs[at : at + 46])) >= 41
+                and ends.issubset(theirs[max(at - 46, 0) : at + 92])
+                for theirs in sources
+                for at in range(len(theirs) - 45)
+            ):
+                removed[doc_id].update(range(start, start + 50))
+    return removed
+
+
+def test_near_repeats_behind_stock_phrases_and_looser_variants_are_cut(spark):
+    writer, texts = Writer(8, vocabulary=100_000), []
+    for place in range(14, 38, 2):
+        words = writer.words(51).split()
+        phrases = [" ".join(words[start : start + 5]) for start in range(47)]
+        texts += [f"{writer.words(46)} {phrase} {writer.words(46)}" for phrase in phrases]
+        # Made-up variants: three that are too loose, the passage, and one with a single edit.
+        for changed in (6, 7, 8):
+            loose = words.copy()
+            loose[changed], loose[-changed] = writer.words(2).split()
+            texts.append(" ".join(loose))
+        edit = [["other"], [], ["other", words[place]]][place % 3]
+        texts += [" ".join(words), " ".join([*words[:place], *edit, *words[place + 1 :]])]
+    expected = removed_by_comparing_all_runs(texts)
+    assert sum(map(bool, expected.values())) == 12
+    found = repeated_passages(table(spark, enumerate(texts)), SubstringDedup(block_bytes=20_000))
+    assert {row.doc_id: removed_words(row) for row in found.collect()} == expected
+
+
 def test_a_refrain_goes_however_often_and_from_wherever_it_is_repeated(spark):
     refrain = Writer(6, vocabulary=100_000).words(30).split()
     texts = [refrain * 4, refrain * 40, (refrain * 9)[17:]]
