@@ -6,6 +6,10 @@ to one, so that what is equal in the item is equal in the document, and what dif
 that merely has the shape of a question fails that. Windows are also joined as written, because a
 change of case hides which words are names, and a word-for-word copy needs no slot check.
 
+A window of mostly placeholders would fit any table of names and numbers, so it counts only where
+its item is *anchored*: by another window, or by its whole template if it has no telling window. An
+item without a single literal word is found only where a window of it stands as written.
+
 The benchmark is the hash table of the join. It is broadcast in parts of bounded size, and the
 documents are read once per part and never shuffled.
 """
@@ -16,6 +20,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -128,6 +133,11 @@ def _append_matches(texts: DataFrame, index: _Index, folder: str) -> None:
     shared.destroy()
 
 
+def _is_telling(literals: np.ndarray, width: int) -> np.ndarray:
+    """Whether windows with so many literal tokens anchor their item by themselves."""
+    return 8 * literals >= 3 * width
+
+
 class _Windows:
     """The benchmark's windows of one width, either as written or as templates, sorted by hash."""
 
@@ -137,8 +147,11 @@ class _Windows:
         item, step = members(np.diff(bounds))
         starts, usable = items.bounds[item] + step, wanted[item]
         if not verbatim:
-            # A window of mostly placeholders would fit any table of names and numbers.
-            usable &= 8 * window_sums(items.kind == LITERAL, width)[starts] >= 3 * width
+            literals = window_sums(items.kind == LITERAL, width)[starts]
+            # An item's most literal window leads to the places where its whole template may stand.
+            best = np.zeros(len(item), bool)
+            best[np.lexsort((-literals, item))[run_bounds(item)[:-1]]] = True
+            usable &= _is_telling(literals, width) | best & (literals > 0)
         order = np.argsort(hashes[usable])
         self._hashes, self._starts = hashes[usable][order], starts[usable][order]
         self._sieve = np.zeros(1 << _SIEVE_BITS - 3, np.uint8)
@@ -174,7 +187,7 @@ class _Index:
     def __init__(self, items: pa.Table, settings: Decontamination) -> None:
         self._settings, self._ids = settings, items["item_id"].to_pylist()
         self._items = tokenize(items["text"].combine_chunks())
-        sizes = np.diff(self._items.bounds)
+        self._template, sizes = self._items.template, np.diff(self._items.bounds)
         widths = np.where(sizes >= settings.min_item_tokens, np.minimum(sizes, settings.window), 0)
         self._tables = [
             _Windows(self._items, width, verbatim, widths == width)
@@ -186,16 +199,18 @@ class _Index:
         """The number of each text and its best alignment with each item that it has windows of."""
         probes = [table.probe(tokens) for table in self._tables]
         cuts = [np.searchsorted(probe[0], tokens.bounds) for probe in probes]
+        template = tokens.template
         for row in np.flatnonzero(sum(map(np.diff, cuts))):
             pairs = [
                 table.pairs(*(column[cut[row] : cut[row + 1]] for column in probe))
                 for table, probe, cut in zip(self._tables, probes, cuts, strict=True)
             ]
-            best = {}
-            for item, alignment in self._alignments(np.concatenate(pairs)):
-                match = self._judge(item, alignment, tokens)
-                rivals = best.get(item, match), match
-                best[item] = max(rivals, key=lambda one: (one["is_leak"], one["matched_tokens"]))
+            best, text_bounds = {}, tokens.bounds[row : row + 2]
+            for item, anchors in self._alignments(np.concatenate(pairs)):
+                for alignment in self._extended(item, anchors, template, text_bounds):
+                    match = self._judge(item, alignment, tokens)
+                    rivals = best.get(item, match), match
+                    best[item] = max(rivals, key=itemgetter("is_leak", "matched_tokens"))
             yield from ((row, match) for match in best.values())
 
     def _alignments(self, pairs: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -207,6 +222,35 @@ class _Index:
         for start, stop in pairwise(run_bounds(item[order], jumps)):
             yield item[order[start]], pairs[order[start:stop]]
 
+    def _extended(
+        self, item: int, anchors: np.ndarray, template: np.ndarray, text_bounds: np.ndarray
+    ) -> Iterator[np.ndarray]:
+        """The anchors alone, then with the placeholder-heavy windows at each shift near theirs."""
+        begin, end = self._items.bounds[item : item + 2]
+        width = min(end - begin, self._settings.window)
+        telling = _is_telling(window_sums(self._items.kind[begin:end] == LITERAL, width), width)
+
+        def fitting(shift: int) -> np.ndarray:
+            faced = np.arange(begin, end) + shift
+            same = self._template[begin:end] == template.take(faced, mode="clip")
+            inside = (faced >= text_bounds[0]) & (faced < text_bounds[1])
+            starts = begin + np.flatnonzero(~telling & (window_sums(same & inside, width) == width))
+            constants = np.broadcast_to([width, False], (len(starts), 2))
+            return np.column_stack([starts, starts + shift, constants])
+
+        if not telling.any():
+            whole = [len(fitting(shift)) == len(telling) for shift in anchors[:, 1] - anchors[:, 0]]
+            anchors = anchors[(anchors[:, 3] == 1) | whole]
+        if not len(anchors):
+            return
+        yield anchors
+        if not telling.all():
+            shifts = np.unique(anchors[:, 1] - anchors[:, 0])
+            for drift in sorted(range(-width, width + 1), key=abs):
+                extended = np.concatenate([anchors, *map(fitting, shifts + drift)])
+                if len(extended) > len(anchors):
+                    yield extended
+
     def _judge(self, item: int, pairs: np.ndarray, tokens: Tokens) -> dict:
         window, step = members(pairs[:, 2])
         in_item, in_text = pairs[window, 0] + step, pairs[window, 1] + step

@@ -47,6 +47,30 @@ def test_a_question_with_other_values_leaks_only_if_its_slots_are_renamed_one_to
     }
 
 
+def test_a_question_of_mostly_numbers_leaks_with_other_values(spark):
+    # Made-up exam questions.
+    items = [
+        "What is 12 + 7 * 3 - 5?",
+        "What is the mean of 4, 8, 15, 16, 23, 42, 7 and 9?",
+        "Compute 1 + 2 + 3 + 4 + 5 + 6 + 7 + 8 + 9 + 10",
+        "11 + 12 + 13 + 14",
+    ]
+    expected = {
+        "so: What is 20 + 6 * 2 - 9? we ask": [0],
+        "What is the mean of 1, 2, 3, 5, 80, 13, 21 and 34?": [1],
+        "Compute 9 + 8 + 7 + 6 + 5 + 4 + 3 + 2 + 1 + 0": [2],
+        "just 11 + 12 + 13 + 14": [3],
+        "What is 20 + 20 * 2 - 9?": [],
+        "What is the mean of 1, 2, 3, 5, 80, 13, 1 and 2?": [],
+        "Compute 9 + 8 + 7 + 6 + 5 + 4 + 3 + 2 + 1": [],
+        "31 32 33 34 35 36 37 38 39 40 41 and 42": [],
+    }
+    docs, benchmark = table(spark, enumerate(expected)), table(spark, enumerate(items), ITEMS)
+    flags = flag_contaminated(docs, benchmark).orderBy("doc_id").collect()
+    assert dict(zip(expected, (row.item_ids for row in flags), strict=True)) == expected
+    assert [row.doc_id for row in flags if row.reparameterised] == [0, 1, 2]
+
+
 @pytest.mark.parametrize("part_bytes", [Decontamination.part_bytes, 1500])
 def test_matches_equal_those_of_comparing_all_pairs(spark, part_bytes):
     writer = Writer(2, vocabulary=100_000)
