@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from plantlake.operators.joins import lookup_join
 from plantlake.operators.linking import asset_order
 
+_REST = "concat(left(text, position - 1), substr(text, position + 1))"
+
 
 def one_edit_neighbours(texts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per ``text``, how many names one inserted, deleted or replaced character turns into it.
@@ -19,15 +21,20 @@ def one_edit_neighbours(texts: DataFrame, lookup: DataFrame) -> DataFrame:
     position of either gives the other. Counting only the first of adjacent equal characters as
     deletable, each such pair meets exactly once. So names can be counted per deletion before the
     join, however many of them resemble each other.
+
+    Deletions are always joined by sorting. Spark estimates them to be as few as the texts, though
+    there is one per character, and would gather them all on one machine to broadcast them.
     """
     names = lookup.select(
         F.col("asset_name").alias("text"),
         F.struct(asset_order().alias("age"), "asset_id", "asset_name").alias("asset"),
     )
-    from_texts = _deletions(_with_length_near(texts, names))
-    from_names = _deletions(_with_length_near(names, texts))
+    from_texts = _deletions(_with_length_near(texts, names)).hint("merge")
+    from_names = _deletions(_with_length_near(names.select("text"), texts))
+    # Most deletions of names meet nothing, so they are shuffled without their rest and asset.
+    met = from_names.join(from_texts.select("rest_hash"), "rest_hash", "left_semi").hint("merge")
     counted_names = (
-        lookup_join(from_names, from_texts.select("rest"), "rest", "left_semi")
+        _with_rest(met.join(names, "text"))
         .groupBy("rest", "position", "starts_run")
         .agg(F.count(F.lit(1)).alias("names"), F.max("asset").alias("asset"))
         .withColumnsRenamed({"position": "name_position", "starts_run": "name_starts_run"})
@@ -39,7 +46,7 @@ def one_edit_neighbours(texts: DataFrame, lookup: DataFrame) -> DataFrame:
         | ((name_position == 0) & F.col("starts_run"))
     )
     return (
-        lookup_join(from_texts, counted_names, "rest", "inner")
+        lookup_join(_with_rest(from_texts), counted_names, "rest", "inner")
         .where(one_edit)
         .groupBy("text")
         .agg(F.sum("names").alias("candidates"), F.max("asset").alias("asset"))
@@ -55,9 +62,15 @@ def _with_length_near(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _deletions(rows: DataFrame) -> DataFrame:
-    """The ``rest`` of each text without the character at each ``position``; 0 deletes nothing."""
-    return rows.selectExpr("*", "explode(sequence(0, length)) AS position").selectExpr(
+    """A hash of each text without the character at each ``position``; 0 deletes nothing."""
+    positions = rows.selectExpr("text", "explode(sequence(0, length)) AS position")
+    return positions.withColumn("rest_hash", F.xxhash64(F.expr(_REST)))
+
+
+def _with_rest(deletions: DataFrame) -> DataFrame:
+    """Add the ``rest`` that each deletion leaves, and whether its character ``starts_run``."""
+    return deletions.selectExpr(
         "*",
-        "concat(left(text, position - 1), substr(text, position + 1)) AS rest",
+        f"{_REST} AS rest",
         "position = 1 OR substr(text, position, 1) != substr(text, position - 1, 1) AS starts_run",
     )

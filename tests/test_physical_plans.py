@@ -18,10 +18,12 @@ from plantlake.operators.linking import link_one, name_lookup
 from plantlake.operators.merge import plan_upsert
 from plantlake.operators.records import is_accepted
 from plantlake.operators.sequences import with_previous
+from plantlake.operators.spelling import one_edit_neighbours
 from plantlake.sources.files import read_candidates
 from plantlake.sources.raw import read_current, read_strings
 from plantlake.staging import stage
 from plantlake.tables import ASSETS, CLEAN_EVENTS, RAW_ROWS
+from tests.lakes import asset
 
 # Makes a small input look as a large one would.
 AS_IF_LARGE = {
@@ -136,3 +138,12 @@ def test_a_small_upsert_shuffles_only_the_stored_rows_that_it_matches(spark, pla
     incoming = stage(spark.range(5).selectExpr("string(id) AS name", "0L AS value")).rows
     _, below = plan(plan_upsert(stored, incoming, ["name"])).split("LeftSemi, BuildRight")
     assert "Range" in below and "Exchange hashpartitioning" not in below
+
+
+def test_the_search_for_one_edit_broadcasts_nothing_but_lengths(spark, lake_of, plan):
+    lake = lake_of(assets=[asset(number, f"PUMP-{number}") for number in range(10)])
+    texts = stage(spark.range(10).selectExpr("concat('PUMP', id) AS text")).rows
+    found = one_edit_neighbours(texts, name_lookup(lake.read(ASSETS)))
+    assert {row.text: row.asset_id for row in found.collect()} == {f"PUMP{n}": n for n in range(10)}
+    joins = [node for node in plan(found).splitlines() if "BroadcastHashJoin" in node]
+    assert all("length#" in join for join in joins)
