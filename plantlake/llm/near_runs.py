@@ -7,8 +7,8 @@ holder after the other until one is similar or none is left.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import accumulate
 from operator import or_
@@ -16,9 +16,13 @@ from operator import or_
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from plantlake.llm.arrays import run_bounds, window_sums
+from plantlake.llm.arrays import bounds_of, run_bounds, window_sums
 
 _RUNS_AT_ONCE = 1 << 15
+_ASKED_AT_ONCE = 1 << 13
+
+# A document's id, a position in it, and its shingles from there on as 32-bit numbers.
+Passage = tuple[int, int, bytes]
 
 
 def probes(rarity: np.ndarray, starts: np.ndarray, span: int, needed: int) -> np.ndarray:
@@ -38,63 +42,115 @@ def probes(rarity: np.ndarray, starts: np.ndarray, span: int, needed: int) -> np
     return np.concatenate(found, axis=1)
 
 
+def trace_tile(
+    rows: Iterable[tuple[bool, Passage]], span: int, needed: int
+) -> Iterator[tuple[int, int, int, int, int]]:
+    """``doc_id`` and lead for the passages that ask, against the holders that come before them.
+
+    Each row tells whether its passage holds or asks. Those that ask are answered in lots of bounded
+    size, so that the holders are indexed by the shingles of one lot only.
+    """
+    passages, askers, size = [], [], 0
+
+    def answered() -> Iterator[tuple[int, int, int, int, int]]:
+        holders = Holders(passages, _tokens(asker for asker, _ in askers), span, needed)
+        for asker, earlier in askers:
+            for lead in holders.trace(asker[1], _tokens([asker]), earlier):
+                yield asker[0], *lead
+
+    for holds, passage in rows:
+        if holds:
+            passages.append(passage)
+        elif passages:
+            askers.append((passage, len(passages)))
+            size += len(passage[2]) // 4
+            if size >= _ASKED_AT_ONCE:
+                yield from answered()
+                askers, size = [], 0
+    if askers:
+        yield from answered()
+
+
+def _tokens(passages: Iterable[Passage]) -> np.ndarray:
+    return np.frombuffer(b"".join([packed for _, _, packed in passages]), "<u4")
+
+
 class Holders:
-    """Passages that hold one probe. Sets of them are the bits of a number."""
-
-    def __init__(self, span: int, needed: int) -> None:
-        self._span, self._needed = span, needed
-        self._passages: list[tuple[int, int, np.ndarray]] = []
-        self._holding: dict[int, int] = defaultdict(int)
-
-    def add(self, doc_id: int, position: int, tokens: np.ndarray) -> None:
-        """Keep a passage for the ones that ask later."""
-        bit = 1 << len(self._passages)
-        self._passages.append((doc_id, position, tokens))
-        for token in tokens.tolist():
-            self._holding[token] |= bit
-
-    def trace(self, position: int, tokens: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """``first``, ``last``, ``source_id`` and ``shift`` of the runs that have a similar one."""
-        span, mine = self._span, tokens.tolist()
-        holding = [self._holding.get(token, 0) for token in mine]
+    """Passages that hold one probe, by the ``asked`` shingles. Sets of them are a number's bits."""
+
+    def __init__(self, passages: list[Passage], asked: np.ndarray, span: int, needed: int) -> None:
+        self._passages, self._span, self._needed = passages, span, needed
+        self._asked = np.sort(asked)
+        self._asked = self._asked[np.append(True, self._asked[1:] != self._asked[:-1])]
+        tokens, sizes = _tokens(passages), [len(packed) // 4 for _, _, packed in passages]
+        # The low bits rule out most shingles that nobody asks for, which saves searching for them.
+        possible = np.zeros(1 << 16, bool)
+        possible[self._asked.astype(np.uint16)] = True
+        at = np.flatnonzero(possible.take(tokens.astype(np.uint16)))
+        tokens, holder = tokens[at], np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[at]
+        rank = self._asked.searchsorted(tokens)
+        cells = (rank * len(sizes) + holder)[self._asked.take(rank, mode="clip") == tokens]
+        self._counts = np.zeros((len(self._asked), len(sizes)), np.min_scalar_type(max(sizes)))
+        np.add.at(self._counts.ravel(), cells, self._counts.dtype.type(1))
+        self._holding = _as_sets(self._counts > 0)
+        self._holding_often: dict[tuple[int, int], int] = {}
+
+    def trace(
+        self, position: int, tokens: np.ndarray, earlier: int
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """``first``, ``last``, ``source_id`` and ``shift`` of the runs that have a similar one.
+
+        They are compared with the first ``earlier`` passages.
+        """
+        span, mine, visible = self._span, tokens.tolist(), (1 << earlier) - 1
+        ranks = self._asked.searchsorted(tokens).tolist()
+        holding = [self._holding[rank] for rank in ranks]
         ends = enumerate(zip(holding, holding[span - 1 :], strict=False))
-        untried = {start: both for start, (first, last) in ends if (both := first & last)}
-        sifted = False
+        untried = {start: both for start, (first, last) in ends if (both := first & last & visible)}
+        unsettled, sifted = dict(untried), False
         while untried:
             candidates = reduce(or_, untried.values())
             earliest = candidates & -candidates
-            source_id, source_position, theirs = self._passages[earliest.bit_length() - 1]
+            source_id, source_position, packed = self._passages[earliest.bit_length() - 1]
             held = [0, *accumulate([holders & earliest > 0 for holders in holding])]
             wanted = [
                 start
-                for start, holders in untried.items()
+                for start, holders in unsettled.items()
                 if holders & earliest and held[start + span] - held[start] >= self._needed
             ]
-            for starts, shift in self._alignments(mine, theirs, wanted):
+            for starts, shift in self._alignments(mine, np.frombuffer(packed, "<u4"), wanted):
                 for start in starts:
-                    del untried[start]
+                    del untried[start], unsettled[start]
                 moved = source_position + shift - position
                 yield position + starts[0], position + starts[-1], source_id, moved
             for start, holders in list(untried.items()):
                 if (holders := holders & ~earliest) and not sifted:
-                    holders = self._ample(holders, holding[start : start + span])
+                    holders = self._ample(holders, ranks[start : start + span])
                 if holders:
                     untried[start] = holders
                 else:
                     del untried[start]
             sifted = True
 
-    def _ample(self, candidates: int, holding: list[int]) -> int:
-        """Those candidates that hold enough of a run's shingles anywhere."""
-        lacking_at_most = [candidates] * (self._span - self._needed + 1)
-        for holders in holding:
+    def _ample(self, candidates: int, ranks: list[int]) -> int:
+        """Those candidates that hold enough of a run's shingles anywhere, counting repeats."""
+        lacking_at_most, seen = [candidates] * (self._span - self._needed + 1), {}
+        for rank in ranks:
+            times = seen[rank] = seen.get(rank, 0) + 1
+            holders = self._holding[rank] if times == 1 else self._holding_at_least(rank, times)
             if candidates & ~holders:
                 for count in range(len(lacking_at_most) - 1, 0, -1):
                     lacking_at_most[count] &= holders | lacking_at_most[count - 1]
                 lacking_at_most[0] &= holders
-                candidates = lacking_at_most[-1]
+                if not (candidates := lacking_at_most[-1]):
+                    break
         return candidates
 
+    def _holding_at_least(self, rank: int, times: int) -> int:
+        if (rank, times) not in self._holding_often:
+            (self._holding_often[rank, times],) = _as_sets(self._counts[rank, None] >= times)
+        return self._holding_often[rank, times]
+
     def _alignments(
         self, mine: list[int], theirs: np.ndarray, starts: list[int]
     ) -> Iterator[tuple[list[int], int]]:
@@ -142,33 +198,60 @@ class Holders:
     def _at_any_shift(
         self, mine: np.ndarray, theirs: np.ndarray, starts: np.ndarray
     ) -> Iterator[tuple[list[int], int]]:
-        """Compare my runs at ``starts`` with all of theirs, and group the similar ones by shift."""
+        """Compare my runs at ``starts`` with all of theirs, and group the similar ones by shift.
+
+        A run's *bag* counts each of my distinct shingles in it. Two bags are only compared if
+        theirs has enough of my shingles at least once.
+        """
         span, wanted = self._span, np.ones(len(mine), bool)
-        seen = np.zeros((len(mine), len(theirs) + 1), np.int32)
-        np.cumsum(mine[:, None] == theirs, axis=1, dtype=np.int32, out=seen[:, 1:])
-        places = np.flatnonzero(window_sums(np.diff(seen.sum(axis=0)) > 0, span) >= self._needed)
-        held = np.zeros((len(mine) + 1, len(places)), np.int32)
-        np.cumsum(seen[:, places + span] > seen[:, places], axis=0, dtype=np.int32, out=held[1:])
+        distinct, rank = np.unique(mine, return_inverse=True)
+        equal = theirs[:, None] == distinct
+        places = np.flatnonzero(window_sums(equal.any(axis=1), span) >= self._needed)
+        if not len(places):
+            return
+        own, seen, small = _seen(mine[:, None] == distinct), _seen(equal), np.min_scalar_type(span)
+        my_bags = (own[starts + span] - own[starts]).astype(small)
+        their_bags = (seen[places + span] - seen[places]).astype(small)
         low, high = np.maximum(places - span, 0), np.minimum(places + 2 * span, len(theirs))
-        nearby = seen[:, high] > seen[:, low]
-        overlap = (held[starts + span] - held[starts]) * nearby[starts] * nearby[starts + span - 1]
-        row, column = np.nonzero(overlap >= self._needed)
-        start, shift, weight = starts[row], places[column] - starts[row], overlap[row, column]
-        # The overlap is exact unless some of my shingles are equal.
-        exact = len(set(mine.tolist())) == len(mine)
-        while len(start):
-            best = int(np.bincount(shift + len(mine), weight).argmax()) - len(mine)
-            similar = start[shift == best]
-            if not exact:
-                common = [run_overlap(mine[at:], theirs[at + best :], span) for at in similar]
-                similar = similar[np.array(common) >= self._needed]
-            if len(similar):
-                yield similar.tolist(), best
+        nearby = (seen[high] > seen[low]).T
+        held = my_bags.astype(np.float32) @ (their_bags > 0).astype(np.float32).T
+        ends_nearby = nearby[rank[starts]] & nearby[rank[starts + span - 1]]
+        row, column = np.nonzero(ends_nearby & (held >= self._needed))
+        enough = np.minimum(my_bags[row], their_bags[column]).sum(axis=1) >= self._needed
+        start, shift, weight = starts[row], places[column] - starts[row], held[row, column]
+        while enough.any():
+            weights, viable = np.bincount(shift + len(mine), weight), np.sort(shift[enough])
+            best = int(viable[weights[viable + len(mine)].argmax()])
+            similar = start[enough & (shift == best)]
+            yield similar.tolist(), best
             wanted[similar] = False
-            left = (shift != best) & wanted[start]
-            start, shift, weight = start[left], shift[left], weight[left]
+            left = wanted[start]
+            start, shift, weight, enough = start[left], shift[left], weight[left], enough[left]
 
 
-def run_overlap(mine: np.ndarray, theirs: np.ndarray, span: int) -> int:
-    """How many of their first ``span`` shingles two texts have in common, counting repeats."""
-    return (Counter(mine[:span].tolist()) & Counter(theirs[:span].tolist())).total()
+def _as_sets(flags: np.ndarray) -> list[int]:
+    """Each row as a number whose bits are its flags."""
+    packed = np.packbits(flags, axis=1, bitorder="little")
+    rows = packed.view(f"V{packed.shape[1]}").ravel().tolist()
+    return [int.from_bytes(row, "little") for row in rows]
+
+
+def _seen(flags: np.ndarray) -> np.ndarray:
+    """How many flags each column has before each row, and at its end."""
+    seen = np.zeros((len(flags) + 1, flags.shape[1]), np.int32)
+    np.cumsum(flags, axis=0, dtype=np.int32, out=seen[1:])
+    return seen
+
+
+def run_overlaps(mine: np.ndarray, theirs: np.ndarray, span: int) -> np.ndarray:
+    """How many shingles the facing runs of two equally long texts share, counting repeats.
+
+    A shingle's surplus changes when it enters or leaves a run. It ends at zero, so one running sum
+    over all changes, ordered by shingle and time, follows every shingle's surplus.
+    """
+    differ = np.flatnonzero(mine != theirs)
+    times = np.concatenate([differ, differ, differ + span, differ + span])
+    order = np.lexsort((times, np.concatenate([mine[differ], theirs[differ]] * 2)))
+    surplus = np.maximum(bounds_of(np.repeat([1, -1, -1, 1], len(differ))[order]), 0)
+    changes = np.bincount(times[order], np.diff(surplus), len(mine)).astype(np.int64)
+    return span - np.cumsum(changes)[span - 1 : len(mine)]

@@ -19,7 +19,8 @@ import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import accumulate, pairwise
+from itertools import accumulate, groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from pyspark.sql.types import StructType
 from plantlake.functions.payload import once
 from plantlake.llm.arrays import members, mix, ranked, run_bounds, window_sums
 from plantlake.llm.compact_windows import Windows, compact_windows, interval_join
-from plantlake.llm.near_runs import Holders, probes, run_overlap
+from plantlake.llm.near_runs import probes, run_overlaps, trace_tile
 from plantlake.llm.tally import Columns, pack, pack_table, read_answers, sum_counts, tally, unpack
 from plantlake.llm.words import shingles, text_blocks, texts_of
 from plantlake.operators.joins import lookup_join
@@ -57,6 +58,7 @@ _PROBED = pa.schema(
 )
 # The holders of a probe are dealt into tiles of about this many, and a run asks in all of them.
 _TILE_HOLDERS = 4096
+_LEADS_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -150,6 +152,23 @@ def _text() -> Column:
 
 
 def _leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
+    leads = stage_result(texts.sparkSession, lambda: _window_leads(texts, settings))
+    excerpts, count = _excerpts(leads.where(F.col("source_id").isNull()), texts, settings)
+    run_table = partial(_run_table, settings=settings)
+    runs = stage(tally(excerpts, count, _first_place, table_of=run_table)).rows
+    exact = stage(_answered(excerpts, [runs], _exact_leads, _LEADS, settings)).rows
+    return (
+        leads.unionByName(exact)
+        .unionByName(_near_leads(excerpts, count, runs, settings))
+        .where(F.col("source_id") < F.col("doc_id"))
+        .groupBy("doc_id", "source_id", "shift")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+
+
+def _window_leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
+    """Leads to the windows' origins, and without a source the stretches that are shared."""
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, settings.block_bytes):
             if indexed := _index_block(block, settings):
@@ -162,18 +181,7 @@ def _leads(texts: DataFrame, settings: SubstringDedup) -> DataFrame:
     blocks, measures = stage(indexed.withColumn("block", F.monotonically_increasing_id()))
     origins = stage(tally(blocks.select("block", "table"), measures["rows"], _first_place)).rows
     traced = blocks.drop("table").groupBy("block").cogroup(origins.groupBy("block"))
-    leads = stage(traced.applyInArrow(trace, _LEADS)).rows
-    excerpts, count = _excerpts(leads.where(F.col("source_id").isNull()), texts, settings)
-    run_table = partial(_run_table, settings=settings)
-    runs = stage(tally(excerpts, count, _first_place, table_of=run_table)).rows
-    exact = stage(_answered(excerpts, [runs], _exact_leads, _LEADS, settings)).rows
-    return (
-        leads.unionByName(exact)
-        .unionByName(_near_leads(excerpts, count, runs, settings))
-        .where(F.col("source_id") < F.col("doc_id"))
-        .groupBy("doc_id", "source_id", "shift")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    )
+    return traced.applyInArrow(trace, _LEADS)
 
 
 def _first_place(values: Columns, group: np.ndarray, groups: int) -> Columns:
@@ -330,23 +338,6 @@ def _near_leads(
     excerpts: DataFrame, count: int, runs: DataFrame, settings: SubstringDedup
 ) -> DataFrame:
     """Leads for the runs of the excerpts that have no equal earlier run, but a similar one."""
-    schema = to_arrow_schema(StructType.fromDDL(_LEADS))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = holders = None
-        for batch in batches:
-            leads, rows = [], zip(*batch.to_pydict().values(), strict=True)
-            for probe, tile, doc_id, holds, position, packed in rows:
-                if group != (probe, tile):
-                    group, holders = (probe, tile), Holders(settings.span, settings.min_overlap)
-                tokens = np.frombuffer(packed, "<u4")
-                if holds:
-                    holders.add(doc_id, position, tokens)
-                else:
-                    leads += [(doc_id, *lead) for lead in holders.trace(position, tokens)]
-            if leads:
-                yield pa.record_batch(list(zip(*leads, strict=True)), schema=schema)
-
     shingle_table = partial(_shingle_table, settings=settings)
     counts = stage(tally(excerpts, count, _count_and_first, table_of=shingle_table)).rows
     asked = _answered(excerpts, [runs, counts], _probe_table, "block long, table binary", settings)
@@ -356,7 +347,30 @@ def _near_leads(
     # A document asks before its own passages are added, so it only meets those of lower ids.
     order = "probe", "tile", "doc_id", "holds", "position"
     tiles = probed.repartition("probe", "tile").sortWithinPartitions(*order)
-    return tiles.mapInArrow(compare, _LEADS)
+    return tiles.mapInArrow(partial(_compare, settings=settings), _LEADS)
+
+
+def _compare(
+    batches: Iterator[pa.RecordBatch], settings: SubstringDedup
+) -> Iterator[pa.RecordBatch]:
+    """The leads within each tile of sorted passages."""
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            probe, tile, doc_id, holds, position, tokens = (
+                column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns
+            )
+            passages = zip(holds, zip(doc_id, position, tokens, strict=True), strict=True)
+            yield from zip(probe, tile, passages, strict=True)
+
+    schema = pa.schema(dict.fromkeys(_LEAD_NAMES, pa.int64()))
+    leads = (
+        lead
+        for _, tile in groupby(rows(), itemgetter(0, 1))
+        for lead in trace_tile(map(itemgetter(2), tile), settings.span, settings.min_overlap)
+    )
+    while some := list(islice(leads, _LEADS_AT_ONCE)):
+        yield pa.record_batch(list(zip(*some, strict=True)), schema=schema)
 
 
 def _count_and_first(values: Columns, group: np.ndarray, groups: int) -> Columns:
@@ -521,8 +535,8 @@ def _similar_starts(
     ends_copied = copied[: length - span + 1] & copied[span - 1 :]
     similar = ends_copied & (window_sums(copied, span) >= needed)
     # The overlap lies between the shingles that match in place and those that match anywhere.
-    for start in np.flatnonzero(similar & (window_sums(in_place, span) < needed)):
-        similar[start] = run_overlap(mine[start:], theirs[start:], span) >= needed
+    if (similar & (window_sums(in_place, span) < needed)).any():
+        similar &= run_overlaps(mine, theirs[:length], span) >= needed
     return np.flatnonzero(similar)
 
 
